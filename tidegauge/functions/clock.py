@@ -87,19 +87,19 @@ def buckets_of_day(day: Column | str, width: timedelta = QUARTER_HOUR) -> Column
     return F.sequence(start, start + (DAY - width), F.lit(width))
 
 
-def exact_seconds(interval: Column) -> Column:
-    """A day-time interval in seconds, as a decimal that keeps every microsecond."""
-    return interval.cast("decimal(18, 6)")
+def microseconds(interval: Column) -> Column:
+    """A day-time interval as a whole number of microseconds."""
+    return F.call_function("div", interval, F.lit(_MICROSECOND))
 
 
 def seconds(interval: Column) -> Column:
-    """A day-time interval in seconds, as a double."""
-    return exact_seconds(interval).cast("double")
+    """A day-time interval in seconds, with their fraction."""
+    return microseconds(interval) / 1_000_000
 
 
 def to_instant(time: Column) -> Column:
     """A UTC clock time as a zoned ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_seconds(exact_seconds(time - moment(_EPOCH)))
+    return F.timestamp_micros(microseconds(time - moment(_EPOCH)))
 
 
 def from_instant(instant: Column) -> Column:

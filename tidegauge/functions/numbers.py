@@ -1,12 +1,12 @@
-"""Ratios, rounding and quantiles."""
+"""Ratios, rounding, conditional sums and quantiles."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidegauge.functions.quoting import quoted
+
 
 def ratio(numerator: Column | str, denominator: Column | str, places: int | None = None) -> Column:
     """A quotient that is null where the denominator is 0, rounded if ``places`` is given."""
@@ -24,30 +24,39 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
-def finite(value: Column) -> Column:
-    """``value``, or null if it is infinite or NaN."""
-    return F.when(F.abs(value) < math.inf, value)
+def finite(column: str) -> Column:
+    """A column's value, or null if it is infinite or NaN."""
+    return F.expr(f"CASE WHEN abs({quoted(column)}) < double('inf') THEN {quoted(column)} END")
 
 
-def relative_drop(value: Column, previous: Column) -> Column:
+def relative_drop(value: Column | str, previous: Column | str) -> Column:
     """The share of ``previous`` that was lost: positive for a fall, negative for a rise."""
     return 1 - ratio(value, previous)
 
 
-def sum_if(condition: Column, amount: str) -> Column:
-    """An aggregate: the sum of a column over the rows that meet a condition, 0 without any."""
-    return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))
+def count_if(condition: str, name: str) -> Column:
+    """An aggregate called ``name``: the number of rows that meet a SQL condition."""
+    return F.expr(f"count_if({condition}) AS {name}")
+
+
+def sum_if(condition: str, amount: str, name: str | None = None) -> Column:
+    """An aggregate: a column's sum over the rows that meet a SQL condition, 0 without any.
+
+    It keeps the column's name unless it is given another.
+    """
+    return F.expr(f"coalesce(sum(if({condition}, {amount}, NULL)), 0) AS {name or amount}")
 
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that sum each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def sorted_quantile(values: Column, share: float) -> Column:
-    """The linearly interpolated quantile of a sorted array."""
-    position = (F.array_size(values) - 1) * share
-    below = F.floor(position).cast("int")
-    lower = F.get(values, below)
-    upper = F.get(values, F.ceil(position).cast("int"))
-    return lower + (upper - lower) * (position - below)
+def sorted_quantile(column: str, share: float) -> Column:
+    """The linearly interpolated quantile of a sorted array, or null if the array holds a null."""
+    values = quoted(column)
+    position = f"(array_size({values}) - 1) * {share}D"
+    lower, upper = (f"get({values}, int({side}({position})))" for side in ("floor", "ceil"))
+    quantile = f"{lower} + ({upper} - {lower}) * ({position} % 1)"
+    # Sorting brings nulls to the front.
+    return F.expr(f"CASE WHEN get({values}, 0) IS NOT NULL THEN {quantile} END")

@@ -11,23 +11,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type RowSpec = Mapping[str, Column]
+from tidegauge.functions.quoting import literal, quoted
+
+type RowSpec = Mapping[str, str]
 
 
 def fan_out(rows: Sequence[RowSpec]) -> Column:
-    """One output row for each mapping of column names to values. All name the same columns."""
-    names = list(rows[0])
-    structs = (F.struct(*(row[name].alias(name) for name in names)) for row in rows)
-    return F.inline(F.array(*structs))
+    """One output row for each mapping of column names to SQL. All name the same columns."""
+    fields = (", ".join(f"{row[name]} AS {quoted(name)}" for name in rows[0]) for row in rows)
+    structs = ", ".join(f"struct({row})" for row in fields)
+    return F.expr(f"inline(array({structs}))")
 
 
-def named_values(values: Mapping[str, Column], label: str = "metric") -> Column:
-    """One output row ``(label, value)`` for each entry."""
-    return fan_out([{label: F.lit(name), "value": value} for name, value in values.items()])
+def named_values(values: Mapping[str, str], label: str = "metric") -> Column:
+    """One output row ``(label, value)`` for each name and SQL expression."""
+    return fan_out([{label: literal(name), "value": value} for name, value in values.items()])
 
 
 def segments(dimensions: Sequence[str]) -> list[RowSpec]:
     """For ``fan_out``: each column's name as ``dimension`` and its text as ``segment``."""
-    return [
-        {"dimension": F.lit(name), "segment": F.col(name).cast("string")} for name in dimensions
-    ]
+    return [{"dimension": literal(x), "segment": f"string({quoted(x)})"} for x in dimensions]

@@ -1,51 +1,80 @@
-"""Core numbers, by repeated h-indices (Montresor, De Pellegrini and Miorandi, 2013)."""
+"""Core numbers, by peeling many levels at once."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.graph.chains import chain_ends
 from tidegauge.graph.links import Graph, own, repeated
-from tidegauge.scratch import iterate
+from tidegauge.scratch import Snapshot
+
+_STEPS_PER_SNAPSHOT = 8
 
-_STEPS_PER_SNAPSHOT = 6
+# How many levels are peeled at once: few while the graph is whole, more as it shrinks.
+_FIRST_LEVELS = 8
+_MOST_LEVELS = 64
 
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Each user's ``degree`` and exact ``core_number``.
 
     That is the greatest ``k`` for which they belong to a group in which everyone has ``k`` links
-    inside the group. Each user holds an upper bound, at first their degree, and keeps lowering it to
-    the greatest ``k`` for which ``k`` neighbours have a bound of ``k`` or more. Neighbours are counted
-    per bound, so a hub's are never gathered in one task.
+    inside the group. Each user holds an upper bound, at first their degree, and falls below a level
+    ``k`` when fewer than ``k`` neighbours reach it. That takes a count per level and no list of
+    neighbours, so a hub is no harder than anyone else.
+
+    A level is settled once a step takes nobody below it, and users whose bound is a settled level
+    are done. Later steps run only on the arcs into the others.
     """
-    tallies = [F.count_if(F.col("src") != F.col("dst")).alias("n"), own("bound").alias("previous")]
-    updates = [F.max("supported").alias("bound"), F.max("previous").alias("previous")]
-
-    def step(bounds: DataFrame) -> DataFrame:
-        histogram = graph.send(bounds, to_self=True).groupBy("dst", "bound").agg(*tallies)
-        candidates = histogram.selectExpr(
-            "dst AS user_id",
-            "least(bound, sum(n) OVER (PARTITION BY dst ORDER BY bound DESC)) AS supported",
-            "previous",
-        )
-        return candidates.groupBy("user_id").agg(*updates)
-
-    lowered = F.count_if(F.col("bound") < F.col("previous"))
-    for bounds in iterate(_first_bounds(graph), repeated(step, _STEPS_PER_SNAPSHOT), n=lowered):
-        if bounds.stats["n"] == 0:
-            break
-    return graph.nodes.join(bounds.rows, "user_id").select(
-        "user_id", "degree", F.col("bound").cast("int").alias("core_number")
-    )
-
-
-def _first_bounds(graph: Graph) -> DataFrame:
-    """The degree, but 1 all along a dead-end chain, which would otherwise unravel user by user."""
-    dead_ends = graph.nodes.where("degree = 1").selectExpr("user_id AS end")
-    dangling = chain_ends(graph).join(dead_ends, "end", "left_semi")
-    loose_links = dangling.groupBy("user_id").agg(F.count("*").alias("loose"))
-    return graph.nodes.join(loose_links, "user_id", "left").selectExpr(
-        "user_id", "CASE WHEN degree = 2 AND loose > 0 THEN 1 ELSE degree END AS bound"
-    )
+    part, bounds = graph, graph.nodes.selectExpr("user_id", "degree AS bound")
+    settled, width = {1}, _FIRST_LEVELS
+    levels = list(range(2, 2 + width))
+    findings = []
+    while levels:
+        step = repeated(_peeling(part, levels, settled), _STEPS_PER_SNAPSHOT)
+        falls = {f"fell_{k}": F.expr(f"count_if(bound < {k} AND previous >= {k})") for k in levels}
+        # Bounds add up to at most the number of arcs, so there are few distinct ones to collect.
+        snapshot = Snapshot(step(bounds), held=F.collect_set("bound"), **falls)
+        bounds = snapshot.rows.drop("previous")
+        findings.append(bounds)
+
+        newly_settled = {k for k in levels if snapshot.stats[f"fell_{k}"] == 0}
+        settled, width = settled | newly_settled, min(2 * width, _MOST_LEVELS)
+        held = set(snapshot.stats["held"])
+        levels = sorted(held - settled)[:width]
+        if levels and newly_settled & held:
+            unsettled = bounds.where(~F.col("bound").isin(*settled)).selectExpr("user_id AS dst")
+            part = part.derive(part.arcs.join(unsettled, "dst", "left_semi"))
+        if levels == [2]:
+            bounds = _cut_dead_ends(part, bounds)
+
+    cores = reduce(lambda a, b: a.union(b), findings).groupBy("user_id")
+    cores = cores.agg(F.min("bound").cast("int").alias("core_number"))
+    return graph.nodes.select("user_id", "degree").join(cores, "user_id")
+
+
+def _peeling(
+    graph: Graph, levels: Collection[int], settled: Collection[int]
+) -> Callable[[DataFrame], DataFrame]:
+    """One step. A user who is in level ``k`` can be no higher than their neighbours there number."""
+    limits = (F.expr(f"greatest(count_if(bound >= {k} AND src <> dst), {k - 1})") for k in levels)
+    previous = own("bound")
+    lowered = F.when(previous.isin(*settled), previous).otherwise(F.least(previous, *limits))
+    receiver = F.col("dst").alias("user_id")
+    updates = [lowered.alias("bound"), previous.alias("previous")]
+    return lambda bounds: graph.send(bounds, to_self=True).groupBy(receiver).agg(*updates)
+
+
+def _cut_dead_ends(part: Graph, bounds: DataFrame) -> DataFrame:
+    """Lower each dead-end chain to 1 at once, where peeling would take a step for each user."""
+    alive = bounds.where("bound >= 2").selectExpr("user_id AS src")
+    arcs = part.arcs.join(alive, "src", "left_semi")
+    chains = part.derive(arcs.selectExpr("dst AS src", "src AS dst", "weight"))
+    dead_ends = chains.nodes.where("degree = 1").selectExpr("user_id AS end")
+    dangling = chain_ends(chains).join(dead_ends, "end", "left_semi")
+    lowered = bounds.unionByName(dangling.selectExpr("user_id", "1L AS bound"))
+    return lowered.groupBy("user_id").agg(F.min("bound").alias("bound"))

@@ -62,18 +62,16 @@ class ExportStore:
         load = (loaded.agg(F.max("load")).first()[0] or 0) + 1
         new = exports.join(loaded, "export_id", "left_anti")
 
-        def write(table: Table, rows: DataFrame) -> None:
-            table.replace_partitions(rows.withColumn("load", F.lit(load)), [load])
-
         lines = Snapshot(export_lines(new).withColumnRenamed("fetched_at", "arrived_at"))
+        good = lines.rows.where(F.isnull("problem"))
         for source, table in self.events.items():
-            write(table, lines.rows.where(F.isnull("problem") & (F.col("source") == source)))
+            table.write_partition(good.where(F.col("source") == source), load)
         files = with_layout(new).selectExpr(
             "export_id", "source", "rejection AS problem", "body AS text"
         )
         suspects = lines.rows.unionByName(files, allowMissingColumns=True)
-        write(self.quarantine, suspects.where(F.isnotnull("problem")))
-        write(self.ledger, new)
+        self.quarantine.write_partition(suspects.where(F.isnotnull("problem")), load)
+        self.ledger.replace_partitions(new.withColumn("load", F.lit(load)), [load])
         lines.discard()
 
 

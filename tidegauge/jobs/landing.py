@@ -31,7 +31,9 @@ class EventStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         def by_day(name: str, schema: StructType) -> Table:
             columns = extend(schema, event_date=DATE, delivery=STRING)
-            return Table(spark, f"{folder}/{name}", columns, ["event_date", "delivery"])
+            # Raw files are in order of arrival, so each task holds only a few days as it is.
+            partitions = ["event_date", "delivery"]
+            return Table(spark, f"{folder}/{name}", columns, partitions, rebalance=False)
 
         self._spark = spark
         self.tables = {
@@ -51,9 +53,9 @@ class EventStore:
         raw = read_events(self._spark, feed_path, messages_path, validate=True)
         rows = raw.combined().withColumns({"status": landing_status(), "delivery": F.lit(delivery)})
         usable = F.col("status") == STORED
+        self.quarantine.write_partition(rows.where(~usable), delivery)
         for source, table in self.tables.items():
             table.overwrite_partitions(rows.where(usable & (F.col("source") == source)))
-        self.quarantine.replace_partitions(rows.where(~usable), [delivery])
 
     def events(self) -> Events:
         """The stored events, for any other job."""

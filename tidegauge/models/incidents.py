@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import DAY, QUARTER_HOUR, moment
+from tidegauge.functions.quoting import literal
 from tidegauge.functions.reshape import fan_out
 from tidegauge.models.logistic import fit_probability
 from tidegauge.models.rhythm import count_series, with_expected
@@ -50,26 +51,26 @@ def _signals(series: DataFrame) -> DataFrame:
         .agg(F.max("value").alias("seen"), F.max("expected").alias("usual"))
     )
 
-    def stray(metric: str, given: str | None = None) -> Column:
-        usual = F.col(f"{metric}_usual")
+    def stray(metric: str, given: str | None = None) -> str:
+        usual = f"{metric}_usual"
         if given:
-            usual = usual * (F.col(f"{given}_seen") + 1) / (F.col(f"{given}_usual") + 1)
+            usual += f" * ({given}_seen + 1) / ({given}_usual + 1)"
         # The root gives a count about the same noise by night as by day.
-        return F.sqrt(F.col(f"{metric}_seen") + 1) - F.sqrt(usual + 1)
+        return f"sqrt({metric}_seen + 1) - sqrt({usual} + 1)"
 
     feed = {
-        "source": F.lit(FEED),
+        "source": literal(FEED),
         "users": stray("user_feed"),
         "events": stray("views"),
         "intensity": stray("views", given="user_feed"),
         "likes": stray("likes", given="views"),
     }
     messenger = {
-        "source": F.lit(MESSAGE),
+        "source": literal(MESSAGE),
         "users": stray("user_message"),
         "events": stray("message"),
         "intensity": stray("message", given="user_message"),
-        "likes": F.lit(0.0),
+        "likes": "0D",
     }
     return wide.select("ts", fan_out([feed, messenger]))
 

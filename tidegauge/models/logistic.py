@@ -27,8 +27,8 @@ def fit_probability(
     point = F.array(*(feature.cast("double") for feature in features))
     counted = Snapshot(
         examples.groupBy(point.alias("point"), label.alias("label")).agg(F.count("*").alias("n")),
-        yes=sum_if(F.col("label"), "n"),
-        no=sum_if(~F.col("label"), "n"),
+        yes=sum_if("label", "n"),
+        no=sum_if("NOT label", "n"),
     )
     try:
         yes, no = counted.stats["yes"], counted.stats["no"]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import DAY
 from tidegauge.functions.numbers import ratio
-from tidegauge.schemas import LIKE, VIEW
+from tidegauge.schemas import LIKE
 from tidegauge.scratch import Snapshot
-from tidegauge.sources.events import identified
+from tidegauge.sources.events import reactions
 
 # The prior counts for at least and at most this many events of a user's own.
 _WEAKEST_PRIOR = 2.0
@@ -28,8 +28,8 @@ def like_propensity(feed: DataFrame, start: date, days: int = 7) -> DataFrame:
     day, is_like = F.col("event_date"), F.col("action") == LIKE
     is_past = day < start
     tallies = (
-        identified(feed)
-        .where(F.col("action").isin(VIEW, LIKE) & (day < start + days * DAY))
+        reactions(feed)
+        .where(day < start + days * DAY)
         .groupBy("user_id")
         .agg(
             F.count_if(~is_past & ~is_like).alias("views"),

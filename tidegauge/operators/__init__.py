@@ -1 +1,5 @@
-"""Lazy transformations from DataFrames to DataFrames. Nothing here reads, writes or collects."""
+"""Transformations from DataFrames to DataFrames, built from Spark's own functions.
+
+They know no paths. Nearly all are lazy; a few keep a result that several of their steps read in the
+scratch folder.
+"""

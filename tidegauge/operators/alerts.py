@@ -14,7 +14,7 @@ from tidegauge.functions.reshape import fan_out, named_values, segments
 from tidegauge.functions.text import percentage, render, two_places
 from tidegauge.operators.buckets import bucket_metrics, metric_series, polled_events, with_changes
 from tidegauge.operators.detector import COUNT_RULE, MONITOR_RULES, Rule, Rules, judge, newest
-from tidegauge.operators.ordered import so_far
+from tidegauge.operators.ordered import so_far, spread, whole
 from tidegauge.operators.traffic import user_tallies
 from tidegauge.schemas import ATTRIBUTES, LIKE, MESSAGE, VIEW
 from tidegauge.sources.events import Events
@@ -50,8 +50,7 @@ def alert_records(judged: DataFrame, template: str = ALERT_TEMPLATE) -> DataFram
 
 def alert_context(charted: DataFrame) -> DataFrame:
     """The whole series and band of each metric whose newest bucket alerts."""
-    whole = _in_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = charted.withColumn("alerts_now", F.last("is_alert").over(whole))
+    marked = charted.withColumn("alerts_now", F.last("is_alert").over(whole(_in_time())))
     return marked.where("alerts_now").select("metric", "ts", "value", "low", "up")
 
 
@@ -77,7 +76,7 @@ def segment_alerts(
 ) -> DataFrame:
     """The alerts of each audience segment, monitored alone on its own events and buckets."""
     # Shuffling before the buckets fan out into series moves one row per bucket, not six.
-    buckets = bucket_metrics(events, by).repartition(*by)
+    buckets = spread(bucket_metrics(events, by), *by)
     judged = judge(metric_series(buckets, by, rules), rules, by)
     return judged.where("is_alert").select(*by, "metric", "ts", "value", "low", "up")
 
@@ -87,8 +86,8 @@ def user_activity_alerts(events: Events, rule: Rule = COUNT_RULE) -> DataFrame:
 
     A user's series has a point for each day on which they were active.
     """
-    days = user_tallies(events.identified().combined(), ["event_date"]).repartition("user_id")
-    values = {"views": F.col("views"), "likes": F.col("likes"), "messages_sent": F.col("messages")}
+    days = spread(user_tallies(events.identified().combined(), ["event_date"]), "user_id")
+    values = {"views": "views", "likes": "likes", "messages_sent": "messages"}
     series = days.select("user_id", "event_date", named_values(values))
     judged = judge(series, dict.fromkeys(values, rule), ["user_id"], order="event_date")
     return judged.where("is_alert").select("user_id", "metric", "event_date", "value", "low", "up")
@@ -103,15 +102,10 @@ def alert_drilldown(
     """
     cells = _counts_by_cell(events, dimensions)
     metrics = ("views", "likes", "message")
-    totals = cells.groupBy("ts").agg(
-        *(sum_if(F.col("metric") == name, "n").alias(name) for name in metrics)
-    )
+    totals = cells.groupBy("ts").agg(*(sum_if(f"metric = '{name}'", "n", name) for name in metrics))
     judged = judge(metric_series(totals, metrics=metrics), dict.fromkeys(metrics, rule))
     alerts = judged.withColumn("previous_ts", F.lag("ts").over(_in_time())).where("is_alert")
-    sides = [
-        {"ts": F.col("ts"), "sign": F.lit(1)},
-        {"ts": F.col("previous_ts"), "sign": F.lit(-1)},
-    ]
+    sides = [{"ts": "ts", "sign": "1"}, {"ts": "previous_ts", "sign": "-1"}]
     compared = alerts.select("metric", F.col("ts").alias("alert_ts"), fan_out(sides))
 
     key = ["metric", "alert_ts", "dimension"]

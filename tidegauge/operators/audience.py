@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import week_start
-from tidegauge.functions.numbers import ratio, sum_if
+from tidegauge.functions.numbers import count_if, ratio, sum_if
 from tidegauge.functions.reshape import fan_out
 from tidegauge.operators.users import user_volumes
 from tidegauge.sources.events import Events
@@ -44,10 +44,9 @@ def rolling_active_users(events: Events) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .withColumn("idle_days", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
     )
-    idle_days = F.col("idle_days")
-    totals = spans.groupBy(F.date_add("date", idle_days).alias("date")).agg(
-        sum_if(idle_days == 0, "users").alias("dau"),
-        sum_if(idle_days < WEEK_DAYS, "users").alias("wau"),
+    totals = spans.groupBy(F.date_add("date", "idle_days").alias("date")).agg(
+        sum_if("idle_days = 0", "users", "dau"),
+        sum_if(f"idle_days < {WEEK_DAYS}", "users", "wau"),
         F.sum("users").alias("mau"),
     )
     return totals.where("dau > 0").withColumn("stickiness", ratio("dau", "mau"))
@@ -55,15 +54,14 @@ def rolling_active_users(events: Events) -> DataFrame:
 
 def product_overlap(events: Events) -> DataFrame:
     """Each day's users split into feed only, messenger only, both, and merely written to."""
-    browsed, wrote = F.col("feed_rows") > 0, F.col("messages_sent") > 0
     return (
         user_volumes(events.timed(), ["event_date"])
         .groupBy(F.col("event_date").alias("date"))
         .agg(
-            F.count_if(browsed & ~wrote).alias("feed_only"),
-            F.count_if(~browsed & wrote).alias("message_only"),
-            F.count_if(browsed & wrote).alias("feed_and_message"),
-            F.count_if(~browsed & ~wrote).alias("received_only"),
+            count_if("feed_rows > 0 AND messages_sent = 0", "feed_only"),
+            count_if("feed_rows = 0 AND messages_sent > 0", "message_only"),
+            count_if("feed_rows > 0 AND messages_sent > 0", "feed_and_message"),
+            count_if("feed_rows = 0 AND messages_sent = 0", "received_only"),
         )
     )
 
@@ -93,25 +91,20 @@ def growth_accounting(events: Events) -> DataFrame:
         }
     )
     this_week = {
-        "week_start": week,
-        "status": F.when(F.isnull("days_since"), "new")
-        .when(F.col("days_since") == WEEK_DAYS, "retained")
-        .otherwise("returned"),
+        "week_start": "week_start",
+        "status": "CASE WHEN days_since IS NULL THEN 'new'"
+        " WHEN days_since = 7 THEN 'retained' ELSE 'returned' END",
     }
-    next_week = {
-        "week_start": F.date_add(week, WEEK_DAYS),
-        "status": F.when(~F.col("days_until").eqNullSafe(WEEK_DAYS), "lost"),
-    }
-    status = F.col("status")
+    next_week = {"week_start": "week_start + 7", "status": "if(days_until = 7, NULL, 'lost')"}
     return (
         weeks.select(fan_out([this_week, next_week]))
         .groupBy("week_start")
         .agg(
-            F.count_if(status != "lost").alias("active_users"),
-            F.count_if(status == "new").alias("new_users"),
-            F.count_if(status == "retained").alias("retained"),
-            F.count_if(status == "returned").alias("returned"),
-            F.count_if(status == "lost").alias("lost"),
+            count_if("status <> 'lost'", "active_users"),
+            count_if("status = 'new'", "new_users"),
+            count_if("status = 'retained'", "retained"),
+            count_if("status = 'returned'", "returned"),
+            count_if("status = 'lost'", "lost"),
         )
         .where("active_users > 0")
     )

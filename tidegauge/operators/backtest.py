@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import QUARTER_HOUR
-from tidegauge.functions.numbers import finite, ratio
+from tidegauge.functions.numbers import finite
 from tidegauge.operators.buckets import source_of
 from tidegauge.operators.detector import with_fences, with_verdicts
+from tidegauge.operators.ordered import spread
 
 
 def rule_backtest(series: DataFrame, rules: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -55,26 +56,22 @@ def judge_by_table(series: DataFrame, rules: DataFrame) -> DataFrame:
     is the same size for any number of rules.
     """
     rules = rules.where("fence_factor > 0 AND history_rows > 0 AND smooth_rows > 0")
-    deepest_history, widest_mean = rules.agg(F.max("history_rows"), F.max("smooth_rows")).first()
+    deepest, widest = rules.agg(F.max("history_rows"), F.max("smooth_rows")).first()
 
-    per_metric = Window.partitionBy("metric").orderBy("ts").rowsBetween(-(deepest_history or 1), -1)
+    per_metric = Window.partitionBy("metric").orderBy("ts").rowsBetween(-(deepest or 1), -1)
     # Inside a struct, a missing value keeps its place in the list.
-    earlier = F.collect_list(F.struct(finite(F.col("value")).alias("value"))).over(per_metric)
-    trials = series.withColumn("earlier", earlier["value"]).join(rules, "metric")
-    trials = trials.withColumn("earlier", _known_among_last("earlier", F.col("history_rows")))
-    history = F.when(F.size("earlier") == F.col("history_rows"), F.col("earlier"))
+    earlier = F.collect_list(F.struct(finite("value").alias("value"))).over(per_metric)
+    trials = spread(series.withColumn("earlier", earlier["value"]).join(rules, "metric"), "rule_id")
+    depth = F.col("history_rows")
+    history = F.when(F.size("earlier") >= depth, F.slice("earlier", -depth, depth))
     fenced = with_fences(trials, history, F.col("fence_factor")).drop("earlier")
 
-    per_rule = Window.partitionBy("rule_id").orderBy("ts").rowsBetween(-((widest_mean or 0) // 2), 0)
-    fenced = fenced.withColumn("fences", F.collect_list(F.struct("low", "up")).over(per_rule))
-    averaged = (F.floor(F.col("smooth_rows") / 2) + 1).cast("int")
-    band = {name: _mean(_known_among_last(f"fences.{name}", averaged)) for name in ("low", "up")}
-    return with_verdicts(fenced.withColumns(band).drop("fences"))
-
-
-def _known_among_last(values: str, count: Column) -> Column:
-    return F.array_compact(F.slice(F.reverse(values), 1, count))
-
-
-def _mean(values: Column) -> Column:
-    return ratio(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+    per_rule = Window.partitionBy("rule_id").orderBy("ts").rowsBetween(-((widest or 0) // 2), 0)
+    width = F.least(F.floor(F.col("smooth_rows") / 2) + 1, F.size("fences")).cast("int")
+    banded = (
+        fenced.withColumn("fences", F.collect_list(F.struct("low", "up")).over(per_rule))
+        .select("rule_id", *series.columns, F.inline(F.slice("fences", -width, width)))
+        .groupBy("rule_id", *series.columns)
+        .agg(F.avg("low").alias("low"), F.avg("up").alias("up"))
+    )
+    return with_verdicts(banded)

@@ -6,7 +6,6 @@ a period that is empty in both has no row.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
@@ -14,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions import clock
-from tidegauge.functions.clock import HOUR, QUARTER_HOUR, WEEK, floor_time, midnight
+from tidegauge.functions.clock import QUARTER_HOUR, WEEK, floor_time
 from tidegauge.functions.numbers import finite, ratio, relative_drop, sums
+from tidegauge.functions.quoting import literal, quoted
 from tidegauge.functions.reshape import named_values
 from tidegauge.operators.ordered import days_earlier, so_far
 from tidegauge.operators.traffic import traffic, traffic_at_levels
@@ -72,9 +72,8 @@ def metric_series(
 
     Here likes without views make ``cr`` infinite, so that the detector sees them above any band.
     """
-    values = {name: F.col(name).cast("double") for name in metrics}
-    if "cr" in values:
-        values["cr"] = F.coalesce(ratio("likes", "views"), F.when(F.col("likes") > 0, math.inf))
+    cr = "CASE WHEN views > 0 THEN likes / views WHEN likes > 0 THEN double('inf') END"
+    values = {name: cr if name == "cr" else f"double({quoted(name)})" for name in metrics}
     return buckets.select(*by, "ts", named_values(values)).select(*by, "metric", "ts", "value")
 
 
@@ -85,23 +84,23 @@ def with_changes(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     in_time = Window.partitionBy(*by, "metric").orderBy("ts")
     return (
-        series.withColumn("value", finite(F.col("value")))
+        series.withColumn("value", finite("value"))
         .withColumn("previous", F.lag("value").over(in_time))
-        .withColumn("drop_vs_previous", relative_drop(F.col("value"), F.col("previous")))
+        .withColumn("drop_vs_previous", relative_drop("value", "previous"))
     )
 
 
 def multi_grain_metrics(events: Events) -> DataFrame:
     """The metrics per five minutes, hour, day and week, with exact users at each ``grain``."""
     rows = events.combined().withColumn("start", floor_time("time", timedelta(minutes=5)))
-    day = midnight("start")
+    day = "CAST(to_date(start) AS TIMESTAMP_NTZ)"
     starts = {
-        "5min": F.col("start"),
-        "hour": day + F.lit(HOUR) * F.hour("start"),
+        "5min": "start",
+        "hour": f"{day} + hour(start) * INTERVAL 1 HOUR",
         "day": day,
-        "week": midnight(clock.week_start(F.to_date("start"))),
+        "week": "CAST(trunc(to_date(start), 'week') AS TIMESTAMP_NTZ)",
     }
-    levels = [{"grain": F.lit(grain), "ts": start} for grain, start in starts.items()]
+    levels = [{"grain": literal(grain), "ts": start} for grain, start in starts.items()]
     return as_metrics(traffic_at_levels(rows, ["start"], levels), ["grain", "ts"])
 
 

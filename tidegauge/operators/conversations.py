@@ -7,10 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import HOUR, QUARTER_HOUR, floor_time, seconds
+from tidegauge.functions.clock import HOUR, QUARTER_HOUR, floor_time, midnight, seconds
 from tidegauge.functions.numbers import sums
 from tidegauge.functions.reshape import fan_out
-from tidegauge.operators.ordered import running_totals, so_far, with_latest, with_lead_in
+from tidegauge.operators.ordered import (
+    so_far,
+    strictly_before,
+    with_lead_in,
+    with_previous,
+    with_running_total,
+)
+from tidegauge.scratch import stored
 from tidegauge.sources.events import Events, between_people, identified
 
 PAIR = ("user_a", "user_b")
@@ -52,47 +59,34 @@ def replies(messages: DataFrame) -> DataFrame:
     A conversation is ordered by time, and the smaller sender goes first on a tie.
     """
     turns = _with_pair(identified(messages).select("user_id", "receiver_id", "time").distinct())
-    turns = with_latest(
-        turns,
-        "previous",
-        F.struct("time", "user_id"),
-        by=PAIR,
-        order=["time", "user_id"],
-        piece=F.to_date("time"),
-        inclusive=False,
-    )
+    turns = with_previous(turns, by=PAIR, order=["time", "user_id"], piece=F.to_date("time"))
     wait = seconds(F.col("time") - F.col("previous.time"))
     answers = turns.where(F.col("previous.user_id") != F.col("user_id"))
     return answers.select("user_id", "receiver_id", "time", wait.alias("wait_s"))
 
 
-def reply_times(replies: DataFrame) -> DataFrame:
+def reply_times(messages: DataFrame) -> DataFrame:
     """How often, to how many people and how fast each user replies.
 
     The exact median comes from ranking a user's distinct waits, an hour's range at a time, so no
-    task has to hold all the waits of a support account. ``replies`` is read several times.
+    task has to hold all the waits of a support account.
     """
-    users = replies.groupBy("user_id").agg(
+    answers = stored(replies(messages).drop("time"))
+    users = answers.groupBy("user_id").agg(
         F.count("*").alias("n_replies"),
         F.count_distinct("receiver_id").alias("n_partners"),
         F.max("wait_s").alias("max_wait_s"),
     )
-    waits = replies.groupBy("user_id", "wait_s").agg(F.count("*").alias("n"))
-    ranked = running_totals(
-        waits.withColumn("up_to", F.col("n")),
-        ["up_to"],
-        by=["user_id"],
-        order=["wait_s"],
-        piece=F.floor(F.col("wait_s") / HOUR.total_seconds()),
-    )
-    half = F.col("n_replies") / 2
-    in_the_middle = half.between(F.col("up_to") - F.col("n"), F.col("up_to"))
-    return (
-        ranked.join(users, "user_id")
-        .where(in_the_middle)
-        .groupBy(*users.columns)
+    waits = answers.groupBy("user_id", "wait_s").agg(F.count("*").alias("n"))
+    hour_of_wait = F.floor(F.col("wait_s") / HOUR.total_seconds())
+    medians = (
+        with_running_total(waits, "n", by=["user_id"], order=["wait_s"], piece=hour_of_wait)
+        .where("total / 2 BETWEEN running_total - n AND running_total")
+        .groupBy("user_id")
         .agg(F.avg("wait_s").alias("median_wait_s"))
-        .select("user_id", "n_replies", "n_partners", "median_wait_s", "max_wait_s")
+    )
+    return users.join(medians, "user_id").select(
+        "user_id", "n_replies", "n_partners", "median_wait_s", "max_wait_s"
     )
 
 
@@ -138,18 +132,16 @@ def message_bursts(
         .groupBy("user_id", "receiver_id", "time")
         .agg(F.count("*").alias("n"))
     )
-    time, expiry = F.col("time"), F.col("time") + window
+    time = F.col("time")
     to_receiver = Window.partitionBy("user_id", "piece", "receiver_id").orderBy(time)
-    already_counted = F.lag(expiry).over(to_receiver) > time
-    still_counted = F.lead(time).over(to_receiver) < expiry
-    stays = with_lead_in(sent, window).withColumns(
+    stays = with_lead_in(sent.withColumn("expiry", time + window), window).withColumns(
         {
-            "joins": F.when(already_counted, 0).otherwise(1),
-            "leaves": F.when(still_counted, 0).otherwise(1),
+            "joins": F.when(F.lag("expiry").over(to_receiver) > time, 0).otherwise(1),
+            "leaves": F.when(F.lead(time).over(to_receiver) < F.col("expiry"), 0).otherwise(1),
         }
     )
-    enter = {"time": time, "receivers": F.col("joins"), "messages": F.col("n")}
-    leave = {"time": expiry, "receivers": -F.col("leaves"), "messages": -F.col("n")}
+    enter = {"time": "time", "receivers": "joins", "messages": "n"}
+    leave = {"time": "expiry", "receivers": "-leaves", "messages": "-n"}
     changes = (
         stays.select("user_id", "piece", fan_out([enter, leave]))
         .groupBy("user_id", "piece", "time")
@@ -172,35 +164,64 @@ def message_bursts(
     )
 
 
-def message_flows(events: Events) -> DataFrame:
-    """Daily messages and sender-receiver pairs by the OS on either side.
+def with_receiver_os(events: Events) -> DataFrame:
+    """The messages between known users, with ``receiver_os``.
 
     A message carries only its sender's OS. The receiver's is that of their own latest event with
     one at or before the message, the smallest on a tie, or null.
+
+    Nearly everyone keeps one OS all day, so a summary of the receiver's day answers most messages.
+    Only the days with several are put in time order, each on its own.
     """
-    events = events.identified()
+    events, day = events.identified(), ["receiver_id", "event_date"]
     messages = events.messages.where(F.isnotnull("receiver_id"))
     sightings = events.combined().where(F.isnotnull("os"))
-    timeline = sightings.select(
-        F.col("user_id").alias("receiver_id"), "time", "os", F.lit(False).alias("is_asked")
-    ).unionByName(
-        messages.select("receiver_id", "time", F.lit(True).alias("is_asked")),
-        allowMissingColumns=True,
+    # A row without an OS stands for a message that asks for one.
+    timeline = sightings.selectExpr("user_id AS receiver_id", "event_date", "time", "os")
+    timeline = timeline.unionByName(messages.select(*day, "time"), allowMissingColumns=True)
+    days = stored(_os_by_day(timeline, day))
+
+    in_time = so_far(Window.partitionBy(*day).orderBy("time", F.desc_nulls_last("os")))
+    on_mixed_days = (
+        timeline.join(days.where("is_mixed"), day, "left_semi")
+        .distinct()
+        .withColumn("current_os", F.last("os", ignorenulls=True).over(in_time))
+        .where(F.isnull("os"))
+        .drop("os")
     )
-    moments = timeline.groupBy("receiver_id", "time").agg(
-        F.min("os").alias("os"), F.bool_or("is_asked").alias("is_asked")
+    seen_today = F.when(F.col("time") >= F.col("first_seen"), F.coalesce("current_os", "closing_os"))
+    return (
+        messages.join(days, day)
+        .join(on_mixed_days, [*day, "time"], "left")
+        .select(*messages.columns, F.coalesce(seen_today, "opening_os").alias("receiver_os"))
     )
-    known = with_latest(
-        moments,
-        "receiver_os",
-        F.col("os"),
-        by=["receiver_id"],
-        order=["time"],
-        piece=F.to_date("time"),
+
+
+def _os_by_day(timeline: DataFrame, day: list[str]) -> DataFrame:
+    """For each day on which a user was written to: the OS it began and ended with."""
+    is_sighting = F.isnotnull("os")
+    latest_first = F.struct(midnight("event_date") - F.col("last"), "os")
+    earlier_days = strictly_before(Window.partitionBy("receiver_id").orderBy("event_date"))
+    return (
+        timeline.groupBy(*day, "os")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .repartition("receiver_id")
+        .groupBy(*day)
+        .agg(
+            F.min(F.when(is_sighting, F.col("first"))).alias("first_seen"),
+            F.min(F.when(is_sighting, latest_first))["os"].alias("closing_os"),
+            (F.count("os") > 1).alias("is_mixed"),
+            F.bool_or(~is_sighting).alias("is_asked"),
+        )
+        .withColumn("opening_os", F.last("closing_os", ignorenulls=True).over(earlier_days))
+        .where("is_asked")
     )
-    answers = known.where("is_asked").select("receiver_id", "time", "receiver_os")
+
+
+def message_flows(events: Events) -> DataFrame:
+    """Daily messages and distinct sender-receiver pairs, by the OS on either side."""
     return (
-        messages.join(answers, ["receiver_id", "time"])
+        with_receiver_os(events)
         .groupBy("event_date", F.col("os").alias("sender_os"), "receiver_os")
         .agg(
             F.count("*").alias("messages"),

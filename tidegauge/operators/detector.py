@@ -19,12 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import time_of_day
 from tidegauge.functions.numbers import finite, sorted_quantile
+from tidegauge.functions.quoting import literal, quoted
 from tidegauge.operators.buckets import METRICS
 
 # A value must leave its band by more than this, so that floating-point noise never pages anyone.
@@ -79,33 +82,28 @@ VERDICT = ("value", "low", "up", "is_alert")
 def with_fences(rows: DataFrame, history: Column, fence_factor: Column) -> DataFrame:
     """Add ``q25``, ``q75``, ``iqr`` and unsmoothed ``low`` and ``up`` from an array of values.
 
-    All are null if the array holds a null, which sorting brings to its front.
+    All are null if the array holds a null.
     """
-    values = F.when(F.get("_history", 0).isNotNull(), F.col("_history"))
-    margin = fence_factor * F.col("iqr")
+    quartiles = {"q25": sorted_quantile("_history", 0.25), "q75": sorted_quantile("_history", 0.75)}
     return (
-        rows.withColumn("_history", F.sort_array(history))
-        .withColumns({"q25": sorted_quantile(values, 0.25), "q75": sorted_quantile(values, 0.75)})
-        .withColumn("iqr", F.col("q75") - F.col("q25"))
-        .withColumns({"low": F.col("q25") - margin, "up": F.col("q75") + margin})
-        .drop("_history")
+        rows.withColumns({"_history": F.sort_array(history), "_factor": fence_factor})
+        .withColumns(quartiles)
+        .selectExpr("*", "q75 - q25 AS iqr")
+        .selectExpr("*", "q25 - _factor * iqr AS low", "q75 + _factor * iqr AS up")
+        .drop("_history", "_factor")
     )
 
 
 def with_verdicts(banded: DataFrame) -> DataFrame:
     """Add ``is_above`` and ``is_alert``, which are false where the value or the band is missing.
 
-    An infinite value is outside any band. It is judged as such and then published as null.
+    An infinite value is outside any band. It is judged as such and then published as null. NaN,
+    which Spark ranks above every number, counts as missing.
     """
-    value = F.when(~F.isnan("value"), F.col("value"))
-    above, below = value > F.col("up") + TOLERANCE, value < F.col("low") - TOLERANCE
-    return banded.withColumns(
-        {
-            "is_above": F.coalesce(above, F.lit(False)),
-            "is_alert": F.coalesce(above | below, F.lit(False)),
-            "value": finite(F.col("value")),
-        }
-    )
+    above = f"coalesce(value > up + {TOLERANCE} AND NOT isnan(value), false)"
+    below = f"coalesce(value < low - {TOLERANCE}, false)"
+    verdicts = {"is_above": F.expr(above), "is_alert": F.expr(f"{above} OR {below}")}
+    return banded.withColumns(verdicts | {"value": finite("value")})
 
 
 def judge(
@@ -121,36 +119,33 @@ def judge(
     By default each row gets the verdict it had when it was the newest. With ``centred`` it gets the
     band that charts show. All rules share one shuffle and one sort.
     """
-    in_time = Window.partitionBy(*by, "metric").orderBy(order)
-
-    def history(rule: Rule) -> Column:
-        return F.array(*(f"_lag{back}" for back in range(1, rule.history_rows + 1)))
+    in_time = f"PARTITION BY {', '.join(map(quoted, [*by, 'metric']))} ORDER BY {quoted(order)}"
+    depth = max(rule.history_rows for rule in rules.values())
+    lags = {f"_lag{n}": F.expr(f"lag(_finite, {n}) OVER ({in_time})") for n in range(1, depth + 1)}
 
-    def smoothed(fence: str) -> Column:
-        def mean(rule: Rule) -> Column:
-            frame = in_time.rowsBetween(-rule.rows_before, rule.rows_after if centred else 0)
-            return F.avg(fence).over(frame)
+    def history(rule: Rule) -> str:
+        return f"array({', '.join(islice(lags, rule.history_rows))})"
 
-        return per_metric(rules, mean)
+    def smoothed(fence: str, rule: Rule) -> str:
+        frame = f"{rule.rows_before} PRECEDING AND {rule.rows_after if centred else 0} FOLLOWING"
+        return f"avg({fence}) OVER ({in_time} ROWS BETWEEN {frame})"
 
-    depth = max(rule.history_rows for rule in rules.values())
-    lags = {f"_lag{back}": F.lag("_finite", back).over(in_time) for back in range(1, depth + 1)}
-    lagged = series.withColumn("_finite", finite(F.col("value"))).withColumns(lags)
     fenced = with_fences(
-        lagged,
+        series.withColumn("_finite", finite("value")).withColumns(lags),
         per_metric(rules, history),
-        per_metric(rules, lambda rule: F.lit(float(rule.fence_factor))),
+        per_metric(rules, lambda rule: f"double({rule.fence_factor})"),
     ).drop("_finite", *lags)
-    return with_verdicts(fenced.withColumns({"low": smoothed("low"), "up": smoothed("up")}))
+    band = {fence: per_metric(rules, partial(smoothed, fence)) for fence in ("low", "up")}
+    return with_verdicts(fenced.withColumns(band))
 
 
-def per_metric(rules: Rules, build: Callable[[Rule], Column]) -> Column:
-    """For each row, the expression built from the rule of its ``metric``."""
+def per_metric(rules: Rules, build: Callable[[Rule], str]) -> Column:
+    """For each row, the SQL expression built from the rule of its ``metric``."""
     cases = []
     for rule in dict.fromkeys(rules.values()):
-        metrics = [name for name in rules if rules[name] == rule]
-        cases.append(F.when(F.col("metric").isin(metrics), build(rule)))
-    return F.coalesce(*cases)
+        metrics = ", ".join(literal(name) for name in rules if rules[name] == rule)
+        cases.append(f"WHEN metric IN ({metrics}) THEN {build(rule)}")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def newest(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -167,6 +162,6 @@ def judge_by_season(series: DataFrame, days: int = 7, fence_factor: float = 3) -
     """
     same_time = Window.partitionBy("metric", time_of_day(F.col("ts")))
     earlier_days = same_time.orderBy(F.unix_date(F.to_date("ts"))).rangeBetween(-days, -1)
-    rows = series.withColumn("_earlier", F.collect_list(finite(F.col("value"))).over(earlier_days))
+    rows = series.withColumn("_earlier", F.collect_list(finite("value")).over(earlier_days))
     history = F.when(F.size("_earlier") == days, F.col("_earlier"))
     return with_verdicts(with_fences(rows, history, F.lit(fence_factor)).drop("_earlier"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import NULL_FIELD, parse_integer, parse_time, unescape_field
+from tidegauge.operators.ordered import spread
 from tidegauge.schemas import ATTRIBUTES, FEED, FEED_EVENT, MESSAGE
 
 # The columns that a header must name. The collector misspells the receiver.
@@ -21,8 +22,9 @@ PAYLOAD_COLUMN = {FEED: "action", MESSAGE: "reciever_id"}
 
 EXPORTED_EVENT = ("time", "user_id", "action", "receiver_id", *ATTRIBUTES)
 
-_LINE_END = r"\r?\n"
-_LINES_PER_PIECE = 1000
+# A line with its line feed, or the unterminated rest of a file.
+_LINE = r"[^\n]*+\n|[^\n]++"
+_LINES_PER_PIECE = 200
 _COPY_GROUPS = 1024
 
 
@@ -43,8 +45,10 @@ def with_layout(exports: DataFrame) -> DataFrame:
         .when(~reduce(and_, named_once), "bad_header")
     )
     positions = (F.array_position(header, x).cast("int").alias(name) for name, x in wanted.items())
+    header_length = F.instr("body", "\n")
+    first_line = F.when(header_length > 0, F.left("body", header_length)).otherwise(F.col("body"))
     return (
-        exports.withColumn("_header", F.split(F.split("body", _LINE_END, 2)[0], "\t"))
+        exports.withColumn("_header", _fields(first_line))
         .withColumns(
             {"positions": F.struct(*positions), "n_fields": F.size(header), "rejection": rejection}
         )
@@ -76,7 +80,7 @@ def export_lines(exports: DataFrame) -> DataFrame:
         "action": F.when(is_feed, unescape_field(raw["payload"])),
         "os": unescape_field(raw["os"]),
     }
-    problem = F.when(~F.col("is_terminated"), "unterminated").when(
+    problem = F.when(~F.col("text").endswith("\n"), "unterminated").when(
         F.size("fields") != F.col("n_fields"), "field_count"
     )
     for name in parsed:
@@ -94,21 +98,32 @@ def export_lines(exports: DataFrame) -> DataFrame:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    """One row per line after the header, with a long file's lines spread over many tasks."""
+    """One row per line after the header. A long file is cut into pieces for several tasks first."""
+
+    def matches(text: str, pattern: str) -> Column:
+        return F.posexplode(F.regexp_extract_all(text, F.lit(pattern), 0))
+
     kept = ["export_id", "source", "fetched_at", "positions", "n_fields"]
-    pieces = files.select(*kept, F.split("body", _LINE_END).alias("pieces"))
-    pieces = pieces.withColumn("n_ends", F.size("pieces") - 1)
-    lines = pieces.select(*kept, "n_ends", F.posexplode("pieces").alias("index", "text"))
+    pieces = matches("body", f"(?:{_LINE}){{1,{_LINES_PER_PIECE}}}+").alias("piece_no", "piece")
+    line_no = F.col("piece_no") * _LINES_PER_PIECE + F.col("index") + 1
     return (
-        lines.withColumn("is_terminated", F.col("index") < F.col("n_ends"))
-        .where("index > 0 AND (is_terminated OR text <> '')")
-        .repartition("export_id", F.floor(F.col("index") / _LINES_PER_PIECE))
-        .withColumn("line_no", F.col("index") + 1)
-        # As a generator, the split is done once per line and not once per use in a later filter.
-        .withColumn("fields", F.explode(F.array(F.split("text", "\t"))))
+        spread(files.select(*kept, pieces), "export_id", "piece_no")
+        .select(*kept, "piece_no", matches("piece", _LINE).alias("index", "text"))
+        .withColumn("line_no", line_no)
+        .where("line_no > 1")
+        .withColumn("fields", _fields(F.col("text")))
     )
 
 
+def _fields(line: Column) -> Column:
+    """A line's fields, without its line end.
+
+    As a one-row generator the split is done once, and not again for each use in a later filter.
+    """
+    bare = F.replace(F.replace(line, F.lit("\r\n")), F.lit("\n"))
+    return F.explode(F.array(F.split(bare, "\t")))
+
+
 def export_audit(exports: DataFrame) -> DataFrame:
     """Each file's ``status``, its good and bad lines, and the first fetch with the same content."""
     counts = (

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import sums
+from tidegauge.functions.numbers import count_if, sums
 from tidegauge.functions.parsing import parse_date, parse_integer
 from tidegauge.schemas import ATTRIBUTES, FACT_KEY, MEASURES, USER_DAILY_LOG, conform
 
@@ -36,6 +36,37 @@ def with_log_problem(log: DataFrame) -> DataFrame:
     return log.withColumn("problem", problem)
 
 
+def reconcile(log: DataFrame, facts: DataFrame) -> DataFrame:
+    """Compare the log with freshly computed facts, to find the days that need reloading.
+
+    For each day of ``facts``: the users it should have, and how many of them the log lacks, holds
+    with other totals, or holds without reason. The log's rows for a user are added up, as any query
+    on it would, so a day that was loaded twice shows as wrong.
+    """
+    logged = _good_rows(log).groupBy(*FACT_KEY).agg(F.struct(*sums(*MEASURES)).alias("logged"))
+    expected = facts.select(*FACT_KEY, F.struct(*MEASURES).alias("expected"))
+    return (
+        expected.join(logged, list(FACT_KEY), "full")
+        .groupBy("event_date")
+        .agg(
+            F.count("expected").alias("n_users"),
+            count_if("logged IS NULL", "n_missing"),
+            count_if("logged <> expected", "n_wrong"),
+            count_if("expected IS NULL", "n_unexpected"),
+        )
+        .where("n_users > 0")
+        .selectExpr("*", "n_missing + n_wrong + n_unexpected > 0 AS needs_reload")
+    )
+
+
+def _good_rows(log: DataFrame) -> DataFrame:
+    key = {
+        "user_id": F.col("user_id").try_cast("bigint"),
+        "event_date": F.col("event_date").try_cast("date"),
+    }
+    return with_log_problem(log).where(F.isnull("problem")).withColumns(key)
+
+
 def facts_from_log(log: DataFrame) -> DataFrame:
     """The log's good rows as a typed fact table with one row per user and day.
 
@@ -43,14 +74,8 @@ def facts_from_log(log: DataFrame) -> DataFrame:
     Rows that differ in them are parts of a split day: they are added up, under the attributes of the
     part with the most views.
     """
-    good = with_log_problem(log).where(F.isnull("problem"))
-    typed = good.withColumns(
-        {
-            "user_id": F.col("user_id").try_cast("bigint"),
-            "event_date": F.col("event_date").try_cast("date"),
-        }
-    )
-    parts = typed.groupBy(*FACT_KEY, *ATTRIBUTES).agg(*(F.max(x).alias(x) for x in MEASURES))
+    greatest = (F.max(name).alias(name) for name in MEASURES)
+    parts = _good_rows(log).groupBy(*FACT_KEY, *ATTRIBUTES).agg(*greatest)
     main = F.min(F.struct(F.bitwise_not("views").alias("most_views_first"), *ATTRIBUTES))
     return (
         parts.groupBy(*FACT_KEY)

@@ -125,17 +125,17 @@ def _message_parts(tallies: DataFrame) -> DataFrame:
     pairs = tallies.groupBy("user_id", "receiver_id", "event_date").agg(
         F.sum("messages").alias("messages"), F.min(sighting(F.lit(True))).alias("sighting")
     )
-    nothing = dict.fromkeys(["sighting", *MESSAGE_MEASURES], F.lit(None))
+    nothing = dict.fromkeys(["sighting", *MESSAGE_MEASURES], "NULL")
     sender = nothing | {
-        "user_id": F.col("user_id"),
-        "sighting": F.col("sighting"),
-        "messages_sent": F.col("messages"),
-        "users_sent": F.isnotnull("receiver_id").cast("int"),
+        "user_id": "user_id",
+        "sighting": "sighting",
+        "messages_sent": "messages",
+        "users_sent": "int(receiver_id IS NOT NULL)",
     }
     receiver = nothing | {
-        "user_id": F.col("receiver_id"),
-        "messages_received": F.col("messages"),
-        "users_received": F.isnotnull("user_id").cast("int"),
+        "user_id": "receiver_id",
+        "messages_received": "messages",
+        "users_received": "int(user_id IS NOT NULL)",
     }
     return pairs.select("event_date", fan_out([sender, receiver])).where(F.isnotnull("user_id"))
 

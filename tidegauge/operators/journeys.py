@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import HALF_HOUR, floor_time, seconds
+from tidegauge.functions.clock import HALF_HOUR, HOUR, floor_time, seconds
 from tidegauge.functions.numbers import ratio, sum_if, sums
 from tidegauge.operators.ordered import so_far, with_lead_in
 from tidegauge.operators.traffic import count_actions, count_events
 from tidegauge.schemas import FACT_KEY, LIKE, MESSAGE, VIEW
-from tidegauge.sources.events import Events, identified
+from tidegauge.sources.events import Events, reactions
 
 SESSION_GAP = HALF_HOUR
 
@@ -83,12 +83,7 @@ def like_attribution(feed: DataFrame, reach: timedelta = HALF_HOUR) -> DataFrame
     ``unmatched`` counts the likes without such a view, which point to views that were not logged.
     The window sees one row per user and distinct time, one day at a time.
     """
-    moments = (
-        identified(feed)
-        .where(F.col("action").isin(VIEW, LIKE))
-        .groupBy("user_id", "time")
-        .agg(*count_actions())
-    )
+    moments = reactions(feed).groupBy("user_id", "time").agg(*count_actions())
     time = F.col("time")
     in_time = so_far(Window.partitionBy("user_id", "piece").orderBy(time))
     delay = time - F.col("last_view")
@@ -98,11 +93,11 @@ def like_attribution(feed: DataFrame, reach: timedelta = HALF_HOUR) -> DataFrame
         .where("likes > 0 AND NOT is_lead_in")
         .withColumn("delay_s", F.when(delay <= reach, seconds(delay)))
     )
-    matched = F.isnotnull("delay_s")
-    total_delay = F.sum(F.col("delay_s") * F.col("likes"))
-    return likes.groupBy(floor_time("time", timedelta(hours=1)).alias("ts")).agg(
+    hours = likes.groupBy(floor_time("time", HOUR).alias("ts")).agg(
         F.sum("likes").alias("likes"),
-        sum_if(~matched, "likes").alias("unmatched"),
-        ratio(total_delay, sum_if(matched, "likes")).alias("mean_delay_s"),
+        sum_if("delay_s IS NULL", "likes", "unmatched"),
+        F.expr("sum(delay_s * likes) AS total_delay_s"),
         F.max("delay_s").alias("max_delay_s"),
     )
+    mean_delay = ratio("total_delay_s", F.expr("likes - unmatched")).alias("mean_delay_s")
+    return hours.select("ts", "likes", "unmatched", mean_delay, "max_delay_s")

@@ -10,17 +10,18 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import DAY, WEEK
 from tidegauge.functions.numbers import ratio, sum_if
+from tidegauge.functions.quoting import literal, quoted
 from tidegauge.functions.reshape import fan_out, segments
 from tidegauge.functions.text import one_or_two_places, render
 from tidegauge.operators.ordered import days_earlier
 from tidegauge.operators.traffic import count_actions, traffic, traffic_at_levels
-from tidegauge.schemas import ATTRIBUTES, LIKE, VIEW
-from tidegauge.sources.events import Events, identified
+from tidegauge.schemas import ATTRIBUTES
+from tidegauge.sources.events import Events, reactions
 
 KPIS = ("dau_message", "dau_feed", "likes", "views", "cr", "messages")
 REPORT_CR_PLACES = 2
@@ -80,29 +81,26 @@ def week_over_week(
     A day without events counts as 0. Without ``by`` there is always exactly one row.
     """
     both_days = daily.where(F.col("date").isin(day, day - lag))
-    return _side_by_side(both_days, by, F.col("date") == day).withColumn("report_date", F.lit(day))
+    return _side_by_side(both_days, by, f"date = '{day}'").withColumn("report_date", F.lit(day))
 
 
 def week_over_week_history(daily: DataFrame, lag: timedelta = WEEK) -> DataFrame:
     """``week_over_week`` for every day that has an event."""
     reports = F.explode(F.array("date", F.date_add("date", lag.days)))
-    is_current = F.col("date") == F.col("report_date")
+    has_events = F.expr("bool_or(date = report_date) AS has_events")
     compared = _side_by_side(
-        daily.withColumn("report_date", reports),
-        ["report_date"],
-        is_current,
-        F.bool_or(is_current).alias("has_events"),
+        daily.withColumn("report_date", reports), ["report_date"], "date = report_date", has_events
     )
     return compared.where("has_events").drop("has_events")
 
 
 def _side_by_side(
-    daily: DataFrame, by: Sequence[str], is_current: Column, *extra: Column
+    daily: DataFrame, by: Sequence[str], is_current: str, *extra: Column
 ) -> DataFrame:
     counts = [name for name in KPIS if name != "cr"]
     wide = daily.groupBy(*by).agg(
-        *(sum_if(is_current, name).alias(name) for name in counts),
-        *(sum_if(~is_current, name).alias(f"{name}_week_ago") for name in counts),
+        *(sum_if(is_current, name) for name in counts),
+        *(sum_if(f"NOT {is_current}", name, f"{name}_week_ago") for name in counts),
         *extra,
     )
     return wide.withColumns(
@@ -117,10 +115,10 @@ def one_row_per_kpi(compared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A week-over-week table as ``metric``, ``report_date``, ``value`` and ``value_week_ago``."""
     rows = [
         {
-            "metric": F.lit(name),
-            "report_date": F.col("report_date"),
-            "value": F.col(name).cast("double"),
-            "value_week_ago": F.col(f"{name}_week_ago").cast("double"),
+            "metric": literal(name),
+            "report_date": "report_date",
+            "value": f"double({name})",
+            "value_week_ago": f"double({name}_week_ago)",
         }
         for name in KPIS
     ]
@@ -142,12 +140,42 @@ def segment_kpis(
     Segments go by the attributes on each event, so a user can count in more than one.
     """
     rows = events.on_days([day, day - lag]).combined()
-    levels = [{"event_date": F.col("event_date"), **level} for level in segments(dimensions)]
+    levels = [{"event_date": "event_date", **level} for level in segments(dimensions)]
     by = ["dimension", "segment"]
     daily = as_kpis(traffic_at_levels(rows, ["event_date", *dimensions], levels), by)
     return one_row_per_kpi(week_over_week(daily, day, by, lag), by).drop("report_date")
 
 
+def cr_mix_shift(
+    feed: DataFrame, dimensions: Sequence[str] = ATTRIBUTES, lag: timedelta = WEEK
+) -> DataFrame:
+    """Split each day's change in ``cr`` since ``lag`` earlier into what each segment contributed.
+
+    ``rate_effect`` comes from the segment liking more or less, at its mean share of the views.
+    ``mix_effect`` is the rest, and comes from that share growing or shrinking. Over a dimension's
+    segments the two add up to the change in the overall ``cr``. Both days need views.
+    """
+    day = F.col("event_date").alias("day")
+    cells = reactions(feed).groupBy(day, *dimensions).agg(*count_actions())
+    overall = Window.partitionBy("date", "dimension")
+    compared = (
+        cells.select("day", "views", "likes", fan_out(segments(dimensions)))
+        .withColumn("date", F.explode(F.array("day", F.date_add("day", lag.days))))
+        .groupBy("date", "dimension", "segment")
+        .agg(
+            *(sum_if("day = date", name) for name in ("views", "likes")),
+            *(sum_if("day < date", name, f"old_{name}") for name in ("views", "likes")),
+        )
+        .withColumns({f"all_{x}": F.sum(x).over(overall) for x in ("views", "old_views")})
+        .where("all_views > 0 AND all_old_views > 0")
+    )
+    mean_share = (ratio("views", "all_views") + ratio("old_views", "all_old_views")) / 2
+    rate = F.zeroifnull(mean_share * (ratio("likes", "views") - ratio("old_likes", "old_views")))
+    contribution = ratio("likes", "all_views") - ratio("old_likes", "all_old_views")
+    effects = [rate.alias("rate_effect"), (contribution - rate).alias("mix_effect")]
+    return compared.select("date", "dimension", "segment", *effects)
+
+
 def audience_cube(events: Events, dimensions: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Daily counts for every subset of the attributes, with exact users in each subtotal.
 
@@ -155,9 +183,9 @@ def audience_cube(events: Events, dimensions: Sequence[str] = ATTRIBUTES) -> Dat
     """
     levels = [
         {
-            "event_date": F.col("event_date"),
-            "grouped_by": F.lit(",".join(subset) or "total"),
-            **{name: F.col(name) if name in subset else F.lit(None) for name in dimensions},
+            "event_date": "event_date",
+            "grouped_by": literal(",".join(subset) or "total"),
+            **{name: quoted(name) if name in subset else "NULL" for name in dimensions},
         }
         for size in range(len(dimensions) + 1)
         for subset in combinations(dimensions, size)
@@ -174,8 +202,8 @@ def cr_change_significance(feed: DataFrame, lag: timedelta = WEEK) -> DataFrame:
 
     One user's events are not independent, so the error is taken over users by the delta method.
     """
-    reactions = identified(feed).where(F.col("action").isin(VIEW, LIKE))
-    users = reactions.groupBy("user_id", F.col("event_date").alias("date")).agg(*count_actions())
+    day = F.col("event_date").alias("date")
+    users = reactions(feed).groupBy("user_id", day).agg(*count_actions())
     # One row per calendar day, so it is safe to broadcast.
     daily_cr = users.groupBy("date").agg(ratio(F.sum("likes"), F.sum("views")).alias("cr"))
 

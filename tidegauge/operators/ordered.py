@@ -27,6 +27,20 @@ def strictly_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions.
+
+    Adaptive execution merges partitions by their bytes. That is wrong for rows which are about to
+    be multiplied or to go through costly windows.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def days_earlier(value: str, day: Column, days: int, by: Sequence[Column | str] = ()) -> Column:
     """A column's value exactly ``days`` calendar days earlier, null if that day has no row."""
     number = F.unix_date(day)
@@ -48,61 +62,50 @@ def with_lead_in(rows: DataFrame, reach: timedelta) -> DataFrame:
     return copies.withColumn("is_lead_in", F.col("piece") != own)
 
 
-def with_latest(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    *,
-    by: Sequence[str],
-    order: Sequence[str],
-    piece: Column,
-    inclusive: bool = True,
+def with_previous(
+    rows: DataFrame, *, by: Sequence[str], order: Sequence[str], piece: Column
 ) -> DataFrame:
-    """Add ``name``: the latest non-null ``value`` of the row's key, however far back it lies.
+    """Add ``previous``: a struct of the ``order`` columns of the key's preceding row, if any.
 
-    ``piece`` must never fall along ``order``, and keys must not be null. Unless ``inclusive``, a
-    row does not see its own value.
+    ``piece`` must never fall along ``order``, and keys must not be null.
     """
-    rows = rows.withColumns({"_piece": piece, "_value": value})
-    keys = [*by, "_piece"]
-    closing = F.max(F.when(F.col("_value").isNotNull(), F.struct(*order, "_value")))["_value"]
-    earlier_pieces = strictly_before(Window.partitionBy(*by).orderBy("_piece"))
+    rows, keys, position = rows.withColumn("_piece", piece), [*by, "_piece"], F.struct(*order)
+    across_pieces = Window.partitionBy(*by).orderBy("_piece")
     carried = (
         rows.groupBy(*keys)
-        .agg(closing.alias("_closing"))
-        .select(*keys, F.last("_closing", ignorenulls=True).over(earlier_pieces).alias("_carried"))
+        .agg(F.max(position).alias("_last"))
+        .select(*keys, F.lag("_last").over(across_pieces).alias("_carried"))
     )
-    in_piece = Window.partitionBy(*keys).orderBy(*order)
-    frame = so_far(in_piece) if inclusive else strictly_before(in_piece)
     return (
-        rows.withColumn(name, F.last("_value", ignorenulls=True).over(frame))
+        rows.withColumn("previous", F.lag(position).over(Window.partitionBy(*keys).orderBy(*order)))
         .join(carried, keys)
-        .withColumn(name, F.coalesce(name, "_carried"))
-        .drop("_piece", "_value", "_carried")
+        .withColumn("previous", F.coalesce("previous", "_carried"))
+        .drop("_piece", "_carried")
     )
 
 
-def running_totals(
-    rows: DataFrame,
-    amounts: Sequence[str],
-    *,
-    by: Sequence[str],
-    order: Sequence[str],
-    piece: Column,
+def with_running_total(
+    rows: DataFrame, amount: str, *, by: Sequence[str], order: Sequence[str], piece: Column
 ) -> DataFrame:
-    """Replace each of ``amounts`` by its sum over the key's rows up to and including this one.
+    """Add the key's ``running_total`` of a column up to and including each row, and its ``total``.
 
-    ``piece`` must never fall along ``order``, and keys must not be null. A null amount is 0.
+    ``piece`` must never fall along ``order``, and keys must not be null.
     """
-    rows = rows.fillna(0, list(amounts)).withColumn("_piece", piece)
-    keys = [*by, "_piece"]
-    earlier_pieces = strictly_before(Window.partitionBy(*by).orderBy("_piece"))
-    before = F.struct(*(F.sum(name).over(earlier_pieces).alias(name) for name in amounts))
-    carried = rows.groupBy(*keys).agg(*sums(*amounts)).select(*keys, before.alias("_carried"))
+    rows, keys = rows.withColumn("_piece", piece), [*by, "_piece"]
+    across_pieces = Window.partitionBy(*by).orderBy("_piece")
+    carried = (
+        rows.groupBy(*keys)
+        .agg(*sums(amount))
+        .select(
+            *keys,
+            F.zeroifnull(F.sum(amount).over(strictly_before(across_pieces))).alias("_carried"),
+            F.sum(amount).over(whole(across_pieces)).alias("total"),
+        )
+    )
     in_piece = so_far(Window.partitionBy(*keys).orderBy(*order))
     return (
-        rows.withColumns({name: F.sum(name).over(in_piece) for name in amounts})
+        rows.withColumn("running_total", F.sum(amount).over(in_piece))
         .join(carried, keys)
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in amounts})
+        .withColumn("running_total", F.col("running_total") + F.col("_carried"))
         .drop("_piece", "_carried")
     )

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import DAY, HOUR, QUARTER_HOUR, floor_time, midnight
-from tidegauge.functions.numbers import sums
+from tidegauge.functions.clock import DAY, QUARTER_HOUR, floor_time, midnight
+from tidegauge.functions.numbers import count_if, sums
 from tidegauge.operators.buckets import COUNT_METRICS, metric_series
 from tidegauge.operators.detector import MONITOR_RULES, VERDICT, Rules, judge, per_metric
-from tidegauge.operators.ordered import running_totals
+from tidegauge.operators.ordered import so_far, spread
 from tidegauge.schemas import FEED, LIKE, MESSAGE, VIEW
 from tidegauge.sources.events import Events
 
@@ -22,67 +22,91 @@ _COUNTS = ("n_rows", *COUNT_METRICS)
 
 
 def replay_polls(events: Events, polls: DataFrame, rules: Rules = MONITOR_RULES) -> DataFrame:
-    """Each poll's verdicts on the newest bucket it saw, from the events that had arrived by then."""
+    """Each poll's verdicts on the newest bucket it saw, from the events that had arrived."""
     newest_first = Window.partitionBy("polled_at").orderBy(F.desc("ts"))
-    memory = per_metric(rules, lambda rule: F.lit(rule.memory))
-    recent = (
-        buckets_as_polled(events, polls)
-        .withColumn("rank", F.row_number().over(newest_first))
-        .where(F.col("rank") <= max(rule.memory for rule in rules.values()) + 1)
-    )
-    series = metric_series(recent, ["polled_at", "rank"], rules).where(F.col("rank") <= memory + 1)
-    verdicts = judge(series, rules, ["polled_at"]).where(F.col("rank") == 1)
+    seen = spread(buckets_as_polled(events, polls), "polled_at")
+    seen = seen.withColumn("rows_back", F.row_number().over(newest_first) - 1)
+    recent = seen.where(F.col("rows_back") <= max(rule.memory for rule in rules.values()))
+    matters = F.col("rows_back") <= per_metric(rules, lambda rule: str(rule.memory))
+    series = metric_series(recent, ["polled_at", "rows_back"], rules).where(matters)
+    verdicts = judge(series, rules, ["polled_at"]).where("rows_back = 0")
     return polls.join(verdicts, "polled_at").select("poll_id", "metric", "ts", *VERDICT)
 
 
+def poll_accuracy(replayed: DataFrame, history: DataFrame) -> DataFrame:
+    """How the alerts that polls raised compare with the verdicts on complete data, per day.
+
+    ``false_alarms`` were raised but do not hold now that all events are in. Of the alerts that hold,
+    ``confirmed`` were raised, ``overlooked`` were judged calm, and ``unpolled`` were in a bucket that
+    was no poll's newest.
+    """
+    raised = replayed.groupBy("metric", "ts").agg(F.bool_or("is_alert").alias("was_raised"))
+    return (
+        history.join(raised, ["metric", "ts"], "left")
+        .groupBy("metric", F.to_date("ts").alias("date"))
+        .agg(
+            count_if("is_alert AND was_raised", "confirmed"),
+            count_if("NOT is_alert AND was_raised", "false_alarms"),
+            count_if("is_alert AND NOT was_raised", "overlooked"),
+            count_if("is_alert AND was_raised IS NULL", "unpolled"),
+        )
+    )
+
+
 def buckets_as_polled(events: Events, polls: DataFrame) -> DataFrame:
     """The count metrics of every bucket that was visible at each distinct ``polled_at``."""
+    times = polls.select(F.col("polled_at").alias("at")).distinct()
     in_range = F.sequence(midnight("at") - DAY, F.col("at") - QUARTER_HOUR, F.lit(QUARTER_HOUR))
-    readings = (
-        polls.select(F.col("polled_at").alias("at"))
-        .distinct()
-        .select("at", F.explode(in_range).alias("ts"), F.lit(True).alias("is_reading"))
+    readings = times.select("at", F.explode(in_range).alias("ts"), F.lit(True).alias("is_reading"))
+    gains = _by_next_poll(_increments(events), times).withColumn("is_reading", F.lit(False))
+    in_time = so_far(Window.partitionBy("ts").orderBy("at", "is_reading"))
+    return (
+        spread(gains.unionByName(readings, allowMissingColumns=True), "ts")
+        .withColumns({name: F.zeroifnull(F.sum(name).over(in_time)) for name in _COUNTS})
+        .where("is_reading AND n_rows > 0")
+        .select(F.col("at").alias("polled_at"), "ts", *COUNT_METRICS)
     )
-    timeline = _increments(events).withColumn("is_reading", F.lit(False))
-    totals = running_totals(
-        timeline.unionByName(readings, allowMissingColumns=True),
-        _COUNTS,
-        by=["ts"],
-        order=["at", "is_reading"],
-        piece=floor_time("at", 6 * HOUR),
+
+
+def _by_next_poll(increments: DataFrame, poll_times: DataFrame) -> DataFrame:
+    """Merge the increments that no poll can tell apart, which bounds their number per bucket.
+
+    Each moves to the next poll within its quarter hour, or else to the quarter hour's end.
+    """
+    quarter = floor_time("at").alias("quarter")
+    polls = poll_times.groupBy(quarter).agg(F.collect_list("at").alias("polls"))
+    next_poll = F.array_min(F.filter("polls", lambda poll: poll >= F.col("at")))
+    return (
+        increments.select("*", quarter)
+        .join(polls, "quarter", "left")
+        .groupBy("ts", F.coalesce(next_poll, F.col("quarter") + QUARTER_HOUR).alias("at"))
+        .agg(*sums(*_COUNTS))
     )
-    seen = totals.where("is_reading AND n_rows > 0")
-    return seen.select(F.col("at").alias("polled_at"), "ts", *COUNT_METRICS)
 
 
 def _increments(events: Events) -> DataFrame:
-    """What each bucket gains ``at`` each moment while it is in some poll's range."""
+    """What each bucket gains ``at`` each moment."""
     # No poll reads an open bucket, so all punctual events take effect together when it closes.
     visible = (
         events.combined()
         .withColumn("ts", floor_time("time"))
         .withColumn("at", F.greatest("arrived_at", F.col("ts") + QUARTER_HOUR))
-        .where(F.col("at") < midnight("ts") + 2 * DAY)
     )
-    known, source, action = F.isnotnull("user_id"), F.col("source"), F.col("action")
-    new_events = visible.select(
+    known = "user_id IS NOT NULL"
+    new_events = visible.selectExpr(
         "ts",
         "at",
-        F.lit(1).alias("n_rows"),
-        (known & (action == VIEW)).cast("int").alias("views"),
-        (known & (action == LIKE)).cast("int").alias("likes"),
-        (known & (source == MESSAGE)).cast("int").alias("message"),
+        "1 AS n_rows",
+        f"int({known} AND action = '{VIEW}') AS views",
+        f"int({known} AND action = '{LIKE}') AS likes",
+        f"int({known} AND source = '{MESSAGE}') AS message",
     )
-    new_users = (
-        visible.where(known)
-        .groupBy("user_id", "ts", "source")
-        .agg(F.min("at").alias("at"))
-        .select(
-            "ts",
-            "at",
-            (source == FEED).cast("int").alias("user_feed"),
-            (source == MESSAGE).cast("int").alias("user_message"),
-        )
+    first_arrivals = visible.where(known).groupBy("user_id", "ts", "source")
+    new_users = first_arrivals.agg(F.min("at").alias("at")).selectExpr(
+        "ts",
+        "at",
+        f"int(source = '{FEED}') AS user_feed",
+        f"int(source = '{MESSAGE}') AS user_message",
     )
     gains = new_events.unionByName(new_users, allowMissingColumns=True)
     return gains.groupBy("ts", "at").agg(*sums(*_COUNTS))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import DAY, QUARTER_HOUR, floor_time, midnight, seconds
-from tidegauge.functions.numbers import sum_if, sums
+from tidegauge.functions.numbers import count_if, sum_if, sums
+from tidegauge.functions.quoting import literal
 from tidegauge.functions.reshape import fan_out
 from tidegauge.operators.ordered import so_far
 from tidegauge.operators.traffic import count_events
@@ -49,23 +50,23 @@ def event_quality_audit(events: Events) -> DataFrame:
         events.combined()
         .groupBy(*profile, "time", "action", "receiver_id")
         .agg(F.count("*").alias("n_rows"))
+        .withColumn("fault", payload_fault())
     )
     profiles = distinct.groupBy(*profile).agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum(F.col("n_rows") - 1).alias("n_repeats"),
-        sum_if(payload_fault().isNotNull(), "n_rows").alias("n_unusable"),
+        sum_if("fault IS NOT NULL", "n_rows", "n_unusable"),
     )
-    incomplete = F.isnull("gender") | F.isnull("age") | F.isnull("os")
     users = profiles.groupBy("user_id", *_SOURCE_DAY).agg(
         *sums("n_rows", "n_repeats", "n_unusable"),
-        sum_if(incomplete, "n_rows").alias("n_no_attribute"),
+        sum_if("gender IS NULL OR age IS NULL OR os IS NULL", "n_rows", "n_no_attribute"),
         F.count("*").alias("n_profiles"),
     )
     return users.groupBy(*_SOURCE_DAY).agg(
         *sums("n_rows", "n_repeats"),
-        sum_if(F.isnull("user_id"), "n_rows").alias("n_no_user"),
+        sum_if("user_id IS NULL", "n_rows", "n_no_user"),
         *sums("n_no_attribute", "n_unusable"),
-        F.count_if(F.isnotnull("user_id") & (F.col("n_profiles") > 1)).alias("users_conflicting"),
+        count_if("user_id IS NOT NULL AND n_profiles > 1", "users_conflicting"),
     )
 
 
@@ -76,6 +77,7 @@ def late_arrival_impact(events: Events, load_time: timedelta = DAILY_LOAD_TIME)
     arrives at ``load_time`` on the next day or later, and misses a user if it misses all their rows.
     """
     time, arrived_at = F.col("time"), F.col("arrived_at")
+    next_load = midnight("event_date") + (DAY + load_time)
     users = (
         events.combined()
         .withColumn("ts", floor_time("time"))
@@ -84,27 +86,23 @@ def late_arrival_impact(events: Events, load_time: timedelta = DAILY_LOAD_TIME)
             F.count("*").alias("n_rows"),
             F.count_if(arrived_at < time).alias("n_early"),
             F.count_if(arrived_at >= F.col("ts") + QUARTER_HOUR).alias("missed_by_monitor"),
-            F.count_if(arrived_at >= midnight("event_date") + (DAY + load_time)).alias(
-                "missed_by_load"
-            ),
+            F.count_if(arrived_at >= next_load).alias("missed_by_load"),
             F.max(arrived_at - time).alias("max_delay"),
         )
     )
-    wholly_missed = F.isnotnull("user_id") & (F.col("missed_by_load") == F.col("n_rows"))
     return users.groupBy(*_SOURCE_DAY).agg(
         *sums("n_rows", "n_early", "missed_by_monitor", "missed_by_load"),
-        F.count_if(wholly_missed).alias("users_missed"),
+        count_if("user_id IS NOT NULL AND missed_by_load = n_rows", "users_missed"),
         seconds(F.max("max_delay")).alias("max_delay_s"),
     )
 
 
 def each_source_beside_the_other() -> Column:
     """Fan ``feed_rows`` and ``messages`` out into ``source``, ``own_rows`` and ``other_rows``."""
-    feed, messages = F.col("feed_rows"), F.col("messages")
     return fan_out(
         [
-            {"source": F.lit(FEED), "own_rows": feed, "other_rows": messages},
-            {"source": F.lit(MESSAGE), "own_rows": messages, "other_rows": feed},
+            {"source": literal(FEED), "own_rows": "feed_rows", "other_rows": "messages"},
+            {"source": literal(MESSAGE), "own_rows": "messages", "other_rows": "feed_rows"},
         ]
     )
 
@@ -133,7 +131,7 @@ def source_gaps(events: Events, width: timedelta = QUARTER_HOUR) -> DataFrame:
     gaps = runs.groupBy("source", "run").agg(
         F.min(F.when(heard, end).otherwise(F.col("ts"))).alias("gap_start"),
         F.max("next_ts").alias("gap_end"),
-        sum_if(~heard, "other_rows").alias("other_rows"),
+        sum_if("own_rows = 0", "other_rows"),
     )
     length = seconds(F.col("gap_end") - F.col("gap_start")) / width.total_seconds()
     return gaps.where("gap_start < gap_end").select(

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import sum_if, sums
+from tidegauge.functions.numbers import count_if, sum_if, sums
 from tidegauge.functions.reshape import RowSpec, fan_out
+from tidegauge.operators.ordered import spread
 from tidegauge.schemas import FEED, LIKE, MESSAGE, VIEW
 
 TALLIES = ("feed_rows", "views", "likes", "messages")
@@ -22,17 +22,15 @@ TALLIES = ("feed_rows", "views", "likes", "messages")
 
 def count_actions() -> list[Column]:
     """Aggregates for ``views`` and ``likes``. An action must be spelled exactly to count."""
-    action = F.col("action")
-    return [F.count_if(action == VIEW).alias("views"), F.count_if(action == LIKE).alias("likes")]
+    return [count_if(f"action = '{VIEW}'", "views"), count_if(f"action = '{LIKE}'", "likes")]
 
 
 def count_events() -> list[Column]:
     """Aggregates for the ``TALLIES`` of combined events."""
-    source = F.col("source")
     return [
-        F.count_if(source == FEED).alias("feed_rows"),
+        count_if(f"source = '{FEED}'", "feed_rows"),
         *count_actions(),
-        F.count_if(source == MESSAGE).alias("messages"),
+        count_if(f"source = '{MESSAGE}'", "messages"),
     ]
 
 
@@ -51,13 +49,13 @@ def total_traffic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Events without a user make their group exist, but add to none of its counts.
     """
-    known = F.col("user_id").isNotNull()
+    known = "user_id IS NOT NULL"
     return tallies.groupBy(*by).agg(
-        F.count_if(known & (F.col("feed_rows") > 0)).alias("feed_users"),
-        sum_if(known, "views").alias("views"),
-        sum_if(known, "likes").alias("likes"),
-        F.count_if(known & (F.col("messages") > 0)).alias("message_users"),
-        sum_if(known, "messages").alias("messages"),
+        count_if(f"{known} AND feed_rows > 0", "feed_users"),
+        sum_if(known, "views"),
+        sum_if(known, "likes"),
+        count_if(f"{known} AND messages > 0", "message_users"),
+        sum_if(known, "messages"),
     )
 
 
@@ -74,7 +72,7 @@ def traffic_at_levels(
     Each level derives its keys from the ``finest`` ones. A user's tallies are brought together
     before they are copied to the levels, so the copies are merged in place and never shuffled.
     """
-    tallies = user_tallies(rows, finest).repartition("user_id")
+    tallies = spread(user_tallies(rows, finest), "user_id")
     by = list(levels[0])
     copies = tallies.select("user_id", *TALLIES, fan_out(levels))
     return total_traffic(merge_tallies(copies, by), by)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import ratio, sum_if, sums
+from tidegauge.functions.numbers import count_if, ratio, sum_if, sums
 from tidegauge.functions.reshape import named_values
 from tidegauge.operators.facts import sighting
 from tidegauge.operators.traffic import count_actions, count_events
@@ -35,21 +35,20 @@ def appearances(events: Events) -> DataFrame:
 
 def user_volumes(events: Events, by: Sequence[str] = ()) -> DataFrame:
     """Each user's ``VOLUMES`` and ``feed_rows``, over all time or by ``event_date``."""
-    role = F.col("role")
     return (
         appearances(events)
         .groupBy("user_id", *by)
         .agg(
-            F.count_if(role == FEED).alias("feed_rows"),
+            count_if(f"role = '{FEED}'", "feed_rows"),
             *count_actions(),
-            F.count_if(role == SENDER).alias("messages_sent"),
-            F.count_if(role == RECEIVER).alias("messages_received"),
+            count_if(f"role = '{SENDER}'", "messages_sent"),
+            count_if(f"role = '{RECEIVER}'", "messages_received"),
         )
     )
 
 
 def _daily_values(events: Events) -> DataFrame:
-    values = named_values({name: F.col(name) for name in VOLUMES}, "measure")
+    values = named_values({name: name for name in VOLUMES}, "measure")
     return user_volumes(events.timed(), ["event_date"]).select(*FACT_KEY, values).where("value > 0")
 
 
@@ -80,7 +79,6 @@ def engagement_quantiles(events: Events, fence_factor: float = 4) -> DataFrame:
     )
     exact = F.percentile("value", list(_QUANTILES.values()), F.col("users"))
     quantiles = {name: F.col("quantiles")[index] for index, name in enumerate(_QUANTILES)}
-    fence = F.col("q75") + fence_factor * (F.col("q75") - F.col("q25"))
     return (
         histogram.withColumn("quantiles", exact.over(Window.partitionBy(*_DAY_MEASURE)))
         .withColumns(quantiles)
@@ -89,7 +87,7 @@ def engagement_quantiles(events: Events, fence_factor: float = 4) -> DataFrame:
             F.sum("users").alias("n_users"),
             *(F.first(name).alias(name) for name in _QUANTILES),
             F.max("value").alias("max_value"),
-            sum_if(F.col("value") > fence, "users").alias("n_outliers"),
+            sum_if(f"value > q75 + {fence_factor} * (q75 - q25)", "users", "n_outliers"),
         )
     )
 

@@ -7,3 +7,24 @@ Where SQL can state a plan's result, it stands beside the plan as a constant in
 The library never runs that SQL: it says in the plainest way what the plan must return, and the
 tests hold the plan to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """Every plan by name: the public functions here that take a session and a data folder."""
+    plans = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == found.name and not name.startswith("_")
+            if is_public and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                plans[name] = function
+    return plans

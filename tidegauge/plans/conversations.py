@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.operators import conversations
 from tidegauge.plans.audience import ACTIVITY_SQL
-from tidegauge.scratch import stored
 from tidegauge.sources.folder import load_events, load_messages
 
 PAIRS_SQL = """
@@ -40,8 +39,7 @@ FROM replies GROUP BY user_id
 
 def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how fast each user answers messages."""
-    replies = stored(conversations.replies(load_messages(spark, data_dir)))
-    return conversations.reply_times(replies)
+    return conversations.reply_times(load_messages(spark, data_dir))
 
 
 BURSTS_SQL = """

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.functions.clock import DAY, yesterday
 from tidegauge.jobs.fact_log import FactLog, migrate_fact_log
+from tidegauge.operators.fact_log import reconcile
 from tidegauge.plans.defaults import AS_OF
-from tidegauge.plans.facts import USER_DAILY_SQL
+from tidegauge.plans.facts import USER_DAILY_SQL, user_daily
 from tidegauge.scratch import new_folder
 from tidegauge.sources.folder import load_events, load_table
 
@@ -55,16 +56,18 @@ def user_daily_reload(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return log.read()
 
 
-MIGRATED_LOG_SQL = """
-WITH good AS (
+_GOOD_ROWS_SQL = """
+FROM (
     SELECT * REPLACE (try_cast(user_id AS BIGINT) AS user_id,
                       try_cast(event_date AS DATE) AS event_date)
     FROM user_daily_log
     WHERE user_id SIMILAR TO '[0-9]+' AND event_date SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}'
-      AND event_date <> '1970-01-01' AND event_date NOT LIKE '0000%'
-), collapsed AS (
+) WHERE user_id IS NOT NULL AND event_date <> '1970-01-01' AND year(event_date) > 0
+"""
+MIGRATED_LOG_SQL = f"""
+WITH collapsed AS (
     SELECT user_id, event_date, gender, age, os, max(COLUMNS('likes|views|_sent|_received'))
-    FROM good WHERE user_id IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
+    FROM ({_GOOD_ROWS_SQL}) GROUP BY ALL
 )
 SELECT user_id, event_date,
        try_cast(first(gender ORDER BY views DESC, gender, age, os) AS INTEGER) AS gender,
@@ -79,3 +82,28 @@ def fact_log_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fact table, with one row per user and day, that the log is migrated to."""
     log, folder = load_table(spark, data_dir, "user_daily_log"), new_folder(spark, "migration")
     return migrate_fact_log(log, f"{folder}/user_daily", f"{folder}/quarantine").read()
+
+
+RECONCILIATION_SQL = f"""
+WITH logged AS (
+    SELECT user_id, event_date,
+           [sum(likes), sum(views), sum(messages_sent), sum(users_sent),
+            sum(messages_received), sum(users_received)] AS logged
+    FROM ({_GOOD_ROWS_SQL}) GROUP BY user_id, event_date
+), expected AS (
+    SELECT user_id, event_date,
+           [likes, views, messages_sent, users_sent, messages_received, users_received] AS expected
+    FROM ({USER_DAILY_SQL})
+)
+SELECT event_date, count(expected) AS n_users, count(*) - count(logged) AS n_missing,
+       count(*) FILTER (logged <> expected) AS n_wrong, count(*) - n_users AS n_unexpected,
+       n_missing + n_wrong + n_unexpected > 0 AS needs_reload
+FROM expected FULL JOIN logged USING (user_id, event_date)
+GROUP BY event_date HAVING n_users > 0
+"""
+
+
+def fact_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day with events, whether the log agrees with them or needs that day reloaded."""
+    facts = user_daily(spark, data_dir)
+    return reconcile(load_table(spark, data_dir, "user_daily_log"), facts)

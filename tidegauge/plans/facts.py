@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tidegauge.operators.quality import DAILY_LOAD_TIME
 from tidegauge.plans.defaults import AS_OF
 from tidegauge.schemas import FACT_KEY
 from tidegauge.scratch import new_folder
+from tidegauge.sources.catalog import create_database, publish_table, read_table
 from tidegauge.sources.folder import load_events, load_feed, load_messages
 from tidegauge.sources.tables import fact_table
 from tidegauge.sources.tsv import read_tsv, write_tsv
@@ -119,6 +121,16 @@ def daily_etl_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return run_backfill(events, None, last_day, f"{folder}/user_daily", f"{folder}/progress").read()
 
 
+def catalog_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All history appended to a new fact table, and read by name from the session's catalog."""
+    folder, database = new_folder(spark, "database"), f"facts_{uuid.uuid4().hex}"
+    table = fact_table(spark, f"{folder}/user_daily")
+    table.append(user_daily(spark, data_dir))
+    create_database(spark, database, folder)
+    publish_table(table, database, "user_daily")
+    return read_table(spark, database, "user_daily", table.schema).select(*table.schema.names)
+
+
 LATE_MERGE_SQL = f"""
 WITH early_feed AS (SELECT * FROM feed_actions WHERE arrived_at < '2024-01-28 19:00'),
 early_messages AS (SELECT * FROM message_actions WHERE arrived_at < '2024-01-28 19:00'),
@@ -185,3 +197,8 @@ def age_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sums by gender, by OS and by age in one table."""
     return facts.audience_slices(user_daily(spark, data_dir))
+
+
+def slices_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily sums by gender, OS and age, handed over as tab-separated text."""
+    return _through_text(audience_slices(spark, data_dir))

@@ -356,6 +356,22 @@ def monitor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.replay_polls(load_events(spark, data_dir), recorded)
 
 
+POLL_ACCURACY_SQL = f"""
+WITH polled AS (SELECT metric, ts, max(is_alert) AS was_raised FROM ({POLL_REPLAY_SQL}) GROUP BY ALL)
+SELECT metric, ts::DATE AS date,
+       count(*) FILTER (is_alert AND was_raised) AS confirmed,
+       count(*) FILTER (was_raised) - confirmed AS false_alarms,
+       count(was_raised) FILTER (is_alert) - confirmed AS overlooked,
+       count(*) FILTER (is_alert) - confirmed - overlooked AS unpolled
+FROM ({ALERT_HISTORY_SQL}) LEFT JOIN polled USING (metric, ts) GROUP BY metric, date
+"""
+
+
+def poll_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false alarms and missed alerts that late events and skipped polls caused each day."""
+    return polls.poll_accuracy(monitor_replay(spark, data_dir), alert_history(spark, data_dir))
+
+
 _TRIALS_SQL = f"""
 SELECT rule_id, metric, ts, value, is_infinite,
        fence_factor AS a, history_rows AS n, smooth_rows // 2 AS h

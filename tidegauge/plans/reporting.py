@@ -12,8 +12,9 @@ from tidegauge.jobs.kpi_report import run_kpi_report
 from tidegauge.operators import kpis
 from tidegauge.plans.defaults import AS_OF
 from tidegauge.plans.quality import ALL_EVENTS_SQL
+from tidegauge.schemas import LIKE
 from tidegauge.scratch import new_folder
-from tidegauge.sources.catalog import create_database, read_catalog_events, register_table
+from tidegauge.sources.catalog import create_database, read_catalog_events, register_files
 from tidegauge.sources.folder import load_events, load_feed, table_path
 
 _COUNTS_SQL = """
@@ -41,10 +42,25 @@ def catalog_daily_metrics(
     database = database or f"events_{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
     create_database(spark, database, new_folder(spark, "database"))
     for name in ("feed_actions", "message_actions"):
-        register_table(spark, database, name, table_path(data_dir, name))
+        register_files(spark, database, name, table_path(data_dir, name))
     return kpis.daily_kpis(read_catalog_events(spark, database))
 
 
+ACTION_COUNTS_SQL = """
+SELECT time::DATE AS event_date, count(user_id) AS events, count(DISTINCT user_id) AS users
+FROM feed_actions WHERE action = 'like' AND time IS NOT NULL GROUP BY ALL
+"""
+
+
+def action_counts(spark: SparkSession, data_dir: str, action: str = LIKE) -> DataFrame:
+    """How often and by how many users one feed action was taken each day, asked in plain SQL."""
+    query = """
+    SELECT event_date, count(user_id) AS events, count(DISTINCT user_id) AS users
+    FROM {feed} WHERE action = :action AND time IS NOT NULL GROUP BY event_date
+    """
+    return load_events(spark, data_dir).sql(query, action=action)
+
+
 def _comparison_sql(events: str, reports: str, by: str = "") -> str:
     """Six rows per row of ``reports``. ``by`` lists further keys, each followed by a comma."""
     return f"""
@@ -215,3 +231,28 @@ FROM errors a LEFT JOIN errors b ON b.date = a.date - 7
 def cr_change_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily likes per view with a standard error, and how significant its weekly change is."""
     return kpis.cr_change_significance(load_feed(spark, data_dir))
+
+
+CR_MIX_SHIFT_SQL = f"""
+WITH counts AS (
+    SELECT time::DATE AS date, dimension, [segment] AS key,
+           count(*) FILTER (action = 'like') AS l, count(*) FILTER (action = 'view') AS v
+    FROM ({SEGMENTED_EVENTS_SQL})
+    WHERE time IS NOT NULL AND user_id IS NOT NULL AND action IN ('view', 'like') GROUP BY ALL
+), now AS (
+    SELECT date, dimension, key, l / nullif(v, 0) AS cr,
+           v / sum(v) OVER w AS share, l / sum(v) OVER w AS part
+    FROM counts WINDOW w AS (PARTITION BY date, dimension) QUALIFY sum(v) OVER w > 0
+), old AS (SELECT * REPLACE (date + 7 AS date) FROM now)
+SELECT date, dimension, key[1] AS segment,
+       coalesce((now.share + old.share) / 2 * (now.cr - old.cr), 0) AS rate_effect,
+       coalesce((now.cr + old.cr) / 2 * (now.share - old.share),
+                coalesce(now.part, 0) - coalesce(old.part, 0)) AS mix_effect
+FROM now FULL JOIN old USING (date, dimension, key)
+WHERE date IN (SELECT date FROM now INTERSECT SELECT date FROM old)
+"""
+
+
+def cr_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether likes per view moved because segments behaved differently or their mix changed."""
+    return kpis.cr_mix_shift(load_feed(spark, data_dir))

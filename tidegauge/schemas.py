@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED = "feed"
@@ -103,4 +102,4 @@ def check_columns(found: T.StructType, declared: T.StructType, table: str) -> No
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """The columns of ``schema``, in its order and cast to its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.selectExpr(*(f"CAST(`{x.name}` AS {x.dataType.simpleString()})" for x in schema))

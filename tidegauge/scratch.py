@@ -13,10 +13,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tidegauge.session import setting
 from tidegauge.sources.files import locate
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Spark numbers the classes it generates by their place in the plan. Without the numbers, the repeated
+# steps of an iterative query share one class, which is compiled and warmed up once.
+_NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared scratch folder that no other run uses."""
@@ -49,7 +54,8 @@ class Snapshot:
         if measures:
             named = (measure.alias(name) for name, measure in measures.items())
             frame = frame.observe(observation, *named)
-        frame.write.parquet(self._folder)
+        with setting(self._spark, _NUMBERED_CLASSES, "false"):
+            frame.write.parquet(self._folder)
         self.stats: dict[str, Any] = observation.get if measures else {}
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
 

@@ -2,37 +2,47 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidegauge.functions.quoting import literal, quoted
 from tidegauge.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SchemaError, check_columns
 from tidegauge.sources.events import Events
-
-
-def quoted(*parts: str) -> str:
-    """A qualified name in which each part is one identifier, whatever characters it holds."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+from tidegauge.sources.tables import Table
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database whose managed tables live under ``location``, unless it exists."""
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{literal}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
 
 
-def register_table(
-    spark: SparkSession, database: str, table: str, path: str, schema: StructType | None = None
-) -> None:
-    """Make Parquet files known as a table, unless the name is taken. No data is copied.
-
-    Without ``schema`` the columns are those of the files. Calling it again makes partitions that
-    were written since visible.
-    """
+def register_files(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Make Parquet files known as a table with their own columns, unless the name is taken."""
     name = quoted(database, table)
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {literal(path)}")
+    _refresh(spark, name)
+
+
+def publish_table(table: Table, database: str, name: str) -> None:
+    """Declare a table in the catalog if it is not there, and make its new partitions visible."""
+    spark, name = table.spark, quoted(database, name)
+    partitions = ", ".join(map(quoted, table.partition_by))
+    layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
+        f" USING parquet {layout} LOCATION {literal(table.path)}"
+    )
+    _refresh(spark, name)
+
+
+def _refresh(spark: SparkSession, name: str) -> None:
+    """Make the files and partitions that were written behind the catalog's back visible."""
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
+    if json.loads(description).get("partition_columns"):
         spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def read_table(spark: SparkSession, database: str, table: str, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import DAY, moment
-from tidegauge.schemas import FEED, FEED_ACTIONS, MESSAGE, MESSAGE_ACTIONS
+from tidegauge.schemas import FEED, FEED_ACTIONS, LIKE, MESSAGE, MESSAGE_ACTIONS, VIEW
 from tidegauge.sources.files import read_parquet
 
 
@@ -73,6 +73,15 @@ class Events:
         messages = self.messages.withColumn("source", F.lit(MESSAGE))
         return feed.unionByName(messages, allowMissingColumns=True)
 
+    def sql(self, query: str, **parameters: object) -> DataFrame:
+        """Run Spark SQL in which ``{feed}`` and ``{messages}`` stand for the two tables.
+
+        Each keyword is bound as a value to the marker ``:name``.
+        """
+        tables = {"feed": self.feed, "messages": self.messages}
+        used = {name: rows for name, rows in tables.items() if f"{{{name}}}" in query}
+        return self.spark.sql(query, parameters, **used)
+
 
 def with_event_date(rows: DataFrame) -> DataFrame:
     """Add ``event_date`` unless the table already has it."""
@@ -86,6 +95,11 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where("time IS NOT NULL AND user_id IS NOT NULL")
 
 
+def reactions(feed: DataFrame) -> DataFrame:
+    """The views and likes whose time and user are known."""
+    return identified(feed).where(F.col("action").isin(VIEW, LIKE))
+
+
 def between_people(messages: DataFrame) -> DataFrame:
     """The messages from one known user to another."""
     return messages.where("user_id <> receiver_id")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -22,12 +23,17 @@ class Table:
 
     Methods that take or return partition values mean those of the first partition column, usually
     a day. A table expects one writer at a time.
+
+    With ``rebalance``, rows bound for several partitions are shuffled first. That gathers a small
+    partition into one file and splits a large one over many tasks, where a plain repartition would
+    give a whole day to one task. Turn it off for rows that already come grouped.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def create_if_absent(self) -> Table:
         """Create the table empty, unless it is already there."""
@@ -40,15 +46,24 @@ class Table:
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        folders = self._stored_folders(values)
+        folders = [self._folder(value) for value in self._stored(values)]
         return self._read(folders) if folders else self._no_rows()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Stored files are not touched."""
         self._writer(self._arranged(rows)).mode("append").parquet(self.path)
 
+    def write_partition(self, rows: DataFrame, value: PartitionValue) -> None:
+        """Make ``rows``, which need no partition column, the whole content of one partition."""
+        column, *others = self.partition_by
+        content = conform(rows.withColumn(column, F.lit(value)), self.schema).drop(column)
+        content.write.partitionBy(*others).mode("overwrite").parquet(self._folder(value))
+
     def overwrite_partitions(self, rows: DataFrame) -> list[PartitionValue]:
-        """Replace the partitions that ``rows`` fall in, and return their values."""
+        """Replace the partitions that ``rows`` fall in, and return their values.
+
+        The old files stay until all new ones are written, so ``rows`` may come from this table.
+        """
         observation = Observation()
         observed = self._arranged(rows).observe(
             observation, F.collect_set(self.partition_by[0]).alias("written")
@@ -59,12 +74,12 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         """Make the named partitions hold their share of ``rows``, even where that is nothing."""
-        column = self.partition_by[0]
-        written = self.overwrite_partitions(rows.where(F.col(column).isin(list(values))))
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for folder in self._stored_folders(set(values) - set(written)):
-            writer = self._no_rows().drop(column).write.partitionBy(*self.partition_by[1:])
-            writer.mode("overwrite").parquet(folder)
+        table = self if len(values) > 1 else replace(self, rebalance=False)
+        named = F.col(self.partition_by[0]).isin(list(values))
+        written = table.overwrite_partitions(rows.where(named))
+        # A dynamic overwrite passes over the partitions for which it has no rows.
+        for value in self._stored(set(values) - set(written)):
+            self.write_partition(self._no_rows(), value)
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], values: Collection[PartitionValue]
@@ -80,21 +95,24 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def _stored_folders(self, values: Collection[PartitionValue]) -> list[str]:
-        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
-        return [folder for folder in folders if exists(self.spark, folder)]
+    def _folder(self, value: PartitionValue) -> str:
+        if not re.fullmatch(r"[\w.-]+", str(value)):
+            raise ValueError(f"{value!r} cannot name a partition: use letters, digits and _.- only")
+        return f"{self.path}/{self.partition_by[0]}={value}"
+
+    def _stored(self, values: Collection[PartitionValue]) -> list[PartitionValue]:
+        return [value for value in values if exists(self.spark, self._folder(value))]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gathers a small partition into one file and splits a large one over many
-        # tasks, where a plain repartition would give a whole day to one task.
-        return conform(rows, self.schema).hint("rebalance", *self.partition_by)
+        rows = conform(rows, self.schema)
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)
 
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls)
+        nulls = (f"CAST(NULL AS {x.dataType.simpleString()}) AS `{x.name}`" for x in self.schema)
+        return self.spark.range(0).selectExpr(*nulls)
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:

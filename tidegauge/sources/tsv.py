@@ -16,12 +16,14 @@ from pyspark.sql.types import StructField, StructType
 from tidegauge.functions.parsing import LAYOUT_ESCAPES, NULL_FIELD, escape_field, unescape_field
 from tidegauge.schemas import STRING
 
-# Spark also ends a line at a carriage return, and takes NUL as the quote when quoting is off.
+# Spark also ends a line at a carriage return. NUL is escaped so that it can be named as the quote
+# and comment character, which turns both features off.
 _ESCAPES = LAYOUT_ESCAPES | {"\r": r"\r", "\0": r"\0"}
 _DIALECT = {
     "sep": "\t",
     "header": True,
-    "quote": "",
+    "quote": "\0",
+    "comment": "\0",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

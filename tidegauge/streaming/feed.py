@@ -40,11 +40,7 @@ def dedup_job(feed: DataFrame, output: str, tolerance: timedelta = DAY) -> Job:
     )
     schema = extend(FEED_ACTIONS, batch_id=BIGINT)
     table = Table(feed.sparkSession, f"{output}/events", schema, ["batch_id"])
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
-
-    yield Sink(sightings.where("is_new"), table, write_batch, mode="update")
+    yield Sink(sightings.where("is_new"), table, table.write_partition, mode="update")
     set_aside = feed.where(~is_punctual(tolerance)).select(*FEED_ACTIONS.names)
     yield Sink.appending(set_aside, f"{output}/quarantine")
 

@@ -41,8 +41,7 @@ def wall_clock(spark: SparkSession) -> DataFrame:
 
 def is_punctual(tolerance: timedelta = TOLERANCE) -> Column:
     """Whether a row has a time and arrived within ``tolerance`` of it. Never null."""
-    time = F.col("time")
-    return F.coalesce(F.col("arrived_at").between(time - tolerance, time + tolerance), F.lit(False))
+    return F.coalesce(F.expr("abs(arrived_at - time)") <= tolerance, F.lit(False))
 
 
 def punctual(

@@ -42,9 +42,8 @@ def unanswered_job(
         known = Snapshot(waiting.unionByName(batch), newest=F.max("time"))
         if known.stats["newest"] is not None:
             is_settled = F.col("time") < moment(known.stats["newest"] - patience - 2 * tolerance)
-            settled = unanswered(known.rows, patience).where(is_settled)
-            report.overwrite_partitions(settled.withColumn("batch_id", F.lit(batch_id)))
-            pending.overwrite_partitions(known.rows.where(~is_settled).withColumn("half", F.lit(half)))
+            report.write_partition(unanswered(known.rows, patience).where(is_settled), batch_id)
+            pending.write_partition(known.rows.where(~is_settled), half)
         known.discard()
 
     kept = between_people(messages).where(is_punctual(tolerance)).select(*_MESSAGE.names)
