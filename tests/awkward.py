@@ -1,7 +1,8 @@
 """A small data folder that is dense in edge cases. All of its content is made up for the tests.
 
-Times cluster on bucket edges, midnights and the exact limits of the jobs. Ids include the extremes of
-a bigint, every column has nulls, rows repeat, and the fetched files and the log are damaged on purpose.
+Times cluster on bucket edges, midnights and the exact limits of the jobs. Ids include the extremes
+of a bigint, every column has nulls, rows repeat, and the fetched files and the log are damaged on
+purpose.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ USERS = [None, -(2**63), -1, 0, 1, 1, 1, 1, 2, 2, 3, 4, 5, 2**32 + 1, 2**53 + 1,
 ACTIONS = ["view"] * 6 + ["like"] * 4 + [None, "", "View", "like "]
 GENDERS = [0, 1, None, -1]
 AGES = [9, 10, None, 2**31 - 1]
-SYSTEMS = [None, "", " ", "null", r"\N", "a\tb", "a\nb", "a\r\nb", '"q"', "\\", r"\t", "é", "ｚ", "😀"]
+SYSTEMS = [None, "", " ", "null", r"\N", "a\tb", "a\nb", "a\r\nb", '"q"', "\\", r"\t"]
+SYSTEMS += ["é", "ｚ", "😀"]
 DAYS = [1, 2, 8, 20, 21, 22, 23, 24, 25, 26, 27, 28, 29, 30]
 MINUTES = [0, 0, 15, 30, 45, 60, 75, 90, 105, 120, 135, 150, 450, 465, 480, 495, 1410, 1425, 1439]
 SECONDS = [0, 0, 0, 0, 1, 59, 0.5]
@@ -112,7 +114,8 @@ def _exports() -> list[tuple]:
 
 
 def _log(rng: random.Random) -> list[tuple]:
-    users = ["1", "1", "01", "2", "2", "-3", " 4", "5.0", "6\n", "", "nan", str(2**63), str(2**63 - 1)]
+    users = ["1", "1", "01", "2", "2", "-3", " 4", "5.0", "6\n", "", "nan"]
+    users += [str(2**63), str(2**63 - 1)]
     days = ["2023-12-01"] * 4 + ["2024-01-28", "2024-01-29", "2024-01-29 ", "1970-01-01", "0", ""]
     days += ["2023-02-29", "2023-12-1", "2023-12-01 00:00:00", "a/b=c", "x" * 300]
     return [

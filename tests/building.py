@@ -16,7 +16,7 @@ from tidegauge.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from tidegauge.sources.events import Events
 from tidegauge.sources.folder import TABLES, table_path
 
-type Time = str | datetime | None
+Time = str | datetime | None
 
 
 def at(text: Time) -> datetime | None:

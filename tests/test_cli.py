@@ -30,7 +30,8 @@ def test_a_day_from_landing_to_report(spark, tmp_path, run):
     run(f"daily-etl {landed} {now} --facts @/facts --slices @/slices")
     facts = fact_table(spark, str(tmp_path / "facts"))
     assert rows_of(facts.read().where("event_date > '2024-01-22'")) == sample.YESTERDAYS_FACTS
-    assert "|inserted|    2|" in run(f"merge-late {landed} --arrived-since 2024-01-23 --facts @/facts")
+    merged = run(f"merge-late {landed} --arrived-since 2024-01-23 --facts @/facts")
+    assert "|inserted|    2|" in merged
     assert "0.33" in run(f"kpi-report {landed} {now} --output @/reports")
     assert "2024-01-29 23:45:00" in run(f"monitor {landed} {now} --output @/monitor")
 

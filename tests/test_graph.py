@@ -156,7 +156,7 @@ def stored_arcs(small):
 
 
 def test_a_hub_is_split_without_losing_or_doubling_arcs(friends):
-    assert friends.hubs == [HUB]
+    assert friends.hubs == {HUB: 5}
     sent = friends.send(friends.nodes.select("user_id", "degree"))
     assert rows_of(sent, "src", "dst") == rows_of(friends.arcs, "src", "dst")
 
@@ -242,7 +242,8 @@ def test_influence_in_the_stored_messages(spark, small, stored_arcs):
 
 
 def test_communities_of_the_stored_messages(spark, small, stored_arcs):
-    assert checked_modularity(stored_arcs, rows_of(contacts.contact_communities(spark, small))) > 0.7
+    result = rows_of(contacts.contact_communities(spark, small))
+    assert checked_modularity(stored_arcs, result) > 0.7
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import sample
 from tests.awkward import FEED_HEADER, GOOD_LINE
@@ -146,7 +145,8 @@ def test_the_monitor_writes_alerts_and_withdraws_them_on_a_rerun(spark, tmp_path
 
 
 def test_appending_to_the_log_keeps_its_files(spark, events, tmp_path):
-    FactLog(spark, str(tmp_path)).append_rows(frame(spark, [log_row("9", "2024-01-29")], USER_DAILY_LOG))
+    old_rows = frame(spark, [log_row("9", "2024-01-29")], USER_DAILY_LOG)
+    FactLog(spark, str(tmp_path)).append_rows(old_rows)
     old_files, log = data_files(tmp_path), FactLog(spark, str(tmp_path))
     log.append_days(events, [YESTERDAY])
     assert set(old_files) < set(data_files(tmp_path))
@@ -213,7 +213,9 @@ def test_ingest_loads_each_file_once_despite_failures_and_reruns(spark, tmp_path
     assert rows_of(store.quarantine.read(), "export_id") == [(2,)]
 
 
-def test_recovery_adds_missing_events_once_and_keeps_stored_repeats(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_recovery_adds_each_missing_event_once(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tidegauge.jobs.exports._MAX_BROADCAST_HASHES", broadcast_limit)
     stored = [action("29 00:00", None)] * 2
     feed = Table(spark, str(tmp_path), FEED_ACTIONS)
     feed.append(frame(spark, stored, FEED_ACTIONS))
@@ -231,7 +233,8 @@ def raw_paths(folder, feed=(), messages=()) -> tuple[str, str]:
 
 def test_landing_twice_adds_nothing_and_late_events_join_their_day(spark, tmp_path):
     store = EventStore(spark, str(tmp_path / "store"))
-    first = raw_paths(tmp_path / "a", [*sample.FEED, action(None, None)], [message("29 10:00", 1, None)])
+    feed, messages = [*sample.FEED, action(None, None)], [message("29 10:00", 1, None)]
+    first = raw_paths(tmp_path / "a", feed, messages)
     straggler = action("22 12:00", 8, late=9000)
     store.land(*first, "monday")
     store.land(*raw_paths(tmp_path / "b", [straggler]), "tuesday")

@@ -140,7 +140,8 @@ def test_a_burst_is_found_across_midnight(spark):
     times = ["28 23:50", "28 23:55", "28 23:55", "29 00:04", "29 00:05"]
     messages = [message(time, 1, to) for time, to in zip(times, [2, 3, 3, 4, 5], strict=True)]
     rows = events_of(spark, messages=messages).messages
-    assert rows_of(conversations.message_bursts(rows, min_receivers=3)) == [(1, 3, at("29 00:04"), 4)]
+    bursts = conversations.message_bursts(rows, min_receivers=3)
+    assert rows_of(bursts) == [(1, 3, at("29 00:04"), 4)]
     assert conversations.message_bursts(rows, min_receivers=4).isEmpty()
 
 

@@ -43,7 +43,8 @@ def test_creating_a_table_again_keeps_its_rows(table):
 
 
 def test_replacing_empties_a_named_partition_and_ignores_others(spark, table):
-    table.replace_partitions(frame(spark, [(FIRST, 9, "x"), (THIRD, 3, "d")], NOTES), [SECOND, THIRD])
+    rows = frame(spark, [(FIRST, 9, "x"), (THIRD, 3, "d")], NOTES)
+    table.replace_partitions(rows, [SECOND, THIRD])
     assert rows_of(table.read()) == [(FIRST, 1, "a"), (THIRD, 3, "d")]
 
 
@@ -67,9 +68,9 @@ def test_a_partition_value_cannot_leave_the_table(spark, table):
 
 
 def test_any_text_survives_tab_separated_files(spark, tmp_path):
-    pieces = ["", " ", "\t", "\n", "\r", "\0", '"', "\\", "N", "t", "0", "#", "é", "😀", " "]
+    pieces = ["", " ", "\t", "\n", "\r", "\0", '"', "\\", "N", "t", "0", "#", "é", "😀", "\u2028"]
     texts = [None, "null", "x" * 100_000, *map("".join, product(pieces, repeat=3))]
-    rows = frame(spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, z string")
+    rows = frame(spark, [(x, n, x) for n, x in enumerate(texts)], "a string, n int, z string")
     write_tsv(rows, str(tmp_path / "out"))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
         assert_same_rows(read_tsv(spark, str(tmp_path / "out"), rows.schema), rows)
@@ -77,7 +78,8 @@ def test_any_text_survives_tab_separated_files(spark, tmp_path):
 
 def test_typed_values_survive_tab_separated_files(spark, tmp_path):
     values = (-(2**63), 0.1 + 0.2, True, FIRST, datetime(2024, 3, 10, 2, 30, 0, 1))
-    rows = frame(spark, [values, [None] * 5], "a long, b double, c boolean, d date, e timestamp_ntz")
+    schema = "a long, b double, c boolean, d date, e timestamp_ntz"
+    rows = frame(spark, [values, [None] * 5], schema)
     write_tsv(rows, str(tmp_path / "out"))
     assert rows_of(read_tsv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
 
@@ -92,6 +94,7 @@ def test_sorted_rows_stay_sorted_across_files(spark, tmp_path):
 
 @pytest.mark.parametrize("content", ["id\tday\tnote\n", "day\tid\tnote\n\\N\tx\ta\n"])
 def test_a_wrong_header_or_value_fails_the_read(spark, tmp_path, content):
+    # Both files are made up for the test, and damaged on purpose.
     (tmp_path / "part.tsv").write_text(content)
     with pytest.raises(QUERY_FAILURES):
         read_tsv(spark, str(tmp_path), NOTES).collect()
@@ -108,6 +111,7 @@ def test_sql_parameters_are_values(spark):
     events = events_of(spark, sample.FEED, sample.MESSAGES)
     query = "SELECT user_id FROM {feed} WHERE os = :os INTERSECT SELECT receiver_id FROM {messages}"
     assert rows_of(events.sql(query, os="Android")) == [(2,)]
+    # The injection attempt is made up for the test.
     assert events.sql(query, os="' OR '' = '").isEmpty()
 
 
@@ -123,6 +127,7 @@ def test_catalog_names_are_only_names(spark, tmp_path, database_name):
     catalog.register_files(spark, database_name, "select", table_path(folder, "feed_actions"))
     catalog.register_files(spark, database_name, "from", table_path(folder, "message_actions"))
     assert catalog.read_catalog_events(spark, database_name, "select", "from").feed.count() == 8
+    # The injection attempt is made up for the test.
     with pytest.raises(SchemaError, match="does not exist"):
         catalog.read_catalog_events(spark, database_name, "select` WHERE 1 = 1 --", "from")
     with pytest.raises(SchemaError, match="column action is missing"):
@@ -140,16 +145,18 @@ def test_publishing_again_shows_new_partitions(spark, table, database_name):
 @pytest.fixture
 def database(spark) -> Database:
     """An in-memory Derby database inside Spark's own JVM. It opens no port and writes no log."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex}", {"create": "true"})
 
 
 def test_the_daily_job_can_run_twice_against_a_database(spark, database):
     events = events_of(spark, sample.FEED, sample.MESSAGES)
-    database.write(events.feed, "feed_actions", "append")
-    database.write(events.messages, "message_actions", "append")
+    messages = events.messages.withColumnRenamed("receiver_id", "to")
+    database.write(events.feed.drop("arrived_at"), "feed_actions", "append")
+    database.write(messages, "message_actions", "append")
     for as_of in (datetime(2024, 1, 23), sample.AS_OF, sample.AS_OF):
-        run_database_etl(database, database, as_of)
+        run_database_etl(database, database, as_of, receiver_column="to")
     loaded = database.read("user_daily", USER_DAILY)
     assert rows_of(loaded.where("event_date = '2024-01-29'")) == sample.YESTERDAYS_FACTS
     assert loaded.where("event_date = '2024-01-22'").count() == 2

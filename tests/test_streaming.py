@@ -95,7 +95,8 @@ def test_results_do_not_depend_on_batch_boundaries(spark, tiny, job, load, table
 
 
 def test_a_bucket_waits_for_the_slower_source(inbox):
-    events = inbox.deliver([action("29 10:00", 1), action("29 15:00", 1)], [message("29 11:14", 1, 2)])
+    feed = [action("29 10:00", 1), action("29 15:00", 1)]
+    events = inbox.deliver(feed, [message("29 11:14", 1, 2)])
     assert drain(bucket_metrics_job(events, inbox.output))["buckets"].read().isEmpty()
     events = inbox.deliver([action("29 15:01", 1)], [message("29 11:15", 1, 2)])
     closed = drain(bucket_metrics_job(events, inbox.output))["buckets"].read()
@@ -147,7 +148,8 @@ def test_dedup_writes_a_replayed_batch_once(inbox):
 
 
 def test_facts_count_a_replayed_batch_once(inbox):
-    drain(user_daily_job(inbox.deliver([action("22 10:00", 9)], [message("22 10:00", 1, 2)]), inbox.output))
+    events = inbox.deliver([action("22 10:00", 9)], [message("22 10:00", 1, 2)])
+    drain(user_daily_job(events, inbox.output))
     events = inbox.deliver(messages=[message("22 09:00", 1, 2, who=(0, 9, "x"), late=9000)])
     facts = drain_with_a_replayed_batch(user_daily_job(events, inbox.output))
     assert rows_of(facts, "user_id", "os", "messages_sent", "users_sent", "users_received") == [
@@ -158,7 +160,8 @@ def test_facts_count_a_replayed_batch_once(inbox):
 
 
 def test_kpis_count_a_replayed_batch_once(inbox):
-    drain(daily_kpis_job(inbox.deliver([action("21 10:00", 1), action("22 10:00", 1)]), inbox.output))
+    events = inbox.deliver([action("21 10:00", 1), action("22 10:00", 1)])
+    drain(daily_kpis_job(events, inbox.output))
     events = inbox.deliver([action("22 09:00", 1, "like", late=9000)])
     kpis = drain_with_a_replayed_batch(daily_kpis_job(events, inbox.output))
     assert rows_of(kpis, "dau_feed", "likes", "views") == [(1, 0, 1), (1, 1, 1)]
@@ -174,6 +177,12 @@ def test_unanswered_messages_survive_a_replayed_batch_and_leave_no_state(spark,
     assert rows_of(pending, "user_id") == [(2,), (5,)]
 
 
+def test_every_copy_of_an_unanswered_message_is_reported(inbox):
+    copies = [message("29 10:00", 1, 2)] * 20_001
+    messages = inbox.deliver(messages=[*copies, message("29 13:00", 5, 6)]).messages
+    assert drain(unanswered_job(messages, inbox.output))["unanswered"].read().count() == len(copies)
+
+
 def test_the_watchdog_alerts_although_no_event_ever_arrives(spark, inbox):
     second = timedelta(seconds=1)
     (sink,) = watchdog_job(inbox.deliver(), wall_clock(spark), inbox.output, second, second)

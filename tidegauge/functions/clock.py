@@ -37,11 +37,6 @@ def open_bucket(as_of: datetime, width: timedelta = QUARTER_HOUR) -> datetime:
     return now - (now - _EPOCH) % width
 
 
-def days_through(first: date, last: date) -> list[date]:
-    """Every day from ``first`` to ``last``, both included."""
-    return [first + offset * DAY for offset in range((last - first).days + 1)]
-
-
 def moment(value: date | datetime) -> Column:
     """A ``timestamp_ntz`` literal. A date stands for its midnight."""
     text = (utc_clock(value) if isinstance(value, datetime) else value).isoformat()

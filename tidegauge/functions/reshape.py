@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.quoting import literal, quoted
 
-type RowSpec = Mapping[str, str]
+RowSpec = Mapping[str, str]
 
 
 def fan_out(rows: Sequence[RowSpec]) -> Column:

@@ -33,8 +33,8 @@ def chain_ends(graph: Graph, stops: DataFrame | None = None) -> DataFrame:
         "true AS is_open",
     )
     double = repeated(lambda walks: _extend(walks, walks), _DOUBLINGS_PER_SNAPSHOT)
-    still_open = None
-    for walks in iterate(steps.join(inner, "user_id", "left_semi"), double, n=F.count_if("is_open")):
+    first_steps, still_open = steps.join(inner, "user_id", "left_semi"), None
+    for walks in iterate(first_steps, double, n=F.count_if("is_open")):
         # Each doubling closes some walk of every unfinished chain. Only rings stay open.
         if walks.stats["n"] in (0, still_open):
             break

@@ -15,8 +15,8 @@ def connected_components(graph: Graph, users: DataFrame) -> DataFrame:
     """The smallest user id and the size of the component of each of ``users``.
 
     Each level merges every node into the one with the least hash within a few hops. That shrinks
-    even a plain chain several times over, so the levels are logarithmic in number and the first does
-    most of the work. ``users`` must hold all of the graph's; the others stand alone.
+    even a plain chain several times over, so the levels are logarithmic in number and the first
+    does most of the work. ``users`` must hold all of the graph's; the others stand alone.
     """
     levels: list[DataFrame] = []
     remaining = graph

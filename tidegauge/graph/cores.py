@@ -60,7 +60,7 @@ def core_numbers(graph: Graph) -> DataFrame:
 def _peeling(
     graph: Graph, levels: Collection[int], settled: Collection[int]
 ) -> Callable[[DataFrame], DataFrame]:
-    """One step. A user who is in level ``k`` can be no higher than their neighbours there number."""
+    """One step. With ``n`` neighbours at level ``k``, a user is below ``k`` or at most at ``n``."""
     limits = (F.expr(f"greatest(count_if(bound >= {k} AND src <> dst), {k - 1})") for k in levels)
     previous = own("bound")
     lowered = F.when(previous.isin(*settled), previous).otherwise(F.least(previous, *limits))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidegauge.graph.links import Graph, own, repeated
 from tidegauge.scratch import iterate
 
-_STEPS_PER_SNAPSHOT = 8
+_STEPS_PER_SNAPSHOT = 12
 
 
 def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:

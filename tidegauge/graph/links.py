@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tidegauge.sources.events import between_people
 # A user with more arcs than this is a hub, whose arcs are spread over several tasks.
 HUB_DEGREE = 50_000
 
-# In a large graph the bar rises to one part in this many of all arcs, which bounds the list of hubs.
+# In a large graph the bar rises to one part in this many of all arcs, which bounds the list of
+# hubs.
 _MAX_HUBS = 2_000
 
 
@@ -46,8 +48,11 @@ def mutual_links(messages: DataFrame) -> DataFrame:
 
 def _pairs(messages: DataFrame) -> DataFrame:
     ends = ("user_id", "receiver_id")
-    pairs = between_people(messages).groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-    return pairs.agg((F.min("user_id") != F.max("user_id")).alias("is_mutual"))
+    return (
+        between_people(messages)
+        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .agg((F.min("user_id") != F.max("user_id")).alias("is_mutual"))
+    )
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -55,24 +60,31 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 class Graph:
-    """Arcs stored for repeated use, with ``nodes``: each user's ``degree`` and outgoing ``volume``."""
+    """Arcs stored for repeated use."""
 
     def __init__(self, arcs: DataFrame, hub_degree: int = HUB_DEGREE) -> None:
+        snapshot = Snapshot(arcs, count=F.count("*"))
+        self.arcs, self.n_arcs = snapshot.rows, snapshot.stats["count"]
+        self._snapshots = [snapshot]
         self._hub_degree = hub_degree
-        self._arcs = Snapshot(arcs, count=F.count("*"))
-        self.arcs, self.n_arcs = self._arcs.rows, self._arcs.stats["count"]
 
+    @cached_property
+    def nodes(self) -> DataFrame:
+        """Each ``user_id`` with the count (``degree``) and weight (``volume``) of their arcs."""
         ends = self.arcs.selectExpr(
             "stack(2, src, 1, weight, dst, 0, 0L) AS (user_id, degree, volume)"
         )
-        nodes = ends.groupBy("user_id").agg(*sums("degree", "volume"))
-        self._nodes = Snapshot(nodes, greatest_degree=F.max("degree"))
-        self.nodes = self._nodes.rows
-
-        bar = max(hub_degree, math.ceil(self.n_arcs / _MAX_HUBS))
-        self._pieces = math.ceil((self._nodes.stats["greatest_degree"] or 0) / bar)
-        hubs = self.nodes.where(F.col("degree") > bar).collect() if self._pieces > 1 else []
-        self.hubs = [hub.user_id for hub in hubs]
+        self._snapshots.append(Snapshot(ends.groupBy("user_id").agg(*sums("degree", "volume"))))
+        return self._snapshots[-1].rows
+
+    @cached_property
+    def hubs(self) -> dict[int, int]:
+        """The users with too many arcs for one task, and how many tasks each needs."""
+        bar = max(self._hub_degree, math.ceil(self.n_arcs / _MAX_HUBS))
+        if self.n_arcs <= bar:
+            return {}
+        hubs = self.nodes.where(F.col("degree") > bar).collect()
+        return {hub.user_id: math.ceil(hub.degree / bar) for hub in hubs}
 
     def send(self, values: DataFrame, *, to_self: bool = False) -> DataFrame:
         """Each arc with the ``values`` of the ``user_id`` that it starts from.
@@ -87,7 +99,7 @@ class Graph:
             arcs = arcs.unionByName(loops)
         if not self.hubs:
             return arcs.join(values, "src")
-        pieces = F.when(F.col("src").isin(self.hubs), self._pieces).otherwise(1)
+        pieces = F.when(F.col("src").isin(*self.hubs), max(self.hubs.values())).otherwise(1)
         arcs = arcs.withColumn("piece", F.pmod(F.hash("dst"), pieces))
         values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return arcs.join(values, ["src", "piece"]).drop("piece")
@@ -112,8 +124,8 @@ class Graph:
 
     def discard(self) -> None:
         """Remove the stored arcs and nodes."""
-        self._arcs.discard()
-        self._nodes.discard()
+        for snapshot in self._snapshots:
+            snapshot.discard()
 
 
 def own(column: str) -> Column:

@@ -16,6 +16,7 @@ from tidegauge.schemas import (
     BIGINT,
     FEED,
     FEED_ACTIONS,
+    FEED_EVENT,
     INT,
     MESSAGE,
     MESSAGE_ACTIONS,
@@ -28,6 +29,7 @@ from tidegauge.sources.events import with_event_date
 from tidegauge.sources.tables import Table
 
 _ORIGIN = {"export_id": BIGINT, "line_no": INT}
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 class ExportStore:
@@ -35,7 +37,7 @@ class ExportStore:
 
     Attributes:
         events: A typed event table for each source. An event arrives when its file was fetched.
-        quarantine: Rejected files, which have no ``line_no``, and bad lines, with their ``problem``.
+        quarantine: Bad lines and rejected files, with their ``problem``.
         ledger: The files that each finished load took in.
     """
 
@@ -55,8 +57,8 @@ class ExportStore:
     def ingest(self, exports: DataFrame) -> None:
         """Load the files that the ledger does not list yet.
 
-        Every table gets one numbered partition per load, and the ledger is written last. A load that
-        fails half-way thus keeps its number, and the next run overwrites what it left.
+        Every table gets one numbered partition per load, and the ledger is written last. A load
+        that fails half-way thus keeps its number, and the next run overwrites what it left.
         """
         loaded = self.ledger.read()
         load = (loaded.agg(F.max("load")).first()[0] or 0) + 1
@@ -80,8 +82,14 @@ def recover_feed_events(exports: DataFrame, feed: Table) -> DataFrame:
 
     Stored rows are never rewritten, and a second run finds nothing to add.
     """
-    candidates = Snapshot(exported_feed_events(exports))
-    missing = stored(missing_events(candidates.rows, feed.read()))
+    candidates = Snapshot(exported_feed_events(exports), count=F.count("*"))
+    rows = feed.read()
+    if candidates.stats["count"] <= _MAX_BROADCAST_HASHES:
+        # A stored row whose hash no candidate has cannot match, and need not be shuffled.
+        event_hash = F.xxhash64(*FEED_EVENT).alias("hash")
+        hashes = F.broadcast(candidates.rows.select(event_hash))
+        rows = rows.select("*", event_hash).join(hashes, "hash", "left_semi")
+    missing = stored(missing_events(candidates.rows, rows))
     candidates.discard()
     feed.append(with_event_date(missing))
     return missing

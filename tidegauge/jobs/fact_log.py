@@ -19,8 +19,8 @@ from tidegauge.sources.tables import Table, fact_table
 class FactLog:
     """The fact log as a table, created if absent.
 
-    It is partitioned by the parsed date and keeps the date's text as an ordinary column. One day can
-    then be replaced alone, and a malformed date is stored exactly as it came.
+    It is partitioned by the parsed date and keeps the date's text as an ordinary column. One day
+    can then be replaced alone, and a malformed date is stored exactly as it came.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -24,8 +24,8 @@ from tidegauge.sources.tables import Table
 class EventStore:
     """Event tables stored by ``event_date``, so that daily jobs read only their own days.
 
-    Within a day, rows are filed under the name of the delivery that brought them. Landing a delivery
-    again replaces its own rows, and late events join an old day without rewriting it.
+    Within a day, rows are filed under the name of the delivery that brought them. Landing a
+    delivery again replaces its own rows, and late events join an old day without rewriting it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

@@ -25,9 +25,9 @@ _SMALLEST_SPREAD = 0.5
 def incident_scores(events: Events, incidents: DataFrame, start: date, days: int = 8) -> DataFrame:
     """Score each source's quarter hours from ``start`` on, beside whether an incident was noted.
 
-    The model sees how far users, events and likes stray from their usual rhythm in this quarter hour
-    and the one before. It learns only from quarter hours and incidents before ``start``, and a score
-    uses nothing that happened after its own quarter hour.
+    The model sees how far users, events and likes stray from their usual rhythm in this quarter
+    hour and the one before. It learns only from quarter hours and incidents before ``start``, and a
+    score uses nothing that happened after its own quarter hour.
     """
     series = with_expected(count_series(events, start, start + days * DAY), start)
     is_past = F.col("ts") < moment(start)
@@ -91,12 +91,12 @@ def _deviations(signals: DataFrame, is_past: Column) -> DataFrame:
 
 
 def _damped(deviation: Column) -> Column:
-    """Flat for ordinary noise and logarithmic beyond, so that one huge surge does not set the fit."""
+    """Flat for ordinary noise and logarithmic beyond, so that no huge surge sets the fit."""
     return F.log1p(F.pow(deviation / 2, 2))
 
 
 def _with_labels(rows: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add ``is_incident``: whether the quarter hour's midpoint lies in an incident of its source."""
+    """Add ``is_incident``: whether an incident of its source covers a quarter hour's midpoint."""
     midpoint = F.col("ts") + QUARTER_HOUR / 2
     inside = (midpoint >= F.col("started_at")) & (midpoint < F.col("ended_at"))
     return (

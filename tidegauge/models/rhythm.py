@@ -77,7 +77,7 @@ def _weekday_levels(history: DataFrame) -> DataFrame:
 
 
 def traffic_forecast(events: Events, start: date, days: int = 7) -> DataFrame:
-    """The ``forecast`` of each count metric per quarter hour from ``start``, beside the ``actual``."""
+    """Each count metric's ``forecast`` and ``actual`` value per quarter hour from ``start``."""
     series = with_expected(count_series(events, start, start + days * DAY), start)
     return series.where(F.col("ts") >= moment(start)).select(
         "metric",

@@ -17,6 +17,7 @@ from tidegauge.operators.detector import COUNT_RULE, MONITOR_RULES, Rule, Rules,
 from tidegauge.operators.ordered import so_far, spread, whole
 from tidegauge.operators.traffic import user_tallies
 from tidegauge.schemas import ATTRIBUTES, LIKE, MESSAGE, VIEW
+from tidegauge.scratch import stored
 from tidegauge.sources.events import Events
 
 ALERT_TEMPLATE = "Metric {metric}: current value {value}, drop from the previous value {drop}"
@@ -27,7 +28,7 @@ def _in_time() -> WindowSpec:
 
 
 def poll(events: Events, as_of: datetime, rules: Rules = MONITOR_RULES) -> DataFrame:
-    """The series that one poll looks at, with the charts' band. The newest rows are its verdicts."""
+    """One poll's series with the charts' band. The newest rows are its verdicts."""
     series = metric_series(bucket_metrics(polled_events(events, as_of)), metrics=rules)
     return judge(series, rules, centred=True)
 
@@ -100,7 +101,7 @@ def alert_drilldown(
 
     Changes are against the preceding bucket. Ties go to the smallest segment text, null first.
     """
-    cells = _counts_by_cell(events, dimensions)
+    cells = stored(_counts_by_cell(events, dimensions))
     metrics = ("views", "likes", "message")
     totals = cells.groupBy("ts").agg(*(sum_if(f"metric = '{name}'", "n", name) for name in metrics))
     judged = judge(metric_series(totals, metrics=metrics), dict.fromkeys(metrics, rule))

@@ -33,7 +33,8 @@ def rolling_active_users(events: Events) -> DataFrame:
     """Exact daily, 7-day and 28-day active users, and ``stickiness``, their ratio of day to month.
 
     On any date a user is represented by their latest active day alone. Users are therefore counted
-    by that day and how long it stays their latest, and only these counts are spread over later dates.
+    by that day and how long it stays their latest, and only these counts are spread over later
+    dates.
     """
     next_visit = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
     stays_latest = F.least(F.datediff(next_visit, "date"), F.lit(MONTH_DAYS))

@@ -183,13 +183,13 @@ def with_receiver_os(events: Events) -> DataFrame:
 
     in_time = so_far(Window.partitionBy(*day).orderBy("time", F.desc_nulls_last("os")))
     on_mixed_days = (
-        timeline.join(days.where("is_mixed"), day, "left_semi")
-        .distinct()
+        timeline.distinct()
+        .join(days.where("is_mixed"), day, "left_semi")
         .withColumn("current_os", F.last("os", ignorenulls=True).over(in_time))
         .where(F.isnull("os"))
         .drop("os")
     )
-    seen_today = F.when(F.col("time") >= F.col("first_seen"), F.coalesce("current_os", "closing_os"))
+    seen_today = F.when(F.expr("time >= first_seen"), F.coalesce("current_os", "closing_os"))
     return (
         messages.join(days, day)
         .join(on_mixed_days, [*day, "time"], "left")

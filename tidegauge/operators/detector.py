@@ -69,7 +69,7 @@ class Rule:
         return self.history_rows + self.rows_before
 
 
-type Rules = Mapping[str, Rule]
+Rules = Mapping[str, Rule]
 
 # The monitor's settings. The like ratio is noisier than the counts, so it looks further back.
 COUNT_RULE = Rule(fence_factor=4, history_rows=4, smooth_rows=8)

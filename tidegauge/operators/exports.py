@@ -176,14 +176,16 @@ def exported_feed_events(exports: DataFrame) -> DataFrame:
 
 
 def missing_events(candidates: DataFrame, feed: DataFrame) -> DataFrame:
-    """The candidates that equal no stored feed row. Null equals null.
+    """The ``exported_feed_events`` that equal no stored feed row.
 
-    The stored rows are first narrowed to the distinct matches. That keeps the large table on the
-    side of a join that Spark can stream past a small one, or split where an event has many copies.
+    This is a grouping and not a join, because there null equals null, and any number of copies of
+    an event collapse before the shuffle.
     """
-    matches = feed.select(*FEED_EVENT).alias("a").join(candidates.alias("b"), _same(), "left_semi")
-    return candidates.alias("b").join(matches.distinct().alias("a"), _same(), "left_anti")
-
-
-def _same() -> list[Column]:
-    return [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in FEED_EVENT]
+    stored = feed.select(*FEED_EVENT, F.lit(True).alias("is_stored"))
+    return (
+        candidates.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*FEED_EVENT)
+        .agg(F.min("arrived_at").alias("arrived_at"), F.count("is_stored").alias("copies"))
+        .where("copies = 0")
+        .drop("copies")
+    )

@@ -71,8 +71,8 @@ def facts_from_log(log: DataFrame) -> DataFrame:
     """The log's good rows as a typed fact table with one row per user and day.
 
     Rows that also agree in their attributes are reruns of one load, and the greatest counts stand.
-    Rows that differ in them are parts of a split day: they are added up, under the attributes of the
-    part with the most views.
+    Rows that differ in them are parts of a split day: they are added up, under the attributes of
+    the part with the most views.
     """
     greatest = (F.max(name).alias(name) for name in MEASURES)
     parts = _good_rows(log).groupBy(*FACT_KEY, *ATTRIBUTES).agg(*greatest)

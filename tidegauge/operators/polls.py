@@ -36,9 +36,9 @@ def replay_polls(events: Events, polls: DataFrame, rules: Rules = MONITOR_RULES)
 def poll_accuracy(replayed: DataFrame, history: DataFrame) -> DataFrame:
     """How the alerts that polls raised compare with the verdicts on complete data, per day.
 
-    ``false_alarms`` were raised but do not hold now that all events are in. Of the alerts that hold,
-    ``confirmed`` were raised, ``overlooked`` were judged calm, and ``unpolled`` were in a bucket that
-    was no poll's newest.
+    ``false_alarms`` were raised but do not hold now that all events are in. Of the alerts that
+    hold, ``confirmed`` were raised, ``overlooked`` were judged calm, and ``unpolled`` were in a
+    bucket that was no poll's newest.
     """
     raised = replayed.groupBy("metric", "ts").agg(F.bool_or("is_alert").alias("was_raised"))
     return (

@@ -74,7 +74,8 @@ def late_arrival_impact(events: Events, load_time: timedelta = DAILY_LOAD_TIME)
     """How much of each source's day came too late for the monitor and for the daily load.
 
     The monitor misses a row that arrives once its quarter hour has closed. The load misses one that
-    arrives at ``load_time`` on the next day or later, and misses a user if it misses all their rows.
+    arrives at ``load_time`` on the next day or later, and misses a user if it misses all their
+    rows.
     """
     time, arrived_at = F.col("time"), F.col("arrived_at")
     next_load = midnight("event_date") + (DAY + load_time)

@@ -12,8 +12,8 @@ from tidegauge.operators.detector import VERDICT
 from tidegauge.plans.defaults import AS_OF
 from tidegauge.plans.quality import ALL_EVENTS_SQL
 from tidegauge.plans.reporting import SEGMENTED_EVENTS_SQL
+from tidegauge.schemas import FEED, MESSAGE
 from tidegauge.scratch import new_folder
-from tidegauge.sources.events import Events
 from tidegauge.sources.folder import load_events, load_table
 
 _QUARTER_SQL = "time_bucket(INTERVAL 15 MINUTE, time)"
@@ -62,9 +62,9 @@ def judged_sql(series: str, by: str = "", rows_after: str = "0") -> str:
                avg(q25 - a * (q75 - q25)) OVER near AS low,
                avg(q75 + a * (q75 - q25)) OVER near AS up
         FROM (
-            SELECT *,
-                   if(count(value) OVER past = n, quantile_cont(value, 0.25) OVER past, NULL) AS q25,
-                   if(count(value) OVER past = n, quantile_cont(value, 0.75) OVER past, NULL) AS q75
+            SELECT *, count(value) OVER past = n AS is_full,
+                   if(is_full, quantile_cont(value, 0.25) OVER past, NULL) AS q25,
+                   if(is_full, quantile_cont(value, 0.75) OVER past, NULL) AS q75
             FROM ({series}) WINDOW past AS ({in_time} ROWS BETWEEN n PRECEDING AND 1 PRECEDING)
         ) WINDOW near AS ({in_time} ROWS BETWEEN h PRECEDING AND {rows_after} FOLLOWING)
     )
@@ -89,8 +89,7 @@ WHERE ts IN (SELECT {_QUARTER_SQL} FROM feed_actions)
 
 def feed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's four metrics for every quarter hour in which it had an event."""
-    events = load_events(spark, data_dir)
-    rows = buckets.bucket_metrics(Events(events.feed, events.messages.limit(0)))
+    rows = buckets.bucket_metrics(load_events(spark, data_dir).only(FEED))
     return buckets.with_clock_labels(rows.select("ts", *buckets.FEED_METRICS))
 
 
@@ -102,8 +101,7 @@ WHERE ts IN (SELECT {_QUARTER_SQL} FROM message_actions)
 
 def message_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messenger's two metrics for every quarter hour in which it had an event."""
-    events = load_events(spark, data_dir)
-    rows = buckets.bucket_metrics(Events(events.feed.limit(0), events.messages))
+    rows = buckets.bucket_metrics(load_events(spark, data_dir).only(MESSAGE))
     return buckets.with_clock_labels(rows.select("ts", *buckets.MESSAGE_METRICS))
 
 
@@ -357,7 +355,9 @@ def monitor_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POLL_ACCURACY_SQL = f"""
-WITH polled AS (SELECT metric, ts, max(is_alert) AS was_raised FROM ({POLL_REPLAY_SQL}) GROUP BY ALL)
+WITH polled AS (
+    SELECT metric, ts, max(is_alert) AS was_raised FROM ({POLL_REPLAY_SQL}) GROUP BY ALL
+)
 SELECT metric, ts::DATE AS date,
        count(*) FILTER (is_alert AND was_raised) AS confirmed,
        count(*) FILTER (was_raised) - confirmed AS false_alarms,

@@ -27,7 +27,8 @@ def traffic_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def incident_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How faulty each quarter hour of the last eight days looks, learned from noted incidents."""
-    noted, start = load_table(spark, data_dir, "incident_labels"), _first_of_last(_SCORED_DAYS, as_of)
+    noted = load_table(spark, data_dir, "incident_labels")
+    start = _first_of_last(_SCORED_DAYS, as_of)
     return incidents.incident_scores(load_events(spark, data_dir), noted, start, _SCORED_DAYS)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 
 FEED = "feed"
 MESSAGE = "message"
-SOURCES = (FEED, MESSAGE)
 
 VIEW = "view"
 LIKE = "like"
@@ -23,7 +22,6 @@ FEED_EVENT = ("time", "user_id", "action", *ATTRIBUTES)
 
 BIGINT = T.LongType()
 BINARY = T.BinaryType()
-BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()

@@ -18,8 +18,8 @@ from tidegauge.sources.files import locate
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
-# Spark numbers the classes it generates by their place in the plan. Without the numbers, the repeated
-# steps of an iterative query share one class, which is compiled and warmed up once.
+# Spark numbers the classes it generates by their place in the plan. Without the numbers, the
+# repeated steps of an iterative query share one class, which is compiled and warmed up once.
 _NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
 

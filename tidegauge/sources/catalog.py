@@ -10,18 +10,19 @@ from pyspark.sql.types import StructType
 from tidegauge.functions.quoting import literal, quoted
 from tidegauge.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SchemaError, check_columns
 from tidegauge.sources.events import Events
+from tidegauge.sources.files import absolute
 from tidegauge.sources.tables import Table
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database whose managed tables live under ``location``, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {_location(spark, location)}")
 
 
 def register_files(spark: SparkSession, database: str, table: str, path: str) -> None:
     """Make Parquet files known as a table with their own columns, unless the name is taken."""
     name = quoted(database, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {literal(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet {_location(spark, path)}")
     _refresh(spark, name)
 
 
@@ -32,11 +33,16 @@ def publish_table(table: Table, database: str, name: str) -> None:
     layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
-        f" USING parquet {layout} LOCATION {literal(table.path)}"
+        f" USING parquet {layout} {_location(spark, table.path)}"
     )
     _refresh(spark, name)
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path inside its warehouse."""
+    return f"LOCATION {literal(absolute(spark, path))}"
+
+
 def _refresh(spark: SparkSession, name: str) -> None:
     """Make the files and partitions that were written behind the catalog's back visible."""
     (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()

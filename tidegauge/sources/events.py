@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import DAY, moment
+from tidegauge.functions.clock import moment
 from tidegauge.schemas import FEED, FEED_ACTIONS, LIKE, MESSAGE, MESSAGE_ACTIONS, VIEW
 from tidegauge.sources.files import read_parquet
 
@@ -60,9 +60,15 @@ class Events:
 
     def on_days(self, days: Collection[date]) -> Events:
         """The events of the given days."""
-        if not days:
-            return self.where(F.lit(False))
-        return self.between(min(days), max(days) + DAY).where(F.col("event_date").isin(*days))
+        day = F.col("event_date")
+        # On a table that is not stored by day, only the range can be pushed down to ``time``.
+        in_range = day.between(min(days), max(days)) if days else F.lit(False)
+        return self.where(in_range & day.isin(list(days)))
+
+    def only(self, source: str) -> Events:
+        """The events of one source. The other table is not read."""
+        feed, messages = F.lit(source == FEED), F.lit(source == MESSAGE)
+        return Events(self.feed.where(feed), self.messages.where(messages))
 
     def combined(self) -> DataFrame:
         """Both tables as one, told apart by ``source``.

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all its parent folders."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType, *, validate: bool = True
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tidegauge.schemas import USER_DAILY, conform
 from tidegauge.sources.files import exists
 
-type PartitionValue = date | int | str
+PartitionValue = date | int | str
 
 
 @dataclass(frozen=True)

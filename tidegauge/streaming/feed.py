@@ -25,9 +25,9 @@ def dedup_job(feed: DataFrame, output: str, tolerance: timedelta = DAY) -> Job:
     An event is forgotten once no punctual copy of it can come any more. Rows without a time, or
     further than ``tolerance`` from it, could not be checked and go to ``quarantine``.
 
-    ``dropDuplicates`` would shuffle every copy of an event to one task, and a client stuck in a retry
-    loop sends millions. An aggregation collapses them before the shuffle. It notes when the first and
-    the latest batch with the event began, and the event is new if the two are the same.
+    ``dropDuplicates`` would shuffle every copy of an event to one task, and a client stuck in a
+    retry loop sends millions. An aggregation collapses them before the shuffle. It notes when the
+    first and the latest batch with the event began, and the event is new if the two are the same.
     """
     sightings = (
         punctual(feed, tolerance, WATERMARK_TICK)
@@ -39,7 +39,7 @@ def dedup_job(feed: DataFrame, output: str, tolerance: timedelta = DAY) -> Job:
         )
     )
     schema = extend(FEED_ACTIONS, batch_id=BIGINT)
-    table = Table(feed.sparkSession, f"{output}/events", schema, ["batch_id"])
+    table = Table(feed.sparkSession, f"{output}/events", schema, ["batch_id"]).create_if_absent()
     yield Sink(sightings.where("is_new"), table, table.write_partition, mode="update")
     set_aside = feed.where(~is_punctual(tolerance)).select(*FEED_ACTIONS.names)
     yield Sink.appending(set_aside, f"{output}/quarantine")
@@ -50,8 +50,8 @@ def sessions_job(
 ) -> Job:
     """Append each feed session to ``sessions`` once no punctual event can prolong it.
 
-    A pause of more than ``gap`` ends a session. Each task merges its events into sessions before the
-    shuffle, so a shared account sends a handful of rows and not all its events.
+    A pause of more than ``gap`` ends a session. Each task merges its events into sessions before
+    the shuffle, so a shared account sends a handful of rows and not all its events.
     """
     sessions = (
         punctual(identified(feed), tolerance, WATERMARK_TICK)

@@ -1,7 +1,8 @@
 """Running a streaming job over stored events, to try it on history before it goes live.
 
-The stored rows are delivered unchanged to an inbox, in order of arrival. After each delivery the job
-is started, catches up and stops, so a replay also goes through restarts from the checkpoint.
+The stored rows are copied unchanged into deliveries, by their time of arrival. For each delivery in
+turn the job is started, catches up and stops, so a replay also goes through restarts from the
+checkpoint.
 """
 
 from __future__ import annotations
@@ -9,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import moment
 from tidegauge.scratch import new_folder
+from tidegauge.session import setting
 from tidegauge.sources.events import Events
 from tidegauge.sources.tables import Table
 from tidegauge.streaming.runner import Job, drain
@@ -30,16 +31,18 @@ def replay(
     """Run ``job(*streams, output)`` with each table as a stream, and return its tables by name."""
     spark = tables[0].sparkSession
     folder = new_folder(spark, "replay")
-    raw = [table.drop("event_date") for table in tables]
-    arrived_at = F.col("arrived_at")
-    for since, until in pairwise([None, *_cuts(raw, deliveries), None]):
-        streams = []
-        for number, rows in enumerate(raw):
-            inbox = f"{folder}/inbox/{number}"
-            due = rows if since is None else rows.where(arrived_at >= moment(since))
-            due = due if until is None else due.where(arrived_at < moment(until))
-            due.write.mode("append").parquet(inbox)
-            streams.append(read_stream(spark, inbox, rows.schema))
+    raw = {f"{folder}/inbox/{n}": table.drop("event_date") for n, table in enumerate(tables)}
+    cuts = _cuts(tables, deliveries)
+    passed_cuts = ((F.col("arrived_at") >= moment(cut)).cast("int") for cut in cuts)
+    delivery = sum(passed_cuts, start=F.lit(0))
+    # With a writer open for each delivery, the rows need no sorting.
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(deliveries + 1)):
+        for inbox, rows in raw.items():
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
+
+    for count in range(1, len(cuts) + 2):
+        arrived = "delivery={" + ",".join(map(str, range(count))) + "}"
+        streams = [read_stream(spark, f"{inbox}/{arrived}", raw[inbox].schema) for inbox in raw]
         results = drain(job(*streams, f"{folder}/output"))
     return results
 

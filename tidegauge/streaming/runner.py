@@ -19,8 +19,6 @@ from tidegauge.functions.clock import duration
 from tidegauge.session import setting
 from tidegauge.sources.tables import Table
 
-type Job = Iterator[Sink]
-
 
 @dataclass(frozen=True)
 class Sink:
@@ -66,6 +64,9 @@ class Sink:
             return writer.start()
 
 
+Job = Iterator[Sink]
+
+
 def start(job: Iterable[Sink], every: timedelta = timedelta(minutes=1)) -> list[StreamingQuery]:
     """Start all of a job's queries and leave them running."""
     return [sink.start(processingTime=duration(every)) for sink in job]

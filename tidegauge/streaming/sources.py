@@ -15,8 +15,8 @@ from tidegauge.sources.events import Events, with_event_date
 # How far an event's arrival may be from its time, either way, for the live monitors to count it.
 TOLERANCE = HALF_HOUR
 
-# The step in which watermarks advance. Spark drops and evicts what lies exactly on a watermark, so a
-# job that must keep such rows waits this much longer.
+# The step in which watermarks advance. Spark drops and evicts what lies exactly on a watermark, so
+# a job that must keep such rows waits this much longer.
 WATERMARK_TICK = timedelta(milliseconds=1)
 
 
@@ -49,8 +49,8 @@ def punctual(
 ) -> DataFrame:
     """The punctual rows, with a watermarked ``event_time``.
 
-    Rows come in order of arrival. One may be early by the tolerance and the next late by as much, so
-    the watermark trails by twice the tolerance. No punctual row is ever behind it, which is why
+    Rows come in order of arrival. One may be early by the tolerance and the next late by as much,
+    so the watermark trails by twice the tolerance. No punctual row is ever behind it, which is why
     results do not depend on batch boundaries, and a device with a wrong clock cannot push it ahead.
     """
     kept = rows.where(is_punctual(tolerance)).withColumn("event_time", to_instant(F.col("time")))

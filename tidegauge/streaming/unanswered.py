@@ -17,6 +17,7 @@ from tidegauge.streaming.runner import Job, Sink
 from tidegauge.streaming.sources import TOLERANCE, is_punctual
 
 _MESSAGE = declare(time=TIME, user_id=BIGINT, receiver_id=BIGINT)
+_BLOCK = 10_000
 
 
 def unanswered_job(
@@ -33,18 +34,26 @@ def unanswered_job(
     """
     spark = messages.sparkSession
     report = Table(spark, f"{output}/unanswered", extend(_MESSAGE, batch_id=BIGINT), ["batch_id"])
-    pending = Table(spark, f"{output}/pending", extend(_MESSAGE, half=INT), ["half"])
+    pending = Table(spark, f"{output}/pending", extend(_MESSAGE, copies=BIGINT, half=INT), ["half"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         half = batch_id % 2
         waiting = pending.read_partitions([1 - half]).drop("half")
+        new = batch.groupBy(*_MESSAGE.names).agg(F.count("*").alias("copies"))
         # The newest message is never settled, so this is the newest time of the whole stream.
-        known = Snapshot(waiting.unionByName(batch), newest=F.max("time"))
+        known = Snapshot(waiting.unionByName(new), newest=F.max("time"))
         if known.stats["newest"] is not None:
             is_settled = F.col("time") < moment(known.stats["newest"] - patience - 2 * tolerance)
-            report.write_partition(unanswered(known.rows, patience).where(is_settled), batch_id)
+            settled = unanswered(known.rows, patience).where(is_settled)
+            report.write_partition(_one_row_per_copy(settled), batch_id)
             pending.write_partition(known.rows.where(~is_settled), half)
         known.discard()
 
     kept = between_people(messages).where(is_punctual(tolerance)).select(*_MESSAGE.names)
     yield Sink(kept, report.create_if_absent(), write_batch)
+
+
+def _one_row_per_copy(counted: DataFrame) -> DataFrame:
+    """Undo the counting of repeats, in blocks so that no array grows with their number."""
+    blocks = counted.selectExpr("*", f"explode(sequence(1L, copies, {_BLOCK})) AS first")
+    return blocks.selectExpr("*", f"explode(sequence(first, least(copies, first + {_BLOCK - 1})))")

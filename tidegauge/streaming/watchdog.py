@@ -26,11 +26,11 @@ def watchdog_job(
 ) -> Job:
     """Append to ``silences`` a row for each source and period in which it gave no sign of life.
 
-    ``clock`` is a stream of ``arrived_at`` ticks, at least one per period, such as ``wall_clock``. The
-    ticks open each period and move the watermark, so the alert comes ``grace`` after the period's end
-    even if no event ever arrives again. Only an event that arrives within ``grace`` of its own time is
-    a sign of life: stragglers from before an outage do not hide it. ``other_rows`` counts the other
-    source's signs of life, and is 0 in a total outage.
+    ``clock`` is a stream of ``arrived_at`` ticks, at least one per period, such as ``wall_clock``.
+    The ticks open each period and move the watermark, so the alert comes ``grace`` after the
+    period's end even if no event ever arrives again. Only an event that arrives within ``grace`` of
+    its own time is a sign of life: stragglers from before an outage do not hide it. ``other_rows``
+    counts the other source's signs of life, and is 0 in a total outage.
     """
     signs = events.where(is_punctual(grace)).combined()
     silences = (
