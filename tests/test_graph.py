@@ -220,6 +220,14 @@ def test_communities_recover_planted_circles(spark):
     assert Counter(row[2] for row in result) == {circle[0]: 6 for circle in circles}
 
 
+def test_communities_of_large_dense_circles(spark):
+    rng = random.Random(4)
+    pairs = combinations(range(480), 2)
+    links = [(a, b) for a, b in pairs if rng.random() < (0.4 if a // 60 == b // 60 else 0.003)]
+    result = rows_of(communities(Graph(mutual_links(messages_of(spark, both_ways(links))))))
+    assert checked_modularity(both_ways(links), result) > 0.7
+
+
 def test_components_of_the_stored_messages(spark, small, stored_arcs):
     assert rows_of(contacts.contact_components(spark, small)) == expected_components(stored_arcs)
 

@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.numbers import ratio
 from tidegauge.graph.links import Graph, final_labels, own
 from tidegauge.scratch import stored
 
 
-def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
+def communities(graph: Graph, min_growth: float = 0.03) -> DataFrame:
     """Each user's ``degree`` and ``community_id``, the smallest user id in their community.
 
     Every user starts alone. At each level communities join the neighbour they are most densely
     linked to, and the graph shrinks to one node per community. Merging ends with the first level
-    that raises the modularity by less than ``min_gain``. Communities are always connected, and the
-    result depends on the links alone.
+    that adds no more than the share ``min_growth`` to the modularity. Communities are always
+    connected, and the result depends on the links alone.
     """
     levels: list[DataFrame] = []
-    current, quality = graph, 0.0
+    current, quality = graph, _modularity(graph, graph.n_arcs)
     while current.n_arcs:
         labels = stored(_merges(current, graph.n_arcs))
         finished, current = current, current.merged(labels, keep_loops=True)
         if finished is not graph:
             finished.discard()
-        gain = _modularity(current, graph.n_arcs) - quality
-        if gain >= 0:
+        before, quality = quality, _modularity(current, graph.n_arcs)
+        if quality > before:
             levels.append(labels)
-        if gain < min_gain or gain == 0:
+        if quality - before <= min_growth * abs(quality):
             break
-        quality += gain
 
     members = stored(final_labels(graph.nodes.select("user_id", "degree"), levels))
     names = members.groupBy("label").agg(F.min("user_id").alias("community_id"))
@@ -38,7 +38,8 @@ def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
 
 def _merges(graph: Graph, total_volume: int) -> DataFrame:
     """Each node's ``label``: the neighbour that it joins, or itself."""
-    density = F.col("weight") / F.col("volume")
+    # Among neighbours of about equal density the largest wins, so that dense circles merge quickly.
+    density = F.expr("floor(log2(weight / volume))")
     candidate = F.struct(density, _rank("src"), "src", "weight", "volume")
     choices = (
         graph.send(graph.nodes.select("user_id", "volume"), to_self=True)
@@ -70,7 +71,8 @@ def _rank(node: str) -> Column:
 
 def _modularity(graph: Graph, total_volume: int) -> float:
     """The modularity of the split in which each node of a merged graph is one community."""
-    inside = graph.arcs.where("src = dst").select(F.col("weight") / total_volume)
-    by_chance = graph.nodes.select(-F.pow(F.col("volume") / total_volume, 2))
+    inside = graph.arcs.where("src = dst").select(ratio("weight", F.lit(total_volume)))
+    by_chance = graph.nodes.select(-F.pow(ratio("volume", F.lit(total_volume)), 2))
+    # A sum of decimals is the same in any order.
     terms = inside.union(by_chance).toDF("term")
-    return float(terms.agg(F.sum(F.col("term").cast("decimal(28, 24)"))).first()[0])
+    return float(terms.agg(F.sum(F.col("term").cast("decimal(28, 24)"))).first()[0] or 0)

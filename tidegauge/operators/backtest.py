@@ -55,7 +55,7 @@ def judge_by_table(series: DataFrame, rules: DataFrame) -> DataFrame:
     which takes one small query to find, and each rule uses the end of them that it needs. The plan
     is the same size for any number of rules.
     """
-    rules = rules.where("fence_factor > 0 AND history_rows > 0 AND smooth_rows > 0")
+    rules = rules.where(finite("fence_factor") > 0).where("history_rows > 0 AND smooth_rows > 0")
     deepest, widest = rules.agg(F.max("history_rows"), F.max("smooth_rows")).first()
 
     per_metric = Window.partitionBy("metric").orderBy("ts").rowsBetween(-(deepest or 1), -1)

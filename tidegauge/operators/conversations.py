@@ -128,7 +128,7 @@ def message_bursts(
     running sum over these changes gives the counts at every moment.
     """
     sent = (
-        between_people(identified(messages))
+        _around_busy_slots(between_people(messages), window, min_receivers)
         .groupBy("user_id", "receiver_id", "time")
         .agg(F.count("*").alias("n"))
     )
@@ -164,6 +164,18 @@ def message_bursts(
     )
 
 
+def _around_busy_slots(messages: DataFrame, width: timedelta, least: int) -> DataFrame:
+    """The messages that can lie in a window in which their sender wrote ``least`` times.
+
+    Such a window touches two slots of its own width, and one of them holds half its messages.
+    """
+    slotted = messages.withColumn("slot", floor_time("time", width))
+    slot = F.col("slot")
+    busy = slotted.groupBy("user_id", slot).count().where(F.col("count") * 2 >= least)
+    around = busy.withColumn("slot", F.explode(F.array(slot - width, slot, slot + width)))
+    return slotted.join(around, ["user_id", "slot"], "left_semi")
+
+
 def with_receiver_os(events: Events) -> DataFrame:
     """The messages between known users, with ``receiver_os``.
 
