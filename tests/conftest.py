@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -49,3 +51,35 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def folders(tiny, small, medium, awkward, empty) -> dict[str, str]:
+    """The data folders by name, for tests that are parametrized over several."""
+    return {"tiny": tiny, "small": small, "medium": medium, "awkward": awkward, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def concurrently(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
+    """Run a module's selected tests a few at a time, as one small job leaves most cores idle.
+
+    Those tests may only use fixtures that last for the module or longer.
+    """
+    pool, runs = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            given = item.callspec.params if hasattr(item, "callspec") else {}
+            names = inspect.signature(item.function).parameters.keys() - given.keys()
+            fixtures = {name: request.getfixturevalue(name) for name in names}
+            runs[item.nodeid] = pool.submit(item.function, **given, **fixtures)
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Wait for the outcome of a test that ``concurrently`` has started, in place of calling it."""
+    runs = pyfuncitem.funcargs.get("concurrently")
+    if runs is None:
+        return None
+    runs[pyfuncitem.nodeid].result()
+    return True

@@ -22,6 +22,8 @@ from tidegauge.graph.links import Graph, contact_links, message_arcs, messenger_
 from tidegauge.graph.triangles import triangle_counts
 from tidegauge.plans import contacts
 
+pytestmark = pytest.mark.usefixtures("concurrently")
+
 HUB = 2**63 - 1
 SMALL_HUB_DEGREE = 20
 

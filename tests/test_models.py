@@ -21,6 +21,8 @@ from tidegauge.plans.audience import ACTIVITY_SQL
 from tidegauge.plans.monitoring import series_sql
 from tidegauge.sources.folder import load_events, load_feed, load_table
 
+pytestmark = pytest.mark.usefixtures("concurrently")
+
 HELD_OUT = date(2024, 1, 23)
 
 
@@ -31,8 +33,8 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 
 
 @pytest.mark.parametrize("dataset", ["tiny", "small", "medium"])
-def test_forecast_beats_repeating_last_week(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def test_forecast_beats_repeating_last_week(spark, folders, dataset):
+    data_dir = folders[dataset]
     result = predictions.traffic_forecast(spark, data_dir).toPandas()
     with connect(data_dir) as connection:
         rows = connection.sql(f"SELECT metric, ts, value FROM ({series_sql()})").fetchall()
@@ -87,8 +89,8 @@ def test_incident_scores_use_no_later_event_or_label(spark, small):
 
 
 @pytest.mark.parametrize("dataset", ["small", "medium"])
-def test_churn_scores_rank_and_are_calibrated(spark, request, dataset):
-    result = predictions.churn_scores(spark, request.getfixturevalue(dataset)).toPandas()
+def test_churn_scores_rank_and_are_calibrated(spark, folders, dataset):
+    result = predictions.churn_scores(spark, folders[dataset]).toPandas()
     assert area_under_roc(result["score"], result["churned"]) >= 0.8
     assert result["score"].mean() == pytest.approx(result["churned"].mean(), abs=0.1)
 
@@ -112,8 +114,8 @@ def test_churn_scores_ignore_the_week_they_predict(spark, small):
 
 
 @pytest.mark.parametrize("dataset", ["tiny", "small", "medium"])
-def test_propensity_beats_one_share_for_everyone(spark, request, dataset):
-    data_dir = request.getfixturevalue(dataset)
+def test_propensity_beats_one_share_for_everyone(spark, folders, dataset):
+    data_dir = folders[dataset]
     result = predictions.like_propensity(spark, data_dir).toPandas()
     with connect(data_dir) as connection:
         [(share,)] = connection.sql(f"""
@@ -154,8 +156,8 @@ def test_propensity_is_never_certain(spark, past):
 
 
 @pytest.mark.parametrize("dataset", ["tiny", "small", "medium", "awkward"])
-def test_clusters_are_tight_and_settled(spark, request, dataset):
-    result = predictions.user_clusters(spark, request.getfixturevalue(dataset)).toPandas()
+def test_clusters_are_tight_and_settled(spark, folders, dataset):
+    result = predictions.user_clusters(spark, folders[dataset]).toPandas()
     points, cluster = np.log1p(result[list(VOLUMES)].to_numpy()), result["cluster"].to_numpy()
     assert set(cluster) == set(range(5))
     assert (result.groupby(list(VOLUMES))["cluster"].nunique() == 1).all()

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -25,6 +22,8 @@ from tidegauge.plans import (
     reporting,
 )
 
+pytestmark = pytest.mark.usefixtures("concurrently")
+
 SQL = {
     facts.yesterdays_facts: facts.YESTERDAYS_FACTS_SQL,
     facts.daily_etl: facts.YESTERDAYS_FACTS_SQL,
@@ -123,25 +122,9 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, run a few at a time because one small job leaves most cores idle."""
-
-    def compare(plan, data_dir: str) -> None:
-        assert_matches_sql(plan(spark.newSession(), data_dir), SQL[plan], data_dir)
-
-    pool, started = ThreadPoolExecutor(4), {}
-    for item in request.session.items:
-        if item.function is test_plan_matches_its_sql:
-            plan, dataset = item.callspec.params["plan"], item.callspec.params["dataset"]
-            started[plan, dataset] = pool.submit(compare, plan, request.getfixturevalue(dataset))
-    yield started
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize(("plan", "dataset"), CASES)
-def test_plan_matches_its_sql(comparisons, plan, dataset):
-    comparisons[plan, dataset].result()
+def test_plan_matches_its_sql(spark, folders, plan, dataset):
+    assert_matches_sql(plan(spark, folders[dataset]), SQL[plan], folders[dataset])
 
 
 def test_only_graphs_estimates_and_models_go_without_sql():

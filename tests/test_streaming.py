@@ -14,7 +14,7 @@ from tests.comparing import assert_matches_sql
 from tidegauge.functions.clock import QUARTER_HOUR
 from tidegauge.plans import live
 from tidegauge.schemas import FEED_ACTIONS, FEED_EVENT, MESSAGE_ACTIONS
-from tidegauge.session import setting
+from tidegauge.scratch import new_folder
 from tidegauge.sources.events import Events
 from tidegauge.sources.folder import load_events, load_feed, load_messages
 from tidegauge.streaming.alerts import alerts_job, segment_alerts_job
@@ -27,14 +27,25 @@ from tidegauge.streaming.sources import read_event_streams, wall_clock
 from tidegauge.streaming.unanswered import unanswered_job
 from tidegauge.streaming.watchdog import watchdog_job
 
+pytestmark = pytest.mark.usefixtures("concurrently")
+
+
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few state stores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
 
 class Inbox:
-    """Folders that a test delivers events to."""
+    """Fresh folders that a test delivers events to."""
 
-    def __init__(self, spark, folder) -> None:
+    def __init__(self, spark) -> None:
+        folder = new_folder(spark, "inbox")
         self.spark = spark
-        self.paths = str(folder / "feed"), str(folder / "messages")
-        self.output = str(folder / "output")
+        self.paths = f"{folder}/feed", f"{folder}/messages"
+        self.output = f"{folder}/output"
 
     def deliver(self, feed=(), messages=()) -> Events:
         tables = frame(self.spark, feed, FEED_ACTIONS), frame(self.spark, messages, MESSAGE_ACTIONS)
@@ -43,17 +54,6 @@ class Inbox:
         return read_event_streams(self.spark, *self.paths)
 
 
-@pytest.fixture
-def inbox(spark, tmp_path) -> Inbox:
-    return Inbox(spark, tmp_path)
-
-
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with setting(spark, "spark.sql.shuffle.partitions", "2"):
-        yield
-
-
 def rows_in_state(sink) -> int:
     query = sink.start(availableNow=True)
     query.awaitTermination()
@@ -94,7 +94,8 @@ def test_results_do_not_depend_on_batch_boundaries(spark, tiny, job, load, table
     assert_matches_sql(result.drop("batch_id"), sql, tiny)
 
 
-def test_a_bucket_waits_for_the_slower_source(inbox):
+def test_a_bucket_waits_for_the_slower_source(spark):
+    inbox = Inbox(spark)
     feed = [action("29 10:00", 1), action("29 15:00", 1)]
     events = inbox.deliver(feed, [message("29 11:14", 1, 2)])
     assert drain(bucket_metrics_job(events, inbox.output))["buckets"].read().isEmpty()
@@ -103,7 +104,8 @@ def test_a_bucket_waits_for_the_slower_source(inbox):
     assert rows_of(closed, "hm", "views") == [("10:00", 1)]
 
 
-def test_state_holds_open_buckets_and_a_short_history(spark, inbox):
+def test_state_holds_open_buckets_and_a_short_history(spark):
+    inbox = Inbox(spark)
     times = [at("29 00:00") + number * QUARTER_HOUR for number in range(60)]
     events = inbox.deliver([action(ts, 1) for ts in times], [message(times[-1], 1, 2)])
     job = alerts_job(events, inbox.output)
@@ -114,7 +116,8 @@ def test_state_holds_open_buckets_and_a_short_history(spark, inbox):
     assert (remembered["views"], remembered["cr"]) == (8, 21)
 
 
-def test_the_latest_possible_event_still_joins_its_session(inbox):
+def test_the_latest_possible_event_still_joins_its_session(spark):
+    inbox = Inbox(spark)
     deliveries = [
         [action("29 10:00", 1), action("29 11:30", 2, late=-30)],
         [action("29 10:30", 1, late=30), action("29 20:00", 3)],
@@ -126,7 +129,8 @@ def test_the_latest_possible_event_still_joins_its_session(inbox):
     assert open_sessions == 1
 
 
-def test_dedup_keeps_the_latest_possible_event_and_then_forgets_it(inbox):
+def test_dedup_keeps_the_latest_possible_event_and_then_forgets_it(spark):
+    inbox = Inbox(spark)
     day = 24 * 60
     deliveries = [
         [action("01 00:00", 1), action("03 00:00", 2, late=-day)],
@@ -141,13 +145,15 @@ def test_dedup_keeps_the_latest_possible_event_and_then_forgets_it(inbox):
     assert rows_of(drain([quarantine])["quarantine"].read(), "user_id") == [(4,), (5,)]
 
 
-def test_dedup_writes_a_replayed_batch_once(inbox):
+def test_dedup_writes_a_replayed_batch_once(spark):
+    inbox = Inbox(spark)
     feed = inbox.deliver([action("29 10:00", 1)] * 3).feed
     stored = drain_with_a_replayed_batch(dedup_job(feed, inbox.output))
     assert rows_of(stored, *FEED_EVENT) == [action("29 10:00", 1)[:-1]]
 
 
-def test_facts_count_a_replayed_batch_once(inbox):
+def test_facts_count_a_replayed_batch_once(spark):
+    inbox = Inbox(spark)
     events = inbox.deliver([action("22 10:00", 9)], [message("22 10:00", 1, 2)])
     drain(user_daily_job(events, inbox.output))
     events = inbox.deliver(messages=[message("22 09:00", 1, 2, who=(0, 9, "x"), late=9000)])
@@ -159,7 +165,8 @@ def test_facts_count_a_replayed_batch_once(inbox):
     ]
 
 
-def test_kpis_count_a_replayed_batch_once(inbox):
+def test_kpis_count_a_replayed_batch_once(spark):
+    inbox = Inbox(spark)
     events = inbox.deliver([action("21 10:00", 1), action("22 10:00", 1)])
     drain(daily_kpis_job(events, inbox.output))
     events = inbox.deliver([action("22 09:00", 1, "like", late=9000)])
@@ -167,7 +174,8 @@ def test_kpis_count_a_replayed_batch_once(inbox):
     assert rows_of(kpis, "dau_feed", "likes", "views") == [(1, 0, 1), (1, 1, 1)]
 
 
-def test_unanswered_messages_survive_a_replayed_batch_and_leave_no_state(spark, inbox):
+def test_unanswered_messages_survive_a_replayed_batch_and_leave_no_state(spark):
+    inbox = Inbox(spark)
     first = inbox.deliver(messages=[message("29 10:00", 1, 2), message("29 10:00", 1, 3)])
     drain(unanswered_job(first.messages, inbox.output))
     second = inbox.deliver(messages=[message("29 11:00", 2, 1), message("29 13:00", 5, 6)])
@@ -177,13 +185,15 @@ def test_unanswered_messages_survive_a_replayed_batch_and_leave_no_state(spark,
     assert rows_of(pending, "user_id") == [(2,), (5,)]
 
 
-def test_every_copy_of_an_unanswered_message_is_reported(inbox):
+def test_every_copy_of_an_unanswered_message_is_reported(spark):
+    inbox = Inbox(spark)
     copies = [message("29 10:00", 1, 2)] * 20_001
     messages = inbox.deliver(messages=[*copies, message("29 13:00", 5, 6)]).messages
     assert drain(unanswered_job(messages, inbox.output))["unanswered"].read().count() == len(copies)
 
 
-def test_the_watchdog_alerts_although_no_event_ever_arrives(spark, inbox):
+def test_the_watchdog_alerts_although_no_event_ever_arrives(spark):
+    inbox = Inbox(spark)
     second = timedelta(seconds=1)
     (sink,) = watchdog_job(inbox.deliver(), wall_clock(spark), inbox.output, second, second)
     (query,) = start([sink], every=second)

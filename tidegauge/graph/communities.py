@@ -38,8 +38,7 @@ def communities(graph: Graph, min_growth: float = 0.03) -> DataFrame:
 
 def _merges(graph: Graph, total_volume: int) -> DataFrame:
     """Each node's ``label``: the neighbour that it joins, or itself."""
-    # Among neighbours of about equal density the largest wins, so that dense circles merge quickly.
-    density = F.expr("floor(log2(weight / volume))")
+    density = ratio("weight", "volume")
     candidate = F.struct(density, _rank("src"), "src", "weight", "volume")
     choices = (
         graph.send(graph.nodes.select("user_id", "volume"), to_self=True)
