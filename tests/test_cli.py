@@ -3,10 +3,14 @@ from __future__ import annotations
 import pytest
 
 from tests import sample
-from tests.building import rows_of, write_tables
+from tests.building import events_of, rows_of, write_tables
 from tidegauge import cli
+from tidegauge.schemas import USER_DAILY
 from tidegauge.sources.tables import fact_table
 
+RAW = "--feed @/raw/feed_actions.parquet --messages @/raw/message_actions.parquet"
+NOW = "--as-of 2024-01-30T08:20"
+
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch, capsys):
@@ -22,18 +26,16 @@ def run(spark, tmp_path, monkeypatch, capsys):
 
 
 def test_a_day_from_landing_to_report(spark, tmp_path, run):
-    raw = "--feed @/raw/feed_actions.parquet --messages @/raw/message_actions.parquet"
     landed = "--feed @/store/feed_actions --messages @/store/message_actions"
-    now = "--as-of 2024-01-30T08:20"
-    run(f"land {raw} --store @/store --delivery first")
+    run(f"land {RAW} --store @/store --delivery first")
     run(f"backfill {landed} --last-day 2024-01-22 --facts @/facts --progress @/progress")
-    run(f"daily-etl {landed} {now} --facts @/facts --slices @/slices")
+    run(f"daily-etl {landed} {NOW} --facts @/facts --slices @/slices")
     facts = fact_table(spark, str(tmp_path / "facts"))
     assert rows_of(facts.read().where("event_date > '2024-01-22'")) == sample.YESTERDAYS_FACTS
     merged = run(f"merge-late {landed} --arrived-since 2024-01-23 --facts @/facts")
     assert "|inserted|    2|" in merged
-    assert "0.33" in run(f"kpi-report {landed} {now} --output @/reports")
-    assert "2024-01-29 23:45:00" in run(f"monitor {landed} {now} --output @/monitor")
+    assert "0.33" in run(f"kpi-report {landed} {NOW} --output @/reports")
+    assert "2024-01-29 23:45:00" in run(f"monitor {landed} {NOW} --output @/monitor")
 
 
 def test_exports_and_log_commands(spark, tmp_path, run, tiny):
@@ -43,6 +45,22 @@ def test_exports_and_log_commands(spark, tmp_path, run, tiny):
         assert not spark.read.parquet(str(tmp_path / table)).isEmpty()
 
 
+def test_loading_the_log_replaces_a_day_unless_told_to_append(spark, tmp_path, run):
+    for option, copies in [("", 1), ("--append", 2), ("", 1)]:
+        run(f"load-log {RAW} --log @/log --days 2024-01-29 {option}")
+        assert spark.read.parquet(str(tmp_path / "log")).count() == 5 * copies
+
+
+def test_the_database_job_takes_its_properties_from_a_file(spark, tmp_path, run, database):
+    events = events_of(spark, sample.FEED, sample.MESSAGES)
+    database.write(events.feed, "f", "append")
+    database.write(events.messages, "m", "append")
+    (tmp_path / "login.json").write_text('{"user": "APP"}')
+    tables = "--feed f --messages m --facts facts"
+    run(f"database-etl --url {database.url} --properties @/login.json {tables} {NOW}")
+    assert rows_of(database.read("facts", USER_DAILY)) == sample.YESTERDAYS_FACTS
+
+
 def test_a_stream_can_catch_up_and_stop(spark, tmp_path, run):
     run("stream daily-kpis --feed @/raw/feed_* --messages @/raw/message_* --output @/live --once")
     assert spark.read.parquet(str(tmp_path / "live/daily_kpis")).count() == 4

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -193,6 +193,12 @@ def test_cores_of_dense_groups_and_a_long_branching_tail(spark):
     assert rows_of(core_numbers(graph)) == expected_cores(arcs)
 
 
+def test_cores_far_below_the_degrees(spark):
+    arcs = list(product(range(20), range(100, 700)))
+    graph = Graph(contact_links(messages_of(spark, arcs)))
+    assert rows_of(core_numbers(graph)) == expected_cores(arcs)
+
+
 def test_triangles_of_an_odd_graph(acquaintances):
     linked = neighbours(odd_arcs(), mutual=False)
     expected = [

@@ -142,14 +142,6 @@ def test_publishing_again_shows_new_partitions(spark, table, database_name):
     assert catalog.read_table(spark, database_name, "notes", NOTES).count() == 5
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    """An in-memory Derby database inside Spark's own JVM. It opens no port and writes no log."""
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex}", {"create": "true"})
-
-
 def test_the_daily_job_can_run_twice_against_a_database(spark, database):
     events = events_of(spark, sample.FEED, sample.MESSAGES)
     messages = events.messages.withColumnRenamed("receiver_id", "to")

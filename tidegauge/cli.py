@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from tidegauge.jobs.anomaly_monitor import run_anomaly_monitor
-from tidegauge.jobs.daily_etl import merge_new_arrivals, run_backfill, run_daily_etl
+from tidegauge.jobs.daily_etl import (
+    merge_new_arrivals,
+    run_backfill,
+    run_daily_etl,
+    run_database_etl,
+)
 from tidegauge.jobs.exports import ExportStore
-from tidegauge.jobs.fact_log import migrate_fact_log
+from tidegauge.jobs.fact_log import FactLog, migrate_fact_log
 from tidegauge.jobs.kpi_report import run_kpi_report
 from tidegauge.jobs.landing import EventStore
+from tidegauge.operators.alerts import ALERT_TEMPLATE
+from tidegauge.operators.kpis import DIGEST_TEMPLATE
 from tidegauge.plans import all_plans
 from tidegauge.schemas import EVENT_EXPORTS, USER_DAILY_LOG
 from tidegauge.session import build_session
 from tidegauge.sources.catalog import read_catalog_events
 from tidegauge.sources.events import Events, read_events
 from tidegauge.sources.files import read_parquet
+from tidegauge.sources.jdbc import Database
 from tidegauge.sources.tables import fact_table
 from tidegauge.streaming import alerts, daily, feed, metrics, runner, unanswered, watchdog
 from tidegauge.streaming.sources import read_event_streams, wall_clock
@@ -42,7 +52,11 @@ STREAMING_JOBS: dict[str, Callable[[Events, str], runner.Job]] = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     args = _parser().parse_args(argv)
-    args.run(build_session(f"tidegauge {args.command}"), args)
+    if args.command == "plans":
+        for name, plan in all_plans().items():
+            print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
+    else:
+        args.run(build_session(f"tidegauge {args.command}"), args)
 
 
 def _parser() -> ArgumentParser:
@@ -69,8 +83,13 @@ def _parser() -> ArgumentParser:
     facts = "folder of the fact table"
 
     command(_daily_etl, tables, clock, facts=facts, slices="folder for the sums by attribute")
-    command(_kpi_report, tables, clock, output="folder for the digests and trends")
-    command(_monitor, tables, clock, output="folder for the alerts and their context")
+    report = command(_kpi_report, tables, clock, output="folder for the digests and trends")
+    report.add_argument("--template", default=DIGEST_TEMPLATE, help="the digest's wording")
+    monitor = command(_monitor, tables, clock, output="folder for the alerts and their context")
+    monitor.add_argument("--template", default=ALERT_TEMPLATE, help="an alert's wording")
+    remote = command(_database_etl, files, clock, url="JDBC address", facts="the fact table's name")
+    remote.add_argument("--properties", type=Path, help="JSON file with the user and password")
+    remote.add_argument("--receiver-column", default="receiver_id")
     backfill = command(_backfill, tables, facts=facts, progress="folder noting the finished days")
     backfill.add_argument("--first-day", type=date.fromisoformat, help="default: the beginning")
     backfill.add_argument("--last-day", type=date.fromisoformat, required=True)
@@ -79,12 +98,16 @@ def _parser() -> ArgumentParser:
     command(_land, files, store="folder of the event store", delivery="a name for these files")
     command(_ingest_exports, exports="table of fetched files", store="folder of the export store")
     command(_migrate_log, log="the fact log", facts=facts, quarantine="folder for the bad rows")
+    load_log = command(_load_log, tables, log="folder of the fact log, stored by day")
+    load_log.add_argument("--days", type=date.fromisoformat, nargs="+", required=True)
+    load_log.add_argument("--append", action="store_true", help="keep these days' old rows")
 
     stream = command(_stream, files, output="folder for the job's tables and checkpoints")
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("--once", action="store_true", help="catch up and stop")
+    stream.add_argument("--every", type=float, default=60, help="seconds between micro-batches")
 
-    command(_plans)
+    commands.add_parser("plans", help="List the ready-made queries.")
     plan = command(_plan, data="folder that holds <table>.parquet")
     plan.add_argument("name", choices=all_plans(), metavar="NAME")
     plan.add_argument("--as-of", type=datetime.fromisoformat, help="for plans that have a clock")
@@ -105,12 +128,29 @@ def _daily_etl(spark: SparkSession, args: Namespace) -> None:
 
 def _kpi_report(spark: SparkSession, args: Namespace) -> None:
     """Write yesterday's digest and the seven-day trends."""
-    run_kpi_report(_events(spark, args), args.as_of, args.output).show()
+    events = _events(spark, args)
+    run_kpi_report(events, args.as_of, args.output, template=args.template).show()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Judge the newest closed quarter hour and write the alerts."""
-    run_anomaly_monitor(_events(spark, args), args.as_of, args.output).show()
+    events = _events(spark, args)
+    run_anomaly_monitor(events, args.as_of, args.output, template=args.template).show()
+
+
+def _database_etl(spark: SparkSession, args: Namespace) -> None:
+    """Load yesterday's per-user facts from and to a JDBC database."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Database(spark, args.url, properties)
+    run_database_etl(
+        database,
+        database,
+        args.as_of,
+        feed_table=args.feed,
+        messages_table=args.messages,
+        receiver_column=args.receiver_column,
+        facts_table=args.facts,
+    )
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -140,22 +180,23 @@ def _migrate_log(spark: SparkSession, args: Namespace) -> None:
     migrate_fact_log(read_parquet(spark, args.log, USER_DAILY_LOG), args.facts, args.quarantine)
 
 
+def _load_log(spark: SparkSession, args: Namespace) -> None:
+    """Reload days of the fact log, or append them to it."""
+    log = FactLog(spark, args.log)
+    load = log.append_days if args.append else log.reload_days
+    load(_events(spark, args), args.days)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that appear in the event tables' folders."""
     job = STREAMING_JOBS[args.job](read_event_streams(spark, args.feed, args.messages), args.output)
     if args.once:
         runner.drain(job)
     else:
-        runner.start(job)
+        runner.start(job, timedelta(seconds=args.every))
         spark.streams.awaitAnyTermination()
 
 
-def _plans(spark: SparkSession, args: Namespace) -> None:
-    """List the ready-made queries."""
-    for name, plan in all_plans().items():
-        print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
-
-
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     plan = all_plans()[args.name]

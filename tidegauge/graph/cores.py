@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ def core_numbers(graph: Graph) -> DataFrame:
     ``k`` when fewer than ``k`` neighbours reach it. That takes a count per level and no list of
     neighbours, so a hub is no harder than anyone else.
 
-    A level is settled once a step takes nobody below it, and users whose bound is a settled level
-    are done. Later steps run only on the arcs into the others.
+    Levels are taken from the lowest up. One is settled once a step takes nobody below it, and users
+    whose bound is a settled level are done. Later steps run only on the arcs into the others.
     """
     part, bounds = graph, graph.nodes.selectExpr("user_id", "degree AS bound")
     settled, width = {1}, _FIRST_LEVELS
@@ -37,16 +38,15 @@ def core_numbers(graph: Graph) -> DataFrame:
     while levels:
         step = repeated(_peeling(part, levels, settled), _STEPS_PER_SNAPSHOT)
         falls = {f"fell_{k}": F.expr(f"count_if(bound < {k} AND previous >= {k})") for k in levels}
-        # Bounds add up to at most the number of arcs, so there are few distinct ones to collect.
-        snapshot = Snapshot(step(bounds), held=F.collect_set("bound"), **falls)
+        snapshot = Snapshot(step(bounds), highest=F.zeroifnull(F.max("bound")), **falls)
         bounds = snapshot.rows.drop("previous")
         findings.append(bounds)
 
         newly_settled = {k for k in levels if snapshot.stats[f"fell_{k}"] == 0}
         settled, width = settled | newly_settled, min(2 * width, _MOST_LEVELS)
-        held = set(snapshot.stats["held"])
-        levels = sorted(held - settled)[:width]
-        if levels and newly_settled & held:
+        remaining = (k for k in range(2, snapshot.stats["highest"] + 1) if k not in settled)
+        levels = list(islice(remaining, width))
+        if levels and newly_settled:
             unsettled = bounds.where(~F.col("bound").isin(*settled)).selectExpr("user_id AS dst")
             part = part.derive(part.arcs.join(unsettled, "dst", "left_semi"))
         if levels == [2]:
@@ -60,7 +60,7 @@ def core_numbers(graph: Graph) -> DataFrame:
 def _peeling(
     graph: Graph, levels: Collection[int], settled: Collection[int]
 ) -> Callable[[DataFrame], DataFrame]:
-    """One step. With ``n`` neighbours at level ``k``, a user is below ``k`` or at most at ``n``."""
+    """One step. If ``n`` neighbours reach level ``k``, a user's core is at most ``max(n, k-1)``."""
     limits = (F.expr(f"greatest(count_if(bound >= {k} AND src <> dst), {k - 1})") for k in levels)
     previous = own("bound")
     lowered = F.when(previous.isin(*settled), previous).otherwise(F.least(previous, *limits))

@@ -19,8 +19,7 @@ from tidegauge.sources.events import between_people
 # A user with more arcs than this is a hub, whose arcs are spread over several tasks.
 HUB_DEGREE = 50_000
 
-# In a large graph the bar rises to one part in this many of all arcs, which bounds the list of
-# hubs.
+# In a large graph the bar rises, so that there are never more hubs than this.
 _MAX_HUBS = 2_000
 
 
@@ -93,27 +92,31 @@ class Graph:
         ``own`` values among those it receives, and so reads ``values`` once. That lets many steps
         run as one query whose plan grows only linearly.
         """
-        arcs, values = self.arcs, values.withColumnRenamed("user_id", "src")
+        arcs = self.arcs
         if to_self:
             loops = self.nodes.selectExpr("user_id AS src", "user_id AS dst", "0L AS weight")
             arcs = arcs.unionByName(loops)
+        return self.attach(arcs, values, "src")
+
+    def attach(self, arcs: DataFrame, values: DataFrame, end: str) -> DataFrame:
+        """Join arcs to the ``values`` of the ``user_id`` at one end, ``src`` or ``dst``.
+
+        A hub's arcs are salted into pieces, and only its own values are copied to each.
+        """
+        values = values.withColumnRenamed("user_id", end)
         if not self.hubs:
-            return arcs.join(values, "src")
-        pieces = F.when(F.col("src").isin(*self.hubs), max(self.hubs.values())).otherwise(1)
-        arcs = arcs.withColumn("piece", F.pmod(F.hash("dst"), pieces))
+            return arcs.join(values, end)
+        pieces = F.when(F.col(end).isin(*self.hubs), max(self.hubs.values())).otherwise(1)
+        arcs = arcs.withColumn("piece", F.pmod(F.hash("src", "dst"), pieces))
         values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return arcs.join(values, ["src", "piece"]).drop("piece")
+        return arcs.join(values, [end, "piece"]).drop("piece")
 
     def merged(self, labels: DataFrame, *, keep_loops: bool) -> Graph:
-        """The graph in which all nodes with the same ``label`` have become one node of that name.
-
-        ``labels`` should be stored. Both sides of each join are then plain shuffles, and adaptive
-        execution splits the hubs' partitions.
-        """
+        """The graph in which all nodes with the same ``label`` have become one of that name."""
         arcs = self.arcs
         for end in ("src", "dst"):
-            names = labels.selectExpr(f"user_id AS {end}", "label")
-            arcs = arcs.join(names, end).drop(end).withColumnRenamed("label", end)
+            arcs = self.attach(arcs, labels.withColumnRenamed("label", f"{end}_label"), end)
+        arcs = arcs.selectExpr("src_label AS src", "dst_label AS dst", "weight")
         if not keep_loops:
             arcs = arcs.where("src <> dst")
         return self.derive(arcs.groupBy("src", "dst").agg(*sums("weight")))

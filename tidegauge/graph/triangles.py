@@ -17,18 +17,17 @@ def triangle_counts(graph: Graph) -> DataFrame:
     than ``sqrt(2m)`` of the ``m`` links, and a hub has almost none. A triangle is found once, as a
     common neighbour of its two lower corners, and pairs of neighbours are never listed.
     """
+    arcs = graph.arcs
+    for end in ("src", "dst"):
+        arcs = graph.attach(arcs, graph.nodes.selectExpr("user_id", f"degree AS {end}_degree"), end)
     upward = stored(
-        graph.send(graph.nodes.selectExpr("user_id", "degree AS src_degree"))
-        .join(graph.nodes.selectExpr("user_id AS dst", "degree AS dst_degree"), "dst")
-        .where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
+        arcs.where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
         .groupBy("src")
         .agg(F.collect_list("dst").alias("above"))
     )
-    closed = (
-        upward.where(F.size("above") > 1)
-        .withColumn("dst", F.explode("above"))
-        .join(upward.selectExpr("src AS dst", "above AS further_above"), "dst")
-        .select("src", "dst", F.array_intersect("above", "further_above").alias("apexes"))
+    bases = upward.where(F.size("above") > 1).withColumn("dst", F.explode("above"))
+    closed = graph.attach(bases, upward.toDF("user_id", "further_above"), "dst").select(
+        "src", "dst", F.array_intersect("above", "further_above").alias("apexes")
     )
     credits = F.concat(
         F.transform(F.array("src", "dst"), lambda user: F.array(user, F.size("apexes"))),

@@ -9,25 +9,27 @@ from pyspark.sql import DataFrame
 from tidegauge.functions.clock import utc_clock
 from tidegauge.operators.alerts import ALERT_TEMPLATE, alert_context, alert_records, poll
 from tidegauge.operators.detector import MONITOR_RULES, VERDICT, Rules, newest
-from tidegauge.scratch import stored
 from tidegauge.sources.events import Events
+from tidegauge.sources.files import publish
 
 
 def run_anomaly_monitor(
     events: Events,
     as_of: datetime,
     output: str,
+    *,
     rules: Rules = MONITOR_RULES,
     template: str = ALERT_TEMPLATE,
 ) -> DataFrame:
     """Judge the newest closed quarter hour, and return one verdict per metric.
 
-    Under ``<output>/poll=<time>``, ``alerts`` gets a record with a message for each breach, and
-    ``context`` the series and band to chart with it. In a total outage the newest bucket is an old
-    one, which its ``ts`` shows; the silence watchdog is the job that alerts on that.
+    Under ``<output>/poll=<time>``, ``series`` gets all that the poll saw, ``alerts`` a record with
+    a message for each breach, and ``context`` the series and band to chart with it. In a total
+    outage the newest bucket is an old one, which its ``ts`` shows. The silence watchdog alerts on
+    that.
     """
-    charted = stored(poll(events, as_of, rules))
     folder = f"{output}/poll={utc_clock(as_of):%Y%m%dT%H%M%S}"
-    alert_records(charted, template).write.mode("overwrite").parquet(f"{folder}/alerts")
-    alert_context(charted).write.mode("overwrite").parquet(f"{folder}/context")
+    charted = publish(poll(events, as_of, rules), folder, "series")
+    publish(alert_records(charted, template), folder, "alerts")
+    publish(alert_context(charted), folder, "context")
     return newest(charted).select("metric", "ts", *VERDICT)

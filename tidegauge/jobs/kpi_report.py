@@ -9,26 +9,25 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import WEEK, yesterday
 from tidegauge.operators import kpis
-from tidegauge.scratch import stored
 from tidegauge.sources.events import Events
+from tidegauge.sources.files import publish
 from tidegauge.sources.tsv import write_tsv
 
 
 def run_kpi_report(
-    events: Events, as_of: datetime, output: str, template: str = kpis.DIGEST_TEMPLATE
+    events: Events, as_of: datetime, output: str, *, template: str = kpis.DIGEST_TEMPLATE
 ) -> DataFrame:
     """Report on yesterday, and return its six KPIs beside those of a week earlier.
 
-    Under ``<output>/report_date=<date>``, ``digest`` gets the text to send and ``trends`` the last
-    seven days of active users, events and likes per view, ready to chart. Running a day again
-    replaces that day's report only. One pass over eight days of events feeds everything.
+    One pass over eight days of events fills ``daily`` under ``<output>/report_date=<date>``. From
+    that, ``digest`` gets the text to send, and ``trends`` the last seven days of active users,
+    events and likes per view, ready to chart. Running a day again replaces that day's report only.
     """
     day = yesterday(as_of)
-    shown = kpis.trend_days(day)
-    daily = stored(kpis.daily_kpis(events.on_days([*shown, day - WEEK])))
+    folder, shown = f"{output}/report_date={day}", kpis.trend_days(day)
+    daily = publish(kpis.daily_kpis(events.on_days([*shown, day - WEEK])), folder, "daily")
     compared = kpis.week_over_week(daily, day)
 
-    folder = f"{output}/report_date={day}"
     # The text writer ends the last line itself.
     text = kpis.digest(compared, template).select(F.regexp_replace("digest", r"\n\z", ""))
     text.write.mode("overwrite").text(f"{folder}/digest")

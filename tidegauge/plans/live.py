@@ -79,8 +79,7 @@ SELECT * REPLACE (round_even(cr * 100, 0) / 100 AS cr) FROM ({DAILY_KPIS_SQL})
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's six KPIs as the live job leaves them, the unfinished last day included."""
-    tables = replay_events(daily_kpis_job, load_events(spark, data_dir))
-    return tables["daily_kpis"].read().drop("month")
+    return replay_events(daily_kpis_job, load_events(spark, data_dir))["daily_kpis"].read()
 
 
 DISTINCT_FEED_SQL = """

@@ -28,6 +28,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a job's named result as Parquet, in place of its last version, and read it back."""
+    path = f"{folder}/{name}"
+    rows.write.mode("overwrite").parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema, validate=False)
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType, *, validate: bool = True
 ) -> DataFrame:

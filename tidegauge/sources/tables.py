@@ -44,9 +44,13 @@ class Table:
         """All stored rows."""
         return self._read([self.path])
 
+    def existing(self, values: Collection[PartitionValue]) -> list[PartitionValue]:
+        """Those of the given partitions that have been written."""
+        return [value for value in values if exists(self.spark, self._folder(value))]
+
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        folders = [self._folder(value) for value in self._stored(values)]
+        folders = [self._folder(value) for value in self.existing(values)]
         return self._read(folders) if folders else self._no_rows()
 
     def append(self, rows: DataFrame) -> None:
@@ -78,7 +82,7 @@ class Table:
         named = F.col(self.partition_by[0]).isin(list(values))
         written = table.overwrite_partitions(rows.where(named))
         # A dynamic overwrite passes over the partitions for which it has no rows.
-        for value in self._stored(set(values) - set(written)):
+        for value in self.existing(set(values) - set(written)):
             self.write_partition(self._no_rows(), value)
 
     def upsert(
@@ -100,9 +104,6 @@ class Table:
             raise ValueError(f"{value!r} cannot name a partition: use letters, digits and _.- only")
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def _stored(self, values: Collection[PartitionValue]) -> list[PartitionValue]:
-        return [value for value in values if exists(self.spark, self._folder(value))]
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.schema)
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows

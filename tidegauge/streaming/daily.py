@@ -29,26 +29,28 @@ def user_daily_job(events: Events, output: str) -> Job:
     """Keep the fact table ``user_daily`` current, upserting the users and days of each batch."""
     facts = fact_table(events.spark, f"{output}/user_daily")
 
-    def publish(tallies: DataFrame, days: Sequence[date], batch_id: int) -> None:
-        affected = affected_keys(tallies.where(F.col("batch_id") == batch_id))
-        fresh = Snapshot(facts_from_tallies(tallies).join(affected, list(FACT_KEY), "left_semi"))
-        facts.upsert(fresh.rows, FACT_KEY, days)
-        fresh.discard()
+    def publish(tallies: Table, days: Sequence[date], batch_id: int) -> None:
+        old_days = facts.existing(days)
+        if old_days:
+            rows = tallies.read_partitions(old_days)
+            affected = affected_keys(rows.where(F.col("batch_id") == batch_id))
+            fresh = Snapshot(facts_from_tallies(rows).join(affected, list(FACT_KEY), "left_semi"))
+            facts.upsert(fresh.rows, FACT_KEY, old_days)
+            fresh.discard()
+        # This also rebuilds a day that was lost when a job died while swapping its files.
+        if new_days := set(days) - set(old_days):
+            facts.overwrite_partitions(facts_from_tallies(tallies.read_partitions(new_days)))
 
     yield _tallying_sink(events, facts, fact_tallies, publish)
 
 
 def daily_kpis_job(events: Events, output: str) -> Job:
-    """Keep ``daily_kpis`` current, upserting the dates of each batch. It is stored by ``month``."""
-    schema = extend(DAILY_KPIS, month=DATE)
-    kpis = Table(events.spark, f"{output}/daily_kpis", schema, ["month"]).create_if_absent()
+    """Keep ``daily_kpis`` current, inserting or replacing the row of each date in each batch."""
+    kpis = Table(events.spark, f"{output}/daily_kpis", DAILY_KPIS, ["date"]).create_if_absent()
 
-    def publish(tallies: DataFrame, days: Sequence[date], _: int) -> None:
-        totals = total_traffic(merge_tallies(tallies, _DAY), _DAY)
-        rows = as_kpis(totals, cr_places=REPORT_CR_PLACES)
-        fresh = Snapshot(rows.withColumn("month", F.trunc("date", "month")))
-        kpis.upsert(fresh.rows, ["date"], {day.replace(day=1) for day in days})
-        fresh.discard()
+    def publish(tallies: Table, days: Sequence[date], _: int) -> None:
+        totals = total_traffic(merge_tallies(tallies.read_partitions(days), _DAY), _DAY)
+        kpis.overwrite_partitions(as_kpis(totals, cr_places=REPORT_CR_PLACES))
 
     yield _tallying_sink(events, kpis, lambda rows: user_tallies(rows, _DAY), publish)
 
@@ -57,9 +59,9 @@ def _tallying_sink(
     events: Events,
     target: Table,
     tally: Callable[[DataFrame], DataFrame],
-    publish: Callable[[DataFrame, Sequence[date], int], None],
+    publish: Callable[[Table, Sequence[date], int], None],
 ) -> Sink:
-    """A sink that files each batch's tallies, then hands all tallies of its days to ``publish``."""
+    """A sink that files each batch's tallies, then tells ``publish`` which days they touch."""
     rows = events.timed().combined()
     schema = extend(tally(rows).schema, batch_id=BIGINT)
     tallies = Table(events.spark, f"{target.path}_tallies", schema, ["event_date", "batch_id"])
@@ -67,6 +69,6 @@ def _tallying_sink(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         days = tallies.overwrite_partitions(tally(batch).withColumn("batch_id", F.lit(batch_id)))
         if days:
-            publish(tallies.read_partitions(days), days, batch_id)
+            publish(tallies, days, batch_id)
 
     return Sink(rows, target, write_batch)
