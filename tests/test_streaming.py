@@ -112,7 +112,8 @@ def test_state_holds_open_buckets_and_a_short_history(spark):
     assert rows_in_state(next(job)) == 5
     assert rows_in_state(next(job)) == 6
     state = spark.read.format("statestore").load(f"{inbox.output}/checkpoints/verdicts")
-    remembered = dict(rows_of(state.selectExpr("key.metric", "size(value.groupState.recent)")))
+    series = state.selectExpr("explode(value.groupState.recent) AS (metric, recent)")
+    remembered = dict(rows_of(series.selectExpr("metric", "size(recent)")))
     assert (remembered["views"], remembered["cr"]) == (8, 21)
 
 

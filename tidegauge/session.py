@@ -30,7 +30,11 @@ def build_session(
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a ``with`` block."""
+    """Change one SQL setting for the length of a ``with`` block.
+
+    Other threads on the session see the change too, so the setting must be one that can flip in the
+    middle of a query without harm.
+    """
     before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
 from tidegauge.operators.buckets import metric_series
 from tidegauge.operators.detector import (
@@ -29,7 +29,7 @@ from tidegauge.operators.detector import (
     Rules,
     with_verdicts,
 )
-from tidegauge.schemas import ATTRIBUTES, DOUBLE, FEED, declare, extend
+from tidegauge.schemas import ATTRIBUTES, DOUBLE, FEED, STRING, declare, extend
 from tidegauge.sources.events import Events, identified
 from tidegauge.streaming.metrics import bucket_metrics_job, closed_buckets
 from tidegauge.streaming.runner import Job, Sink
@@ -40,7 +40,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEGMENT_METRICS = ("user_feed", "views", "likes")
 
-_STATE = declare(recent=ArrayType(DOUBLE))
+_STATE = declare(recent=MapType(STRING, ArrayType(DOUBLE)))
 
 
 def alerts_job(
@@ -81,7 +81,8 @@ def _follow(sink: Sink) -> DataFrame:
 def judge_stream(series: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """The streaming form of ``detector.judge``, for series whose batches come in time order.
 
-    A series' state is its last ``Rule.memory`` values. Every metric needs a rule.
+    A series' state is its last ``Rule.memory`` values. The series of one segment share a state row,
+    because each row costs a call into Python.
     """
     settings = {
         metric: (rule.fence_factor, rule.history_rows, rule.rows_before)
@@ -89,18 +90,23 @@ def judge_stream(series: DataFrame, rules: Rules, by: Sequence[str] = ()) -> Dat
     }
 
     def add_bands(
-        key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+        _: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        fence_factor, history_rows, rows_before = settings[key[-1]]
-        memory = history_rows + rows_before
         rows = pd.concat(chunks).sort_values("ts")
-        recent = state.get[0] if state.exists else [np.nan] * memory
-        values = np.concatenate([recent, rows["value"].to_numpy(float)])
-        state.update((values[-memory:].tolist(),))
-        rows["low"], rows["up"] = _bands(values, fence_factor, history_rows, rows_before)
+        metrics, values = rows["metric"].to_numpy(), rows["value"].to_numpy(float)
+        recent = dict(state.get[0]) if state.exists else {}
+        bands = np.full((2, len(rows)), np.nan)
+        for metric in settings.keys() & set(metrics):
+            fence_factor, history_rows, rows_before = settings[metric]
+            memory, in_series = history_rows + rows_before, metrics == metric
+            known = np.concatenate([recent.get(metric, [np.nan] * memory), values[in_series]])
+            bands[:, in_series] = _bands(known, fence_factor, history_rows, rows_before)
+            recent[metric] = known[-memory:].tolist()
+        state.update((recent,))
+        rows["low"], rows["up"] = bands
         yield rows
 
-    banded = series.groupBy(*by, "metric").applyInPandasWithState(
+    banded = series.groupBy(*(by or ["metric"])).applyInPandasWithState(
         add_bands,
         extend(series.schema, low=DOUBLE, up=DOUBLE),
         _STATE,

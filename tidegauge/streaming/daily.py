@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidegauge.operators.facts import affected_keys, fact_tallies, facts_from_tallies
 from tidegauge.operators.kpis import REPORT_CR_PLACES, as_kpis
 from tidegauge.operators.traffic import merge_tallies, total_traffic, user_tallies
-from tidegauge.schemas import BIGINT, DAILY_KPIS, DATE, FACT_KEY, extend
+from tidegauge.schemas import BIGINT, DAILY_KPIS, FACT_KEY, extend
 from tidegauge.scratch import Snapshot
 from tidegauge.sources.events import Events
 from tidegauge.sources.tables import Table, fact_table
