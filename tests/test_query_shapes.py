@@ -37,6 +37,7 @@ BUDGETS = {
     "rolling_active_users": (2, 4),
     "growth_accounting": (2, 3),
     "user_profiles": (2, 2),
+    "attribute_history": (2, 2),
     "user_sessions": (2, 2),
     "like_attribution": (1, 3),
     "message_bursts": (1, 5),

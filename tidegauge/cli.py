@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tidegauge.jobs.anomaly_monitor import run_anomaly_monitor
 from tidegauge.jobs.daily_etl import (
+    DAYS_PER_STEP,
     merge_new_arrivals,
     run_backfill,
     run_daily_etl,
@@ -93,6 +94,7 @@ def _parser() -> ArgumentParser:
     backfill = command(_backfill, tables, facts=facts, progress="folder noting the finished days")
     backfill.add_argument("--first-day", type=date.fromisoformat, help="default: the beginning")
     backfill.add_argument("--last-day", type=date.fromisoformat, required=True)
+    backfill.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP)
     merge = command(_merge_late, tables, facts=facts)
     merge.add_argument("--arrived-since", type=datetime.fromisoformat, required=True)
     command(_land, files, store="folder of the event store", delivery="a name for these files")
@@ -155,7 +157,8 @@ def _database_etl(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute the facts of a range of days, resuming after a stop."""
-    run_backfill(_events(spark, args), args.first_day, args.last_day, args.facts, args.progress)
+    events, days = _events(spark, args), (args.first_day, args.last_day)
+    run_backfill(events, *days, args.facts, args.progress, args.days_per_step)
 
 
 def _merge_late(spark: SparkSession, args: Namespace) -> None:

@@ -103,37 +103,27 @@ def user_profiles(events: Events) -> DataFrame:
         .groupBy(*FACT_KEY, *ATTRIBUTES)
         .agg(F.min("time").alias("first_seen"), F.max("time").alias("last_seen"), *count_events())
     )
-    # Along consecutive days, the date and its rank rise together.
-    day_number = F.dense_rank().over(Window.partitionBy("user_id").orderBy("event_date"))
-    days = days.withColumn("streak", F.unix_date("event_date") - day_number).withColumns(
-        {name: _dated(name) for name in ATTRIBUTES}
-    )
-    rolled_up = [
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        *sums("views", "likes", "messages"),
-        *(F.max(name).alias(name) for name in ATTRIBUTES),
-    ]
-    length = F.datediff(F.max("event_date"), F.min("event_date")).cast("bigint") + 1
-    streaks = days.groupBy("user_id", "streak").agg(length.alias("days"), *rolled_up)
-    users = streaks.groupBy("user_id").agg(
-        F.sum("days").alias("active_days"), F.max("days").alias("longest_streak"), *rolled_up
-    )
-    return users.select(
-        "user_id",
-        "first_seen",
-        "last_seen",
-        "active_days",
-        "longest_streak",
-        "views",
-        "likes",
-        F.col("messages").alias("messages_sent"),
-        *(F.col(f"{name}.value").alias(name) for name in ATTRIBUTES),
+    in_time = Window.partitionBy("user_id").orderBy("event_date")
+    streak_start = F.max(F.expr("if(days_since <= 1, NULL, event_date)")).over(in_time)
+    return (
+        days.withColumn("days_since", F.datediff("event_date", F.lag("event_date").over(in_time)))
+        .withColumn("streak", F.datediff("event_date", streak_start).cast("bigint") + 1)
+        .groupBy("user_id")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            count_if("days_since IS DISTINCT FROM 0", "active_days"),
+            F.max("streak").alias("longest_streak"),
+            *sums("views", "likes"),
+            F.sum("messages").alias("messages_sent"),
+            *map(_latest_known, ATTRIBUTES),
+        )
     )
 
 
-def _dated(attribute: str) -> Column:
-    return F.when(F.isnotnull(attribute), F.struct("last_seen", F.col(attribute).alias("value")))
+def _latest_known(attribute: str) -> Column:
+    dated = F.when(F.isnotnull(attribute), F.struct("last_seen", attribute))
+    return F.max(dated)[attribute].alias(attribute)
 
 
 def attribute_history(events: Events) -> DataFrame:
@@ -147,6 +137,7 @@ def attribute_history(events: Events) -> DataFrame:
         .combined()
         .groupBy(*FACT_KEY, "source", *ATTRIBUTES)
         .agg(F.min("time").alias("time"))
+        .repartition("user_id")
         .groupBy(*FACT_KEY)
         .agg(F.min(sighting(F.col("source") == MESSAGE)).alias("sighting"))
         .select(*FACT_KEY, *(f"sighting.{name}" for name in ATTRIBUTES))

@@ -117,8 +117,9 @@ FINISHED_DAYS_FACTS_SQL = f"SELECT * FROM ({USER_DAILY_SQL}) WHERE event_date <
 def daily_etl_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A new fact table after every finished day has been loaded into it."""
     events, folder = load_events(spark, data_dir), new_folder(spark, "backfill")
-    last_day = yesterday(as_of)
-    return run_backfill(events, None, last_day, f"{folder}/user_daily", f"{folder}/progress").read()
+    paths = f"{folder}/user_daily", f"{folder}/progress"
+    # A data folder's tables need not be stored by day. Each step then scans them, so take few.
+    return run_backfill(events, None, yesterday(as_of), *paths, days_per_step=16).read()
 
 
 def catalog_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
