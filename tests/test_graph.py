@@ -52,6 +52,20 @@ def odd_arcs() -> list[tuple]:
     return both_ways(mutual) + one_way * 2 + [(7, 7), (8, None), (None, 9), (None, None)]
 
 
+def random_arcs(rng: random.Random) -> list[tuple]:
+    """Sixty separate graphs, sparse to dense, some with links stretched into chains."""
+    links = []
+    for number in range(60):
+        first, size = number * 10_000, rng.randrange(2, 40)
+        for _ in range(int(size * rng.choice([0.6, 1, 1.3, 2, 4]))):
+            start = first + rng.randrange(size)
+            end = first + rng.randrange(size) if rng.random() < 0.7 else first
+            length = rng.choice([0] * 12 + [1, 3, 40] if number % 4 == 0 else [0])
+            between = [first + rng.randrange(100, 10_000) for _ in range(length)]
+            links += pairwise([start, *between, end])
+    return both_ways(links)
+
+
 def neighbours(arcs, *, mutual: bool) -> dict[int, set[int]]:
     known = {(a, b) for a, b in arcs if None not in (a, b) and a != b}
     linked = defaultdict(set)
@@ -199,6 +213,25 @@ def test_cores_far_below_the_degrees(spark):
     assert rows_of(core_numbers(graph)) == expected_cores(arcs)
 
 
+def test_a_ring_keeps_its_core_when_a_long_tail_falls_away(spark):
+    arcs = [*pairwise([1, 2, 3, 1]), *pairwise(range(3, 100))]
+    graph = Graph(contact_links(messages_of(spark, arcs)))
+    assert rows_of(core_numbers(graph).where("core_number = 2"), "user_id") == [(1,), (2,), (3,)]
+
+
+def test_random_graphs(spark):
+    rng = random.Random(0)
+    arcs = random_arcs(rng)
+    messages = messages_of(spark, arcs)
+    graph = Graph(mutual_links(messages), hub_degree=8)
+    targets = rng.sample(sorted({user for user, _ in arcs}), 50)
+    distances = distance_to_nearest(graph, frame(spark, zip(targets), "user_id bigint"))
+    components = connected_components(graph, messenger_users(messages))
+    assert rows_of(distances) == expected_distances(arcs, targets)
+    assert rows_of(components) == expected_components(arcs)
+    assert rows_of(core_numbers(graph)) == expected_cores(arcs)
+
+
 def test_triangles_of_an_odd_graph(acquaintances):
     linked = neighbours(odd_arcs(), mutual=False)
     expected = [

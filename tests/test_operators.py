@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.sample import AS_OF, YESTERDAY
 from tidegauge.functions.numbers import sums
 from tidegauge.operators import buckets, conversations, fact_log, facts, journeys, kpis, quality
+from tidegauge.operators.skew import salted_join
 from tidegauge.schemas import MEASURES, USER_DAILY
 from tidegauge.sources.folder import load_events
 
@@ -156,6 +157,14 @@ def test_an_answer_must_come_later_and_within_the_hour(spark):
     assert rows_of(result.where("user_id = 1"), "receiver_id") == [(2,), (4,)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(90).selectExpr("id", "nullif(least(id % 9, 4), 0) AS key")
+    lookup = frame(spark, [(1, "a"), (4, "b"), (4, "c"), (None, "d")], "key long, value string")
+    salted = salted_join(rows, lookup, "key", {4: 5, 3: 2}, ["id"], how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_reconciliation_tells_a_sound_day_from_one_loaded_twice(spark):
     fresh = frame(spark, sample.YESTERDAYS_FACTS, USER_DAILY)
     log = fact_log.as_log_rows(fresh)

@@ -25,35 +25,33 @@ def chain_ends(graph: Graph, stops: DataFrame | None = None) -> DataFrame:
     if stops is not None:
         inner = inner.join(stops, "user_id", "left_anti")
     steps = graph.arcs.selectExpr(
-        "src AS user_id",
-        "dst AS via",
-        "dst AS end",
-        "src AS before_end",
-        "1L AS length",
-        "true AS is_open",
+        "src", "dst", "dst AS via", "src AS before_dst", "1L AS length", "true AS is_open"
     )
-    double = repeated(lambda walks: _extend(walks, walks), _DOUBLINGS_PER_SNAPSHOT)
-    first_steps, still_open = steps.join(inner, "user_id", "left_semi"), None
+    double = repeated(lambda walks: _extend(graph, walks, walks), _DOUBLINGS_PER_SNAPSHOT)
+    first_steps, still_open = graph.attach(steps, inner.select("user_id"), "src"), None
     for walks in iterate(first_steps, double, n=F.count_if("is_open")):
         # Each doubling closes some walk of every unfinished chain. Only rings stay open.
         if walks.stats["n"] in (0, still_open):
             break
         still_open = walks.stats["n"]
-    return _extend(steps, walks.rows).where("NOT is_open").select("user_id", "end", "length")
+    finished = _extend(graph, steps, walks.rows).where("NOT is_open")
+    return finished.selectExpr("src AS user_id", "dst AS end", "length")
 
 
-def _extend(walks: DataFrame, onward: DataFrame) -> DataFrame:
+def _extend(graph: Graph, walks: DataFrame, onward: DataFrame) -> DataFrame:
     """Prolong each walk by the one that leaves its end in the other direction, if there is one."""
-    continues = F.expr("a.end = b.user_id AND b.via <> a.before_end")
+    exits = onward.selectExpr(
+        "src AS user_id", "struct(dst, via, before_dst, length, is_open) AS next"
+    )
     return (
-        walks.alias("a")
-        .join(onward.alias("b"), continues, "left")
+        graph.attach(walks, exits, "dst", "left")
+        .where("next.via IS DISTINCT FROM before_dst")
         .selectExpr(
-            "a.user_id",
-            "a.via",
-            "coalesce(b.end, a.end) AS end",
-            "coalesce(b.before_end, a.before_end) AS before_end",
-            "a.length + coalesce(b.length, 0) AS length",
-            "coalesce(b.is_open, false) AS is_open",
+            "src",
+            "coalesce(next.dst, dst) AS dst",
+            "via",
+            "coalesce(next.before_dst, before_dst) AS before_dst",
+            "length + coalesce(next.length, 0) AS length",
+            "coalesce(next.is_open, false) AS is_open",
         )
     )

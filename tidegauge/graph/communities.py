@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import ratio
-from tidegauge.graph.links import Graph, final_labels, own
+from tidegauge.graph.links import Graph, own
 from tidegauge.scratch import stored
 
 
@@ -31,9 +31,9 @@ def communities(graph: Graph, min_growth: float = 0.03) -> DataFrame:
         if quality - before <= min_growth * abs(quality):
             break
 
-    members = stored(final_labels(graph.nodes.select("user_id", "degree"), levels))
+    members = stored(graph.final_labels(graph.nodes.select("user_id", "degree"), levels))
     names = members.groupBy("label").agg(F.min("user_id").alias("community_id"))
-    return members.join(stored(names), "label").drop("label")
+    return graph.attach_by_label(members, names).drop("label")
 
 
 def _merges(graph: Graph, total_volume: int) -> DataFrame:
@@ -50,16 +50,12 @@ def _merges(graph: Graph, total_volume: int) -> DataFrame:
     )
     raises_modularity = F.expr("best.weight / best.volume") > F.col("volume") / total_volume
     is_smaller = _rank("user_id") < F.col("best.rank")
-    wishes = stored(
-        choices.select(
-            "user_id", F.when(raises_modularity & is_smaller, F.col("best.src")).alias("target")
-        )
-    )
+    wish = F.when(raises_modularity & is_smaller, F.col("best.src")).otherwise(F.col("user_id"))
+    wishes = stored(choices.select("user_id", wish.alias("label")))
     # A node may only join one that stays where it is, or the two would not end up together.
-    staying = wishes.where("target IS NULL").selectExpr("user_id AS target", "user_id AS label")
-    granted = wishes.withColumn("target", F.coalesce("target", "user_id"))
-    return granted.join(staying, "target", "left").selectExpr(
-        "user_id", "coalesce(label, user_id) AS label"
+    staying = wishes.where("label = user_id").selectExpr("label", "true AS stays")
+    return graph.attach_by_label(wishes, staying).selectExpr(
+        "user_id", "if(stays, label, user_id) AS label"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.graph.links import Graph, final_labels
+from tidegauge.graph.links import Graph
 from tidegauge.scratch import stored
 
 _HOPS = 5
@@ -31,9 +31,8 @@ def connected_components(graph: Graph, users: DataFrame) -> DataFrame:
         if finished is not graph:
             finished.discard()
 
-    members = stored(final_labels(users, levels))
+    members = stored(graph.final_labels(users, levels))
     components = members.groupBy("label").agg(
         F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    # With both sides stored, adaptive execution can split the giant component's partition.
-    return members.join(stored(components), "label").drop("label")
+    return graph.attach_by_label(members, components).drop("label")

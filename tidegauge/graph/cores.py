@@ -47,8 +47,8 @@ def core_numbers(graph: Graph) -> DataFrame:
         remaining = (k for k in range(2, snapshot.stats["highest"] + 1) if k not in settled)
         levels = list(islice(remaining, width))
         if levels and newly_settled:
-            unsettled = bounds.where(~F.col("bound").isin(*settled)).selectExpr("user_id AS dst")
-            part = part.derive(part.arcs.join(unsettled, "dst", "left_semi"))
+            unsettled = bounds.where(~F.col("bound").isin(*settled)).select("user_id")
+            part = graph.derive(graph.attach(part.arcs, unsettled, "dst"))
         if levels == [2]:
             bounds = _cut_dead_ends(part, bounds)
 
@@ -71,10 +71,11 @@ def _peeling(
 
 def _cut_dead_ends(part: Graph, bounds: DataFrame) -> DataFrame:
     """Lower each dead-end chain to 1 at once, where peeling would take a step for each user."""
-    alive = bounds.where("bound >= 2").selectExpr("user_id AS src")
-    arcs = part.arcs.join(alive, "src", "left_semi")
+    arcs = part.send(bounds.where("bound >= 2").select("user_id"))
     chains = part.derive(arcs.selectExpr("dst AS src", "src AS dst", "weight"))
-    dead_ends = chains.nodes.where("degree = 1").selectExpr("user_id AS end")
-    dangling = chain_ends(chains).join(dead_ends, "end", "left_semi")
-    lowered = bounds.unionByName(dangling.selectExpr("user_id", "1L AS bound"))
+    walks = chain_ends(chains).selectExpr("user_id AS src", "end AS dst")
+    # The junction that such a chain hangs from may well be in a ring, and is left alone.
+    from_inside = chains.attach(walks, chains.nodes.where("degree = 2").select("user_id"), "src")
+    dangling = part.attach(from_inside, chains.nodes.where("degree = 1"), "dst")
+    lowered = bounds.unionByName(dangling.selectExpr("src AS user_id", "1L AS bound"))
     return lowered.groupBy("user_id").agg(F.min("bound").alias("bound"))

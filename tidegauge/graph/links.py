@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import sums
+from tidegauge.operators.skew import salted_join
 from tidegauge.scratch import Snapshot
 from tidegauge.sources.events import between_people
 
@@ -66,6 +67,7 @@ class Graph:
         self.arcs, self.n_arcs = snapshot.rows, snapshot.stats["count"]
         self._snapshots = [snapshot]
         self._hub_degree = hub_degree
+        self._rows_per_piece = max(hub_degree, math.ceil(self.n_arcs / _MAX_HUBS))
 
     @cached_property
     def nodes(self) -> DataFrame:
@@ -79,11 +81,13 @@ class Graph:
     @cached_property
     def hubs(self) -> dict[int, int]:
         """The users with too many arcs for one task, and how many tasks each needs."""
-        bar = max(self._hub_degree, math.ceil(self.n_arcs / _MAX_HUBS))
-        if self.n_arcs <= bar:
+        return self._hot_keys(self.arcs, "src")
+
+    def _hot_keys(self, rows: DataFrame, key: str) -> dict[int, int]:
+        if self.n_arcs <= self._rows_per_piece:
             return {}
-        hubs = self.nodes.where(F.col("degree") > bar).collect()
-        return {hub.user_id: math.ceil(hub.degree / bar) for hub in hubs}
+        hot = rows.groupBy(key).count().where(F.col("count") > self._rows_per_piece)
+        return {value: math.ceil(count / self._rows_per_piece) for value, count in hot.collect()}
 
     def send(self, values: DataFrame, *, to_self: bool = False) -> DataFrame:
         """Each arc with the ``values`` of the ``user_id`` that it starts from.
@@ -98,18 +102,28 @@ class Graph:
             arcs = arcs.unionByName(loops)
         return self.attach(arcs, values, "src")
 
-    def attach(self, arcs: DataFrame, values: DataFrame, end: str) -> DataFrame:
-        """Join arcs to the ``values`` of the ``user_id`` at one end, ``src`` or ``dst``.
+    def attach(self, arcs: DataFrame, values: DataFrame, end: str, how: str = "inner") -> DataFrame:
+        """Join arcs to the ``values`` of the ``user_id`` at one end, splitting the hubs' arcs."""
+        values = values.withColumnRenamed("user_id", end)
+        return salted_join(arcs, values, end, self.hubs, ["src", "dst"], how)
+
+    def attach_by_label(self, users: DataFrame, values: DataFrame) -> DataFrame:
+        """Join users to the ``values`` of their ``label``, if any, splitting the largest groups."""
+        hot = self._hot_keys(users, "label")
+        return salted_join(users, values, "label", hot, ["user_id"], "left")
 
-        A hub's arcs are salted into pieces, and only its own values are copied to each.
+    def final_labels(self, users: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+        """Add the ``label`` that each user ends up with after this graph was merged level by level.
+
+        A node that a level does not list keeps its name. The small, late levels are joined first.
         """
-        values = values.withColumnRenamed("user_id", end)
-        if not self.hubs:
-            return arcs.join(values, end)
-        pieces = F.when(F.col(end).isin(*self.hubs), max(self.hubs.values())).otherwise(1)
-        arcs = arcs.withColumn("piece", F.pmod(F.hash("src", "dst"), pieces))
-        values = values.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return arcs.join(values, [end, "piece"]).drop("piece")
+        labels = users.selectExpr("user_id", "user_id AS label").where("false")
+        for level in reversed(levels):
+            onward = labels.selectExpr("user_id AS label", "label AS later")
+            merged = self.attach_by_label(level, onward)
+            labels = merged.selectExpr("user_id", "coalesce(later, label) AS label")
+        labelled = users.join(labels, "user_id", "left")
+        return labelled.withColumn("label", F.coalesce("label", "user_id"))
 
     def merged(self, labels: DataFrame, *, keep_loops: bool) -> Graph:
         """The graph in which all nodes with the same ``label`` have become one of that name."""
@@ -147,18 +161,3 @@ def repeated(
         return state
 
     return run
-
-
-def final_labels(users: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Add the ``label`` that each user ends up with after successive merges.
-
-    A node that a level does not list keeps its name. The small, late levels are joined first.
-    """
-    labels = None
-    for level in reversed([users.withColumn("label", F.col("user_id")), *levels]):
-        if labels is not None:
-            onward = labels.selectExpr("user_id AS label", "label AS later")
-            level = level.join(onward, "label", "left")
-            level = level.withColumn("label", F.coalesce("later", "label")).drop("later")
-        labels = level
-    return labels

@@ -14,7 +14,8 @@ from tidegauge.functions.reshape import fan_out, named_values, segments
 from tidegauge.functions.text import percentage, render, two_places
 from tidegauge.operators.buckets import bucket_metrics, metric_series, polled_events, with_changes
 from tidegauge.operators.detector import COUNT_RULE, MONITOR_RULES, Rule, Rules, judge, newest
-from tidegauge.operators.ordered import so_far, spread, whole
+from tidegauge.operators.ordered import so_far, whole
+from tidegauge.operators.skew import spread
 from tidegauge.operators.traffic import user_tallies
 from tidegauge.schemas import ATTRIBUTES, LIKE, MESSAGE, VIEW
 from tidegauge.scratch import stored

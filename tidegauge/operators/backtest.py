@@ -9,7 +9,7 @@ from tidegauge.functions.clock import QUARTER_HOUR
 from tidegauge.functions.numbers import finite
 from tidegauge.operators.buckets import source_of
 from tidegauge.operators.detector import with_fences, with_verdicts
-from tidegauge.operators.ordered import spread
+from tidegauge.operators.skew import spread
 
 
 def rule_backtest(series: DataFrame, rules: DataFrame, incidents: DataFrame) -> DataFrame:

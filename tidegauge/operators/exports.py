@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import NULL_FIELD, parse_integer, parse_time, unescape_field
-from tidegauge.operators.ordered import spread
+from tidegauge.operators.skew import spread
 from tidegauge.schemas import ATTRIBUTES, FEED, FEED_EVENT, MESSAGE
 
 # The columns that a header must name. The collector misspells the receiver.

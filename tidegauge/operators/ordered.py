@@ -32,15 +32,6 @@ def whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the session's full number of partitions.
-
-    Adaptive execution merges partitions by their bytes. That is wrong for rows which are about to
-    be multiplied or to go through costly windows.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def days_earlier(value: str, day: Column, days: int, by: Sequence[Column | str] = ()) -> Column:
     """A column's value exactly ``days`` calendar days earlier, null if that day has no row."""
     number = F.unix_date(day)

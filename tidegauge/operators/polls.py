@@ -14,7 +14,8 @@ from tidegauge.functions.clock import DAY, QUARTER_HOUR, floor_time, midnight
 from tidegauge.functions.numbers import count_if, sums
 from tidegauge.operators.buckets import COUNT_METRICS, metric_series
 from tidegauge.operators.detector import MONITOR_RULES, VERDICT, Rules, judge, per_metric
-from tidegauge.operators.ordered import so_far, spread
+from tidegauge.operators.ordered import so_far
+from tidegauge.operators.skew import spread
 from tidegauge.schemas import FEED, LIKE, MESSAGE, VIEW
 from tidegauge.sources.events import Events
 

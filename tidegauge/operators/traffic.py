@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from tidegauge.functions.numbers import count_if, sum_if, sums
 from tidegauge.functions.reshape import RowSpec, fan_out
-from tidegauge.operators.ordered import spread
+from tidegauge.operators.skew import spread
 from tidegauge.schemas import FEED, LIKE, MESSAGE, VIEW
 
 TALLIES = ("feed_rows", "views", "likes", "messages")
