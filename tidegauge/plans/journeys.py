@@ -14,7 +14,7 @@ WITH marked AS (
               AS follows_pause
     FROM ({ACTIVITY_SQL})
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY user_id ORDER BY time) AS session
+    SELECT *, sum(if(follows_pause, 1, 0)) OVER (PARTITION BY user_id ORDER BY time) AS session
     FROM marked
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end, count(*) AS n_events,
