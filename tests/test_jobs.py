@@ -120,7 +120,7 @@ def test_late_events_correct_their_own_days(spark, events, tmp_path):
 
 def test_the_report_writes_its_digest_and_trends_per_day(events, tmp_path):
     for as_of in (AS_OF, datetime(2024, 1, 23), AS_OF):
-        run_kpi_report(events, as_of, str(tmp_path), "{report_date}\nViews: {views}\n")
+        run_kpi_report(events, as_of, str(tmp_path), template="{report_date}\nViews: {views}\n")
     assert text_in(tmp_path / "report_date=2024-01-22/digest") == "2024-01-22\nViews: 1\n"
     assert text_in(tmp_path / "report_date=2024-01-29/digest") == "2024-01-29\nViews: 3\n"
     assert text_in(tmp_path / "report_date=2024-01-29/trends").splitlines() == [
