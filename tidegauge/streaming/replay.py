@@ -8,6 +8,7 @@ checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -18,7 +19,7 @@ from tidegauge.functions.clock import moment
 from tidegauge.scratch import new_folder
 from tidegauge.sources.events import Events
 from tidegauge.sources.tables import Table
-from tidegauge.streaming.runner import Job, drain
+from tidegauge.streaming.runner import Job, Sink, drain
 from tidegauge.streaming.sources import is_punctual, read_stream
 
 DELIVERIES = 2
@@ -40,7 +41,7 @@ def replay(
     for count in range(1, len(cuts) + 2):
         arrived = "delivery={" + ",".join(map(str, range(count))) + "}"
         streams = [read_stream(spark, f"{inbox}/{arrived}", raw[inbox].schema) for inbox in raw]
-        results = drain(job(*streams, f"{folder}/output"))
+        results = drain(map(_sized, job(*streams, f"{folder}/output")))
     return results
 
 
@@ -56,6 +57,15 @@ def replay_events(
     )
 
 
+def _sized(sink: Sink) -> Sink:
+    """One state store per core, not Spark's default of 200, unless the session chooses a number."""
+    spark, key = sink.rows.sparkSession, "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is not None:
+        return sink
+    cores = spark.sparkContext.defaultParallelism
+    return replace(sink, settings={key: str(cores), **sink.settings})
+
+
 def _cuts(tables: Sequence[DataFrame], deliveries: int) -> list[datetime]:
     """Evenly spaced arrival times that separate the deliveries.
 
