@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import ratio
 from tidegauge.graph.links import Graph, own
-from tidegauge.scratch import stored
+from tidegauge.scratch import distilled, stored
 
 
 def communities(graph: Graph, min_growth: float = 0.03) -> DataFrame:
@@ -18,6 +18,14 @@ def communities(graph: Graph, min_growth: float = 0.03) -> DataFrame:
     that adds no more than the share ``min_growth`` to the modularity. Communities are always
     connected, and the result depends on the links alone.
     """
+    users = graph.nodes.select("user_id", "degree")
+    members = distilled(lambda: graph.final_labels(users, _levels(graph, min_growth)))
+    names = members.groupBy("label").agg(F.min("user_id").alias("community_id"))
+    return graph.attach_by_label(members, names).drop("label")
+
+
+def _levels(graph: Graph, min_growth: float) -> list[DataFrame]:
+    """The ``_merges`` of each level that raised the modularity."""
     levels: list[DataFrame] = []
     current, quality = graph, _modularity(graph, graph.n_arcs)
     while current.n_arcs:
@@ -30,10 +38,9 @@ def communities(graph: Graph, min_growth: float = 0.03) -> DataFrame:
             levels.append(labels)
         if quality - before <= min_growth * abs(quality):
             break
-
-    members = stored(graph.final_labels(graph.nodes.select("user_id", "degree"), levels))
-    names = members.groupBy("label").agg(F.min("user_id").alias("community_id"))
-    return graph.attach_by_label(members, names).drop("label")
+    if current is not graph:
+        current.discard()
+    return levels
 
 
 def _merges(graph: Graph, total_volume: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.graph.links import Graph
-from tidegauge.scratch import stored
+from tidegauge.scratch import distilled, stored
 
 _HOPS = 5
 
@@ -18,6 +18,15 @@ def connected_components(graph: Graph, users: DataFrame) -> DataFrame:
     even a plain chain several times over, so the levels are logarithmic in number and the first
     does most of the work. ``users`` must hold all of the graph's; the others stand alone.
     """
+    members = distilled(lambda: graph.final_labels(users, _contractions(graph)))
+    components = members.groupBy("label").agg(
+        F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
+    )
+    return graph.attach_by_label(members, components).drop("label")
+
+
+def _contractions(graph: Graph) -> list[DataFrame]:
+    """For each level, the ``label`` of the node that each ``user_id`` is merged into."""
     levels: list[DataFrame] = []
     remaining = graph
     while remaining.n_arcs:
@@ -30,9 +39,6 @@ def connected_components(graph: Graph, users: DataFrame) -> DataFrame:
         finished, remaining = remaining, remaining.merged(levels[-1], keep_loops=False)
         if finished is not graph:
             finished.discard()
-
-    members = stored(graph.final_labels(users, levels))
-    components = members.groupBy("label").agg(
-        F.min("user_id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return graph.attach_by_label(members, components).drop("label")
+    if remaining is not graph:
+        remaining.discard()
+    return levels

@@ -4,9 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.scratch import Snapshot
+
+BROADCAST_SETTING = "spark.tidegauge.broadcastBytes"
+_BROADCAST_BYTES = 16 << 20
+_SALTS = 1024
+
+
+def task_count(frame: DataFrame) -> int:
+    """The number of shuffle partitions of a frame's session."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
@@ -14,7 +25,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes. That is wrong for rows which are about to
     be multiplied or to go through costly windows.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def salted_join(
@@ -36,3 +47,34 @@ def salted_join(
     rows = rows.withColumn("_piece", F.pmod(F.hash(*salt_by), pieces))
     lookup = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.join(lookup, [key, "_piece"], how).drop("_piece")
+
+
+class Lookup(Snapshot):
+    """A stored table with few rows per key, whose size is measured while it is written.
+
+    It is broadcast only if, written out as JSON, it fits in ``BROADCAST_SETTING`` bytes.
+    """
+
+    def __init__(self, frame: DataFrame, **measures: Column) -> None:
+        size = F.sum(F.octet_length(F.to_json(F.struct(*frame.columns))))
+        super().__init__(frame, count=F.count("*"), size=size, **measures)
+        limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+        self.count: int = self.stats["count"]
+        self.is_small: bool = (self.stats["size"] or 0) <= limit
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows, for a join with a table that has no hot key."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def attach(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """An inner or left join in which no task gets all the ``rows`` of a hot key.
+
+        Without a broadcast, rows are salted by their content, and each row of this table is copied
+        once for every salt that its key really has.
+        """
+        if self.is_small:
+            return rows.join(self.side, key, how)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        copies = salted.select(key, "_salt").distinct().join(self.rows, key)
+        return salted.join(copies, [key, "_salt"], how).drop("_salt")

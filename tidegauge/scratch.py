@@ -9,6 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +24,8 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 # repeated steps of an iterative query share one class, which is compiled and warmed up once.
 _NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
+_scope: ContextVar[list[Snapshot]] = ContextVar("scratch_scope")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared scratch folder that no other run uses."""
@@ -49,25 +53,51 @@ class Snapshot:
 
     def __init__(self, frame: DataFrame, **measures: Column) -> None:
         self._spark = frame.sparkSession
-        self._folder = new_folder(self._spark, "snapshot")
+        self.folder = new_folder(self._spark, "snapshot")
         observation = Observation()
         if measures:
             named = (measure.alias(name) for name, measure in measures.items())
             frame = frame.observe(observation, *named)
         with setting(self._spark, _NUMBERED_CLASSES, "false"):
-            frame.write.parquet(self._folder)
+            frame.write.parquet(self.folder)
         self.stats: dict[str, Any] = observation.get if measures else {}
-        self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
+        self.rows = self._spark.read.schema(frame.schema).parquet(self.folder)
+
+    def append(self, frame: DataFrame) -> None:
+        """Add rows of the same columns in new files. ``stats`` do not cover them."""
+        frame.write.mode("append").parquet(self.folder)
+        self.rows = self._spark.read.schema(self.rows.schema).parquet(self.folder)
 
     def discard(self) -> None:
         """Remove the folder that this snapshot wrote. Nothing may read ``rows`` afterwards."""
-        file_system, folder = locate(self._spark, self._folder)
+        file_system, folder = locate(self._spark, self.folder)
         file_system.delete(folder, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, all that ``stored`` and ``iterate`` wrote during it."""
+    made: list[Snapshot] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for snapshot in made:
+            snapshot.discard()
+
+
 def stored(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and read back, for results that several steps use."""
-    return Snapshot(frame).rows
+    """``frame`` computed once and read back. It lasts to the end of any ``scratch_scope``."""
+    return distilled(lambda: frame)
+
+
+def distilled(build: Callable[[], DataFrame]) -> DataFrame:
+    """The ``stored`` result of ``build``, without anything that it stored on the way."""
+    with scratch_scope():
+        snapshot = Snapshot(build())
+    _scope.get([]).append(snapshot)
+    return snapshot.rows
 
 
 def iterate(
@@ -77,8 +107,10 @@ def iterate(
 
     Only the newest snapshot is kept, so a long run needs no more space than a short one.
     """
-    current = Snapshot(step(state), **measures)
+    made, current = _scope.get([]), Snapshot(step(state), **measures)
     while True:
+        made.append(current)
         yield current
         previous, current = current, Snapshot(step(current.rows), **measures)
         previous.discard()
+        made.remove(previous)
