@@ -65,7 +65,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class PieceCache[Piece: (str, bytes)]:
     """Encodes a text piece by piece, remembering a bounded number of short pieces."""
 
-    _MAX_PIECES = 690_000
+    _MAX_PIECES = 1_300_000
     _MAX_LENGTH = 48
 
     def __init__(self, encode_all: Callable[[list[Piece]], Iterable[bytes]]) -> None:
@@ -75,15 +75,15 @@ class PieceCache[Piece: (str, bytes)]:
     def encode(self, pieces: list[Piece]) -> bytes:
         """The codes of all ``pieces``, joined."""
         known = self._known
-        new = list({piece for piece in pieces if piece not in known})
-        if new:
-            known.update(zip(new, self._encode_all(new), strict=True))
-        joined = b"".join(map(known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > self._MAX_LENGTH:
-                del known[piece]
+        codes = list(map(known.get, pieces))
+        if missing := [at for at, code in enumerate(codes) if code is None]:
+            new = list({pieces[at] for at in missing})
+            fresh = dict(zip(new, self._encode_all(new), strict=True))
+            for at in missing:
+                codes[at] = fresh[pieces[at]]
+            known.update((x, code) for x, code in fresh.items() if len(x) <= self._MAX_LENGTH)
         if len(known) > self._MAX_PIECES:
             # Frequent pieces turn up early, so the newest are the ones to forget.
             while len(known) > 0.8 * self._MAX_PIECES:
                 known.popitem()
-        return joined
+        return b"".join(codes)

@@ -31,6 +31,7 @@ class DocumentEncoder:
         self._tokenizer.no_padding()
         self._id_type = id_type
         self._end = np.array([end_id], id_type).tobytes()
+        self._is_marked = self._find_marks()
         self._words = PieceCache(self._encode_words)
         probe = _SPACING_PROBE.encode()
         self._drops_spaces = self._encode_whole(probe) == self._words.encode(probe.split())
@@ -45,11 +46,45 @@ class DocumentEncoder:
         return np.array(encoding.ids, self._id_type).tobytes()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type).tobytes()
-        firsts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[a:b] for a, b in pairwise((firsts * self._id_type.itemsize).tolist())]
+        line = b" ".join(words).decode(errors="replace")
+        ids, ends = self._cut_at_marks(line) or self._encode_apart(line)
+        coded = ids.tobytes()
+        return [coded[a:b] for a, b in pairwise([0, *(ends * ids.itemsize).tolist()])]
+
+    def _encode_apart(self, line: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a line's words, and where each word ends among them."""
+        words = line.split(" ")
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
+        return np.array(encoding.ids, self._id_type), ends
+
+    def _cut_at_marks(self, line: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """The same at half the cost, if the vocabulary marks where pieces end and that settles it.
+
+        A word has at least one piece if it starts with a letter or digit, and one more if
+        punctuation follows its last letter. If the line has no more marks than that, these least
+        numbers are the true ones.
+        """
+        if not self._is_marked.any():
+            return None
+        pieces = [
+            word[0].isalnum() + (word[-1] in ".," and word[-2:-1].isalpha())
+            for word in line.split(" ")
+        ]
+        (encoding,) = self._tokenizer.encode_batch_fast([line], add_special_tokens=False)
+        ids = np.array(encoding.ids, self._id_type)
+        ends = np.flatnonzero(self._is_marked[ids]) + 1
+        return (ids, np.append(0, ends)[np.cumsum(pieces)]) if len(ends) == sum(pieces) else None
+
+    def _find_marks(self) -> np.ndarray:
+        """Which ids end a piece. None do, here, unless punctuation is a piece of its own."""
+        vocabulary = self._tokenizer.get_vocab()
+        is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            is_marked[[vocabulary[token] for token in vocabulary if token.endswith(suffix)]] = True
+            is_marked[list(self._tokenizer.get_added_tokens_decoder())] = True
+        probe = self._tokenizer.encode("one. two,", add_special_tokens=False)
+        return is_marked & (is_marked[probe.ids].sum() == 4)
 
 
 def document_encoder(
