@@ -28,7 +28,7 @@ def encode_texts(
     There are no special tokens. Every row is encoded alone, so null and repeated ids pass through,
     and nothing is shuffled. Null and empty texts have no ids. Of pairs with equal rank the leftmost
     merges first. A piece of ``n`` bytes takes ``n log n`` steps however long it is. An empty table
-    gives no rows.
+    gives no rows. What counts as a letter follows the Unicode version of the ``regex`` package.
     """
     codec = _codec(docs.sparkSession, ranks_path, pattern)
 

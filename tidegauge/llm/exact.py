@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import WHITE_SPACE, whole_text
-from tidegauge.llm.joins import row_key, survivors, task_count
+from tidegauge.llm.joins import row_key, survivors
+from tidegauge.operators.skew import task_count
 from tidegauge.scratch import Snapshot, stored
 
 BUCKET_BYTES = 32 << 20

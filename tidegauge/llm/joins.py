@@ -1,15 +1,11 @@
-"""Bringing what was decided about groups back to their rows, however large a group is."""
+"""Bringing what was decided about documents back to their rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.scratch import Snapshot
-
-BROADCAST_SETTING = "spark.tidegauge.llm.broadcastBytes"
-_BROADCAST_BYTES = 16 << 20
-_SALTS = 1024
+from tidegauge.operators.skew import Lookup
 
 ROW_KEY = "struct<doc_id: long, text_hash: long>"
 
@@ -20,42 +16,6 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row")
 
 
-def task_count(frame: DataFrame) -> int:
-    """The number of shuffle partitions of a frame's session."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-class Lookup(Snapshot):
-    """A stored table with one row per key, whose size is measured while it is written.
-
-    It is broadcast only if, written out as JSON, it fits in ``BROADCAST_SETTING`` bytes.
-    """
-
-    def __init__(self, frame: DataFrame, **measures: Column) -> None:
-        size = F.sum(F.octet_length(F.to_json(F.struct(*frame.columns))))
-        super().__init__(frame, count=F.count("*"), size=size, **measures)
-        limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-        self.count: int = self.stats["count"]
-        self.is_small: bool = (self.stats["size"] or 0) <= limit
-
-    @property
-    def side(self) -> DataFrame:
-        """The rows, for a join with a table that has no hot key."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
-
-    def attach(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """An inner or left join in which no task gets all the ``rows`` of a hot key.
-
-        Without a broadcast, rows are salted by their content, and each row of this table is copied
-        once for every salt that its key really has.
-        """
-        if self.is_small:
-            return rows.join(self.side, key, how)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-        copies = salted.select(key, "_salt").distinct().join(self.rows, key)
-        return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
-
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The ``docs`` whose ``row`` is ``kept``, with all their columns; repeated rows come once.
 

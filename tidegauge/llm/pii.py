@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import let, located, matches, running, total, whole_text
-from tidegauge.llm.joins import Lookup, row_key
+from tidegauge.llm.joins import row_key
+from tidegauge.operators.skew import Lookup
 from tidegauge.scratch import Snapshot
 
 

@@ -17,8 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.joins import task_count
 from tidegauge.llm.tasks import arrow_schema, as_batch, row_slices
+from tidegauge.operators.skew import task_count
 
 SEGMENT_WINDOWS = 128
 

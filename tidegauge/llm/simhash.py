@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from tidegauge.graph.components import connected_components
 from tidegauge.graph.links import Graph
 from tidegauge.llm.expressions import text_bytes
-from tidegauge.llm.joins import ROW_KEY, Lookup, row_key, survivors, task_count
+from tidegauge.llm.joins import ROW_KEY, row_key, survivors
 from tidegauge.llm.tasks import flat_map
-from tidegauge.scratch import Snapshot, stored
+from tidegauge.operators.skew import Lookup, task_count
+from tidegauge.scratch import Snapshot, scratch_scope, stored
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -71,7 +72,8 @@ def near_duplicates(
         count=F.count("*"),
     )
     links = _links(classes.rows, classes.stats["count"], max_distance, tile_size)
-    leaders = _leaders(classes.rows, links)
+    with scratch_scope():
+        leaders = _leaders(classes.rows, links)
     classes.discard()
     leader = F.coalesce("leader", "row")
     return leaders.attach(prints, "fingerprint", "left").select(

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.automaton import SuffixAutomaton
 from tidegauge.llm.expressions import WORD, text_bytes
-from tidegauge.llm.joins import ROW_KEY, Lookup, row_key, task_count
+from tidegauge.llm.joins import ROW_KEY, row_key
 from tidegauge.llm.routing import SEGMENT_WINDOWS, find_routes, word_hashes
 from tidegauge.llm.tasks import arrow_schema, as_batch, flat_map, per_worker, row_slices
+from tidegauge.operators.skew import Lookup, task_count
 from tidegauge.scratch import Snapshot
 from tidegauge.session import setting
 

@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import text_bytes
-from tidegauge.llm.joins import task_count
 from tidegauge.llm.tasks import arrow_schema, as_batch, flat_map, row_slices
 from tidegauge.llm.tokens import ID_TYPE, document_encoder, id_limit
+from tidegauge.operators.skew import task_count
 from tidegauge.scratch import Snapshot
 
 SHARD_TOKENS = 1 << 25

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import sums
 from tidegauge.llm.expressions import ascii_lower, matches
-from tidegauge.llm.joins import Lookup
+from tidegauge.operators.skew import Lookup
 from tidegauge.scratch import Snapshot, stored
 
 
