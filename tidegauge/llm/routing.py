@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidegauge.llm.tasks import arrow_schema, as_batch, row_slices
@@ -55,16 +55,20 @@ def find_routes(texts: DataFrame, window: int) -> DataFrame:
         hashes = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.uint64)
         _, found = _first_uses(hashes, _unpacked(parcels["owners"], 2))
         routes = np.hstack([found, _unpacked(parcels["routes"], 4)])
-        return pa.table(list(routes), _ROUTE_COLUMNS)
+        by_reader = _dealt(routes[0].view(np.uint64) * _MULTIPLIER, buckets)
+        onward = [(bucket, None, None, _packed(routes[:, part])) for bucket, part in by_reader]
+        return pa.table(as_batch(onward, parcel_schema))
 
-    return (
-        texts.select("doc_id", "text")
-        .mapInArrow(send, _PARCELS)
-        .repartition(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(settle, ", ".join(f"{name} long" for name in _ROUTE_COLUMNS))
-        .distinct()
-    )
+    def gather(parcels: pa.Table) -> pa.Table:
+        return pa.table(list(_distinct(_unpacked(parcels["routes"], 4))), _ROUTE_COLUMNS)
+
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(buckets, "bucket").groupBy("bucket")
+
+    windows = texts.select("doc_id", "text").mapInArrow(send, _PARCELS)
+    # The windows of a segment lie in many buckets, each of which may find the same route.
+    findings = by_bucket(windows).applyInArrow(settle, _PARCELS)
+    return by_bucket(findings).applyInArrow(gather, ", ".join(f"{x} long" for x in _ROUTE_COLUMNS))
 
 
 def _windows(
@@ -106,27 +110,32 @@ def _first_uses(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
 
     later = ~is_earliest
     routes = np.vstack([owners[:, order[later]], owners[:, firsts[runs[later]]]])
-    routes = routes[:, np.lexsort(routes)]
+    return is_first, _distinct(routes)
+
+
+def _distinct(routes: np.ndarray) -> np.ndarray:
+    routes = routes[:, np.lexsort(routes[::-1])]
     is_distinct = np.ones(routes.shape[1], bool)
     is_distinct[1:] = (routes[:, 1:] != routes[:, :-1]).any(axis=0)
-    return is_first, routes[:, is_distinct]
+    return routes[:, is_distinct]
 
 
 def _parcels(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> Iterator[tuple]:
     """A lot's first uses, by bucket. The routes that the lot settles ride with its first parcel."""
     is_first, routes = _first_uses(hashes, owners)
     hashes, owners = hashes[is_first], owners[:, is_first]
+    for bucket, part in _dealt(hashes, buckets):
+        yield bucket, hashes[part].tobytes(), _packed(owners[:, part]), _packed(routes)
+        routes = routes[:, :0]
+
+
+def _dealt(hashes: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
+    """Each bucket that some hash falls in, with the indices of those, in order of appearance."""
     destinations = ((hashes >> np.uint64(24)) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(destinations, kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(destinations[order])) + 1)
-    for part in sorted(parts, key=lambda members: members[0]):
-        yield (
-            int(destinations[part[0]]),
-            hashes[part].tobytes(),
-            _packed(owners[:, part]),
-            _packed(routes),
-        )
-        routes = routes[:, :0]
+    in_order = sorted(filter(len, parts), key=lambda part: part[0])
+    return [(int(destinations[part[0]]), part) for part in in_order]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
