@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.automaton import SuffixAutomaton
-from tidegauge.llm.expressions import WORD, text_bytes
+from tidegauge.llm.expressions import WORD, let, running, text_bytes
 from tidegauge.llm.joins import ROW_KEY, row_key
 from tidegauge.llm.routing import SEGMENT_WINDOWS, find_routes, word_hashes
 from tidegauge.llm.tasks import arrow_schema, as_batch, flat_map, per_worker, row_slices
@@ -62,40 +62,50 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), row_key(), text_bytes())
-    named = texts.where("doc_id IS NOT NULL")
+    # The shuffle of all windows is the largest by far, and need not outlast the routes.
     with setting(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        routes = Snapshot(find_routes(named, min_words), count=F.count("*"))
-        placements = _place(routes.rows, routes.stats["count"], broadcast_segments)
-        segments = Snapshot(_cut_segments(named.join(placements.side, "doc_id"), min_words))
+        segments = _routed_segments(texts.where("doc_id IS NOT NULL"), min_words, broadcast_segments)
         found = _match_broadcast(segments.rows.where("shard < 0"), min_words).union(
             _match_shuffled(segments.rows.where("shard >= 0"), min_words)
         )
-        spans = Lookup(found.groupBy("row").agg(F.collect_set(F.array("start", "end")).alias("at")))
-    for finished in (routes, placements, segments):
-        finished.discard()
+        matches = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("matches")
+        spans = Lookup(found.groupBy("row").agg(matches).select("row", _maximal(F.col("matches"))))
+    segments.discard()
     return flat_map(
-        texts.join(spans.side, "row", "left").select("doc_id", "text", "at"),
+        texts.join(spans.side, "row", "left").select("doc_id", "text", "spans"),
         _remove,
         "doc_id long, text string, n_words long, n_removed long,"
         " spans array<struct<start: long, end: long>>",
     )
 
 
-def _place(routes: DataFrame, n_routes: int, broadcast_segments: int) -> Lookup:
+def _routed_segments(texts: DataFrame, min_words: int, broadcast_segments: int) -> Snapshot:
+    """The text of each segment, once for every shard that it is a source or a reader of."""
+    source = F.struct("source_id", "source_segment")
+    routes = Snapshot(find_routes(texts, min_words).withColumn("source", source), n=F.count("*"))
+    demand = Lookup(routes.rows.groupBy("source").agg(F.count("*").alias("readers")))
+    shards = max(task_count(texts), math.ceil(routes.stats["n"] / _ROUTES_PER_SHARD))
+    placements = _place(routes.rows, demand, shards, broadcast_segments)
+    # A hash join spares the texts a sort.
+    placed = texts.join(placements.hint("shuffle_hash"), "doc_id")
+    segments = Snapshot(_cut_segments(placed, min_words))
+    routes.discard()
+    demand.discard()
+    return segments
+
+
+def _place(routes: DataFrame, demand: Lookup, shards: int, broadcast_segments: int) -> DataFrame:
     """For each document, the shards that its segments go to. Broadcast shards are negative.
 
     A source with many readers that is not broadcast is copied to several shards, which share them.
     """
-    routes = routes.withColumn("source", F.struct("source_id", "source_segment"))
-    demand = Lookup(routes.groupBy("source").agg(F.count("*").alias("readers")))
     busiest = demand.rows.orderBy(F.desc("readers"), "source").limit(broadcast_segments)
-    shards = max(task_count(routes), math.ceil(n_routes / _ROUTES_PER_SHARD))
     stretch = F.xxhash64("source_id", F.floor(F.col("source_segment") / _NEIGHBOURS_TOGETHER))
     copy = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("readers") / _READERS_PER_COPY))
     shard = F.when(F.col("is_busy"), -1 - F.pmod(stretch, F.lit(_BROADCAST_SHARDS))).otherwise(
         F.pmod(F.xxhash64(stretch, copy), F.lit(shards))
     )
-    placements = Lookup(
+    return (
         demand.attach(routes, "source")
         .join(F.broadcast(busiest.selectExpr("source", "true AS is_busy")), "source", "left")
         .withColumn("shard", shard)
@@ -107,8 +117,6 @@ def _place(routes: DataFrame, n_routes: int, broadcast_segments: int) -> Lookup:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("segment", "shard", "is_source")).alias("placements"))
     )
-    demand.discard()
-    return placements
 
 
 def _cut_segments(placed: DataFrame, min_words: int) -> DataFrame:
@@ -185,8 +193,22 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def _maximal(matches: Column) -> Column:
+    """Sorted matches from all shards as ``spans``, with those joined that overlap or touch."""
+
+    def join(reach: Column) -> Column:
+        def is_gap_before(i: Column) -> Column:
+            return F.coalesce(F.get(matches, i)["start"] > F.get(reach, i - 1), F.lit(True))
+
+        starts = F.filter(matches["start"], lambda _, i: is_gap_before(i))
+        ends = F.filter(reach, lambda _, i: is_gap_before(i + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.array(start, end))
+
+    return let(running(matches["end"], F.greatest), join).alias("spans")
+
+
 def _remove(doc_id: int | None, text: bytes, found: list | None) -> Iterator[tuple]:
-    spans = _merged(found or [])
+    spans = [(start, end) for start, end in found or []]
     words = _WORD_AND_SPACE.findall(text) if spans else text.split()
     if spans:
         edges = [0, *(edge for span in spans for edge in span), len(words)]
