@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import events_of, frame, message, rows_of
 from tests.comparing import connect
+from tests.watching import snapshots_of_this_thread
 from tidegauge.graph.chains import chain_ends
 from tidegauge.graph.communities import communities
 from tidegauge.graph.components import connected_components
@@ -219,6 +220,23 @@ def test_a_ring_keeps_its_core_when_a_long_tail_falls_away(spark):
     assert rows_of(core_numbers(graph).where("core_number = 2"), "user_id") == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("algorithm", ["distances", "cores"])
+def test_a_long_strip_leaves_one_table_that_holds_each_user_once(spark, algorithm):
+    links = list(product(range(-3000, -2995), range(-2995, 0)))
+    links += [(user, user + step) for user in range(-2, 44) for step in (1, 2)]
+    arcs = both_ways(links)
+    graph = Graph(mutual_links(messages_of(spark, arcs)))
+    n_users = graph.nodes.count()
+    with snapshots_of_this_thread() as (sizes, left):
+        if algorithm == "distances":
+            result = distance_to_nearest(graph, frame(spark, [(-3000,)], "user_id bigint"))
+            assert rows_of(result) == expected_distances(arcs, [-3000])
+        else:
+            assert rows_of(core_numbers(graph)) == expected_cores(arcs)
+    assert [snapshot.rows.count() for snapshot in left] == [n_users]
+    assert max(sizes[-2:]) < 300
+
+
 def test_random_graphs(spark):
     rng = random.Random(0)
     arcs = random_arcs(rng)

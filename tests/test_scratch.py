@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tidegauge.scratch import iterate, new_folder
+from tidegauge.scratch import distilled, iterate, new_folder, scratch_scope, stored
 from tidegauge.session import setting
 
 
@@ -41,6 +41,21 @@ def test_iterating_keeps_only_the_newest_snapshot(spark):
     ]
 
 
+def test_a_scope_removes_what_was_stored_within_it(spark):
+    def is_there(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    def build():
+        steps.append(stored(spark.range(3)))
+        return steps[0].selectExpr("id + 1 AS id")
+
+    steps, before = [], stored(spark.range(1))
+    with scratch_scope():
+        result = distilled(build)
+        assert result.count() == 3 and not is_there(steps[0])
+    assert is_there(before) and not is_there(result)
+
+
 def test_a_setting_is_restored_after_an_error(spark):
     with pytest.raises(KeyError), setting(spark, "spark.sql.shuffle.partitions", "3"):
         raise KeyError

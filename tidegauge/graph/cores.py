@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.graph.chains import chain_ends
 from tidegauge.graph.links import Graph, own, repeated
-from tidegauge.scratch import Snapshot
+from tidegauge.scratch import Snapshot, scratch_scope
 
 _STEPS_PER_SNAPSHOT = 8
 
@@ -29,36 +28,62 @@ def core_numbers(graph: Graph) -> DataFrame:
     neighbours, so a hub is no harder than anyone else.
 
     Levels are taken from the lowest up. One is settled once a step takes nobody below it, and users
-    whose bound is a settled level are done. Later steps run only on the arcs into the others.
+    whose bound is a settled level are done. They are appended to the result once, and later steps
+    run only on the arcs into the others.
     """
-    part, bounds = graph, graph.nodes.selectExpr("user_id", "degree AS bound")
+    bounds = graph.nodes.selectExpr("user_id", "degree AS bound")
+    loops = graph.nodes.selectExpr("user_id AS src", "user_id AS dst")
+    arcs = graph.arcs.select("src", "dst").union(loops).selectExpr("*", "bigint(NULL) AS final")
+    cores = Snapshot(bounds.limit(0))
     settled, width = {1}, _FIRST_LEVELS
     levels = list(range(2, 2 + width))
-    findings = []
+    in_use: dict[str, Snapshot] = {}
+
+    def supersede(role: str, snapshot: Snapshot) -> DataFrame:
+        if role in in_use:
+            in_use[role].discard()
+        in_use[role] = snapshot
+        return snapshot.rows
+
     while levels:
-        step = repeated(_peeling(part, levels, settled), _STEPS_PER_SNAPSHOT)
+        step = repeated(_peeling(graph, arcs, levels, settled), _STEPS_PER_SNAPSHOT)
         falls = {f"fell_{k}": F.expr(f"count_if(bound < {k} AND previous >= {k})") for k in levels}
-        snapshot = Snapshot(step(bounds), highest=F.zeroifnull(F.max("bound")), **falls)
-        bounds = snapshot.rows.drop("previous")
-        findings.append(bounds)
+        peeled = Snapshot(step(bounds), highest=F.zeroifnull(F.max("bound")), **falls)
+        bounds = supersede("bounds", peeled).drop("previous")
 
-        newly_settled = {k for k in levels if snapshot.stats[f"fell_{k}"] == 0}
+        newly_settled = {k for k in levels if peeled.stats[f"fell_{k}"] == 0}
         settled, width = settled | newly_settled, min(2 * width, _MOST_LEVELS)
-        remaining = (k for k in range(2, snapshot.stats["highest"] + 1) if k not in settled)
+        remaining = (k for k in range(2, peeled.stats["highest"] + 1) if k not in settled)
         levels = list(islice(remaining, width))
         if levels and newly_settled:
-            unsettled = bounds.where(~F.col("bound").isin(*settled)).select("user_id")
-            part = graph.derive(graph.attach(part.arcs, unsettled, "dst"))
+            done = bounds.where(F.col("bound").isin(*settled))
+            cores.append(done)
+            arcs = supersede("arcs", Snapshot(_retire(graph, arcs, done)))
+            bounds = bounds.where(~F.col("bound").isin(*settled))
         if levels == [2]:
-            bounds = _cut_dead_ends(part, bounds)
+            bounds = supersede("bounds", _cut_dead_ends(graph, arcs, bounds))
+
+    cores.append(bounds)
+    for snapshot in in_use.values():
+        snapshot.discard()
+    numbers = cores.rows.selectExpr("user_id", "int(bound) AS core_number")
+    return graph.nodes.select("user_id", "degree").join(numbers, "user_id")
+
+
+def _retire(graph: Graph, arcs: DataFrame, done: DataFrame) -> DataFrame:
+    """Drop the arcs into users who are ``done``, and note their ``final`` bound on those out."""
+    needed = graph.attach(arcs, done, "dst", "left").where("bound IS NULL").drop("bound")
+    return _sent(graph, needed, done).withColumnRenamed("bound", "final")
+
 
-    cores = reduce(lambda a, b: a.union(b), findings).groupBy("user_id")
-    cores = cores.agg(F.min("bound").cast("int").alias("core_number"))
-    return graph.nodes.select("user_id", "degree").join(cores, "user_id")
+def _sent(graph: Graph, arcs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each arc with the ``bound`` of the user that it starts from."""
+    sent = graph.attach(arcs, bounds, "src", "left")
+    return sent.selectExpr("src", "dst", "coalesce(final, bound) AS bound")
 
 
 def _peeling(
-    graph: Graph, levels: Collection[int], settled: Collection[int]
+    graph: Graph, arcs: DataFrame, levels: Collection[int], settled: Collection[int]
 ) -> Callable[[DataFrame], DataFrame]:
     """One step. If ``n`` neighbours reach level ``k``, a user's core is at most ``max(n, k-1)``."""
     limits = (F.expr(f"greatest(count_if(bound >= {k} AND src <> dst), {k - 1})") for k in levels)
@@ -66,16 +91,19 @@ def _peeling(
     lowered = F.when(previous.isin(*settled), previous).otherwise(F.least(previous, *limits))
     receiver = F.col("dst").alias("user_id")
     updates = [lowered.alias("bound"), previous.alias("previous")]
-    return lambda bounds: graph.send(bounds, to_self=True).groupBy(receiver).agg(*updates)
+    return lambda bounds: _sent(graph, arcs, bounds).groupBy(receiver).agg(*updates)
 
 
-def _cut_dead_ends(part: Graph, bounds: DataFrame) -> DataFrame:
+def _cut_dead_ends(graph: Graph, arcs: DataFrame, bounds: DataFrame) -> Snapshot:
     """Lower each dead-end chain to 1 at once, where peeling would take a step for each user."""
-    arcs = part.send(bounds.where("bound >= 2").select("user_id"))
-    chains = part.derive(arcs.selectExpr("dst AS src", "src AS dst", "weight"))
-    walks = chain_ends(chains).selectExpr("user_id AS src", "end AS dst")
-    # The junction that such a chain hangs from may well be in a ring, and is left alone.
-    from_inside = chains.attach(walks, chains.nodes.where("degree = 2").select("user_id"), "src")
-    dangling = part.attach(from_inside, chains.nodes.where("degree = 1"), "dst")
-    lowered = bounds.unionByName(dangling.selectExpr("src AS user_id", "1L AS bound"))
-    return lowered.groupBy("user_id").agg(F.min("bound").alias("bound"))
+    support = _sent(graph, arcs, bounds).where("bound >= 2 AND src <> dst")
+    chains = graph.derive(support.selectExpr("dst AS src", "src AS dst", "1L AS weight"))
+    with scratch_scope():
+        walks = chain_ends(chains).selectExpr("user_id AS src", "end AS dst")
+        # The junction that such a chain hangs from may well be in a ring, and is left alone.
+        inside = chains.attach(walks, chains.nodes.where("degree = 2").select("user_id"), "src")
+        dangling = graph.attach(inside, chains.nodes.where("degree = 1"), "dst")
+        offers = bounds.unionByName(dangling.selectExpr("src AS user_id", "1L AS bound"))
+        lowered = Snapshot(offers.groupBy("user_id").agg(F.min("bound").alias("bound")))
+    chains.discard()
+    return lowered

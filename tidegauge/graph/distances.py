@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.graph.chains import chain_ends
 from tidegauge.graph.links import Graph, repeated
-from tidegauge.scratch import iterate, stored
+from tidegauge.scratch import Snapshot, scratch_scope, stored
+
+_STEPS_PER_ROUND = 2
+
+# The arcs into finished users are dropped once this share of the users has been reached since they
+# last were, or after this many rounds.
+_SHARE_BEFORE_PRUNING = 0.25
+_ROUNDS_BEFORE_PRUNING = 8
 
-_STEPS_PER_SNAPSHOT = 2
+_ANSWER = ["user_id", "hops", "nearest_user_id"]
 
 
 def distance_to_nearest(graph: Graph, targets: DataFrame) -> DataFrame:
@@ -17,28 +27,79 @@ def distance_to_nearest(graph: Graph, targets: DataFrame) -> DataFrame:
 
     ``nearest_user_id`` is the smallest target at that distance. Both are null if none is reachable.
     The search starts from all targets at once, spreads only from users whose answer just improved,
-    and crosses a chain of any length in one step.
+    and crosses a chain of any length in one step. A round shuffles and writes only the frontier.
+    Users behind it are appended to the result once and leave the graph.
     """
-    starts = stored(graph.nodes.join(targets.select("user_id").distinct(), "user_id", "left_semi"))
-    shortcuts = chain_ends(graph, stops=starts).where("end <> user_id")
-    jumps = graph.derive(shortcuts.selectExpr("end AS src", "user_id AS dst", "length AS weight"))
-    # On a tie the settled answer wins, because false sorts before true.
+    with scratch_scope():
+        wanted = targets.select("user_id").distinct()
+        starts = stored(graph.nodes.join(wanted, "user_id", "left_semi"))
+        shortcuts = chain_ends(graph, stops=starts).where("end <> user_id")
+        answers = _search(
+            graph.derive(shortcuts.selectExpr("end AS src", "user_id AS dst", "length AS weight")),
+            starts.selectExpr("user_id", "0L AS hops", "user_id AS nearest_user_id"),
+            graph.nodes.count(),
+        )
+    return graph.nodes.join(answers, "user_id", "left").select(
+        "user_id", F.col("hops").cast("int"), "nearest_user_id"
+    )
+
+
+def _search(jumps: Graph, starts: DataFrame, n_users: int) -> DataFrame:
+    """The answers of all reachable users. ``jumps`` is used up."""
+    answers = Snapshot(starts.limit(0))
+    frontier = starts.withColumn("improved", F.lit(True))
+    rounds: list[Snapshot] = []
+    finished: list[DataFrame] = []
+    while True:
+        latest = Snapshot(
+            repeated(_spreading(jumps, finished), _STEPS_PER_ROUND)(frontier),
+            count=F.count("*"),
+            nearest_change=F.min(F.when(F.col("improved"), F.col("hops"))),
+        )
+        # Every offer still to come is longer than the shortest answer that has just improved.
+        horizon = latest.stats["nearest_change"]
+        is_final = F.expr("true" if horizon is None else f"NOT improved AND hops <= {horizon}")
+        rounds.append(latest)
+        finished.append(latest.rows.where(is_final).select(*_ANSWER))
+        frontier = latest.rows.where(~is_final)
+
+        n_reached = sum(each.stats["count"] for each in rounds[-len(finished) :])
+        is_worthwhile = n_reached >= _SHARE_BEFORE_PRUNING * n_users
+        if horizon is None or is_worthwhile or len(finished) == _ROUNDS_BEFORE_PRUNING:
+            answers.append(_union(finished))
+            if horizon is None:
+                break
+            spent, jumps = [jumps, *rounds[:-1]], _without(jumps, _union(finished))
+            rounds, finished = [latest], []
+            for table in spent:
+                table.discard()
+    for table in (jumps, *rounds):
+        table.discard()
+    return answers.rows
+
+
+def _spreading(jumps: Graph, finished: Sequence[DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """One step. ``finished`` holds the users who are done but still have arcs into them."""
+    # On a tie the standing answer wins, because false sorts before true.
     best = F.min(F.struct("hops", "nearest_user_id", "improved")).alias("best")
 
-    def step(known: DataFrame) -> DataFrame:
-        settled = known.selectExpr("user_id", "hops", "nearest_user_id", "false AS improved")
-        offers = jumps.send(known.where("improved")).selectExpr(
+    def step(frontier: DataFrame) -> DataFrame:
+        offers = jumps.send(frontier.where("improved")).selectExpr(
             "dst AS user_id", "hops + weight AS hops", "nearest_user_id", "improved"
         )
-        return settled.unionByName(offers).groupBy("user_id").agg(best).select("user_id", "best.*")
+        standing = frontier.withColumn("improved", F.lit(False))
+        reached = standing.unionByName(offers).groupBy("user_id").agg(best)
+        if finished:
+            reached = reached.join(_union(finished), "user_id", "left_anti")
+        return reached.select("user_id", "best.*")
 
-    start = starts.selectExpr(
-        "user_id", "0L AS hops", "user_id AS nearest_user_id", "true AS improved"
-    )
-    for known in iterate(start, repeated(step, _STEPS_PER_SNAPSHOT), n=F.count_if("improved")):
-        if known.stats["n"] == 0:
-            break
-    jumps.discard()
-    return graph.nodes.join(known.rows, "user_id", "left").select(
-        "user_id", F.col("hops").cast("int"), "nearest_user_id"
-    )
+    return step
+
+
+def _without(jumps: Graph, users: DataFrame) -> Graph:
+    marked = jumps.attach(jumps.arcs, users.selectExpr("user_id", "true AS is_done"), "dst", "left")
+    return jumps.derive(marked.where("is_done IS NULL").drop("is_done"))
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.union(b), frames)
