@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.building import action, events_of, rows_of
+from tests.building import action, events_of, frame, rows_of
 from tests.comparing import assert_matches_sql, connect
 from tidegauge.models.churn import churn_scores
-from tidegauge.models.clusters import user_clusters
+from tidegauge.models.clusters import fill_empty_clusters, user_clusters
 from tidegauge.models.incidents import incident_scores
 from tidegauge.models.propensity import like_propensity
 from tidegauge.models.rhythm import traffic_forecast
@@ -175,6 +175,15 @@ def test_few_distinct_users_each_get_a_cluster(spark, n_points):
     assert {row.cluster for row in result.collect()} == set(range(n_points))
 
 
+def test_idle_centres_are_moved_until_every_cluster_has_users(spark):
+    views = [0, 0, 1, 30, 31, 1000, 50_000]
+    schema = ", ".join(f"{name} bigint" for name in (*VOLUMES, "users"))
+    points = frame(spark, [(count, 0, 0, 0, 1) for count in views], schema)
+    centres = fill_empty_clusters(points, [[0.0] * 4, [0.0] * 4, [99.0] * 4, [-9.0] * 4])
+    groups = [views[:3], views[3:5], views[5:6], views[6:]]
+    assert sorted(x[0] for x in centres) == pytest.approx([np.log1p(x).mean() for x in groups])
+
+
 @pytest.mark.parametrize(
     ("plan", "n_rows"),
     [

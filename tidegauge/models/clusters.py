@@ -2,46 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.operators.users import VOLUMES, user_volumes
 from tidegauge.scratch import Snapshot, stored
 from tidegauge.sources.events import Events
 
-_SEEDS = range(10)
+_TOLERANCE = 0.01
 
 
 def user_clusters(events: Events, k: int = 5) -> DataFrame:
     """Each user's lifetime volumes with a ``cluster`` from 0 to ``k - 1``.
 
     Most users share their volumes with many others, so the model is fitted on the distinct points,
-    weighted by their users.
+    weighted by their users. All ``k`` clusters are used if there are that many distinct points.
     """
     users = stored(user_volumes(events).select("user_id", *VOLUMES))
     points = Snapshot(users.groupBy(*VOLUMES).agg(F.count("*").alias("users")), n=F.count("*"))
     try:
         if points.stats["n"] < 2:
             return users.withColumn("cluster", F.lit(0))
-        model = _fit(_with_features(points.rows), min(k, points.stats["n"]))
+        centres = fill_empty_clusters(points.rows, _fit(points.rows, min(k, points.stats["n"])))
     finally:
         points.discard()
-    return model.transform(_with_features(users)).drop("features")
+    return users.withColumn("cluster", _nearest(centres)["cluster"])
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*map(F.log1p, VOLUMES))))
+def fill_empty_clusters(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Centres of which each is the nearest to some point. An unlucky fit can leave one idle.
+
+    An idle centre moves onto the point that is farthest from all, and Lloyd's steps go on from
+    there. Each move and each step lowers the cost, so this ends.
+    """
+    centres, has_moved = list(centres), False
+    mean = F.array(*(F.sum(F.log1p(x) * F.col("users")) / F.sum("users") for x in VOLUMES))
+    while True:
+        nearest = _nearest(centres)
+        farthest = F.max(F.struct(nearest["distance"], _position()))
+        clusters = sorted(points.groupBy(nearest["cluster"]).agg(mean, farthest).collect())
+        used, means, outliers = zip(*clusters)
+        if idle := set(range(len(centres))).difference(used):
+            centres[min(idle)], has_moved = max(outliers)[1], True
+        elif has_moved and not np.allclose(means, centres, rtol=0, atol=_TOLERANCE):
+            centres = list(means)
+        else:
+            return centres
+
+
+def _position() -> Column:
+    return F.array(*map(F.log1p, VOLUMES))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """A struct of the squared ``distance`` to the nearest centre and its number, ``cluster``."""
+
+    def option(cluster: int, centre: list[float]) -> str:
+        squares = (f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(VOLUMES, centre))
+        return f"struct({' + '.join(squares)} AS distance, {cluster} AS cluster)"
+
+    return F.expr(f"least({', '.join(option(*numbered) for numbered in enumerate(centres))})")
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
-    """The first fit that leaves no cluster empty. An unlucky start on few points can leave one."""
-    for seed in _SEEDS:
-        kmeans = KMeans(
-            k=k, seed=seed, weightCol="users", predictionCol="cluster", maxIter=100, tol=0.01
-        )
-        model = kmeans.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+def _fit(points: DataFrame, k: int) -> list[list[float]]:
+    kmeans = KMeans(k=k, seed=0, weightCol="users", maxIter=100, tol=_TOLERANCE)
+    model = kmeans.fit(points.withColumn("features", array_to_vector(_position())))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    # A fit may return fewer than ``k`` centres. A copy of one is idle, and so gets moved.
+    return centres + centres[:1] * (k - len(centres))
