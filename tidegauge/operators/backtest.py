@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import QUARTER_HOUR
 from tidegauge.functions.numbers import finite
 from tidegauge.operators.buckets import source_of
-from tidegauge.operators.detector import with_fences, with_verdicts
-from tidegauge.operators.skew import spread
+from tidegauge.operators.detector import with_fences, with_quartiles, with_verdicts
+from tidegauge.scratch import distilled, stored
 
 
 def rule_backtest(series: DataFrame, rules: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -51,27 +54,40 @@ def incidents_by_day(incidents: DataFrame) -> DataFrame:
 def judge_by_table(series: DataFrame, rules: DataFrame) -> DataFrame:
     """The detector with its rules as data: one judged series for each ``rule_id``.
 
-    A window frame cannot differ from row to row. So the frames are as deep as the deepest rule,
-    which takes one small query to find, and each rule uses the end of them that it needs. The plan
-    is the same size for any number of rules.
+    A window frame cannot differ from row to row, so each distinct depth and each distinct width
+    gets a branch of its own, over only the rows that need it. A deep rule therefore costs the
+    others nothing, and rules of the same metric and depth share their quartiles.
     """
-    rules = rules.where(finite("fence_factor") > 0).where("history_rows > 0 AND smooth_rows > 0")
-    deepest, widest = rules.agg(F.max("history_rows"), F.max("smooth_rows")).first()
-
-    per_metric = Window.partitionBy("metric").orderBy("ts").rowsBetween(-(deepest or 1), -1)
-    # Inside a struct, a missing value keeps its place in the list.
-    earlier = F.collect_list(F.struct(finite("value").alias("value"))).over(per_metric)
-    trials = spread(series.withColumn("earlier", earlier["value"]).join(rules, "metric"), "rule_id")
-    depth = F.col("history_rows")
-    history = F.when(F.size("earlier") >= depth, F.slice("earlier", -depth, depth))
-    fenced = with_fences(trials, history, F.col("fence_factor")).drop("earlier")
-
-    per_rule = Window.partitionBy("rule_id").orderBy("ts").rowsBetween(-((widest or 0) // 2), 0)
-    width = F.least(F.floor(F.col("smooth_rows") / 2) + 1, F.size("fences")).cast("int")
-    banded = (
-        fenced.withColumn("fences", F.collect_list(F.struct("low", "up")).over(per_rule))
-        .select("rule_id", *series.columns, F.inline(F.slice("fences", -width, width)))
-        .groupBy("rule_id", *series.columns)
-        .agg(F.avg("low").alias("low"), F.avg("up").alias("up"))
+    rules = (
+        rules.where(finite("fence_factor") > 0)
+        .where("history_rows > 0 AND smooth_rows > 0")
+        .withColumn("rows_before", F.expr("smooth_rows DIV 2"))
     )
-    return with_verdicts(banded)
+    depths, reaches = rules.agg(F.collect_set("history_rows"), F.collect_set("rows_before")).first()
+    shared = ["metric", "history_rows"]
+
+    def quartiles() -> DataFrame:
+        wanted = stored(series.join(rules.select(*shared).distinct(), "metric"))
+        return _for_each(wanted, "history_rows", depths, _with_rolling_quartiles)
+
+    fenced = with_fences(distilled(quartiles).join(rules, shared), F.col("fence_factor"))
+    banded = _for_each(fenced, "rows_before", reaches, _smoothed)
+    return with_verdicts(banded.select("rule_id", *series.columns, "low", "up"))
+
+
+def _for_each(
+    rows: DataFrame, column: str, values: Collection[int], step: Callable[..., DataFrame]
+) -> DataFrame:
+    branches = (step(rows.where(F.col(column) == value), value) for value in sorted(values) or [1])
+    return reduce(lambda a, b: a.union(b), branches)
+
+
+def _with_rolling_quartiles(series: DataFrame, depth: int) -> DataFrame:
+    earlier = Window.partitionBy("metric").orderBy("ts").rowsBetween(-depth, -1)
+    rows = series.withColumn("earlier", F.collect_list(finite("value")).over(earlier))
+    return with_quartiles(rows, F.when(F.size("earlier") == depth, F.col("earlier"))).drop("earlier")
+
+
+def _smoothed(fenced: DataFrame, rows_before: int) -> DataFrame:
+    recent = Window.partitionBy("rule_id").orderBy("ts").rowsBetween(-rows_before, 0)
+    return fenced.withColumns({fence: F.avg(fence).over(recent) for fence in ("low", "up")})

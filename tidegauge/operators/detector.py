@@ -79,18 +79,18 @@ MONITOR_RULES: Rules = {name: RATIO_RULE if name == "cr" else COUNT_RULE for nam
 VERDICT = ("value", "low", "up", "is_alert")
 
 
-def with_fences(rows: DataFrame, history: Column, fence_factor: Column) -> DataFrame:
-    """Add ``q25``, ``q75``, ``iqr`` and unsmoothed ``low`` and ``up`` from an array of values.
-
-    All are null if the array holds a null.
-    """
+def with_quartiles(rows: DataFrame, history: Column) -> DataFrame:
+    """Add ``q25`` and ``q75`` of an array of values. Both are null if it holds a null."""
     quartiles = {"q25": sorted_quantile("_history", 0.25), "q75": sorted_quantile("_history", 0.75)}
+    return rows.withColumn("_history", F.sort_array(history)).withColumns(quartiles).drop("_history")
+
+
+def with_fences(quartiles: DataFrame, fence_factor: Column) -> DataFrame:
+    """Add ``iqr`` and unsmoothed ``low`` and ``up`` to rows that have their quartiles."""
     return (
-        rows.withColumns({"_history": F.sort_array(history), "_factor": fence_factor})
-        .withColumns(quartiles)
-        .selectExpr("*", "q75 - q25 AS iqr")
+        quartiles.withColumns({"iqr": F.expr("q75 - q25"), "_factor": fence_factor})
         .selectExpr("*", "q25 - _factor * iqr AS low", "q75 + _factor * iqr AS up")
-        .drop("_history", "_factor")
+        .drop("_factor")
     )
 
 
@@ -130,9 +130,9 @@ def judge(
         frame = f"{rule.rows_before} PRECEDING AND {rule.rows_after if centred else 0} FOLLOWING"
         return f"avg({fence}) OVER ({in_time} ROWS BETWEEN {frame})"
 
+    lagged = series.withColumn("_finite", finite("value")).withColumns(lags)
     fenced = with_fences(
-        series.withColumn("_finite", finite("value")).withColumns(lags),
-        per_metric(rules, history),
+        with_quartiles(lagged, per_metric(rules, history)),
         per_metric(rules, lambda rule: f"double({rule.fence_factor})"),
     ).drop("_finite", *lags)
     band = {fence: per_metric(rules, partial(smoothed, fence)) for fence in ("low", "up")}
@@ -164,4 +164,5 @@ def judge_by_season(series: DataFrame, days: int = 7, fence_factor: float = 3) -
     earlier_days = same_time.orderBy(F.unix_date(F.to_date("ts"))).rangeBetween(-days, -1)
     rows = series.withColumn("_earlier", F.collect_list(finite("value")).over(earlier_days))
     history = F.when(F.size("_earlier") == days, F.col("_earlier"))
-    return with_verdicts(with_fences(rows, history, F.lit(fence_factor)).drop("_earlier"))
+    quartiles = with_quartiles(rows, history).drop("_earlier")
+    return with_verdicts(with_fences(quartiles, F.lit(fence_factor)))
