@@ -164,36 +164,34 @@ def message_bursts(
     )
 
 
-def with_receiver_os(events: Events) -> DataFrame:
-    """The messages between known users, with ``receiver_os``.
+def os_as_of(events: Events, moments: DataFrame) -> DataFrame:
+    """The ``receiver_os`` at each distinct ``receiver_id`` and ``time`` of ``moments``.
 
     A message carries only its sender's OS. The receiver's is that of their own latest event with
-    one at or before the message, the smallest on a tie, or null.
+    one at or before that time, the smallest on a tie, or null.
 
-    Nearly everyone keeps one OS all day, so a summary of the receiver's day answers most messages.
-    Only the days with several are put in time order, each on its own.
+    Nearly everyone keeps one OS all day, so a summary of the receiver's day answers most moments.
+    Only the days with several are put in time order, each on its own. However many messages an
+    account gets, it has one row here for each distinct time.
     """
-    events, day = events.identified(), ["receiver_id", "event_date"]
-    messages = events.messages.where(F.isnotnull("receiver_id"))
-    sightings = events.combined().where(F.isnotnull("os"))
-    # A row without an OS stands for a message that asks for one.
-    timeline = sightings.selectExpr("user_id AS receiver_id", "event_date", "time", "os")
-    timeline = timeline.unionByName(messages.select(*day, "time"), allowMissingColumns=True)
-    days = stored(_os_by_day(timeline, day))
-
+    day = ["receiver_id", "event_date"]
+    # A row without an OS stands for a moment that asks for one.
+    asked = moments.select(*day, "time").distinct().withColumn("os", F.lit(None).cast("string"))
+    sightings = events.identified().combined().where(F.isnotnull("os"))
+    sightings = sightings.selectExpr("user_id AS receiver_id", "event_date", "time", "os")
+    days = stored(_os_by_day(sightings.union(asked), day))
+
+    mixed = days.where("is_mixed").select(*day)
     in_time = so_far(Window.partitionBy(*day).orderBy("time", F.desc_nulls_last("os")))
-    on_mixed_days = (
-        timeline.distinct()
-        .join(days.where("is_mixed"), day, "left_semi")
-        .withColumn("current_os", F.last("os", ignorenulls=True).over(in_time))
-        .where(F.isnull("os"))
-        .drop("os")
-    )
     seen_today = F.when(F.expr("time >= first_seen"), F.coalesce("current_os", "closing_os"))
     return (
-        messages.join(days, day)
-        .join(on_mixed_days, [*day, "time"], "left")
-        .select(*messages.columns, F.coalesce(seen_today, "opening_os").alias("receiver_os"))
+        sightings.distinct()
+        .join(mixed, day, "left_semi")
+        .union(asked)
+        .withColumn("current_os", F.last("os", ignorenulls=True).over(in_time))
+        .where(F.isnull("os"))
+        .join(days, day)
+        .select("receiver_id", "time", F.coalesce(seen_today, "opening_os").alias("receiver_os"))
     )
 
 
@@ -220,11 +218,17 @@ def _os_by_day(timeline: DataFrame, day: list[str]) -> DataFrame:
 
 def message_flows(events: Events) -> DataFrame:
     """Daily messages and distinct sender-receiver pairs, by the OS on either side."""
+    sent = stored(
+        events.identified()
+        .messages.where(F.isnotnull("receiver_id"))
+        .groupBy("receiver_id", "event_date", "time", "user_id", F.col("os").alias("sender_os"))
+        .agg(F.count("*").alias("messages"))
+    )
     return (
-        with_receiver_os(events)
-        .groupBy("event_date", F.col("os").alias("sender_os"), "receiver_os")
+        sent.join(os_as_of(events, sent), ["receiver_id", "time"])
+        .groupBy("event_date", "sender_os", "receiver_os")
         .agg(
-            F.count("*").alias("messages"),
+            F.sum("messages").alias("messages"),
             F.count_distinct("user_id", "receiver_id").alias("n_pairs"),
         )
     )
