@@ -52,6 +52,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         alert_rules=_rules(),
         incident_labels=_incidents(rng),
         monitor_polls=enumerate(_time(rng) for _ in range(150)),
+        clock_ticks=enumerate(at("27 00:00") + timedelta(minutes=5 * n) for n in range(1000)),
     )
 
 

@@ -180,6 +180,16 @@ def test_migration_quarantines_bad_rows_with_their_reason(spark, tmp_path):
     ]
 
 
+def test_a_second_migration_leaves_nothing_of_the_first(spark, tmp_path):
+    paths = str(tmp_path / "facts"), str(tmp_path / "bad")
+    fact_table(spark, paths[0]).append(frame(spark, [stray_fact(YESTERDAY)], USER_DAILY))
+    for keys in [("1", "2023-12-01"), ("x", "2023-12-01")], [("1", "2023-12-02"), ("2", "0")]:
+        facts = migrate_fact_log(frame(spark, [log_row(*x) for x in keys], USER_DAILY_LOG), *paths)
+    stored = rows_of(facts.read(), "user_id", "event_date")
+    assert stored == [(1, date(2023, 12, 2)), (99, YESTERDAY)]
+    assert rows_of(spark.read.parquet(paths[1]), "problem") == [("bad_date",)]
+
+
 def exports_of(spark, *bodies: str | None):
     rows = [(number, "feed", at(f"30 0{number}:00"), body) for number, body in enumerate(bodies)]
     return frame(spark, rows, EVENT_EXPORTS)
@@ -243,6 +253,15 @@ def test_landing_twice_adds_nothing_and_late_events_join_their_day(spark, tmp_pa
     assert rows_of(store.quarantine.read(), "status") == [("no_receiver",), ("no_time",)]
 
 
+def test_a_corrected_delivery_replaces_its_rows_on_every_day(spark, tmp_path):
+    store, other = EventStore(spark, str(tmp_path / "store")), action("28 09:00", 9)
+    store.land(*raw_paths(tmp_path / "other", [other]), "other")
+    for day in (28, 29):
+        feed = [action("27 10:00", 1), action(f"{day} 10:00", 2)]
+        store.land(*raw_paths(tmp_path / str(day), feed), "monday")
+    assert rows_of(store.events().feed, *FEED_ACTIONS.names) == sorted([*feed, other])
+
+
 def test_landing_writes_nothing_if_a_table_is_malformed(spark, tmp_path):
     feed_path, _ = raw_paths(tmp_path / "raw", sample.FEED)
     with pytest.raises(SchemaError, match="receiver_id is missing"):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests import sample
 from tests.building import events_of
+from tidegauge.functions.clock import to_instant
 from tidegauge.operators import alerts, facts
 from tidegauge.plans import all_plans
 from tidegauge.session import setting
@@ -83,6 +84,18 @@ def test_jobs_prune_tables_that_are_stored_by_day(spark, tmp_path):
         assert all(bound in found for bound in wanted for found in filters), filters
 
 
+def test_a_day_is_pushed_to_the_scan_of_a_zoned_time(spark, tmp_path):
+    events = events_of(spark, sample.FEED, sample.MESSAGES).combined().drop("event_date")
+    events.withColumn("time", to_instant(events.time)).write.parquet(path := str(tmp_path / "all"))
+    plan = physical_plan(read_events(spark, path, path).on_days([sample.YESTERDAY]).feed)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time,.*LessThan\(time,", plan)
+
+
+def test_messages_meet_their_receivers_os_by_time_and_not_by_day(spark, tiny):
+    joins = re.findall(r"Join \[(.*?)\]", physical_plan(all_plans()["message_flows"](spark, tiny)))
+    assert re.fullmatch(r"receiver_id#\w+, time#\w+", joins[0])
+
+
 def test_top_users_are_narrowed_before_their_shuffle(spark, tiny):
     plan = physical_plan(all_plans()["top_users"](spark, tiny))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -3,6 +3,8 @@ from __future__ import annotations
 import uuid
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,12 +14,14 @@ from tests import sample
 from tests.building import data_files, events_of, frame, rows_of, write_tables
 from tests.comparing import assert_same_rows
 from tidegauge.jobs.daily_etl import run_database_etl
+from tidegauge.plans import facts, reporting
 from tidegauge.schemas import BIGINT, DATE, STRING, USER_DAILY, SchemaError, declare
 from tidegauge.session import setting
 from tidegauge.sources import catalog
 from tidegauge.sources.events import read_events
 from tidegauge.sources.folder import table_path
 from tidegauge.sources.jdbc import Database
+from tidegauge.sources.notes import Note
 from tidegauge.sources.tables import Table
 from tidegauge.sources.tsv import read_tsv, write_tsv
 
@@ -134,6 +138,32 @@ def test_catalog_names_are_only_names(spark, tmp_path, database_name):
         catalog.read_catalog_events(spark, database_name, "from", "from")
 
 
+def test_a_database_that_stands_for_other_files_is_refused(spark, tmp_path, database_name):
+    first = write_tables(tmp_path / "first 100%", feed_actions=sample.FEED)
+    for _ in range(2):
+        assert reporting.catalog_daily_metrics(spark, first, database_name).count() == 4
+    with pytest.raises(SchemaError, match="already stands for .*first"):
+        reporting.catalog_daily_metrics(spark, write_tables(tmp_path / "second"), database_name)
+
+
+def test_the_message_extract_is_sorted_across_its_files(spark, small):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        files = sorted(facts.message_user_daily(spark, small).inputFiles())
+    lines = (x for file in files for x in Path(urlparse(file).path).read_bytes().splitlines()[1:])
+    keys = [(int(user), day) for user, day, *_ in (line.split(b"\t") for line in lines)]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
+def test_a_note_survives_a_torn_write_and_a_repeated_one(spark, tmp_path):
+    note = Note(spark, str(tmp_path), "state")
+    assert note.read() is None
+    for value, version in [("first", 3), ("attempt", 5), ("second", 5)]:
+        note.write(value, version)
+    assert (note.read(), note.read(before=5)) == ("second", "first")
+    (tmp_path / "_state.1.json").write_text('[5, "sec')
+    assert note.read() == "first"
+
+
 def test_publishing_again_shows_new_partitions(spark, table, database_name):
     catalog.publish_table(table, database_name, "notes")
     assert catalog.read_table(spark, database_name, "notes", NOTES).count() == 3

@@ -20,6 +20,10 @@ WEEK = timedelta(days=7)
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 
+# More days than lie between the year 1 and 1970. Every number up to 16 divides it, so time windows
+# keep their alignment.
+_STREAM_LEAD = timedelta(days=720_720)
+
 
 def utc_clock(as_of: datetime) -> datetime:
     """What the UTC clock shows at ``as_of``. A value without a zone is taken to be UTC already."""
@@ -93,10 +97,24 @@ def seconds(interval: Column) -> Column:
 
 
 def to_instant(time: Column) -> Column:
-    """A UTC clock time as a zoned ``timestamp``, the only type that watermarks accept."""
+    """A UTC clock time as a zoned ``timestamp``."""
     return F.timestamp_micros(microseconds(time - moment(_EPOCH)))
 
 
 def from_instant(instant: Column) -> Column:
     """The inverse of ``to_instant``."""
     return moment(_EPOCH) + F.lit(_MICROSECOND) * F.unix_micros(instant)
+
+
+def to_stream_time(time: Column) -> Column:
+    """A UTC clock time in a form that watermarks take without loss.
+
+    They accept only zoned times, and start at 1970, dropping whatever is not later. So streams run
+    on a clock that is some two thousand years ahead, as their progress reports show.
+    """
+    return to_instant(time + _STREAM_LEAD)
+
+
+def from_stream_time(stream_time: Column) -> Column:
+    """The inverse of ``to_stream_time``."""
+    return from_instant(stream_time) - _STREAM_LEAD

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.parsing import parse_date
-from tidegauge.operators.fact_log import as_log_rows, facts_from_log, with_log_problem
+from tidegauge.operators.fact_log import LOG_PROBLEMS, as_log_rows, facts_from_log, with_log_problem
 from tidegauge.operators.facts import user_daily
 from tidegauge.schemas import DATE, STRING, USER_DAILY_LOG, extend
 from tidegauge.sources.events import Events
+from tidegauge.sources.notes import Note
 from tidegauge.sources.tables import Table, fact_table
 
 
@@ -25,15 +26,15 @@ class FactLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = extend(USER_DAILY_LOG, day=DATE)
-        self._table = Table(spark, path, schema, ["day"]).create_if_absent()
+        self.table = Table(spark, path, schema, ["day"]).create_if_absent()
 
     def read(self) -> DataFrame:
         """All rows, in the log's declared schema."""
-        return self._table.read().drop("day")
+        return self.table.read().drop("day")
 
     def append_rows(self, rows: DataFrame) -> None:
         """Add rows that are already in the log's form, such as those of another copy."""
-        self._table.append(_with_day(rows))
+        self.table.append(_with_day(rows))
 
     def append_days(self, events: Events, days: Collection[date]) -> None:
         """Add the fact rows of some days. What the log already holds for those days stays."""
@@ -41,7 +42,7 @@ class FactLog:
 
     def reload_days(self, events: Events, days: Collection[date]) -> None:
         """Replace whatever the log holds for some days by their fact rows."""
-        self._table.replace_partitions(_with_day(_log_rows(events, days)), days)
+        self.table.replace_partitions(_with_day(_log_rows(events, days)), days)
 
 
 def _log_rows(events: Events, days: Collection[date]) -> DataFrame:
@@ -53,10 +54,16 @@ def _with_day(rows: DataFrame) -> DataFrame:
 
 
 def migrate_fact_log(log: DataFrame, facts_path: str, quarantine_path: str) -> Table:
-    """Move the log's good rows to a typed fact table, and set the others aside by ``problem``."""
+    """Move the log's good rows to a typed fact table, and set the others aside by ``problem``.
+
+    A later migration replaces all that the last one wrote. Days that other jobs loaded are left.
+    """
     spark = log.sparkSession
     quarantine = Table(spark, quarantine_path, extend(USER_DAILY_LOG, problem=STRING), ["problem"])
-    quarantine.overwrite_partitions(with_log_problem(log).where(F.isnotnull("problem")))
-    facts = fact_table(spark, facts_path)
-    facts.overwrite_partitions(facts_from_log(log))
+    quarantine.replace_partitions(with_log_problem(log), LOG_PROBLEMS)
+    facts, migrated = fact_table(spark, facts_path), Note(spark, facts_path, "migrated_days")
+    days = facts.overwrite_partitions(facts_from_log(log))
+    if stale := set(map(date.fromisoformat, migrated.read() or [])).difference(days):
+        facts.replace_partitions(facts.read_partitions([]), stale)
+    migrated.write([day.isoformat() for day in days])
     return facts

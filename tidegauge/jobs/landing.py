@@ -50,12 +50,12 @@ class EventStore:
 
         A missing or mistyped column in either table raises a ``SchemaError`` before any write.
         """
-        raw = read_events(self._spark, feed_path, messages_path, validate=True)
-        rows = raw.combined().withColumns({"status": landing_status(), "delivery": F.lit(delivery)})
+        raw = read_events(self._spark, feed_path, messages_path).with_arrivals()
+        rows = raw.combined().withColumn("status", landing_status())
         usable = F.col("status") == STORED
         self.quarantine.write_partition(rows.where(~usable), delivery)
         for source, table in self.tables.items():
-            table.overwrite_partitions(rows.where(usable & (F.col("source") == source)))
+            table.replace_subpartitions(rows.where(usable & (F.col("source") == source)), delivery)
 
     def events(self) -> Events:
         """The stored events, for any other job."""

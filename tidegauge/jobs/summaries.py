@@ -36,4 +36,4 @@ def draw_user_panel(events: Events, folder: str, share: float = 0.1) -> Events:
     feed_path, messages_path = f"{folder}/feed_actions", f"{folder}/message_actions"
     panel.feed.select(*FEED_ACTIONS.names).write.parquet(feed_path)
     panel.messages.select(*MESSAGE_ACTIONS.names).write.parquet(messages_path)
-    return read_events(events.spark, feed_path, messages_path, validate=False)
+    return read_events(events.spark, feed_path, messages_path)

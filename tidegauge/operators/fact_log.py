@@ -19,6 +19,8 @@ from tidegauge.schemas import ATTRIBUTES, FACT_KEY, MEASURES, USER_DAILY_LOG, co
 UNKNOWN_ATTRIBUTES = {"gender": 0, "age": 0, "os": ""}
 LOST_DAY = date(1970, 1, 1)
 
+LOG_PROBLEMS = ("bad_user_id", "bad_date", "lost_date")
+
 
 def as_log_rows(facts: DataFrame) -> DataFrame:
     """Fact rows in the log's types."""
@@ -26,7 +28,7 @@ def as_log_rows(facts: DataFrame) -> DataFrame:
 
 
 def with_log_problem(log: DataFrame) -> DataFrame:
-    """Add ``problem``: ``bad_user_id``, ``bad_date``, ``lost_date``, or null on a good row."""
+    """Add ``problem``: the first of ``LOG_PROBLEMS`` that applies, or null on a good row."""
     day = parse_date(F.col("event_date"))
     problem = (
         F.when(parse_integer(F.col("user_id"), signed=False).isNull(), "bad_user_id")

@@ -82,6 +82,7 @@ INCIDENT_LABELS = declare(
     incident_id=BIGINT, source=STRING, started_at=TIME, ended_at=TIME, remark=STRING
 )
 MONITOR_POLLS = declare(poll_id=BIGINT, polled_at=TIME)
+CLOCK_TICKS = declare(tick_id=BIGINT, ticked_at=TIME)
 
 
 def check_columns(found: T.StructType, declared: T.StructType, table: str) -> None:

@@ -11,6 +11,7 @@ from tidegauge.functions.quoting import literal, quoted
 from tidegauge.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SchemaError, check_columns
 from tidegauge.sources.events import Events
 from tidegauge.sources.files import absolute
+from tidegauge.sources.layouts import expected_schema, standardised
 from tidegauge.sources.tables import Table
 
 
@@ -20,10 +21,13 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def register_files(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Make Parquet files known as a table with their own columns, unless the name is taken."""
+    """Make Parquet files known as a table with their own columns.
+
+    Doing so again is harmless. A name that stands for other files raises a ``SchemaError``.
+    """
     name = quoted(database, table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet {_location(spark, path)}")
-    _refresh(spark, name)
+    _refresh(spark, name, path)
 
 
 def publish_table(table: Table, database: str, name: str) -> None:
@@ -35,7 +39,7 @@ def publish_table(table: Table, database: str, name: str) -> None:
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
         f" USING parquet {layout} {_location(spark, table.path)}"
     )
-    _refresh(spark, name)
+    _refresh(spark, name, table.path)
 
 
 def _location(spark: SparkSession, path: str) -> str:
@@ -43,22 +47,26 @@ def _location(spark: SparkSession, path: str) -> str:
     return f"LOCATION {literal(absolute(spark, path))}"
 
 
-def _refresh(spark: SparkSession, name: str) -> None:
+def _refresh(spark: SparkSession, name: str, path: str) -> None:
     """Make the files and partitions that were written behind the catalog's back visible."""
     (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()
-    if json.loads(description).get("partition_columns"):
+    table = json.loads(description)
+    location = table.get("location")
+    if location is None or absolute(spark, location) != absolute(spark, path):
+        raise SchemaError(f"table {name} already stands for {location or 'a view'}, not {path}")
+    if table.get("partition_columns"):
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
 def read_table(spark: SparkSession, database: str, table: str, schema: StructType) -> DataFrame:
-    """A catalog table, after checking that it exists and has the declared columns."""
+    """A catalog table, after checking that it exists and has the declared columns in some layout."""
     name = quoted(database, table)
     if not spark.catalog.tableExists(name):
         raise SchemaError(f"table {name} does not exist")
     rows = spark.table(name)
-    check_columns(rows.schema, schema, name)
-    return rows
+    check_columns(rows.schema, expected_schema(rows.schema, schema), name)
+    return standardised(rows)
 
 
 def read_catalog_events(
@@ -67,7 +75,7 @@ def read_catalog_events(
     feed_table: str = "feed_actions",
     messages_table: str = "message_actions",
 ) -> Events:
-    """Both event tables of a database."""
+    """Both event tables of a database, in any of the ``layouts``, after checking their columns."""
     return Events(
         read_table(spark, database, feed_table, FEED_ACTIONS),
         read_table(spark, database, messages_table, MESSAGE_ACTIONS),

@@ -7,10 +7,22 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tidegauge.functions.clock import moment
-from tidegauge.schemas import FEED, FEED_ACTIONS, LIKE, MESSAGE, MESSAGE_ACTIONS, VIEW
-from tidegauge.sources.files import read_parquet
+from pyspark.sql.types import StructType
+
+from tidegauge.functions.clock import DAY, moment, to_instant
+from tidegauge.schemas import (
+    FEED,
+    FEED_ACTIONS,
+    LIKE,
+    MESSAGE,
+    MESSAGE_ACTIONS,
+    TIME,
+    VIEW,
+    check_columns,
+    declare,
+)
+from tidegauge.sources.files import stored_schema
+from tidegauge.sources.layouts import ZONED_TIME, expected_schema, standardised
 
 
 class Events:
@@ -36,6 +48,12 @@ class Events:
         """The events that meet a condition on columns that both tables have."""
         return self.transform(lambda rows: rows.where(condition))
 
+    def with_arrivals(self) -> Events:
+        """These events, for a job that needs ``arrived_at``. Raises a ``SchemaError`` without."""
+        for name, rows in ((FEED, self.feed), (MESSAGE, self.messages)):
+            check_columns(rows.schema, declare(arrived_at=TIME), f"the {name} table")
+        return self
+
     def timed(self) -> Events:
         """The events whose time is known."""
         return self.where(F.col("time").isNotNull())
@@ -47,12 +65,14 @@ class Events:
     def before(self, end: date | datetime) -> Events:
         """The events that happened before ``end``."""
         bound = moment(end)
-        return self.where((F.col("time") < bound) & (F.col("event_date") < bound))
+        events = self._pushed_down(lambda zoned: zoned < to_instant(bound))
+        return events.where((F.col("time") < bound) & (F.col("event_date") < bound))
 
     def since(self, start: date | datetime) -> Events:
         """The events that happened at or after ``start``."""
         bound = moment(start)
-        return self.where((F.col("time") >= bound) & (F.col("event_date") >= F.to_date(bound)))
+        events = self._pushed_down(lambda zoned: zoned >= to_instant(bound))
+        return events.where((F.col("time") >= bound) & (F.col("event_date") >= F.to_date(bound)))
 
     def between(self, start: date | datetime, end: date | datetime) -> Events:
         """The events from ``start`` up to, but excluding, ``end``."""
@@ -60,10 +80,17 @@ class Events:
 
     def on_days(self, days: Collection[date]) -> Events:
         """The events of the given days."""
-        day = F.col("event_date")
         # On a table that is not stored by day, only the range can be pushed down to ``time``.
-        in_range = day.between(min(days), max(days)) if days else F.lit(False)
-        return self.where(in_range & day.isin(list(days)))
+        in_range = self.between(min(days), max(days) + DAY) if days else self
+        return in_range.where(F.col("event_date").isin(list(days)))
+
+    def _pushed_down(self, condition: Callable[[Column], Column]) -> Events:
+        """Also filter on a zoned time as it is stored, for the sake of the scan."""
+        return self.transform(
+            lambda rows: rows.where(condition(rows[ZONED_TIME]))
+            if ZONED_TIME in rows.columns
+            else rows
+        )
 
     def only(self, source: str) -> Events:
         """The events of one source. The other table is not read."""
@@ -111,11 +138,16 @@ def between_people(messages: DataFrame) -> DataFrame:
     return messages.where("user_id <> receiver_id")
 
 
-def read_events(
-    spark: SparkSession, feed_path: str, messages_path: str, *, validate: bool = True
-) -> Events:
-    """Read both event tables from Parquet, flat or stored by ``event_date``."""
-    return Events(
-        read_parquet(spark, feed_path, FEED_ACTIONS, validate=validate),
-        read_parquet(spark, messages_path, MESSAGE_ACTIONS, validate=validate),
-    )
+def read_events(spark: SparkSession, feed_path: str, messages_path: str) -> Events:
+    """Read both event tables from Parquet, flat or stored by day, in any of the ``layouts``.
+
+    A missing or mistyped column raises a ``SchemaError``.
+    """
+
+    def read(path: str, declared: StructType) -> DataFrame:
+        found = stored_schema(spark, path) or declared
+        expected = expected_schema(found, declared)
+        check_columns(found, expected, path)
+        return standardised(spark.read.schema(expected).parquet(path))
+
+    return Events(read(feed_path, FEED_ACTIONS), read(messages_path, MESSAGE_ACTIONS))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,20 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """What a glob pattern finds under a folder, as paths relative to it."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, glob = locate(spark, f"{literal_folder}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(glob) or ())
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a job's named result as Parquet, in place of its last version, and read it back."""
     path = f"{folder}/{name}"
@@ -44,10 +60,15 @@ def read_parquet(
     footer, to raise a ``SchemaError`` for a missing or mistyped column instead.
     """
     if validate:
-        try:
-            check_columns(spark.read.parquet(path).schema, schema, path)
-        except AnalysisException as error:
-            holds_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-            if not holds_no_files:
-                raise
+        check_columns(stored_schema(spark, path) or schema, schema, path)
     return spark.read.schema(schema).parquet(path)
+
+
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema in one file's footer, or None for a folder without files."""
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise

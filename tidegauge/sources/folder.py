@@ -20,6 +20,7 @@ TABLES = {
     "alert_rules": schemas.ALERT_RULES,
     "incident_labels": schemas.INCIDENT_LABELS,
     "monitor_polls": schemas.MONITOR_POLLS,
+    "clock_ticks": schemas.CLOCK_TICKS,
 }
 
 

@@ -7,14 +7,16 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.schemas import USER_DAILY, conform
-from tidegauge.sources.files import exists
+from tidegauge.schemas import DATE, USER_DAILY, SchemaError, conform, extend
+from tidegauge.sources.files import exists, matching
 
-PartitionValue = date | int | str
+PartitionValue = date | int | str | None
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,16 @@ class Table:
         folders = [self._folder(value) for value in self.existing(values)]
         return self._read(folders) if folders else self._no_rows()
 
+    def files(self, values: Collection[PartitionValue]) -> set[str]:
+        """The data files of some partitions, as paths relative to the table."""
+        below = "/*" * (len(self.partition_by) - 1) + "/[^_.]*"
+        names = (_folder_name(self.partition_by[0], value) for value in values)
+        return {file for name in names for file in matching(self.spark, self.path, name + below)}
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some files or folders, given as paths relative to the table."""
+        return self._read([f"{self.path}/{path}" for path in paths]) if paths else self._no_rows()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files. Stored files are not touched."""
         self._writer(self._arranged(rows)).mode("append").parquet(self.path)
@@ -69,22 +81,31 @@ class Table:
         The old files stay until all new ones are written, so ``rows`` may come from this table.
         """
         observation = Observation()
-        observed = self._arranged(rows).observe(
-            observation, F.collect_set(self.partition_by[0]).alias("written")
-        )
+        # Inside a struct, a null value is collected like any other.
+        written = F.sort_array(F.collect_set(F.struct(self.partition_by[0]))).alias("written")
+        observed = self._arranged(rows).observe(observation, written)
         writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
-        return sorted(observation.get["written"])
+        return [value for (value,) in observation.get["written"]]
 
     def replace_partitions(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         """Make the named partitions hold their share of ``rows``, even where that is nothing."""
         table = self if len(values) > 1 else replace(self, rebalance=False)
-        named = F.col(self.partition_by[0]).isin(list(values))
-        written = table.overwrite_partitions(rows.where(named))
+        written = table.overwrite_partitions(rows.where(self._is_in(values)))
         # A dynamic overwrite passes over the partitions for which it has no rows.
         for value in self.existing(set(values) - set(written)):
             self.write_partition(self._no_rows(), value)
 
+    def replace_subpartitions(self, rows: DataFrame, value: PartitionValue) -> None:
+        """Make ``rows`` all that is stored under one value of the second partition column."""
+        outer, inner = self.partition_by
+        written = self.overwrite_partitions(rows.withColumn(inner, F.lit(value)))
+        name = _folder_name(inner, value)
+        fresh = {f"{_folder_name(outer, each)}/{name}" for each in written}
+        nothing = self._no_rows().drop(outer, inner)
+        for stale in set(matching(self.spark, self.path, f"{outer}=*/{name}")) - fresh:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{stale}")
+
     def upsert(
         self, rows: DataFrame, key: Sequence[str], values: Collection[PartitionValue]
     ) -> None:
@@ -100,9 +121,12 @@ class Table:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _folder(self, value: PartitionValue) -> str:
-        if not re.fullmatch(r"[\w.-]+", str(value)):
-            raise ValueError(f"{value!r} cannot name a partition: use letters, digits and _.- only")
-        return f"{self.path}/{self.partition_by[0]}={value}"
+        return f"{self.path}/{_folder_name(self.partition_by[0], value)}"
+
+    def _is_in(self, values: Collection[PartitionValue]) -> Column:
+        column = F.col(self.partition_by[0])
+        is_named = column.isin([value for value in values if value is not None])
+        return is_named | column.isNull() if None in values else is_named
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = conform(rows, self.schema)
@@ -116,6 +140,22 @@ class Table:
         return self.spark.range(0).selectExpr(*nulls)
 
 
+def _folder_name(column: str, value: PartitionValue) -> str:
+    if not re.fullmatch(r"[\w.-]+", str(value)):
+        raise ValueError(f"{value!r} cannot name a partition: use letters, digits and _.- only")
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
+def event_table(spark: SparkSession, path: str) -> Table:
+    """An existing table stored by ``event_date`` alone, with every column that its files hold."""
+    stored = spark.read.option("mergeSchema", True).parquet(path)
+    in_days = (re.search("/event_date=[^/]+/[^/]+$", file) for file in stored.inputFiles())
+    if not all(in_days) and not stored.isEmpty():
+        raise SchemaError(f"{path} is not stored by event_date alone")
+    schema = extend(stored.drop("event_date").schema, event_date=DATE)
+    return Table(spark, path, schema, ["event_date"])
+
+
 def fact_table(spark: SparkSession, path: str) -> Table:
     """The per-user fact table, stored by day and created if absent."""
     return Table(spark, path, USER_DAILY, ["event_date"]).create_if_absent()
