@@ -58,8 +58,12 @@ def test_every_dimension_adds_up_to_the_fact_totals(spark, awkward):
 def test_facts_do_not_depend_on_row_order_or_batches(spark, awkward):
     events = load_events(spark, awkward)
     rows = events.timed().combined().repartition(5, F.rand(1))
-    batches = [facts.fact_tallies(part) for part in rows.randomSplit([0.5, 0.5], seed=2)]
-    merged = facts.facts_from_tallies(batches[0].union(batches[1]))
+    first, second = map(facts.contact_tallies, rows.randomSplit([0.5, 0.5], seed=2))
+    pair = ["user_id", "event_date", "receiver_id"]
+    known = first.select(*pair, F.lit(False).alias("is_new"))
+    batches = first.withColumn("is_new", F.lit(True)), second.join(known, pair, "left").fillna(True)
+    deltas = [facts.fact_deltas(batch) for batch in batches]
+    merged = facts.facts_from_deltas(deltas[0].union(deltas[1]))
     assert_same_rows(merged, facts.user_daily(events))
 
 

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import action, at, frame, message, rows_of
-from tests.comparing import assert_matches_sql
-from tidegauge.functions.clock import QUARTER_HOUR
+from tests.building import action, at, data_files, events_of, frame, message, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tidegauge.functions.clock import HOUR, QUARTER_HOUR
+from tidegauge.operators.facts import user_daily
 from tidegauge.plans import live
-from tidegauge.schemas import FEED_ACTIONS, FEED_EVENT, MESSAGE_ACTIONS
+from tidegauge.schemas import BIGINT, DATE, FEED_ACTIONS, FEED_EVENT, MESSAGE_ACTIONS, declare
 from tidegauge.scratch import new_folder
 from tidegauge.sources.events import Events
 from tidegauge.sources.folder import load_events, load_feed, load_messages
 from tidegauge.streaming.alerts import alerts_job, segment_alerts_job
 from tidegauge.streaming.daily import daily_kpis_job, user_daily_job
+from tidegauge.streaming.deltas import DeltaTable
 from tidegauge.streaming.feed import dedup_job, sessions_job
 from tidegauge.streaming.metrics import active_users_job, bucket_metrics_job
 from tidegauge.streaming.replay import replay, replay_events
@@ -76,7 +79,9 @@ def drain_with_a_replayed_batch(job):
 def test_verdicts_do_not_depend_on_batch_boundaries(spark, awkward):
     tables = replay_events(alerts_job, load_events(spark, awkward), deliveries=6)
     assert_matches_sql(tables["buckets"].read(), live.CLOSED_BUCKETS_SQL, awkward)
-    assert_matches_sql(tables["verdicts"].read(), live.CLOSED_VERDICTS_SQL, awkward)
+    verdicts = tables["verdicts"].read().drop("drop_vs_previous")
+    assert_matches_sql(verdicts, live.CLOSED_VERDICTS_SQL, awkward)
+    assert_matches_sql(tables["alerts"].read(), live.LIVE_ALERT_RECORDS_SQL, awkward)
 
 
 @pytest.mark.parametrize(
@@ -104,12 +109,64 @@ def test_a_bucket_waits_for_the_slower_source(spark):
     assert rows_of(closed, "hm", "views") == [("10:00", 1)]
 
 
+@pytest.mark.parametrize("quiet", ["feed", "messages"])
+def test_buckets_close_after_a_restart_although_one_source_stays_quiet(spark, quiet):
+    inbox, busy = Inbox(spark), "feed" if quiet == "messages" else "messages"
+
+    def rows(source, *times):
+        times = [f"29 {clock}" for clock in times]
+        return {source: [action(x, 1) if source == "feed" else message(x, 1, 2) for x in times]}
+
+    first = inbox.deliver(**rows(busy, "10:00"), **rows(quiet, "10:00", "11:00", "15:00"))
+    assert drain(alerts_job(first, inbox.output))["buckets"].read().isEmpty()
+    tables = drain(alerts_job(inbox.deliver(**rows(busy, "15:01")), inbox.output))
+    assert (tables["buckets"].read().count(), tables["verdicts"].read().count()) == (2, 12)
+
+    last = inbox.deliver(**rows(busy, "20:00"), **rows(quiet, "20:00"))
+    buckets = drain(bucket_metrics_job(last, inbox.output))["buckets"].read()
+    counts = rows_of(buckets.where("hm = '15:00'"), "user_feed", "views", "user_message", "message")
+    assert counts == [(1, 1, 1, 1)]
+
+
+def test_an_alert_record_compares_with_a_bucket_from_before_the_restart(spark):
+    inbox = Inbox(spark)
+    calm = [action(at("29 10:00") + n * QUARTER_HOUR, 1) for n in range(4) for _ in range(4)]
+    first = inbox.deliver([*calm, action("29 12:00", 1)], [message("29 20:00", None, 2)])
+    assert drain(alerts_job(first, inbox.output))["verdicts"].read().count() == 4 * 6
+    for feed in ([action("29 14:00", 1)], []):
+        alerts = drain(alerts_job(inbox.deliver(feed), inbox.output))["alerts"].read()
+        text = "Metric views: current value 1.00, drop from the previous value 75.00%"
+        assert rows_of(alerts) == [("views", at("29 12:00"), 1.0, 0.75, text)]
+
+
+@pytest.mark.parametrize("start", [datetime(1969, 12, 31, 23), datetime(1600, 1, 1)])
+def test_events_at_and_before_1970_count_in_every_watermarked_job(spark, start):
+    times = [start + number * QUARTER_HOUR for number in range(5)]
+    feed = [*(action(x, 1) for x in times), action(times[-1], 2, "x"), action(start + 9 * HOUR, 1)]
+    events = events_of(spark, feed, [message(start + 9 * HOUR, 1, 2)])
+
+    def result(job, table):
+        return replay(job, events.feed, deliveries=1)[table].read()
+
+    monitor = replay_events(alerts_job, events, deliveries=1)
+    assert rows_of(monitor["buckets"].read(), "ts", "views") == [(x, 1) for x in times]
+    assert rows_of(monitor["alerts"].read(), "metric", "ts") == [("user_feed", times[-1])]
+    segment_alerts = rows_of(result(segment_alerts_job, "alerts"))
+    assert segment_alerts == [(1, 25, "iOS", "user_feed", times[-1], 2, 1.0, 1.0)]
+    assert result(dedup_job, "events").count() == len(feed)
+    assert rows_of(result(sessions_job, "sessions"), "user_id", "n_events") == [(1, 5), (2, 1)]
+    hours = rows_of(result(active_users_job, "active_users"))
+    assert hours[0][:2] == (start - 3 * QUARTER_HOUR, start + QUARTER_HOUR)
+    assert [x[3:] for x in hours] == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 4), (2, 3), (2, 2)]
+
+
 def test_state_holds_open_buckets_and_a_short_history(spark):
     inbox = Inbox(spark)
     times = [at("29 00:00") + number * QUARTER_HOUR for number in range(60)]
     events = inbox.deliver([action(ts, 1) for ts in times], [message(times[-1], 1, 2)])
     job = alerts_job(events, inbox.output)
-    assert rows_in_state(next(job)) == 5
+    open_feed_buckets, open_message_buckets = 5, 1
+    assert rows_in_state(next(job)) == open_feed_buckets + open_message_buckets
     assert rows_in_state(next(job)) == 6
     state = spark.read.format("statestore").load(f"{inbox.output}/checkpoints/verdicts")
     series = state.selectExpr("explode(value.groupState.recent) AS (metric, recent)")
@@ -175,6 +232,36 @@ def test_kpis_count_a_replayed_batch_once(spark):
     assert rows_of(kpis, "dau_feed", "likes", "views") == [(1, 0, 1), (1, 1, 1)]
 
 
+def test_a_day_of_many_batches_lies_in_few_files(spark):
+    schema, day = declare(event_date=DATE, id=BIGINT), at("29 00:00").date()
+    table = DeltaTable(spark, new_folder(spark, "deltas"), schema)
+    for batch_id in [*range(8), 7, *range(8, 24)]:
+        table.add(frame(spark, [(day, batch_id)], schema), [day], batch_id)
+        assert len(table.read([day]).inputFiles()) == (batch_id + 1).bit_count()
+    assert rows_of(table.read(), "id") == [(number,) for number in range(24)]
+    assert len(data_files(urlparse(table.path).path)) == 5
+
+
+def test_a_batch_writes_facts_only_for_its_own_users(spark):
+    inbox = Inbox(spark)
+    feed, messages = [action("29 10:00", user) for user in range(50)], []
+    stored = drain(user_daily_job(inbox.deliver(feed), inbox.output))["user_daily"].read()
+    for count in range(2, 6):
+        messages.append(message(f"29 11:0{count}", 1, 2))
+        old_files, events = set(stored.inputFiles()), inbox.deliver(messages=messages[-1:])
+        stored = drain(user_daily_job(events, inbox.output))["user_daily"].read()
+        assert len(stored.inputFiles()) == count.bit_count()
+        if count % 2:
+            written = spark.read.parquet(*set(stored.inputFiles()) - old_files)
+            assert rows_of(written, "user_id") == [(1,), (2,)]
+    assert_same_rows(stored, user_daily(events_of(spark, feed, messages)))
+
+
+def test_kpis_do_not_depend_on_batch_boundaries(spark, awkward):
+    tables = replay_events(daily_kpis_job, load_events(spark, awkward), deliveries=7)
+    assert_matches_sql(tables["daily_kpis"].read(), live.ROUNDED_KPIS_SQL, awkward)
+
+
 def test_unanswered_messages_survive_a_replayed_batch_and_leave_no_state(spark):
     inbox = Inbox(spark)
     first = inbox.deliver(messages=[message("29 10:00", 1, 2), message("29 10:00", 1, 3)])
@@ -193,6 +280,29 @@ def test_every_copy_of_an_unanswered_message_is_reported(spark):
     assert drain(unanswered_job(messages, inbox.output))["unanswered"].read().count() == len(copies)
 
 
+def test_the_watchdog_tells_silence_from_lag_and_sees_recovery(spark):
+    def arrivals(first: int, end: int, late: int) -> list[tuple]:
+        times = (at("29 10:00") + timedelta(minutes=n - late) for n in range(first, end))
+        return [action(happened, 1, late=late) for happened in times]
+
+    # The feed is healthy, lagging, silent twice and then healthy again. Messages keep coming.
+    feed = arrivals(0, 15, late=6) + arrivals(15, 30, late=31) + arrivals(60, 90, late=0)
+    messages = [message(row[0], 1, 2, late=6) for row in arrivals(0, 90, late=6)]
+    ticks = [(at("29 10:00") + timedelta(minutes=n),) * 2 for n in range(0, 100, 5)]
+    clock = frame(spark, ticks, "time timestamp_ntz, arrived_at timestamp_ntz")
+
+    def job(feed, messages, clock, output):
+        return watchdog_job(Events(feed, messages), clock, output)
+
+    events = events_of(spark, feed, messages)
+    outages = replay(job, events.feed, events.messages, clock, deliveries=4)["outages"].read()
+    assert rows_of(outages.drop("period_end")) == [
+        ("feed", at("29 10:15"), "lagging", 15, 15),
+        ("feed", at("29 10:30"), "silent", 0, 15),
+        ("feed", at("29 10:45"), "silent", 0, 15),
+    ]
+
+
 def test_the_watchdog_alerts_although_no_event_ever_arrives(spark):
     inbox = Inbox(spark)
     second = timedelta(seconds=1)

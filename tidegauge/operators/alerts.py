@@ -35,7 +35,12 @@ def poll(events: Events, as_of: datetime, rules: Rules = MONITOR_RULES) -> DataF
 
 
 def alert_records(judged: DataFrame, template: str = ALERT_TEMPLATE) -> DataFrame:
-    """One record for each metric whose newest bucket alerts, with the text to send.
+    """One record for each metric whose newest bucket alerts, with the text to send."""
+    return as_alert_records(newest(with_changes(judged)), template)
+
+
+def as_alert_records(verdicts: DataFrame, template: str = ALERT_TEMPLATE) -> DataFrame:
+    """The alerts among verdicts that have their ``drop_vs_previous``, each with ``alert_text``.
 
     The template may use ``{metric}``, ``{ts}``, ``{value}``, ``{low}``, ``{up}`` and ``{drop}``.
     """
@@ -46,7 +51,7 @@ def alert_records(judged: DataFrame, template: str = ALERT_TEMPLATE) -> DataFram
         **{name: two_places(F.col(name)) for name in ("value", "low", "up")},
     }
     text = render(template, fields).alias("alert_text")
-    alerts = newest(with_changes(judged)).where("is_alert")
+    alerts = verdicts.where("is_alert")
     return alerts.select("metric", "ts", "value", "drop_vs_previous", text)
 
 

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tidegauge.functions.numbers import sums
 from tidegauge.functions.reshape import fan_out, segments
@@ -19,14 +20,23 @@ from tidegauge.operators.traffic import count_actions, count_events
 from tidegauge.schemas import (
     ATTRIBUTES,
     FACT_KEY,
-    FEED,
     FEED_MEASURES,
     MEASURES,
     MESSAGE,
     MESSAGE_MEASURES,
+    TIME,
+    USER_DAILY,
+    declare,
 )
 from tidegauge.sources.events import Events, identified
 
+_TYPES = {field.name: field.dataType for field in USER_DAILY}
+
+FACT_DELTAS = declare(
+    **{name: _TYPES[name] for name in (*FACT_KEY, *MEASURES)},
+    sighting=declare(is_message=BooleanType(), time=TIME, **{x: _TYPES[x] for x in ATTRIBUTES}),
+)
+
 
 def user_daily(events: Events) -> DataFrame:
     """One row for each user and day on which they used the feed, wrote or were written to.
@@ -34,40 +44,45 @@ def user_daily(events: Events) -> DataFrame:
     ``users_sent`` and ``users_received`` count distinct known people. Gender, age and OS are those
     of the user's earliest feed row that day, else of their earliest sent message, else null.
     """
-    return _both_sources(_feed_tallies(events.feed), _message_tallies(events.messages))
+    feed, messages = _feed_parts(events.feed), _message_parts(events.messages)
+    return facts_from_deltas(feed.unionByName(messages, allowMissingColumns=True))
 
 
 def feed_user_daily(feed: DataFrame) -> DataFrame:
     """The feed's half of ``user_daily``: attributes, likes and views."""
-    return _add_up(_feed_parts(_feed_tallies(feed)), FEED_MEASURES)
+    return facts_from_deltas(_feed_parts(feed), FEED_MEASURES)
 
 
 def message_user_daily(messages: DataFrame) -> DataFrame:
     """The messenger's half of ``user_daily``: messages and contacts in both directions."""
-    return _add_up(_message_parts(_message_tallies(messages)), MESSAGE_MEASURES)
+    return facts_from_deltas(_message_parts(messages), MESSAGE_MEASURES)
+
+
+def contact_tallies(rows: DataFrame) -> DataFrame:
+    """Condense combined events to one row per user, day and receiver. The feed's has none."""
+    first = F.min(sighting(F.col("source") == MESSAGE)).alias("sighting")
+    return rows.groupBy(*FACT_KEY, "receiver_id").agg(first, *count_events())
 
 
-def fact_tallies(rows: DataFrame) -> DataFrame:
-    """Condense combined events to what ``facts_from_tallies`` needs.
+def fact_deltas(tallies: DataFrame) -> DataFrame:
+    """What ``contact_tallies`` add to the fact table. Only a pair that ``is_new`` adds a contact.
 
-    Fact rows of separate batches cannot be added up, because their contacts overlap. Tallies can.
+    Deltas of separate batches can therefore be added up, which their fact rows cannot.
     """
-    keys = [*FACT_KEY, "source", "receiver_id", *ATTRIBUTES]
-    return rows.groupBy(*keys).agg(F.min("time").alias("time"), *count_events())
+    feed = tallies.where("user_id IS NOT NULL AND feed_rows > 0").select(*FACT_KEY, *FEED_MEASURES)
+    return sum_deltas(feed.unionByName(_both_ends(tallies, "is_new"), allowMissingColumns=True))
 
 
-def facts_from_tallies(tallies: DataFrame) -> DataFrame:
-    """The ``user_daily`` rows of all events behind any number of ``fact_tallies``."""
-    source = F.col("source")
-    return _both_sources(
-        identified(tallies.where(source == FEED)), tallies.where(source == MESSAGE)
-    )
+def sum_deltas(deltas: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One delta per user and day: the earliest ``sighting`` and the sum of each measure."""
+    return deltas.groupBy(*FACT_KEY).agg(F.min("sighting").alias("sighting"), *sums(*measures))
 
 
-def affected_keys(rows: DataFrame) -> DataFrame:
-    """The fact rows that combined events, or their tallies, have a bearing on."""
-    parties = F.explode(F.array("user_id", "receiver_id")).alias("user_id")
-    return rows.select(parties, "event_date").dropna().distinct()
+def facts_from_deltas(deltas: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The fact rows that any number of deltas add up to."""
+    attributes = (f"sighting.{name}" for name in ATTRIBUTES)
+    totals = sum_deltas(deltas, measures)
+    return totals.select(*FACT_KEY, *attributes, *measures).fillna(0, list(measures))
 
 
 def fact_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -106,46 +121,34 @@ def sighting(is_message: Column) -> Column:
     return F.struct(is_message.alias("is_message"), "time", *ATTRIBUTES)
 
 
-def _feed_tallies(feed: DataFrame) -> DataFrame:
+def _feed_parts(feed: DataFrame) -> DataFrame:
     # With the attributes in the key, the large table needs only a hash aggregate. Picking the
     # smallest sighting takes a sort, which then sees about one row per user and day.
-    by_attributes = identified(feed).groupBy(*FACT_KEY, *ATTRIBUTES)
-    return by_attributes.agg(F.min("time").alias("time"), *count_actions())
-
-
-def _message_tallies(messages: DataFrame) -> DataFrame:
-    return messages.where(F.isnotnull("time")).withColumn("messages", F.lit(1))
+    return (
+        identified(feed)
+        .groupBy(*FACT_KEY, *ATTRIBUTES)
+        .agg(F.min("time").alias("time"), *count_actions())
+        .select(*FACT_KEY, sighting(F.lit(False)).alias("sighting"), *FEED_MEASURES)
+    )
 
 
-def _feed_parts(tallies: DataFrame) -> DataFrame:
-    return tallies.select(*FACT_KEY, sighting(F.lit(False)).alias("sighting"), *FEED_MEASURES)
+def _message_parts(messages: DataFrame) -> DataFrame:
+    pairs = messages.where(F.isnotnull("time")).groupBy("user_id", "receiver_id", "event_date")
+    first = F.min(sighting(F.lit(True))).alias("sighting")
+    return _both_ends(pairs.agg(F.count("*").alias("messages"), first))
 
 
-def _message_parts(tallies: DataFrame) -> DataFrame:
-    pairs = tallies.groupBy("user_id", "receiver_id", "event_date").agg(
-        F.sum("messages").alias("messages"), F.min(sighting(F.lit(True))).alias("sighting")
-    )
+def _both_ends(pairs: DataFrame, is_contact: str = "true") -> DataFrame:
     nothing = dict.fromkeys(["sighting", *MESSAGE_MEASURES], "NULL")
     sender = nothing | {
         "user_id": "user_id",
         "sighting": "sighting",
         "messages_sent": "messages",
-        "users_sent": "int(receiver_id IS NOT NULL)",
+        "users_sent": f"int({is_contact} AND receiver_id IS NOT NULL)",
     }
     receiver = nothing | {
         "user_id": "receiver_id",
         "messages_received": "messages",
-        "users_received": "int(user_id IS NOT NULL)",
+        "users_received": f"int({is_contact} AND user_id IS NOT NULL)",
     }
     return pairs.select("event_date", fan_out([sender, receiver])).where(F.isnotnull("user_id"))
-
-
-def _both_sources(feed_tallies: DataFrame, message_tallies: DataFrame) -> DataFrame:
-    feed, messages = _feed_parts(feed_tallies), _message_parts(message_tallies)
-    return _add_up(feed.unionByName(messages, allowMissingColumns=True), MEASURES)
-
-
-def _add_up(parts: DataFrame, measures: Sequence[str]) -> DataFrame:
-    totals = parts.groupBy(*FACT_KEY).agg(F.min("sighting").alias("sighting"), *sums(*measures))
-    attributes = (f"sighting.{name}" for name in ATTRIBUTES)
-    return totals.select(*FACT_KEY, *attributes, *measures).fillna(0, list(measures))

@@ -44,17 +44,18 @@ def merge_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     return tallies.groupBy("user_id", *by).agg(*sums(*TALLIES))
 
 
-def total_traffic(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def total_traffic(tallies: DataFrame, by: Sequence[str], is_counted: str = "true") -> DataFrame:
     """``feed_users``, ``views``, ``likes``, ``message_users`` and ``messages`` of each group.
 
-    Events without a user make their group exist, but add to none of its counts.
+    Events without a user make their group exist, but add to none of its counts. A tally that fails
+    the SQL condition ``is_counted`` adds its events, but not its user.
     """
     known = "user_id IS NOT NULL"
     return tallies.groupBy(*by).agg(
-        count_if(f"{known} AND feed_rows > 0", "feed_users"),
+        count_if(f"{known} AND {is_counted} AND feed_rows > 0", "feed_users"),
         sum_if(known, "views"),
         sum_if(known, "likes"),
-        count_if(f"{known} AND messages > 0", "message_users"),
+        count_if(f"{known} AND {is_counted} AND messages > 0", "message_users"),
         sum_if(known, "messages"),
     )
 

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.plans.journeys import SESSIONS_SQL
-from tidegauge.plans.monitoring import ALERT_HISTORY_SQL, BUCKET_METRICS_SQL, SEGMENT_ALERTS_SQL
+from tidegauge.plans.monitoring import (
+    ALERT_HISTORY_SQL,
+    ALERT_TEXT_SQL,
+    BUCKET_METRICS_SQL,
+    SEGMENT_ALERTS_SQL,
+)
+from tidegauge.plans.quality import ALL_EVENTS_SQL
 from tidegauge.plans.reporting import DAILY_KPIS_SQL
 from tidegauge.schemas import FEED_EVENT
-from tidegauge.sources.folder import load_events, load_feed, load_messages
+from tidegauge.sources.events import Events
+from tidegauge.sources.folder import load_events, load_feed, load_messages, load_table
 from tidegauge.streaming.alerts import alerts_job, segment_alerts_job
 from tidegauge.streaming.daily import daily_kpis_job, user_daily_job
 from tidegauge.streaming.feed import dedup_job, sessions_job
 from tidegauge.streaming.metrics import active_users_job, bucket_metrics_job
 from tidegauge.streaming.replay import replay, replay_events
+from tidegauge.streaming.runner import Job
 from tidegauge.streaming.unanswered import unanswered_job
+from tidegauge.streaming.watchdog import watchdog_job
 
 _PUNCTUAL_SQL = "abs(epoch(arrived_at - time)) <= 1800"
 
@@ -53,7 +62,21 @@ CLOSED_VERDICTS_SQL = _on_kept_rows_sql(f"FROM ({ALERT_HISTORY_SQL}) WHERE {_CLO
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each metric of each closed quarter hour, against its recent history."""
-    return replay_events(alerts_job, load_events(spark, data_dir))["verdicts"].read()
+    verdicts = replay_events(alerts_job, load_events(spark, data_dir))["verdicts"].read()
+    return verdicts.drop("drop_vs_previous")
+
+
+LIVE_ALERT_RECORDS_SQL = f"""
+SELECT metric, ts, value,
+       1 - value / nullif(lag(value) OVER (PARTITION BY metric ORDER BY ts), 0) AS drop_vs_previous,
+       {ALERT_TEXT_SQL} AS alert_text
+FROM ({CLOSED_VERDICTS_SQL}) QUALIFY is_alert
+"""
+
+
+def stream_alert_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A record of each breach on the live streams, with its drop and the message to send."""
+    return replay_events(alerts_job, load_events(spark, data_dir))["alerts"].read()
 
 
 CLOSED_SEGMENT_ALERTS_SQL = _on_kept_feed_sql(f"""
@@ -135,3 +158,32 @@ def stream_unanswered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that got no answer within an hour."""
     tables = replay(unanswered_job, load_messages(spark, data_dir))
     return tables["unanswered"].read().drop("batch_id")
+
+
+OUTAGES_SQL = f"""
+WITH arrivals AS (
+    SELECT source, arrived_at, {_PUNCTUAL_SQL} AS is_punctual FROM ({ALL_EVENTS_SQL})
+    UNION ALL
+    SELECT NULL, ticked_at, NULL FROM clock_ticks
+)
+SELECT watched AS source, time_bucket(INTERVAL 15 MINUTE, arrived_at) AS period_start,
+       period_start + INTERVAL 15 MINUTE AS period_end,
+       if(count(*) FILTER (a.source = watched) = 0, 'silent', 'lagging') AS status,
+       count(*) FILTER (a.source = watched) AS own_rows,
+       count(*) FILTER (a.source <> watched) AS other_rows
+FROM arrivals a, (VALUES ('feed'), ('message')) t(watched)
+WHERE period_start + INTERVAL 20 MINUTE <= (SELECT max(arrived_at) FROM arrivals)
+GROUP BY watched, period_start HAVING count(*) FILTER (a.source = watched AND is_punctual) = 0
+"""
+
+
+def stream_silence_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter hours in which a source was silent or lagging, by the store's recorded clock."""
+
+    def job(feed: DataFrame, messages: DataFrame, clock: DataFrame, output: str) -> Job:
+        return watchdog_job(Events(feed, messages), clock, output)
+
+    events = load_events(spark, data_dir)
+    ticks = load_table(spark, data_dir, "clock_ticks")
+    ticks = ticks.selectExpr("ticked_at AS time", "ticked_at AS arrived_at")
+    return replay(job, events.feed, events.messages, ticks)["outages"].read()

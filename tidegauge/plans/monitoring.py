@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.anomaly_monitor import run_anomaly_monitor
-from tidegauge.operators import alerts, backtest, buckets, detector, polls
+from tidegauge.operators import alerts, backtest, buckets, detector, incidents, polls
 from tidegauge.operators.detector import VERDICT
 from tidegauge.plans.defaults import AS_OF
 from tidegauge.plans.quality import ALL_EVENTS_SQL
@@ -210,12 +210,14 @@ def latest_verdicts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return verdicts.select("metric", "ts", *VERDICT)
 
 
+ALERT_TEXT_SQL = """
+'Metric ' || metric
+|| ': current value ' || coalesce(value::VARCHAR::DECIMAL(30, 2)::VARCHAR, 'n/a')
+|| ', drop from the previous value '
+|| coalesce((drop_vs_previous * 100)::VARCHAR::DECIMAL(30, 2) || '%', 'n/a')
+"""
 ALERT_RECORDS_SQL = f"""
-SELECT metric, ts, value, drop_vs_previous,
-       'Metric ' || metric
-       || ': current value ' || coalesce(value::VARCHAR::DECIMAL(30, 2)::VARCHAR, 'n/a')
-       || ', drop from the previous value '
-       || coalesce((drop_vs_previous * 100)::VARCHAR::DECIMAL(30, 2) || '%', 'n/a') AS alert_text
+SELECT metric, ts, value, drop_vs_previous, {ALERT_TEXT_SQL} AS alert_text
 FROM ({_changes_sql(_POLL_SQL)})
 QUALIFY ts = max(ts) OVER () AND is_alert
 """
@@ -398,3 +400,35 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "alert_rules"),
         load_table(spark, data_dir, "incident_labels"),
     )
+
+
+INCIDENT_IMPACT_SQL = f"""
+WITH events AS ({ALL_EVENTS_SQL}), noted AS (
+    FROM incident_labels WHERE source IN ('feed', 'message') AND ended_at > started_at
+), shifted AS (
+    SELECT incident_id, source, back,
+           started_at - back * INTERVAL 1 DAY AS since, ended_at - back * INTERVAL 1 DAY AS until
+    FROM noted, range(8) t(back)
+), windows AS (
+    FROM shifted w
+    WHERE back = 0 OR since >= (SELECT min(time) FROM events e WHERE e.source = w.source)
+        AND NOT EXISTS (
+            FROM noted n WHERE n.source = w.source AND n.started_at < until AND n.ended_at > since
+        )
+), counts AS (
+    SELECT incident_id, w.source, back, count(user_id) AS n, count(DISTINCT user_id) AS users
+    FROM windows w LEFT JOIN events e ON e.source = w.source AND time >= since AND time < until
+    GROUP BY ALL
+)
+SELECT incident_id, source, max(n) FILTER (back = 0) AS n_events,
+       max(users) FILTER (back = 0) AS n_users, (count(*) - 1)::INT AS n_baselines,
+       median(n) FILTER (back > 0) AS usual_events, median(users) FILTER (back > 0) AS usual_users,
+       usual_events - n_events AS events_lost, usual_users - n_users AS users_lost
+FROM counts GROUP BY incident_id, source
+"""
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events and users that each noted incident cost or added, against calm earlier days."""
+    labels = load_table(spark, data_dir, "incident_labels")
+    return incidents.incident_impact(load_events(spark, data_dir), labels)

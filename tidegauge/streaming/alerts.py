@@ -1,8 +1,8 @@
 """The anomaly detector on live streams.
 
-Spark allows no custom state after an aggregation, so each job has two queries. The first appends
-closed buckets to a table. The second reads that table as a stream, whole batches at a time and thus
-in time order, and judges each bucket against the few values that its series keeps as state.
+Spark allows no custom state after an aggregation, so each job has several queries. The first
+appends closed buckets to a table. The second reads that table as a stream, whole batches at a time
+and thus in time order, and judges each bucket against the few values its series keeps as state.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, MapType
 
+from tidegauge.functions.clock import from_instant, to_instant
+from tidegauge.functions.numbers import finite, relative_drop
+from tidegauge.operators.alerts import ALERT_TEMPLATE, as_alert_records
 from tidegauge.operators.buckets import metric_series
 from tidegauge.operators.detector import (
     COUNT_RULE,
@@ -44,13 +47,23 @@ _STATE = declare(recent=MapType(STRING, ArrayType(DOUBLE)))
 
 
 def alerts_job(
-    events: Events, output: str, rules: Rules = MONITOR_RULES, tolerance: timedelta = TOLERANCE
+    events: Events,
+    output: str,
+    rules: Rules = MONITOR_RULES,
+    tolerance: timedelta = TOLERANCE,
+    template: str = ALERT_TEMPLATE,
 ) -> Job:
-    """Fill ``buckets`` with the six metrics and ``verdicts`` with a verdict on each."""
+    """Fill ``buckets`` with the six metrics and ``verdicts`` with a verdict on each.
+
+    ``alerts`` gets one record for each breach, with the text to send.
+    """
     (buckets,) = bucket_metrics_job(events, output, tolerance)
     yield buckets
     judged = judge_stream(metric_series(_follow(buckets), metrics=rules), rules)
-    yield Sink.appending(judged.select("metric", "ts", *VERDICT), f"{output}/verdicts")
+    columns = ["metric", "ts", *VERDICT, "drop_vs_previous"]
+    verdicts = Sink.appending(judged.select(*columns), f"{output}/verdicts")
+    yield verdicts
+    yield Sink.appending(as_alert_records(_follow(verdicts), template), f"{output}/alerts")
 
 
 def segment_alerts_job(
@@ -82,7 +95,7 @@ def judge_stream(series: DataFrame, rules: Rules, by: Sequence[str] = ()) -> Dat
     """The streaming form of ``detector.judge``, for series whose batches come in time order.
 
     A series' state is its last ``Rule.memory`` values. The series of one segment share a state row,
-    because each row costs a call into Python.
+    because each row costs a call into Python. Each row also gets its ``drop_vs_previous``.
     """
     settings = {
         metric: (rule.fence_factor, rule.history_rows, rule.rows_before)
@@ -95,25 +108,34 @@ def judge_stream(series: DataFrame, rules: Rules, by: Sequence[str] = ()) -> Dat
         rows = pd.concat(chunks).sort_values("ts")
         metrics, values = rows["metric"].to_numpy(), rows["value"].to_numpy(float)
         recent = dict(state.get[0]) if state.exists else {}
-        bands = np.full((2, len(rows)), np.nan)
+        bands, previous = np.full((2, len(rows)), np.nan), np.full(len(rows), np.nan)
         for metric in settings.keys() & set(metrics):
             fence_factor, history_rows, rows_before = settings[metric]
             memory, in_series = history_rows + rows_before, metrics == metric
             known = np.concatenate([recent.get(metric, [np.nan] * memory), values[in_series]])
             bands[:, in_series] = _bands(known, fence_factor, history_rows, rows_before)
+            previous[in_series] = known[memory - 1 : -1]
             recent[metric] = known[-memory:].tolist()
         state.update((recent,))
         rows["low"], rows["up"] = bands
+        rows["previous"] = previous
         yield rows
 
-    banded = series.groupBy(*(by or ["metric"])).applyInPandasWithState(
+    # Times pass through pandas as numbers, because its own reach only from 1677 to 2262.
+    numbered = series.withColumn("ts", F.unix_micros(to_instant(F.col("ts"))))
+    banded = numbered.groupBy(*(by or ["metric"])).applyInPandasWithState(
         add_bands,
-        extend(series.schema, low=DOUBLE, up=DOUBLE),
+        extend(numbered.schema, low=DOUBLE, up=DOUBLE, previous=DOUBLE),
         _STATE,
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    return with_verdicts(banded)
+    return (
+        with_verdicts(banded)
+        .withColumn("ts", from_instant(F.timestamp_micros("ts")))
+        .withColumn("drop_vs_previous", relative_drop("value", finite("previous")))
+        .drop("previous")
+    )
 
 
 def _bands(

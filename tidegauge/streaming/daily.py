@@ -1,8 +1,8 @@
 """Daily tables kept current from live streams, however late an event comes.
 
-With no limit on lateness, streaming state could never be dropped. So each micro-batch is condensed
-to tallies that are filed under its id, and the rows it bears on are rebuilt from all tallies of
-their days. A batch that is replayed after a failure overwrites its own tallies, and counts once.
+With no limit on lateness, streaming state could never be dropped. So each job keeps a table of the
+keys that each day has seen. A micro-batch looks its own keys up there, which makes even distinct
+counts plain sums, and adds its deltas. Nothing that earlier batches counted is computed again.
 """
 
 from __future__ import annotations
@@ -10,65 +10,87 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.operators.facts import affected_keys, fact_tallies, facts_from_tallies
+from tidegauge.functions.numbers import sums
+from tidegauge.operators.facts import (
+    FACT_DELTAS,
+    contact_tallies,
+    fact_deltas,
+    facts_from_deltas,
+    sum_deltas,
+)
 from tidegauge.operators.kpis import REPORT_CR_PLACES, as_kpis
-from tidegauge.operators.traffic import merge_tallies, total_traffic, user_tallies
-from tidegauge.schemas import BIGINT, DAILY_KPIS, FACT_KEY, extend
-from tidegauge.scratch import Snapshot
+from tidegauge.operators.skew import Lookup
+from tidegauge.operators.traffic import total_traffic, user_tallies
+from tidegauge.schemas import DAILY_KPIS, FACT_KEY
+from tidegauge.scratch import scratch_scope, stored
 from tidegauge.sources.events import Events
-from tidegauge.sources.tables import Table, fact_table
+from tidegauge.sources.tables import Table
+from tidegauge.streaming.deltas import DeltaTable, Step
 from tidegauge.streaming.runner import Job, Sink
 
 _DAY = ["event_date"]
 
 
+def live_facts(spark: SparkSession, output: str) -> DeltaTable:
+    """The fact table that ``user_daily_job`` keeps. Its ``read`` gives one row per user and day."""
+    return DeltaTable(spark, f"{output}/user_daily", FACT_DELTAS, sum_deltas, facts_from_deltas)
+
+
 def user_daily_job(events: Events, output: str) -> Job:
     """Keep the fact table ``user_daily`` current, upserting the users and days of each batch."""
-    facts = fact_table(events.spark, f"{output}/user_daily")
+    rows, facts = events.timed().combined(), live_facts(events.spark, output)
 
-    def publish(tallies: Table, days: Sequence[date], batch_id: int) -> None:
-        old_days = facts.existing(days)
-        if old_days:
-            rows = tallies.read_partitions(old_days)
-            affected = affected_keys(rows.where(F.col("batch_id") == batch_id))
-            fresh = Snapshot(facts_from_tallies(rows).join(affected, list(FACT_KEY), "left_semi"))
-            facts.upsert(fresh.rows, FACT_KEY, old_days)
-            fresh.discard()
-        # This also rebuilds a day that was lost when a job died while swapping its files.
-        if new_days := set(days) - set(old_days):
-            facts.overwrite_partitions(facts_from_tallies(tallies.read_partitions(new_days)))
+    def publish(tallies: DataFrame, days: Sequence[date], batch_id: int) -> None:
+        facts.add(fact_deltas(tallies), days, batch_id)
 
-    yield _tallying_sink(events, facts, fact_tallies, publish)
+    pair = [*FACT_KEY, "receiver_id"]
+    yield Sink(rows, facts, _writer(rows, contact_tallies, pair, f"{facts.path}_pairs", publish))
 
 
 def daily_kpis_job(events: Events, output: str) -> Job:
     """Keep ``daily_kpis`` current, inserting or replacing the row of each date in each batch."""
+    rows = events.timed().combined()
     kpis = Table(events.spark, f"{output}/daily_kpis", DAILY_KPIS, ["date"]).create_if_absent()
 
-    def publish(tallies: Table, days: Sequence[date], _: int) -> None:
-        totals = total_traffic(merge_tallies(tallies.read_partitions(days), _DAY), _DAY)
-        kpis.overwrite_partitions(as_kpis(totals, cr_places=REPORT_CR_PLACES))
+    def tally(batch: DataFrame) -> DataFrame:
+        return user_tallies(batch, [*_DAY, "source"])
 
-    yield _tallying_sink(events, kpis, lambda rows: user_tallies(rows, _DAY), publish)
+    def add_up(deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy(*_DAY).agg(*sums(*deltas.drop(*_DAY).columns))
 
+    schema = total_traffic(tally(rows), _DAY).schema
+    totals = DeltaTable(events.spark, f"{kpis.path}_totals", schema, add_up)
 
-def _tallying_sink(
-    events: Events,
-    target: Table,
-    tally: Callable[[DataFrame], DataFrame],
-    publish: Callable[[Table, Sequence[date], int], None],
-) -> Sink:
-    """A sink that files each batch's tallies, then tells ``publish`` which days they touch."""
-    rows = events.timed().combined()
-    schema = extend(tally(rows).schema, batch_id=BIGINT)
-    tallies = Table(events.spark, f"{target.path}_tallies", schema, ["event_date", "batch_id"])
+    def publish(tallies: DataFrame, days: Sequence[date], batch_id: int) -> None:
+        totals.add(total_traffic(tallies, _DAY, is_counted="is_new"), days, batch_id)
+        kpis.overwrite_partitions(as_kpis(totals.read(days), cr_places=REPORT_CR_PLACES))
+
+    user = [*FACT_KEY, "source"]
+    yield Sink(rows, kpis, _writer(rows, tally, user, f"{kpis.path}_users", publish))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        days = tallies.overwrite_partitions(tally(batch).withColumn("batch_id", F.lit(batch_id)))
-        if days:
-            publish(tallies, days, batch_id)
 
-    return Sink(rows, target, write_batch)
+def _writer(
+    rows: DataFrame,
+    tally: Step,
+    key: list[str],
+    seen_path: str,
+    publish: Callable[[DataFrame, Sequence[date], int], None],
+) -> Callable[[DataFrame, int], None]:
+    """Hands each batch's tallies to ``publish``, with whether their ``key`` ``is_new``."""
+    seen = DeltaTable(rows.sparkSession, seen_path, rows.select(*key).schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tallies = Lookup(tally(batch), days=F.collect_set("event_date"))
+        if days := tallies.stats["days"]:
+            known = seen.read(days, before=batch_id).join(tallies.side, key, "left_semi")
+            looked_up = tallies.rows.join(known.withColumn("is_new", F.lit(False)), key, "left")
+            with scratch_scope():
+                marked = stored(looked_up.fillna(True, "is_new"))
+                seen.add(marked.where("is_new").select(*key).dropna(), days, batch_id)
+                publish(marked, days, batch_id)
+        tallies.discard()
+
+    return write_batch

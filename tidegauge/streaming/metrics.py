@@ -9,15 +9,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import HOUR, QUARTER_HOUR, duration, from_instant
+from tidegauge.functions.clock import HOUR, QUARTER_HOUR, duration, from_stream_time
 from tidegauge.operators.buckets import as_metrics, with_clock_labels
-from tidegauge.operators.traffic import traffic
+from tidegauge.operators.traffic import total_traffic, user_tallies
+from tidegauge.schemas import FEED, MESSAGE, STRING, TIME, declare
 from tidegauge.sources.events import Events, identified
-from tidegauge.streaming.runner import Job, Sink
-from tidegauge.streaming.sources import TOLERANCE, punctual
+from tidegauge.sources.files import make_folder, matching
+from tidegauge.streaming.runner import Job, Sink, checkpoint_of
+from tidegauge.streaming.sources import TOLERANCE, punctual, read_stream
+
+_REMINDERS = declare(source=STRING, time=TIME, arrived_at=TIME)
+
+# Spark numbers a query's stateful steps from its end, so this is the tally per user.
+_TALLY_OPERATOR = 1
 
 
 def closed_buckets(
@@ -25,18 +32,43 @@ def closed_buckets(
 ) -> DataFrame:
     """The monitor's metrics from combined, punctual events, for each group of ``by``."""
     windowed = rows.withColumn("bucket", F.window("event_time", duration(width)))
-    totals = traffic(windowed, [*by, "bucket"])
-    return as_metrics(totals, [*by, from_instant(F.col("bucket.start")).alias("ts")])
+    totals = total_traffic(user_tallies(windowed, [*by, "source", "bucket"]), [*by, "bucket"])
+    return as_metrics(totals, [*by, from_stream_time(F.col("bucket.start")).alias("ts")])
 
 
 def bucket_metrics_job(events: Events, output: str, tolerance: timedelta = TOLERANCE) -> Job:
     """Fill ``buckets`` with the six metrics of each quarter hour.
 
     Each source has its own watermark, and a bucket closes when both have passed it. A source that
-    lags therefore delays the buckets, and is never counted short.
+    lags therefore delays the buckets, and is never counted short. The wait is rounded up to whole
+    buckets, so a source's newest bucket says all there is to know about its progress.
+    """
+    table = f"{output}/buckets"
+    reminders = _reminders(events.spark, checkpoint_of(table), f"{output}/reminders")
+
+    def watermarked(stream: DataFrame, source: str) -> DataFrame:
+        own = reminders.where(F.col("source") == source).drop("source")
+        rows = stream.unionByName(own, allowMissingColumns=True)
+        return punctual(rows, tolerance, extra_wait=-2 * tolerance % QUARTER_HOUR)
+
+    rows = Events(watermarked(events.feed, FEED), watermarked(events.messages, MESSAGE)).combined()
+    yield Sink.appending(with_clock_labels(closed_buckets(rows)), table)
+
+
+def _reminders(spark: SparkSession, checkpoint: str, folder: str) -> DataFrame:
+    """A stream that tells a restarted query how far each source had come.
+
+    Spark saves only the least of the sources' watermarks, so buckets would wait until both deliver
+    again. But a source's newest bucket is always still open, and so in the saved state. An event
+    there without a user restores that source's watermark and adds to no count.
     """
-    rows = events.transform(lambda stream: punctual(stream, tolerance)).combined()
-    yield Sink.appending(with_clock_labels(closed_buckets(rows)), f"{output}/buckets")
+    make_folder(spark, folder)
+    if matching(spark, f"{checkpoint}/commits", "[0-9]*"):
+        state = spark.read.format("statestore").option("operatorId", _TALLY_OPERATOR)
+        newest = from_stream_time(F.max("key.bucket.start")).alias("time")
+        progress = state.load(checkpoint).groupBy("key.source").agg(newest)
+        progress.withColumn("arrived_at", F.col("time")).write.mode("append").parquet(folder)
+    return read_stream(spark, folder, _REMINDERS)
 
 
 def active_users_job(
@@ -55,8 +87,8 @@ def active_users_job(
         .groupBy("period", "os")
         .agg(F.count("*").alias("active_users"), F.sum("n_events").alias("n_events"))
         .select(
-            from_instant(F.col("period.start")).alias("window_start"),
-            from_instant(F.col("period.end")).alias("window_end"),
+            from_stream_time(F.col("period.start")).alias("window_start"),
+            from_stream_time(F.col("period.end")).alias("window_end"),
             "os",
             "active_users",
             "n_events",

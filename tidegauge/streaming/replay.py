@@ -20,7 +20,7 @@ from tidegauge.scratch import new_folder
 from tidegauge.sources.events import Events
 from tidegauge.sources.tables import Table
 from tidegauge.streaming.runner import Job, Sink, drain
-from tidegauge.streaming.sources import is_punctual, read_stream
+from tidegauge.streaming.sources import read_stream
 
 DELIVERIES = 2
 
@@ -67,20 +67,11 @@ def _sized(sink: Sink) -> Sink:
 
 
 def _cuts(tables: Sequence[DataFrame], deliveries: int) -> list[datetime]:
-    """Evenly spaced arrival times that separate the deliveries.
-
-    After a restart Spark advances a watermark over several streams only once each has delivered
-    again. The cuts therefore leave every table's newest event to the last delivery.
-    """
+    """Evenly spaced arrival times that separate the deliveries."""
     if deliveries < 2:
         return []
-    spans = (
-        table.where(is_punctual()).agg(
-            F.min("arrived_at").alias("first"), F.max_by("arrived_at", "time").alias("last")
-        )
-        for table in tables
-    )
-    first, last = reduce(lambda a, b: a.union(b), spans).agg(F.min("first"), F.min("last")).first()
+    arrivals = reduce(lambda a, b: a.union(b), (table.select("arrived_at") for table in tables))
+    first, last = arrivals.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     if first is None:
         return []
     return [first + (last - first) * number / deliveries for number in range(1, deliveries)]

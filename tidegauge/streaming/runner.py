@@ -18,6 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegauge.functions.clock import duration
 from tidegauge.session import setting
 from tidegauge.sources.tables import Table
+from tidegauge.streaming.deltas import DeltaTable
+
+
+def checkpoint_of(table_path: str) -> str:
+    """Where the query that fills a table keeps its checkpoint."""
+    output, _, name = table_path.rpartition("/")
+    return f"{output}/checkpoints/{name}"
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,7 @@ class Sink:
     """
 
     rows: DataFrame
-    table: Table
+    table: Table | DeltaTable
     write_batch: Callable[[DataFrame, int], None] | None = None
     mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
@@ -50,9 +57,8 @@ class Sink:
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start the query with the given ``DataStreamWriter.trigger`` arguments."""
-        output = self.table.path.rpartition("/")[0]
         writer = self.rows.writeStream.outputMode(self.mode).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{output}/checkpoints/{self.name}")
+        writer = writer.option("checkpointLocation", checkpoint_of(self.table.path))
         if self.write_batch is None:
             writer = writer.format("parquet").option("path", self.table.path)
         else:
@@ -72,7 +78,7 @@ def start(job: Iterable[Sink], every: timedelta = timedelta(minutes=1)) -> list[
     return [sink.start(processingTime=duration(every)) for sink in job]
 
 
-def drain(job: Iterable[Sink]) -> dict[str, Table]:
+def drain(job: Iterable[Sink]) -> dict[str, Table | DeltaTable]:
     """Run a job's queries in turn on what has arrived so far, and return their tables by name."""
     tables = {}
     for sink in job:

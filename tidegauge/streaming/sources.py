@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.functions.clock import HALF_HOUR, duration, from_instant, to_instant
+from tidegauge.functions.clock import HALF_HOUR, duration, from_instant, to_stream_time
 from tidegauge.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from tidegauge.sources.events import Events, with_event_date
 
@@ -53,5 +53,8 @@ def punctual(
     so the watermark trails by twice the tolerance. No punctual row is ever behind it, which is why
     results do not depend on batch boundaries, and a device with a wrong clock cannot push it ahead.
     """
-    kept = rows.where(is_punctual(tolerance)).withColumn("event_time", to_instant(F.col("time")))
-    return kept.withWatermark("event_time", duration(2 * tolerance + extra_wait))
+    return (
+        rows.where(is_punctual(tolerance))
+        .withColumn("event_time", to_stream_time(F.col("time")))
+        .withWatermark("event_time", duration(2 * tolerance + extra_wait))
+    )

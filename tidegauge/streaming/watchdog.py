@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.clock import QUARTER_HOUR, duration, from_instant, to_instant
+from tidegauge.functions.clock import QUARTER_HOUR, duration, from_stream_time, to_stream_time
 from tidegauge.operators.quality import each_source_beside_the_other
 from tidegauge.operators.traffic import count_events
+from tidegauge.schemas import FEED, MESSAGE
 from tidegauge.sources.events import Events
 from tidegauge.streaming.runner import Job, Sink
-from tidegauge.streaming.sources import is_punctual
+from tidegauge.streaming.sources import TOLERANCE, is_punctual
 
 GRACE = timedelta(minutes=5)
 
@@ -23,29 +24,38 @@ def watchdog_job(
     output: str,
     width: timedelta = QUARTER_HOUR,
     grace: timedelta = GRACE,
+    tolerance: timedelta = TOLERANCE,
 ) -> Job:
-    """Append to ``silences`` a row for each source and period in which it gave no sign of life.
+    """Append to ``outages`` a row for each source and period of arrival in which it was not well.
+
+    Its ``status`` is ``silent`` if nothing arrived. It is ``lagging`` if ``own_rows`` did, but none
+    within ``tolerance`` of its time, so that the live monitors counted nothing. ``other_rows`` are
+    the other source's arrivals, and 0 in a total outage.
 
     ``clock`` is a stream of ``arrived_at`` ticks, at least one per period, such as ``wall_clock``.
     The ticks open each period and move the watermark, so the alert comes ``grace`` after the
-    period's end even if no event ever arrives again. Only an event that arrives within ``grace`` of
-    its own time is a sign of life: stragglers from before an outage do not hide it. ``other_rows``
-    counts the other source's signs of life, and is 0 in a total outage.
+    period's end even if no event ever arrives again.
     """
-    signs = events.where(is_punctual(grace)).combined()
-    silences = (
-        signs.unionByName(clock.select("arrived_at"), allowMissingColumns=True)
-        .withColumn("heard_at", to_instant(F.col("arrived_at")))
+    is_current = (
+        F.bool_or(F.col("source").eqNullSafe(source) & is_punctual(tolerance)).alias(source)
+        for source in (FEED, MESSAGE)
+    )
+    outages = (
+        events.combined()
+        .unionByName(clock.select("arrived_at"), allowMissingColumns=True)
+        .withColumn("heard_at", to_stream_time(F.col("arrived_at")))
         .withWatermark("heard_at", duration(grace))
         .groupBy(F.window("heard_at", duration(width)))
-        .agg(*count_events())
-        .select("window", each_source_beside_the_other())
-        .where("own_rows = 0")
+        .agg(*count_events(), *is_current)
+        .select("window", FEED, MESSAGE, each_source_beside_the_other())
+        .where(f"NOT if(source = '{FEED}', {FEED}, {MESSAGE})")
         .select(
             "source",
-            from_instant(F.col("window.start")).alias("silent_from"),
-            from_instant(F.col("window.end")).alias("silent_until"),
+            from_stream_time(F.col("window.start")).alias("period_start"),
+            from_stream_time(F.col("window.end")).alias("period_end"),
+            F.expr("if(own_rows = 0, 'silent', 'lagging') AS status"),
+            "own_rows",
             "other_rows",
         )
     )
-    yield Sink.appending(silences, f"{output}/silences")
+    yield Sink.appending(outages, f"{output}/outages")
