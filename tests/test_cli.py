@@ -5,7 +5,9 @@ import pytest
 from tests import sample
 from tests.building import events_of, rows_of, write_tables
 from tidegauge import cli
-from tidegauge.schemas import USER_DAILY
+from tidegauge.functions.clock import to_instant
+from tidegauge.schemas import USER_DAILY, SchemaError
+from tidegauge.sources import catalog
 from tidegauge.sources.tables import fact_table
 
 RAW = "--feed @/raw/feed_actions.parquet --messages @/raw/message_actions.parquet"
@@ -38,6 +40,38 @@ def test_a_day_from_landing_to_report(spark, tmp_path, run):
     assert "2024-01-29 23:45:00" in run(f"monitor {landed} {NOW} --output @/monitor")
 
 
+@pytest.mark.parametrize("through_catalog", [False, True])
+def test_the_main_jobs_read_the_older_layout(spark, tmp_path, run, through_catalog):
+    events, paths = events_of(spark, sample.FEED, sample.MESSAGES), "--feed @/f --messages @/m"
+    for name, rows in (("f", events.feed), ("m", events.messages)):
+        older = rows.withColumn("time", to_instant(rows.time)).drop("arrived_at", "event_date")
+        older.withColumnRenamed("receiver_id", "reciever_id").write.parquet(str(tmp_path / name))
+        if through_catalog:
+            catalog.create_database(spark, "older", str(tmp_path / "database"))
+            catalog.register_files(spark, "older", name, str(tmp_path / name))
+    tables = "--database older --feed f --messages m" if through_catalog else paths
+
+    run(f"daily-etl {tables} {NOW} --facts @/facts --slices @/slices")
+    assert rows_of(fact_table(spark, str(tmp_path / "facts")).read()) == sample.YESTERDAYS_FACTS
+    assert "0.33" in run(f"kpi-report {tables} {NOW} --output @/reports")
+    assert "2024-01-29 23:45:00" in run(f"monitor {tables} {NOW} --output @/monitor")
+    with pytest.raises(SchemaError, match="arrived_at is missing"):
+        run(f"merge-late {tables} --arrived-since 2024-01-23 --facts @/facts")
+    with pytest.raises(SchemaError, match="arrived_at is missing"):
+        run(f"land {paths} --store @/store --delivery first")
+
+
+def test_upkeep_commands(spark, tmp_path, run):
+    events = events_of(spark, sample.FEED, sample.MESSAGES)
+    for name, rows in [("f", events.feed), ("m", events.messages)] * 2:
+        rows.write.partitionBy("event_date").mode("append").parquet(str(tmp_path / name))
+    assert "Days compacted: 3" in run(f"compact --table @/f {NOW}")
+    run("erase-idle --feed @/f --messages @/m --log @/log --idle-since 2024-01-30")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "f")), "user_id")) == {(1,)}
+    with pytest.raises(SchemaError, match="not stored by event_date"):
+        run(f"compact --table @/raw/feed_actions.parquet {NOW}")
+
+
 def test_exports_and_log_commands(spark, tmp_path, run, tiny):
     run(f"ingest-exports --exports {tiny}/event_exports.parquet --store @/exports")
     run(f"migrate-log --log {tiny}/user_daily_log.parquet --facts @/facts --quarantine @/bad")

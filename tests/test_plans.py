@@ -20,6 +20,7 @@ from tidegauge.plans import (
     predictions,
     quality,
     reporting,
+    upkeep,
 )
 
 pytestmark = pytest.mark.usefixtures("concurrently")
@@ -42,6 +43,7 @@ SQL = {
     fact_log.user_daily_reload: fact_log.RELOADED_LOG_SQL,
     fact_log.fact_log_migration: fact_log.MIGRATED_LOG_SQL,
     fact_log.fact_log_reconciliation: fact_log.RECONCILIATION_SQL,
+    upkeep.idle_user_erasure: upkeep.ERASED_ROWS_SQL,
     ingest.export_ingest: ingest.EXPORTED_EVENTS_SQL,
     ingest.export_audit: ingest.EXPORT_AUDIT_SQL,
     ingest.export_merge: ingest.RECOVERED_EVENTS_SQL,
@@ -85,6 +87,7 @@ SQL = {
     monitoring.monitor_replay: monitoring.POLL_REPLAY_SQL,
     monitoring.poll_accuracy: monitoring.POLL_ACCURACY_SQL,
     monitoring.rule_backtest: monitoring.RULE_BACKTEST_SQL,
+    monitoring.incident_impact: monitoring.INCIDENT_IMPACT_SQL,
     audience.rolling_active_users: audience.ROLLING_USERS_SQL,
     audience.product_overlap: audience.PRODUCT_OVERLAP_SQL,
     audience.retention_cohorts: audience.RETENTION_SQL,
@@ -103,6 +106,7 @@ SQL = {
     contacts.contact_triangles: contacts.TRIANGLES_SQL,
     live.stream_bucket_metrics: live.CLOSED_BUCKETS_SQL,
     live.stream_alerts: live.CLOSED_VERDICTS_SQL,
+    live.stream_alert_records: live.LIVE_ALERT_RECORDS_SQL,
     live.stream_segment_alerts: live.CLOSED_SEGMENT_ALERTS_SQL,
     live.stream_user_daily: facts.USER_DAILY_SQL,
     live.stream_daily_kpis: live.ROUNDED_KPIS_SQL,
@@ -110,6 +114,7 @@ SQL = {
     live.stream_active_users: live.HOURLY_USERS_SQL,
     live.stream_feed_sessions: live.ENDED_SESSIONS_SQL,
     live.stream_unanswered_messages: live.UNANSWERED_SQL,
+    live.stream_silence_watchdog: live.OUTAGES_SQL,
 }
 
 # Their SQL copies every event to every poll that sees it.

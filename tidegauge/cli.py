@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tidegauge.jobs.anomaly_monitor import run_anomaly_monitor
+from tidegauge.jobs.compaction import ROWS_PER_FILE, compact_finished_days
 from tidegauge.jobs.daily_etl import (
     DAYS_PER_STEP,
     merge_new_arrivals,
@@ -19,6 +20,7 @@ from tidegauge.jobs.daily_etl import (
     run_daily_etl,
     run_database_etl,
 )
+from tidegauge.jobs.erasure import erase_idle_users
 from tidegauge.jobs.exports import ExportStore
 from tidegauge.jobs.fact_log import FactLog, migrate_fact_log
 from tidegauge.jobs.kpi_report import run_kpi_report
@@ -32,7 +34,7 @@ from tidegauge.sources.catalog import read_catalog_events
 from tidegauge.sources.events import Events, read_events
 from tidegauge.sources.files import read_parquet
 from tidegauge.sources.jdbc import Database
-from tidegauge.sources.tables import fact_table
+from tidegauge.sources.tables import event_table, fact_table
 from tidegauge.streaming import alerts, daily, feed, metrics, runner, unanswered, watchdog
 from tidegauge.streaming.sources import read_event_streams, wall_clock
 
@@ -103,6 +105,10 @@ def _parser() -> ArgumentParser:
     load_log = command(_load_log, tables, log="folder of the fact log, stored by day")
     load_log.add_argument("--days", type=date.fromisoformat, nargs="+", required=True)
     load_log.add_argument("--append", action="store_true", help="keep these days' old rows")
+    compact = command(_compact, clock, table="folder of an event table stored by event_date")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    erase = command(_erase_idle, files, log="folder of the fact log, stored by day")
+    erase.add_argument("--idle-since", type=date.fromisoformat, required=True)
 
     stream = command(_stream, files, output="folder for the job's tables and checkpoints")
     stream.add_argument("job", choices=STREAMING_JOBS)
@@ -190,6 +196,19 @@ def _load_log(spark: SparkSession, args: Namespace) -> None:
     load(_events(spark, args), args.days)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of an event table's finished days."""
+    days = compact_finished_days(args.as_of, event_table(spark, args.table), args.rows_per_file)
+    print(f"Days compacted: {len(days)}")
+
+
+def _erase_idle(spark: SparkSession, args: Namespace) -> None:
+    """Erase for good the accounts idle since a date, from tables stored by day."""
+    tables = event_table(spark, args.feed), event_table(spark, args.messages)
+    report = erase_idle_users(args.idle_since, *tables, FactLog(spark, args.log).table)
+    report.groupBy("source").sum("n_deleted", "n_cleared", "n_unchanged").show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that appear in the event tables' folders."""
     job = STREAMING_JOBS[args.job](read_event_streams(spark, args.feed, args.messages), args.output)
