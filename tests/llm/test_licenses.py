@@ -63,13 +63,14 @@ def test_reworded_notices_need_their_key_phrases(spark):
     texts = [
         "MIT License",
         "Permission is hereby granted to you, quite free of charge, to any person obtaining a copy",
-        "Permission is hereby granted, for a charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, for a charge, to any person obtaining a copy of this",
         f"Permission is hereby granted {prose(1)} free of charge",
         "Licensed under the Apache License, Version 1.1",
         "mit einer License",
     ]
     scans = rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "notices")
-    assert [[x.label for x in notices] for _, notices in scans] == [["mit"], ["mit"], [], [], [], []]
+    labels = [[notice.label for notice in notices] for _, notices in scans]
+    assert labels == [["mit"], ["mit"], [], [], [], []]
     assert all(0 < notices[0].score < 1 for _, notices in scans[:2])
 
 

@@ -85,7 +85,7 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers(sessions, joins):
         "signed zq77xk_9",
         *(f"meet at room_{n}00 or at noon or at dawn, it is part_{n}00, it is" for n in range(12)),
     ]
-    texts = [f"{prose(n, 5)} {sentence} {prose(-n - 50, 5)}" for n, sentence in enumerate(sentences)]
+    texts = [f"{prose(n, 5)} {middle} {prose(-n - 50, 5)}" for n, middle in enumerate(sentences)]
     docs = documents(sessions[joins], enumerate(texts))
 
     def discovered(rounds: int) -> Counter:

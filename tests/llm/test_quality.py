@@ -26,8 +26,8 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 
 def test_counts_match_a_plain_count(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c", "a\n\n \na\na \na\r\na", "ab c d a bc d", "z " * 50_000]
-    docs = [*enumerate(texts), *ODD_DOCS]
+    texts = ["a a a", "a a a a", "a b c x a b c", "a\n\n \na\na \na\r\na", "ab c d a bc d"]
+    docs = [*enumerate(texts), (99, "z " * 50_000), *ODD_DOCS]
     expected = Counter((doc_id, *plain_counts(text)) for doc_id, text in docs)
     assert tally(judge_quality(documents(spark, docs)), "doc_id", *COUNTS) == expected
 
@@ -48,7 +48,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
     junk = {
         "n_words": prose(1, 49),
         "repeat_word_ratio": f"{prose(1)} {prose(1)}",
-        "mean_word_length": " ".join(word * 4 + " the" * (len(word) == 9) for word in prose(1).split()),
+        "mean_word_length": " ".join(x * 4 + " the" * (len(x) == 9) for x in prose(1).split()),
         "symbol_ratio": prose(1).replace("q", "#").replace("z", "$"),
         "capital_ratio": prose(1).upper(),
         "stop_word_ratio": prose(1).replace(" ", "q ") + "q",

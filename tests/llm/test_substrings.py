@@ -22,7 +22,8 @@ def patchworks(count: int) -> list[Doc]:
         parts = [" ".join(draw.choices("ab", k=40))]
         for _ in range(draw.randint(0, 5)):
             start, length = draw.randrange(len(source)), draw.choice([12, 13, 14, 60, 300])
-            parts += [" ".join(source[start : start + length]), prose(draw.random(), 1 + start % 90)]
+            parts.append(" ".join(source[start : start + length]))
+            parts.append(prose(draw.getrandbits(32), 1 + start % 90))
         docs.append((doc_id, "\n".join(parts)))
     return docs
 
@@ -53,7 +54,8 @@ def test_removal_matches_a_table_of_all_windows(sessions, joins, window, broadca
     copies = [(2000 + n, prose(77, 150)) for n in range(100)]
     docs = [*patchworks(150), *copies, *ODD_DOCS, (910, prose(908, 30_000))]
     result = remove_repeated_passages(documents(sessions[joins], docs), window, broadcast_segments)
-    rows = [(x.doc_id, x.n_words, x.n_removed, " ".join(words_of(x.text))) for x in result.collect()]
+    counted = result.select("doc_id", "n_words", "n_removed", "text").collect()
+    rows = [(*counts, " ".join(words_of(text))) for *counts, text in counted]
     assert Counter(rows) == plain_removal(docs, window)
 
 

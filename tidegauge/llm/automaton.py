@@ -53,7 +53,7 @@ class SuffixAutomaton:
 
     def matching_statistics(self, words: Iterable[Hashable], before: int) -> list[int]:
         """For each word, the longest phrase ending there that a document below ``before`` holds."""
-        moves, links, lengths, first_docs = self._moves, self._links, self._lengths, self._first_docs
+        moves, first_docs = self._moves, self._first_docs
         statistics = []
         state = length = 0
         for word in words:
@@ -64,8 +64,8 @@ class SuffixAutomaton:
                     break
                 if state == 0:
                     break
-                state = links[state]
-                length = lengths[state]
+                state = self._links[state]
+                length = self._lengths[state]
             statistics.append(length)
         return statistics
 

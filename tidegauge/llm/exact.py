@@ -52,11 +52,9 @@ def exact_duplicates(
         F.col("doc_id").isNull().alias("nameless"),
         row_key(),
     )
-    records = docs.select(
-        precedence.alias("member"), F.regexp_replace(whole_text(), WHITE_SPACE, "").alias("content")
-    ).withColumn(
-        "key", F.shiftleft(F.shiftrightunsigned(F.xxhash64("content"), unused_bits + 1), unused_bits)
-    )
+    content = F.regexp_replace(whole_text(), WHITE_SPACE, "").alias("content")
+    key = F.shiftleft(F.shiftrightunsigned(F.xxhash64("content"), unused_bits + 1), unused_bits)
+    records = docs.select(precedence.alias("member"), content).withColumn("key", key)
     chains = _merge_pages(_build_index(records, bucket_bytes))
     members = chains.select(
         "best", "group_size", "text_sha256", F.posexplode("members").alias("place", "member")

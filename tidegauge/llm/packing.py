@@ -59,8 +59,8 @@ def pack_documents(
     def pack(group: pa.Table) -> pa.Table:
         pieces = group.drop_columns("batch").sort_by(_LONGEST_FIRST)
         bins, offsets = np.array(first_fit(pieces["length"].to_pylist(), sequence_tokens)).T
-        sequence_ids = (group["batch"][0].as_py() << 32) + bins
-        return pieces.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = pieces.append_column("sequence_id", [(group["batch"][0].as_py() << 32) + bins])
+        return placed.append_column("offset", [offsets])
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     return (

@@ -97,7 +97,7 @@ _BLOCK_CHARS = 1024
 def find_personal_data(
     docs: DataFrame, seeds: Sequence[Seed] = SEEDS, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points.
+    """Each row's ``doc_id`` and ``spans``: ``kind``, ``start``, exclusive ``end``, in code points.
 
     A certain seed gives its valid leftmost matches; every seed's matches must hold a digit, ``@``
     or ``_``. Discoveries have the kind ``identifier`` and are marked wherever they stand. Spans of
@@ -109,9 +109,8 @@ def find_personal_data(
     """
     discoveries = _discover(docs, seeds, bootstrap)
     rows = docs.select("doc_id", row_key(), _certain_spans(seeds).alias("certain"))
-    spans = F.transform(
-        _all_spans(), lambda x: F.struct(*(x[name].alias(name) for name in ("kind", "start", "end")))
-    )
+    fields = ("kind", "start", "end")
+    spans = F.transform(_all_spans(), lambda x: F.struct(*(x[name].alias(name) for name in fields)))
     return rows.join(discoveries.side, "row", "left").select("doc_id", spans.alias("spans"))
 
 
@@ -251,7 +250,7 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
 
 
 def _score_graph(graph: DataFrame, bootstrap: Bootstrap) -> Lookup:
-    """Each ``instance`` that a trusted pattern extracts, with the ``belief`` that it is personal."""
+    """Each ``instance`` that a trusted pattern extracts, and the ``belief`` that it is personal."""
     belief = F.when(F.col("is_seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0)))
     in_favour = F.sum(F.col("n") * belief)
     against = F.sum(F.col("n") * (1 - belief)) * _UNKNOWN_WEIGHT + F.max("ordinary")

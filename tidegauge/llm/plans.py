@@ -202,11 +202,11 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(load_documents(spark, data_dir), tokenizer_dir)
+    return packing_layout(load_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their ids."""
+    """The packed pieces of ``docs``, each with its ``ids`` and their checksum."""
     return pack_documents(docs, vocabulary_file(WORD_TOKENIZER, tokenizer_dir), END_ID).select(
         "doc_id",
         "start",
@@ -215,4 +215,5 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )

@@ -175,8 +175,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
     )
 
     def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(_WINDOW)))
-        return total(steps)
+        gaps = F.transform(starts, lambda at, i: F.get(starts, i + 1) - at)
+        return total(F.transform(gaps, lambda gap: F.least(gap, F.lit(_WINDOW))))
 
     return let(F.sort_array(_twins(windows, lambda window: window["text"])["at"]), covered)
 

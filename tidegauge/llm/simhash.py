@@ -67,10 +67,8 @@ def near_duplicates(
         )
     )
     precedence = F.struct(F.col("row.doc_id").isNull().alias("nameless"), "row")
-    classes = Snapshot(
-        prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), F.count("*").alias("n")),
-        count=F.count("*"),
-    )
+    summary = [F.min(precedence).alias("first"), F.count("*").alias("n")]
+    classes = Snapshot(prints.groupBy("fingerprint").agg(*summary), count=F.count("*"))
     links = _links(classes.rows, classes.stats["count"], max_distance, tile_size)
     with scratch_scope():
         leaders = _leaders(classes.rows, links)
@@ -129,7 +127,7 @@ def _links(classes: DataFrame, count: int, max_distance: int, tile_size: int) ->
         F.xxhash64(F.lit(number), *(F.shiftright("fingerprint", 8 * p).bitwiseAND(255) for p in at))
         for number, at in enumerate(chosen)
     ]
-    postings = classes.select("fingerprint", F.posexplode(F.array(*shards)).alias("anchor", "shard"))
+    postings = classes.select("fingerprint", F.posexplode(F.array(shards)).alias("anchor", "shard"))
     crowded = Lookup(
         postings.groupBy("shard")
         .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
@@ -165,7 +163,8 @@ def _links(classes: DataFrame, count: int, max_distance: int, tile_size: int) ->
         .groupBy("anchor", "batch")
         .applyInArrow(link, "a long, b long")
     )
-    graph = Graph(forest.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "1L AS weight").distinct())
+    arcs = forest.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "1L AS weight")
+    graph = Graph(arcs.distinct())
     crowded.discard()
     return graph
 

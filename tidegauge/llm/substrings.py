@@ -62,9 +62,10 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), row_key(), text_bytes())
+    named = texts.where("doc_id IS NOT NULL")
     # The shuffle of all windows is the largest by far, and need not outlast the routes.
     with setting(docs.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        segments = _routed_segments(texts.where("doc_id IS NOT NULL"), min_words, broadcast_segments)
+        segments = _routed_segments(named, min_words, broadcast_segments)
         found = _match_broadcast(segments.rows.where("shard < 0"), min_words).union(
             _match_shuffled(segments.rows.where("shard >= 0"), min_words)
         )

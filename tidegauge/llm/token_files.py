@@ -4,7 +4,7 @@ The commonest id has rank 0, so most tokens take one byte. A folder holds three
 
 ``vocabulary``  each ``rank`` with its ``token_id`` and ``count`` over all documents
 ``shards``      one file per range of ids, with one row per document in ascending ``doc_id``:
-                ``shard``, the ``offset`` of its tokens there, ``n_tokens``, ``control`` and ``data``
+                ``shard``, its tokens' ``offset`` there, ``n_tokens``, ``control`` and ``data``
 ``manifest``    each ``shard`` with the number of tokens before it; written last
 
 ``data`` has each rank in one to four little-endian bytes. ``control`` has their lengths less one,
@@ -87,7 +87,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     documents = (
         spark.read.schema(_SHARDS)
         .parquet(f"{folder}/shards")
-        .join(F.broadcast(manifest), "shard")
+        .join(manifest, "shard")
         .selectExpr("doc_id", "tokens_before + offset", "n_tokens", "control", "data")
     )
 
