@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all rows out in sequences of 2,048 tokens, and return one row per piece."""
+    """Lay all rows out in sequences of 2,048 tokens, and return each piece with its token ids."""
     return packing_layout(docs)
 
 
