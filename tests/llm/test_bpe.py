@@ -56,7 +56,7 @@ def test_a_full_cache_forgets_pieces_but_encodes_them_right():
     cache = SmallCache(lambda pieces: (piece.upper() for piece in pieces))
     pieces = [b"w%d" % n for n in range(30)] + [b"long" * 50]
     for _ in range(3):
-        assert cache.encode(pieces) == b"".join(pieces).upper()
+        assert cache.encode(pieces) == [piece.upper() for piece in pieces]
         assert len(cache._known) <= 10
 
 

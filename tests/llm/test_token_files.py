@@ -7,6 +7,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -34,7 +35,7 @@ def test_encoding_word_by_word_changes_no_id():
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(20_000)]
     definition = Path(vocabulary_file(plans.WORD_TOKENIZER)).read_text(encoding="utf-8")
     encoder = DocumentEncoder(definition, 1, ID_TYPE)
-    encoded = [encoder.encode(text.encode()) for text in texts]
+    encoded = [encoder.encode(pa.array([text]))[0].as_py() for text in texts]
     assert encoded == library_ids(plans.WORD_TOKENIZER, texts)
 
 

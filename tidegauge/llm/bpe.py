@@ -79,7 +79,7 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return np.frombuffer(self._pieces.encode(self._pattern.findall(text)), np.intc)
+        return np.frombuffer(b"".join(self._pieces.encode(self._pattern.findall(text))), np.intc)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for."""

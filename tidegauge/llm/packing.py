@@ -8,16 +8,15 @@ mixes it for training, and gives the same sequences again if a task is repeated.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.llm.expressions import text_bytes
-from tidegauge.llm.tasks import flat_map
-from tidegauge.llm.tokens import ID_TYPE, document_encoder
+from tidegauge.llm.expressions import let, whole_text
+from tidegauge.llm.tokens import ID_TYPE, encode_documents
 
 SEQUENCE_TOKENS = 2048
 GROUP_BYTES = 2 << 20
@@ -46,15 +45,7 @@ def pack_documents(
     """
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be at least 1")
-    texts = docs.select("doc_id", text_bytes())
-    size = texts.agg(F.sum(F.octet_length("text") + ID_TYPE.itemsize)).first()[0] or 1
-    encoder = document_encoder(docs.sparkSession, tokenizer_path, end_id)
-
-    def cut(doc_id: int | None, text: bytes) -> Iterator[tuple]:
-        ids = np.frombuffer(encoder().encode(text), ID_TYPE)
-        for start in range(0, len(ids), sequence_tokens):
-            piece = ids[start : start + sequence_tokens]
-            yield doc_id, start, len(piece), len(ids), piece.tobytes()
+    size = docs.agg(F.sum(F.octet_length(whole_text()) + ID_TYPE.itemsize)).first()[0] or 1
 
     def pack(group: pa.Table) -> pa.Table:
         pieces = group.drop_columns("batch").sort_by(_LONGEST_FIRST)
@@ -64,13 +55,28 @@ def pack_documents(
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     return (
-        flat_map(texts, cut, _PIECES)
+        encode_documents(docs, tokenizer_path, end_id)
+        .select("doc_id", F.inline(let(F.col("ids"), lambda ids: _cut(ids, sequence_tokens))))
         .withColumn("batch", F.pmod(draw, F.lit(math.ceil(size / group_bytes))))
         .groupBy("batch")
         .applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
     )
 
 
+def _cut(ids: Column, sequence_tokens: int) -> Column:
+    width = ID_TYPE.itemsize
+    doc_tokens = (F.octet_length(ids) / width).cast("long")
+    return F.transform(
+        F.sequence(F.lit(0), doc_tokens - 1, F.lit(sequence_tokens)),
+        lambda start: F.struct(
+            start.alias("start"),
+            F.least(doc_tokens - start, F.lit(sequence_tokens)).alias("length"),
+            doc_tokens.alias("doc_tokens"),
+            F.substring(ids, (start * width + 1).cast("int"), sequence_tokens * width).alias("ids"),
+        ),
+    )
+
+
 def assemble_sequences(
     pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:

@@ -72,8 +72,8 @@ class PieceCache[Piece: (str, bytes)]:
         self._encode_all = encode_all
         self._known: dict[Piece, bytes] = {}
 
-    def encode(self, pieces: list[Piece]) -> bytes:
-        """The codes of all ``pieces``, joined."""
+    def encode(self, pieces: list[Piece]) -> list[bytes]:
+        """The code of each piece."""
         known = self._known
         codes = list(map(known.get, pieces))
         if missing := [at for at, code in enumerate(codes) if code is None]:
@@ -86,4 +86,4 @@ class PieceCache[Piece: (str, bytes)]:
             # Frequent pieces turn up early, so the newest are the ones to forget.
             while len(known) > 0.8 * self._MAX_PIECES:
                 known.popitem()
-        return b"".join(codes)
+        return codes

@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidegauge.llm.expressions import text_bytes
 from tidegauge.llm.tasks import arrow_schema, as_batch, flat_map, row_slices
-from tidegauge.llm.tokens import ID_TYPE, document_encoder, id_limit
+from tidegauge.llm.tokens import ID_TYPE, encode_documents, id_limit
 from tidegauge.operators.skew import task_count
 from tidegauge.scratch import Snapshot
 
@@ -51,14 +50,8 @@ def write_tokens(
     spark = docs.sparkSession
     limit = id_limit(tokenizer_path, end_id)
     id_type = np.min_scalar_type(limit - 1)
-    encoder = document_encoder(spark, tokenizer_path, end_id, id_type)
     encoded = Snapshot(
-        flat_map(
-            docs.select("doc_id", text_bytes()),
-            lambda doc_id, text: [(doc_id, encoder().encode(text))],
-            "doc_id long, ids binary",
-        ),
-        size=F.sum(F.octet_length("ids")),
+        encode_documents(docs, tokenizer_path, end_id, id_type), size=F.sum(F.octet_length("ids"))
     )
     _rank_ids(encoded.rows, id_type, limit).write.parquet(f"{folder}/vocabulary")
     ids_by_rank = _ids_by_rank(spark, folder)

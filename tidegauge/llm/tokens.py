@@ -2,24 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+import operator
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, compress, pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidegauge.llm.expressions import whole_text
 from tidegauge.llm.tasks import PieceCache, per_worker
 
 # Results hold ids as bytes of this type, which a training loader takes with ``numpy.frombuffer``.
 ID_TYPE = np.dtype("<u4")
 
+_TEXTS_AT_ONCE = 1024
+_WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  word,\tthen\n\nanother's 12 34 ! ? \r\n"
 
 
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, end_id: int, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
+    """Each row's ``doc_id`` and the bytes of its ``ids``, the last of which is ``end_id``.
+
+    The tokenizer's file is read where the job is submitted, and nowhere else.
+    """
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, DocumentEncoder, definition, end_id, id_type)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                doc_ids, texts = batch.slice(start, _TEXTS_AT_ONCE).columns
+                yield pa.record_batch({"doc_id": doc_ids, "ids": encoder().encode(texts)})
+
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
+    return rows.mapInArrow(encode, "doc_id long, ids binary")
+
+
 class DocumentEncoder:
-    """Turns a UTF-8 text into the bytes of its ids, followed by ``end_id``.
+    """Turns texts into the bytes of their ids, each followed by ``end_id``.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked
     about each distinct word only once. Any other tokenizer gets whole texts.
@@ -33,48 +61,56 @@ class DocumentEncoder:
         self._end = np.array([end_id], id_type).tobytes()
         self._is_marked = self._find_marks()
         self._words = PieceCache(self._encode_words)
-        probe = _SPACING_PROBE.encode()
-        self._drops_spaces = self._encode_whole(probe) == self._words.encode(probe.split())
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of one document."""
-        ids = self._words.encode(text.split()) if self._drops_spaces else self._encode_whole(text)
-        return ids + self._end
-
-    def _encode_whole(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type).tobytes()
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        line = b" ".join(words).decode(errors="replace")
-        ids, ends = self._cut_at_marks(line) or self._encode_apart(line)
-        coded = ids.tobytes()
-        return [coded[a:b] for a, b in pairwise([0, *(ends * ids.itemsize).tolist()])]
-
-    def _encode_apart(self, line: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a line's words, and where each word ends among them."""
-        words = line.split(" ")
+        probe = pa.array([_SPACING_PROBE])
+        self._drops_spaces = self._encode_whole(probe).equals(self._encode_by_word(probe))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """A binary value for each string."""
+        ids = self._encode_by_word(texts) if self._drops_spaces else self._encode_whole(texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in _as_bytes(texts))
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array([np.array(x.ids, self._id_type).tobytes() for x in encodings], pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        codes = pa.array(self._words.encode(_as_bytes(numbered.dictionary)), pa.binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, codes.take(numbered.indices))
+        return pc.binary_join(by_text, b"")
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        texts = b" ".join(words).decode(errors="replace").split(" ")
+        is_plain = [text.rstrip(punctuation).isalpha() for text in texts]
+        plain = batched(compress(texts, is_plain), _WORDS_PER_CALL)
+        others = batched(compress(texts, map(operator.not_, is_plain)), _WORDS_PER_CALL)
+        codes = {
+            True: chain.from_iterable(map(self._encode_together, plain)),
+            False: chain.from_iterable(map(self._encode_apart, others)),
+        }
+        return (next(codes[kind]) for kind in is_plain)
+
+    def _encode_apart(self, words: Sequence[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), side="right")
-        return np.array(encoding.ids, self._id_type), ends
+        return _cut(np.array(encoding.ids, self._id_type), ends)
 
-    def _cut_at_marks(self, line: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """The same at half the cost, if the vocabulary marks where pieces end and that settles it.
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
+        """Plain words as one text, which costs half as much if the vocabulary marks piece ends.
 
-        A word has at least one piece if it starts with a letter or digit, and one more if
-        punctuation follows its last letter. If the line has no more marks than that, these least
-        numbers are the true ones.
+        Their letters are at least one piece, and any punctuation after them is another. If the
+        text has no more marks than that, each word has exactly so many.
         """
-        if not self._is_marked.any():
-            return None
-        pieces = [
-            word[0].isalnum() + (word[-1] in ".," and word[-2:-1].isalpha())
-            for word in line.split(" ")
-        ]
-        (encoding,) = self._tokenizer.encode_batch_fast([line], add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type)
-        ends = np.flatnonzero(self._is_marked[ids]) + 1
-        return (ids, np.append(0, ends)[np.cumsum(pieces)]) if len(ends) == sum(pieces) else None
+        if self._is_marked.any():
+            pieces = np.cumsum([2 - word[-1].isalpha() for word in words])
+            encoded = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, self._id_type)
+            marks = np.flatnonzero(self._is_marked[ids])
+            if len(marks) == pieces[-1]:
+                return _cut(ids, marks[pieces - 1] + 1)
+        return self._encode_apart(words)
 
     def _find_marks(self) -> np.ndarray:
         """Which ids end a piece. None do, here, unless punctuation is a piece of its own."""
@@ -83,16 +119,18 @@ class DocumentEncoder:
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             is_marked[[vocabulary[token] for token in vocabulary if token.endswith(suffix)]] = True
             is_marked[list(self._tokenizer.get_added_tokens_decoder())] = True
-        probe = self._tokenizer.encode("one. two,", add_special_tokens=False)
-        return is_marked & (is_marked[probe.ids].sum() == 4)
+        words = [f"a{sign}" for sign in punctuation]
+        probe = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        return is_marked & (is_marked[probe.ids].sum() == 2 * len(words))
 
 
-def document_encoder(
-    spark: SparkSession, tokenizer_path: str, end_id: int, id_type: np.dtype = ID_TYPE
-) -> Callable[[], DocumentEncoder]:
-    """A getter for tasks. The file is read where the job is submitted, and nowhere else."""
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    return per_worker(spark, DocumentEncoder, definition, end_id, id_type)
+def _cut(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    coded = ids.tobytes()
+    return [coded[a:b] for a, b in pairwise([0, *(ends * ids.itemsize).tolist()])]
+
+
+def _as_bytes(strings: pa.Array) -> list[bytes]:
+    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def id_limit(tokenizer_path: str, end_id: int) -> int:
