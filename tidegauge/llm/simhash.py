@@ -40,6 +40,9 @@ _USUAL_SHARD_SIZE = 256
 _POSTINGS_PER_GROUP = 50_000
 _COUNTERS_AT_ONCE = 1 << 20
 
+# A forest has few links, and those of a large group meet in its root, so hubs are split early.
+_HUB_DEGREE = 256
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -164,7 +167,7 @@ def _links(classes: DataFrame, count: int, max_distance: int, tile_size: int) ->
         .applyInArrow(link, "a long, b long")
     )
     arcs = forest.selectExpr("stack(2, a, b, b, a) AS (src, dst)", "1L AS weight")
-    graph = Graph(arcs.distinct())
+    graph = Graph(arcs.distinct(), _HUB_DEGREE)
     crowded.discard()
     return graph
 
