@@ -26,6 +26,8 @@ BUDGETS = {
     "audience_cube": (2, 3),
     "bucket_metrics": (2, 2),
     "multi_grain_metrics": (2, 3),
+    "intraday_pacing": (2, 5),
+    "monitor_replay": (5, 10),
     "alert_records": (2, 3),
     "alert_context": (2, 3),
     "alert_history": (2, 3),

@@ -18,7 +18,7 @@ from tidegauge.functions.numbers import finite, ratio, relative_drop, sums
 from tidegauge.functions.quoting import literal, quoted
 from tidegauge.functions.reshape import named_values
 from tidegauge.operators.ordered import days_earlier, so_far
-from tidegauge.operators.traffic import traffic, traffic_at_levels
+from tidegauge.operators.traffic import gains, traffic, traffic_at_levels
 from tidegauge.schemas import FEED, MESSAGE
 from tidegauge.sources.events import Events
 
@@ -122,14 +122,9 @@ def intraday_pacing(events: Events, lag: timedelta = WEEK) -> DataFrame:
     count into a running sum.
     """
     rows = events.identified().combined().withColumn("ts", floor_time("time"))
-    volume = rows.select("source", "ts", F.lit(1).alias("events"), F.lit(0).alias("users"))
-    newcomers = (
-        rows.groupBy("user_id", "source", "event_date")
-        .agg(F.min("ts").alias("ts"))
-        .select("source", "ts", F.lit(0).alias("events"), F.lit(1).alias("users"))
-    )
     counts = ("events", "users")
-    buckets = volume.unionByName(newcomers).groupBy("source", "ts").agg(*sums(*counts))
+    growth = gains(rows, ["source", "event_date"], "ts", {"events": "true"})
+    buckets = growth.groupBy("source", "ts").agg(*sums(*counts))
 
     day, same_moment = F.to_date("ts"), ["source", clock.time_of_day(F.col("ts"))]
     today = so_far(Window.partitionBy("source", day).orderBy("ts"))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import DAY, QUARTER_HOUR, floor_time, midnight
-from tidegauge.functions.numbers import count_if, sums
+from tidegauge.functions.numbers import count_if, sum_if, sums
 from tidegauge.operators.buckets import COUNT_METRICS, metric_series
 from tidegauge.operators.detector import MONITOR_RULES, VERDICT, Rules, judge, per_metric
 from tidegauge.operators.ordered import so_far
 from tidegauge.operators.skew import spread
+from tidegauge.operators.traffic import gains
 from tidegauge.schemas import FEED, LIKE, MESSAGE, VIEW
 from tidegauge.sources.events import Events
 
@@ -59,10 +60,10 @@ def buckets_as_polled(events: Events, polls: DataFrame) -> DataFrame:
     times = polls.select(F.col("polled_at").alias("at")).distinct()
     in_range = F.sequence(midnight("at") - DAY, F.col("at") - QUARTER_HOUR, F.lit(QUARTER_HOUR))
     readings = times.select("at", F.explode(in_range).alias("ts"), F.lit(True).alias("is_reading"))
-    gains = _by_next_poll(_increments(events), times).withColumn("is_reading", F.lit(False))
+    growth = _by_next_poll(_increments(events), times).withColumn("is_reading", F.lit(False))
     in_time = so_far(Window.partitionBy("ts").orderBy("at", "is_reading"))
     return (
-        spread(gains.unionByName(readings, allowMissingColumns=True), "ts")
+        spread(growth.unionByName(readings, allowMissingColumns=True), "ts")
         .withColumns({name: F.zeroifnull(F.sum(name).over(in_time)) for name in _COUNTS})
         .where("is_reading AND n_rows > 0")
         .select(F.col("at").alias("polled_at"), "ts", *COUNT_METRICS)
@@ -94,20 +95,18 @@ def _increments(events: Events) -> DataFrame:
         .withColumn("at", F.greatest("arrived_at", F.col("ts") + QUARTER_HOUR))
     )
     known = "user_id IS NOT NULL"
-    new_events = visible.selectExpr(
-        "ts",
-        "at",
-        "1 AS n_rows",
-        f"int({known} AND action = '{VIEW}') AS views",
-        f"int({known} AND action = '{LIKE}') AS likes",
-        f"int({known} AND source = '{MESSAGE}') AS message",
-    )
-    first_arrivals = visible.where(known).groupBy("user_id", "ts", "source")
-    new_users = first_arrivals.agg(F.min("at").alias("at")).selectExpr(
-        "ts",
-        "at",
-        f"int(source = '{FEED}') AS user_feed",
-        f"int(source = '{MESSAGE}') AS user_message",
+    counts = {
+        "n_rows": "true",
+        "views": f"{known} AND action = '{VIEW}'",
+        "likes": f"{known} AND action = '{LIKE}'",
+        "message": f"{known} AND source = '{MESSAGE}'",
+    }
+    return (
+        gains(visible, ["ts", "source"], "at", counts)
+        .groupBy("ts", "at")
+        .agg(
+            *sums(*counts),
+            sum_if(f"source = '{FEED}'", "users", "user_feed"),
+            sum_if(f"source = '{MESSAGE}'", "users", "user_message"),
+        )
     )
-    gains = new_events.unionByName(new_users, allowMissingColumns=True)
-    return gains.groupBy("ts", "at").agg(*sums(*_COUNTS))

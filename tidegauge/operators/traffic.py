@@ -8,9 +8,10 @@ streams as well.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import count_if, sum_if, sums
 from tidegauge.functions.reshape import RowSpec, fan_out
@@ -77,3 +78,20 @@ def traffic_at_levels(
     by = list(levels[0])
     copies = tallies.select("user_id", *TALLIES, fan_out(levels))
     return total_traffic(merge_tallies(copies, by), by)
+
+
+def gains(rows: DataFrame, by: Sequence[str], moment: str, counts: Mapping[str, str]) -> DataFrame:
+    """What each group gains at each ``moment``, in rows that still have to be added up.
+
+    ``counts`` names SQL conditions on events. ``users`` counts each user at their first moment in
+    the group, which turns a running distinct count into a running sum. One scan serves both: each
+    event goes once to its moment and once to its user.
+    """
+    as_event = {"_user": "NULL", "_moment": moment} | {x: f"int({counts[x]})" for x in counts}
+    as_user = dict.fromkeys(as_event, "NULL") | {"_user": "user_id"}
+    return (
+        rows.select(*by, moment, fan_out([as_event, as_user]))
+        .groupBy("_user", "_moment", *by)
+        .agg(F.min(moment).alias(moment), *sums(*counts))
+        .select(*by, moment, *counts, F.expr("int(_user IS NOT NULL) AS users"))
+    )
