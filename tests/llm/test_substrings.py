@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -10,6 +10,8 @@ from tests.comparing import assert_same_table, connect
 from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, words_of
 from tidegauge.llm import plans
 from tidegauge.llm.automaton import SuffixAutomaton
+from tidegauge.llm.expressions import text_bytes
+from tidegauge.llm.routing import SEGMENT_WINDOWS, find_routes
 from tidegauge.llm.substrings import remove_repeated_passages
 
 pytestmark = pytest.mark.usefixtures("concurrently")
@@ -59,6 +61,22 @@ def test_removal_matches_a_table_of_all_windows(sessions, joins, window, broadca
     assert Counter(rows) == plain_removal(docs, window)
 
 
+def test_routes_over_several_hops_lead_every_repeat_to_an_earlier_use(spark):
+    docs, held = patchworks(60), defaultdict(set)
+    for doc_id, text in docs:
+        words = words_of(text)
+        for at in range(len(words) - 12):
+            held[doc_id, at // SEGMENT_WINDOWS].add(tuple(words[at : at + 13]))
+    texts = documents(spark, docs).select("doc_id", text_bytes())
+    reached = defaultdict(set)
+    for doc_id, segment, *source in find_routes(texts, 13, max_fan_out=2).collect():
+        assert source[0] < doc_id
+        reached[doc_id, segment] |= held[*source] & held[doc_id, segment]
+    for place, windows in held.items():
+        earlier = (held[other] & windows for other in held if other[0] < place[0])
+        assert reached[place] == set().union(*earlier)
+
+
 def test_spans_are_maximal_and_other_spacing_stays(spark):
     docs = [(1, "a b c d x y z x y z"), (2, " keep\tthis\n\na b c d  x y z\nand  a b\n"), (3, None)]
     result = remove_repeated_passages(documents(spark, docs), min_words=3)

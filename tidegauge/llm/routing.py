@@ -3,18 +3,22 @@
 Documents are seen as segments of ``SEGMENT_WINDOWS`` consecutive windows. For every window that an
 earlier document also has, its segment gets a route to a segment of such a document. Windows are
 recognised by a 64-bit hash and travel packed, at about nine bytes each.
+
+Equal hashes meet in buckets of about a million windows. Packing pays only while a task writes to
+few enough buckets, so in a very large corpus windows reach theirs in two or more hops.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.tasks import arrow_schema, as_batch, row_slices
@@ -24,6 +28,7 @@ SEGMENT_WINDOWS = 128
 
 _WINDOWS_AT_ONCE = 1 << 20
 _TEXT_BYTES_PER_BUCKET = 5 << 20
+_MAX_FAN_OUT = 1 << 14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _PARCELS = "bucket long, hashes binary, owners binary, routes binary"
@@ -35,46 +40,73 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
 
 
-def find_routes(texts: DataFrame, window: int) -> DataFrame:
+class _Lot(NamedTuple):
+    """Windows, and routes already found. ``owners`` has a row of documents and one of segments."""
+
+    hashes: np.ndarray
+    owners: np.ndarray
+    routes: np.ndarray = np.empty((4, 0), np.int64)
+
+
+class _Network(NamedTuple):
+    """Buckets numbered by ``hops`` digits. Each hop shifts in one digit of a hash."""
+
+    fan_out: int
+    hops: int
+
+    def deal(self, hashes: np.ndarray, origin: int, hop: int) -> list[tuple[int, np.ndarray]]:
+        """Each bucket that some hash goes to from ``origin``, with the indices of those that do."""
+        digits = (hashes >> np.uint64(24)) // self.fan_out**hop % self.fan_out
+        digits = digits.astype(np.min_scalar_type(self.fan_out))
+        order = np.argsort(digits, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(digits[order])) + 1)
+        shifted = origin * self.fan_out % self.fan_out**self.hops
+        return [(shifted + int(digits[part[0]]), part) for part in parts if len(part)]
+
+
+def find_routes(texts: DataFrame, window: int, max_fan_out: int = _MAX_FAN_OUT) -> DataFrame:
     """Distinct routes from ``doc_id`` and ``segment`` to ``source_id`` and ``source_segment``.
 
-    ``texts`` has a ``doc_id`` that is not null and a binary ``text``. A task settles the repeats
-    within each million of its windows itself and sends each hash on once, so a passage that is
-    everywhere makes no bucket hot.
+    ``texts`` has a ``doc_id`` that is not null and a binary ``text``. Every step settles the
+    repeats among the windows it holds and sends each hash on once, so a passage that is everywhere
+    makes no bucket hot.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(task_count(texts), math.ceil(size / _TEXT_BYTES_PER_BUCKET))
-    parcel_schema = arrow_schema(_PARCELS)
+    buckets = max(task_count(texts), math.ceil(size / _TEXT_BYTES_PER_BUCKET), 2)
+    hops = math.ceil(math.log(buckets, max_fan_out))
+    network, schema = _Network(math.ceil(buckets ** (1 / hops)), hops), arrow_schema(_PARCELS)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for some in row_slices(batches) for row in some)
-        for hashes, owners in _windows(rows, window):
-            yield as_batch(list(_parcels(hashes, owners, buckets)), parcel_schema)
-
-    def settle(parcels: pa.Table) -> pa.Table:
-        hashes = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.uint64)
-        _, found = _first_uses(hashes, _unpacked(parcels["owners"], 2))
-        routes = np.hstack([found, _unpacked(parcels["routes"], 4)])
-        by_reader = _dealt(routes[0].view(np.uint64) * _MULTIPLIER, buckets)
-        onward = [(bucket, None, None, _packed(routes[:, part])) for bucket, part in by_reader]
-        return pa.table(as_batch(onward, parcel_schema))
+        for lot in map(_settled, _windows(rows, window)):
+            yield as_batch(_parcels(lot, network, int(lot.hashes.sum()), hop=0), schema)
+
+    def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(parcels: pa.Table) -> pa.Table:
+            lot, origin = _settled(_opened(parcels)), parcels["bucket"][0].as_py()
+            if hop < hops:
+                return pa.table(as_batch(_parcels(lot, network, origin, hop), schema))
+            # The windows of a segment lie in many buckets, each of which may find the same route.
+            readers = lot.routes[0].view(np.uint64) * _MULTIPLIER
+            dealt = network.deal(readers, origin // network.fan_out, hop=0)
+            findings = [(to, None, None, _packed(lot.routes[:, part])) for to, part in dealt]
+            return pa.table(as_batch(findings, schema))
+
+        return forward
 
     def gather(parcels: pa.Table) -> pa.Table:
         return pa.table(list(_distinct(_unpacked(parcels["routes"], 4))), _ROUTE_COLUMNS)
 
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        return parcels.repartition(buckets, "bucket").groupBy("bucket")
-
-    windows = texts.select("doc_id", "text").mapInArrow(send, _PARCELS)
-    # The windows of a segment lie in many buckets, each of which may find the same route.
-    findings = by_bucket(windows).applyInArrow(settle, _PARCELS)
-    return by_bucket(findings).applyInArrow(gather, ", ".join(f"{x} long" for x in _ROUTE_COLUMNS))
+    # In a fixed order, a repeated task forms the same lots again.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    parcels = ordered.mapInArrow(send, _PARCELS)
+    for hop in range(1, hops + 1):
+        parcels = parcels.groupBy("bucket").applyInArrow(relay(hop), _PARCELS)
+    routes = ", ".join(f"{name} long" for name in _ROUTE_COLUMNS)
+    return parcels.groupBy("bucket").applyInArrow(gather, routes).distinct()
 
 
-def _windows(
-    rows: Iterable[tuple[int, bytes]], window: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In lots, the hash of every window and its owner: one row of documents, one of segments."""
+def _windows(rows: Iterable[tuple[int, bytes]], window: int) -> Iterator[_Lot]:
     hashes, owners, held = [], [], 0
     for doc_id, text in rows:
         words = word_hashes(text)
@@ -89,14 +121,15 @@ def _windows(
         owners.append(np.stack([np.full(count, doc_id), np.arange(count) // SEGMENT_WINDOWS]))
         held += count
         if held >= _WINDOWS_AT_ONCE:
-            yield np.concatenate(hashes), np.hstack(owners)
+            yield _Lot(np.concatenate(hashes), np.hstack(owners))
             hashes, owners, held = [], [], 0
     if held:
-        yield np.concatenate(hashes), np.hstack(owners)
+        yield _Lot(np.concatenate(hashes), np.hstack(owners))
 
 
-def _first_uses(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A mask with one use of each hash in its smallest document, and the routes to those uses."""
+def _settled(lot: _Lot) -> _Lot:
+    """Keep one use of each hash, in its smallest document, and route later documents to that."""
+    hashes, owners, earlier_routes = lot
     order = np.argsort(hashes)
     ordered, docs = hashes[order], owners[0][order]
     opens_run = np.ones(len(order), bool)
@@ -110,7 +143,8 @@ def _first_uses(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
 
     later = ~is_earliest
     routes = np.vstack([owners[:, order[later]], owners[:, firsts[runs[later]]]])
-    return is_first, _distinct(routes)
+    routes = _distinct(np.hstack([earlier_routes, routes]))
+    return _Lot(hashes[is_first], owners[:, is_first], routes)
 
 
 def _distinct(routes: np.ndarray) -> np.ndarray:
@@ -120,22 +154,19 @@ def _distinct(routes: np.ndarray) -> np.ndarray:
     return routes[:, is_distinct]
 
 
-def _parcels(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """A lot's first uses, by bucket. The routes that the lot settles ride with its first parcel."""
-    is_first, routes = _first_uses(hashes, owners)
-    hashes, owners = hashes[is_first], owners[:, is_first]
-    for bucket, part in _dealt(hashes, buckets):
-        yield bucket, hashes[part].tobytes(), _packed(owners[:, part]), _packed(routes)
-        routes = routes[:, :0]
+def _parcels(lot: _Lot, network: _Network, origin: int, hop: int) -> list[tuple]:
+    """A lot's windows by their next bucket. Its routes ride with one of the parcels."""
+    dealt = network.deal(lot.hashes, origin, hop)
+    riding = {dealt[origin % len(dealt)][0]: _packed(lot.routes)}
+    return [
+        (bucket, lot.hashes[part].tobytes(), _packed(lot.owners[:, part]), riding.get(bucket))
+        for bucket, part in dealt
+    ]
 
 
-def _dealt(hashes: np.ndarray, buckets: int) -> list[tuple[int, np.ndarray]]:
-    """Each bucket that some hash falls in, with the indices of those, in order of appearance."""
-    destinations = ((hashes >> np.uint64(24)) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(destinations, kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(destinations[order])) + 1)
-    in_order = sorted(filter(len, parts), key=lambda part: part[0])
-    return [(int(destinations[part[0]]), part) for part in in_order]
+def _opened(parcels: pa.Table) -> _Lot:
+    hashes = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.uint64)
+    return _Lot(hashes, _unpacked(parcels["owners"], 2), _unpacked(parcels["routes"], 4))
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -145,8 +176,8 @@ def _packed(numbers: np.ndarray) -> bytes:
 
 
 def _unpacked(column: pa.ChunkedArray, n_rows: int) -> np.ndarray:
-    parts = []
-    for packed in column.to_pylist():
+    parts = [np.empty((n_rows, 0), np.int64)]
+    for packed in column.drop_null().to_pylist():
         planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
         parts.append(planes.T.ravel().view("<i8").reshape(n_rows, -1).cumsum(axis=1))
     return np.hstack(parts)
