@@ -77,6 +77,13 @@ def test_routes_over_several_hops_lead_every_repeat_to_an_earlier_use(spark):
         assert reached[place] == set().union(*earlier)
 
 
+def test_a_passage_goes_from_every_place_in_a_text_of_another_partition(spark):
+    passage = prose(1, 13)
+    later = documents(spark, [(2, f"{passage} {prose(2, 500)} {passage}")])
+    result = remove_repeated_passages(later.union(documents(spark, [(1, passage)])))
+    assert rows_of(result, "doc_id", "spans") == [(1, []), (2, [(0, 13), (513, 526)])]
+
+
 def test_spans_are_maximal_and_other_spacing_stays(spark):
     docs = [(1, "a b c d x y z x y z"), (2, " keep\tthis\n\na b c d  x y z\nand  a b\n"), (3, None)]
     result = remove_repeated_passages(documents(spark, docs), min_words=3)

@@ -68,8 +68,8 @@ def find_routes(texts: DataFrame, window: int, max_fan_out: int = _MAX_FAN_OUT)
     """Distinct routes from ``doc_id`` and ``segment`` to ``source_id`` and ``source_segment``.
 
     ``texts`` has a ``doc_id`` that is not null and a binary ``text``. Every step settles the
-    repeats among the windows it holds and sends each hash on once, so a passage that is everywhere
-    makes no bucket hot.
+    repeats among the windows it holds and sends each hash on for one document only, so a passage
+    that is everywhere makes no bucket hot.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(texts), math.ceil(size / _TEXT_BYTES_PER_BUCKET), 2)
@@ -128,7 +128,10 @@ def _windows(rows: Iterable[tuple[int, bytes]], window: int) -> Iterator[_Lot]:
 
 
 def _settled(lot: _Lot) -> _Lot:
-    """Keep one use of each hash, in its smallest document, and route later documents to that."""
+    """Route the later users of each hash to its smallest document, and keep only that one's uses.
+
+    It keeps a use for each of its segments, as all of them may yet turn out to repeat another text.
+    """
     hashes, owners, earlier_routes = lot
     order = np.argsort(hashes)
     ordered, docs = hashes[order], owners[0][order]
@@ -136,15 +139,16 @@ def _settled(lot: _Lot) -> _Lot:
     opens_run[1:] = ordered[1:] != ordered[:-1]
     starts, runs = np.flatnonzero(opens_run), np.cumsum(opens_run) - 1
     is_earliest = docs == np.minimum.reduceat(docs, starts)[runs]
+    early, early_runs = order[is_earliest], runs[is_earliest]
     firsts = np.empty(len(starts), np.int64)
-    firsts[runs[is_earliest]] = order[is_earliest]
-    is_first = np.zeros(len(order), bool)
-    is_first[firsts] = True
+    firsts[early_runs] = early
+    is_kept = np.zeros(len(order), bool)
+    is_kept[early[np.unique(early_runs << 32 | owners[1][early], return_index=True)[1]]] = True
 
     later = ~is_earliest
     routes = np.vstack([owners[:, order[later]], owners[:, firsts[runs[later]]]])
     routes = _distinct(np.hstack([earlier_routes, routes]))
-    return _Lot(hashes[is_first], owners[:, is_first], routes)
+    return _Lot(hashes[is_kept], owners[:, is_kept], routes)
 
 
 def _distinct(routes: np.ndarray) -> np.ndarray:
