@@ -88,7 +88,7 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers(sessions, joins):
     texts = [f"{prose(n, 5)} {middle} {prose(-n - 50, 5)}" for n, middle in enumerate(sentences)]
     docs = documents(sessions[joins], enumerate(texts))
 
-    def discovered(rounds: int) -> Counter:
+    def discovered(rounds: int | None) -> Counter:
         rows = find_personal_data(docs, bootstrap=Bootstrap(rounds=rounds)).collect()
         return Counter(
             texts[row.doc_id][span.start : span.end]
@@ -99,7 +99,7 @@ def test_trust_spreads_from_seeds_to_unseen_identifiers(sessions, joins):
 
     handles = {f"handle_{n}": 2 for n in range(8)}
     assert discovered(rounds=1) == handles
-    assert discovered(rounds=5) == handles | {"zq77xk_9": 2}
+    assert discovered(rounds=None) == handles | {"zq77xk_9": 2}
 
 
 def test_copies_of_one_seed_earn_a_pattern_no_trust(spark):

@@ -64,12 +64,12 @@ def test_learnt_templates_judge_held_out_pages(sessions, joins):
 
 def test_few_labels_reject_nothing_and_a_rule_overrides_a_template(spark):
     hosts = {"few.example": 3, "many.example": 20, "many.com": 20}
-    rows = [(n, f"http://{host}/{n:032x}/b/c", True) for host in hosts for n in range(hosts[host])]
+    rows = [(n, f"http://{x}/{n:032x}/b/c/d", True) for x in hosts for n in range(hosts[x])]
     result = filter_urls(pages(spark, rows), plans.URL_RULES, TreeSettings(max_depth=2))
     assert set(tally(result, "template", "purity", "verdict")) == {
         ("few.example/*/*/**", 4 / 7, "allow"),
-        ("many.example/{id}/b/**", 21 / 24, "block"),
-        ("many.com/{id}/b/**", 21 / 24, "allow"),
+        ("many.example/{id}/b/c/d", 21 / 24, "block"),
+        ("many.com/{id}/b/c/d", 21 / 24, "allow"),
     }
 
 

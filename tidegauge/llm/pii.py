@@ -12,6 +12,7 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +37,13 @@ class Seed:
 class Bootstrap:
     """A pattern is trusted at ``min_confidence``, given ``min_support`` distinct known fillers.
 
-    Each round lets trust travel one step further from the seeds, and so drift further from them.
+    Each round lets trust travel one step further from the seeds. Rounds go on until one finds
+    nothing new, unless their number is given to limit that drift.
     """
 
     min_confidence: float = 0.7
     min_support: int = 3
-    rounds: int = 5
+    rounds: int | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -259,7 +261,7 @@ def _score_graph(graph: DataFrame, bootstrap: Bootstrap) -> Lookup:
     any_is_right = 1 - F.exp(F.sum(F.log1p(-F.col("confidence"))))
 
     known = Lookup(graph.selectExpr("instance", "0D AS belief").limit(0))
-    for _ in range(bootstrap.rounds):
+    for _ in islice(count(), bootstrap.rounds):
         trusted = Lookup(
             known.attach(graph, "instance", "left")
             .groupBy("pattern")

@@ -6,6 +6,7 @@ function runs.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from math import inf
@@ -72,7 +73,6 @@ STOP_WORDS = frozenset(
 
 _SYMBOL = r"[#*$%&|<>]"
 _BULLET_LINE = r"^\s*+[-*•‣◦·]"
-_ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
 _WINDOW = 3
 
 
@@ -146,9 +146,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
-            "n_ellipsis_lines": F.size(
-                F.filter(lines, lambda line: F.substring(line, -8, 8).rlike(_ELLIPSIS_LINE))
-            ),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
@@ -156,6 +154,11 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
     return let(matches(text, WORD), lambda words: let(worded, lambda lines: count(words, lines)))
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.btrim(line, F.lit(string.whitespace))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Sorting by hash, which is cheap, leaves the few windows that need comparing as text."""
     openers = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW + 1, F.lit(0)))

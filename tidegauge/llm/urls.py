@@ -33,9 +33,10 @@ class UrlRule(NamedTuple):
 class TreeSettings:
     """How templates are learnt.
 
-    Segments below ``max_depth`` share one ``**``. A branch needs ``min_pages`` pages and a z-score
-    of ``min_z`` to stay apart. Every template starts with ``prior_bad`` and ``prior_good`` imagined
-    pages, and is rejected once its share of bad ones reaches ``reject_purity``.
+    All that follows the first ``max_depth`` segments is one last branch, which merges into ``**``.
+    A branch needs ``min_pages`` pages and a z-score of ``min_z`` to stay apart. Every template
+    starts with ``prior_bad`` and ``prior_good`` imagined pages, and is rejected once its share of
+    bad ones reaches ``reject_purity``.
     """
 
     max_depth: int = 6
@@ -61,7 +62,7 @@ def filter_urls(
     rules of equal length the first wins. Other columns are ignored.
 
     A null URL, or one without ``://``, has an empty host and path. Every row is returned and
-    counted, also with a null or repeated id. Rules see a path of any length whole. A template
+    counted, also with a null or repeated id. A path of any length counts whole. A template
     without labels is allowed. An empty table gives no rows.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
@@ -107,9 +108,10 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 
 def _segments(path: Column, max_depth: int) -> Column:
-    """The first segments with their variable parts generalised; one more if the path goes on."""
+    """The first segments and, as one more, the rest of the path, variable parts generalised."""
     general = F.regexp_replace(ascii_lower(path), _LONG_CODE, "{id}")
-    return F.slice(matches(F.regexp_replace(general, "[0-9]+", "{n}"), "[^/]+"), 1, max_depth + 1)
+    segments = matches(F.regexp_replace(general, "[0-9]+", "{n}"), "[^/]+")
+    return F.array_remove(F.split(F.array_join(segments, "/"), "/", max_depth + 1), "")
 
 
 def _learn_templates(parsed: DataFrame, settings: TreeSettings) -> Lookup:
@@ -122,13 +124,11 @@ def _learn_templates(parsed: DataFrame, settings: TreeSettings) -> Lookup:
         ),
         depth=F.max(F.size("segments")),
     )
-    for level in range(min(shapes.stats["depth"] or 0, settings.max_depth)):
+    for level in range(shapes.stats["depth"] or 0):
         previous, shapes = shapes, _grow_level(shapes.rows, level, settings)
         previous.discard()
 
-    tail = F.when(F.size("segments") > settings.max_depth, "/**").otherwise("")
-    leaves = shapes.rows.withColumn("template", F.concat("template", tail))
-    imagined = settings.prior_bad + settings.prior_good
+    leaves, imagined = shapes.rows, settings.prior_bad + settings.prior_good
     purity = F.try_divide(F.sum("bad") + settings.prior_bad, F.sum("labelled") + imagined)
     purities = Lookup(leaves.groupBy("template").agg(purity.alias("purity")))
     templates = Lookup(purities.attach(leaves.select("template", "shape"), "template"))
@@ -153,7 +153,7 @@ def _grow_level(shapes: DataFrame, level: int, settings: TreeSettings) -> Snapsh
         .where(is_only_child | (F.abs(_z_against_siblings()) >= settings.min_z))
         .selectExpr("branch", "true AS is_distinct")
     )
-    merged = F.concat("template", F.lit("/*"))
+    merged = F.concat("template", F.lit("/*" if level < settings.max_depth else "/**"))
     extended = distinct.attach(continuing, "branch", "left").withColumn(
         "template", F.when(F.col("is_distinct"), F.col("branch")).otherwise(merged)
     )
