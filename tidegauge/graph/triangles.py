@@ -23,9 +23,11 @@ def triangle_counts(graph: Graph) -> DataFrame:
     upward = stored(
         arcs.where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
         .groupBy("src")
-        .agg(F.collect_list("dst").alias("above"))
+        .agg(F.sort_array(F.collect_list(F.struct("dst_degree", "dst")))["dst"].alias("above"))
     )
-    bases = upward.where(F.size("above") > 1).withColumn("dst", F.explode("above"))
+    # The third corner ranks above the second, so an arc carries only the rest of its list.
+    bases = upward.selectExpr("*", "posexplode(slice(above, 1, size(above) - 1)) AS (place, dst)")
+    bases = bases.selectExpr("src", "dst", "slice(above, place + 2, size(above)) AS above")
     closed = graph.attach(bases, upward.toDF("user_id", "further_above"), "dst").select(
         "src", "dst", F.array_intersect("above", "further_above").alias("apexes")
     )
