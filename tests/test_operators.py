@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.sample import AS_OF, YESTERDAY
 from tidegauge.functions.numbers import sums
 from tidegauge.operators import buckets, conversations, fact_log, facts, journeys, kpis, quality
-from tidegauge.operators.skew import salted_join
+from tidegauge.operators.skew import salted_join, sieve, sifted
 from tidegauge.schemas import MEASURES, USER_DAILY
 from tidegauge.sources.folder import load_events
 
@@ -174,3 +174,11 @@ def test_reconciliation_tells_a_sound_day_from_one_loaded_twice(spark):
     log = fact_log.as_log_rows(fresh)
     assert rows_of(fact_log.reconcile(log, fresh)) == [(YESTERDAY, 5, 0, 0, 0, False)]
     assert rows_of(fact_log.reconcile(log.union(log), fresh)) == [(YESTERDAY, 5, 0, 5, 0, True)]
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id AS a", "-id AS b")
+    kept = sifted(rows, sieve(spark.range(-1000, 500)), ["a"], ["b"])
+    assert kept.columns == rows.columns
+    assert kept.where("a <= 1000").count() == 1001
+    assert kept.count() < 1050

@@ -157,7 +157,8 @@ def test_events_at_and_before_1970_count_in_every_watermarked_job(spark, start):
     assert rows_of(result(sessions_job, "sessions"), "user_id", "n_events") == [(1, 5), (2, 1)]
     hours = rows_of(result(active_users_job, "active_users"))
     assert hours[0][:2] == (start - 3 * QUARTER_HOUR, start + QUARTER_HOUR)
-    assert [x[3:] for x in hours] == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 4), (2, 3), (2, 2)]
+    counts = [hour[3:] for hour in hours]
+    assert counts == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 5), (2, 4), (2, 3), (2, 2)]
 
 
 def test_state_holds_open_buckets_and_a_short_history(spark):
@@ -235,26 +236,30 @@ def test_kpis_count_a_replayed_batch_once(spark):
 def test_a_day_of_many_batches_lies_in_few_files(spark):
     schema, day = declare(event_date=DATE, id=BIGINT), at("29 00:00").date()
     table = DeltaTable(spark, new_folder(spark, "deltas"), schema)
-    for batch_id in [*range(8), 7, *range(8, 24)]:
+    for batch_id in [*range(8), 7, *range(8, 12)]:
         table.add(frame(spark, [(day, batch_id)], schema), [day], batch_id)
         assert len(table.read([day]).inputFiles()) == (batch_id + 1).bit_count()
-    assert rows_of(table.read(), "id") == [(number,) for number in range(24)]
-    assert len(data_files(urlparse(table.path).path)) == 5
+    assert rows_of(table.read(), "id") == [(number,) for number in range(12)]
+    assert len(data_files(urlparse(table.path).path)) == 4
 
 
-def test_a_batch_writes_facts_only_for_its_own_users(spark):
+def test_twenty_batches_read_few_files_and_write_only_their_own_users(spark):
     inbox = Inbox(spark)
+    (sink,) = user_daily_job(inbox.deliver(), inbox.output)
     feed, messages = [action("29 10:00", user) for user in range(50)], []
-    stored = drain(user_daily_job(inbox.deliver(feed), inbox.output))["user_daily"].read()
-    for count in range(2, 6):
-        messages.append(message(f"29 11:0{count}", 1, 2))
-        old_files, events = set(stored.inputFiles()), inbox.deliver(messages=messages[-1:])
-        stored = drain(user_daily_job(events, inbox.output))["user_daily"].read()
-        assert len(stored.inputFiles()) == count.bit_count()
-        if count % 2:
-            written = spark.read.parquet(*set(stored.inputFiles()) - old_files)
-            assert rows_of(written, "user_id") == [(1,), (2,)]
-    assert_same_rows(stored, user_daily(events_of(spark, feed, messages)))
+    sink.write_batch(events_of(spark, feed).combined(), 1)
+    for count in range(2, 21):
+        messages.append(message(f"29 11:{count:02}", 1, count // 2 + 1))
+        old_files = set(sink.table.read().inputFiles())
+        sink.write_batch(events_of(spark, messages=messages[-1:]).combined(), count)
+        files = set(sink.table.read().inputFiles())
+        assert len(files) == count.bit_count()
+        is_merge = count % 2 == 0
+        if not is_merge:
+            written = spark.read.parquet(*files - old_files)
+            assert rows_of(written, "user_id") == [(1,), (count // 2 + 1,)]
+    assert len(data_files(urlparse(inbox.output).path)) <= 2 * 5
+    assert_same_rows(sink.table.read(), user_daily(events_of(spark, feed, messages)))
 
 
 def test_kpis_do_not_depend_on_batch_boundaries(spark, awkward):

@@ -87,7 +87,8 @@ def test_compaction_resumes_and_keeps_rows_that_came_meanwhile(spark, scattered,
 @pytest.fixture
 def tables(spark, tmp_path) -> tuple[Table, Table, Table]:
     """User 1 is active at the very cut-off. User 2 is idle, and user 3 was only written to."""
-    feed = [action("16 00:00", 1, "x"), action("15 23:59:59", 2), action(None, 2), action(None, None)]
+    feed = [action("16 00:00", 1, "x"), action("15 23:59:59", 2), action(None, 2)]
+    feed.append(action(None, None))
     messages = [message("10 10:00", 1, 2), message("10 10:00", 2, 1), message("20 10:00", None, 3)]
     events, log = events_of(spark, feed, messages), FactLog(spark, str(tmp_path / "log"))
     keys = [("1.0", "2023-12-01"), (" 02.0 ", "2023-12-01"), ("2", "0"), ("2.0.0", "0")]

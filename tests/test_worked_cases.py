@@ -11,7 +11,15 @@ from tests import sample
 from tests.awkward import FEED_HEADER, GOOD_LINE
 from tests.building import action, at, message, rows_of, write_tables
 from tidegauge.functions.clock import QUARTER_HOUR
-from tidegauge.plans import audience, conversations, ingest, journeys, monitoring, quality, reporting
+from tidegauge.plans import (
+    audience,
+    conversations,
+    ingest,
+    journeys,
+    monitoring,
+    quality,
+    reporting,
+)
 
 pytestmark = pytest.mark.usefixtures("concurrently")
 
@@ -95,7 +103,7 @@ def test_pacing_counts_each_user_once_a_day(run):
 
 def test_a_user_counts_once_at_every_grain(run):
     metrics = run(monitoring.multi_grain_metrics, feed_actions=sample.FEED)
-    rows = [row[1:] for row in rows_of(metrics, "ts", "grain", "user_feed", "views") if row[0] == at("29")]
+    rows = rows_of(metrics.where("ts = '2024-01-29'"), "grain", "user_feed", "views")
     assert rows == [("5min", 1, 1), ("day", 3, 3), ("hour", 2, 2), ("week", 3, 4)]
 
 
@@ -127,7 +135,8 @@ def test_an_incident_is_sized_against_calm_days_within_the_data(run):
         (5, "feed", at("10 10:00"), None, None),
     ]
     feed.append(action("13 11:00", 7))
-    assert rows_of(run(monitoring.incident_impact, feed_actions=feed, incident_labels=incidents)) == [
+    impact = run(monitoring.incident_impact, feed_actions=feed, incident_labels=incidents)
+    assert rows_of(impact) == [
         (1, "feed", 1, 1, 2, 2, 1.5, 1, 0.5),
         (2, "feed", 0, 0, 1, 0, 0, 0, 0),
         (3, "feed", 0, 0, 1, 0, 0, 0, 0),
@@ -232,7 +241,8 @@ def test_the_receivers_os_takes_the_smallest_of_a_tie_and_carries_over_midnight(
     feed = [action(time, 2, who=(1, 25, os)) for time, os in [*seen, ("29 12:00", "d")]]
     times = ["27 09:59", "27 10:00", "27 22:00", "27 22:00", "29 00:00", "29 11:59", "29 12:00"]
     messages = [*(message(time, 1, 2) for time in times), message("27 22:00", 3, 2)]
-    assert rows_of(run(conversations.message_flows, feed_actions=feed, message_actions=messages)) == [
+    flows = run(conversations.message_flows, feed_actions=feed, message_actions=messages)
+    assert rows_of(flows) == [
         (jan(27), "iOS", None, 1, 1),
         (jan(27), "iOS", "a", 4, 2),
         (jan(29), "iOS", "c", 2, 1),

@@ -25,7 +25,7 @@ class ErasureError(RuntimeError):
 
 
 def erase_idle_users(cutoff: date, feed: Table, messages: Table, log: Table) -> DataFrame:
-    """Erase every id that has not acted or written since ``cutoff``; being written to is not acting.
+    """Erase every id that has neither used the feed nor sent a message since ``cutoff``.
 
     An idle user's events and log rows are deleted. Messages that others sent them stay, without the
     receiver. Null and unreadable ids are left alone. The tables are stored by day, and only days
@@ -61,7 +61,8 @@ def _erase(source: str, table: Table, active: Lookup) -> DataFrame:
     if days := [row.partition for row in changed.collect()]:
         kept = _with_fate(source, table.read_partitions(days), active).where("_fate <> 'deleted'")
         if source == MESSAGE:
-            kept = kept.withColumn("receiver_id", F.expr("if(_fate = 'cleared', NULL, receiver_id)"))
+            receiver = F.expr("if(_fate = 'cleared', NULL, receiver_id)")
+            kept = kept.withColumn("receiver_id", receiver)
         rewrite_days(table, days, Snapshot(kept.select(*table.schema.names)))
         if not _with_fate(source, table.read(), active).where("_fate <> 'unchanged'").isEmpty():
             raise ErasureError(f"{table.path} still holds idle ids; run the erasure again")

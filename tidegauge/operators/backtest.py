@@ -85,7 +85,8 @@ def _for_each(
 def _with_rolling_quartiles(series: DataFrame, depth: int) -> DataFrame:
     earlier = Window.partitionBy("metric").orderBy("ts").rowsBetween(-depth, -1)
     rows = series.withColumn("earlier", F.collect_list(finite("value")).over(earlier))
-    return with_quartiles(rows, F.when(F.size("earlier") == depth, F.col("earlier"))).drop("earlier")
+    history = F.when(F.size("earlier") == depth, F.col("earlier"))
+    return with_quartiles(rows, history).drop("earlier")
 
 
 def _smoothed(fenced: DataFrame, rows_before: int) -> DataFrame:

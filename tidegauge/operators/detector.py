@@ -82,7 +82,8 @@ VERDICT = ("value", "low", "up", "is_alert")
 def with_quartiles(rows: DataFrame, history: Column) -> DataFrame:
     """Add ``q25`` and ``q75`` of an array of values. Both are null if it holds a null."""
     quartiles = {"q25": sorted_quantile("_history", 0.25), "q75": sorted_quantile("_history", 0.75)}
-    return rows.withColumn("_history", F.sort_array(history)).withColumns(quartiles).drop("_history")
+    ordered = rows.withColumn("_history", F.sort_array(history))
+    return ordered.withColumns(quartiles).drop("_history")
 
 
 def with_fences(quartiles: DataFrame, fence_factor: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType
 
 from tidegauge.functions.numbers import sums
 from tidegauge.functions.reshape import fan_out, segments
+from tidegauge.operators.skew import sieve, sifted
 from tidegauge.operators.traffic import count_actions, count_events
 from tidegauge.schemas import (
     ATTRIBUTES,
@@ -28,6 +29,7 @@ from tidegauge.schemas import (
     USER_DAILY,
     declare,
 )
+from tidegauge.scratch import stored
 from tidegauge.sources.events import Events, identified
 
 _TYPES = {field.name: field.dataType for field in USER_DAILY}
@@ -58,6 +60,19 @@ def message_user_daily(messages: DataFrame) -> DataFrame:
     return facts_from_deltas(_message_parts(messages), MESSAGE_MEASURES)
 
 
+def affected_facts(events: Events, news: DataFrame) -> DataFrame:
+    """The ``user_daily`` rows that some of the combined events, the ``news``, have a bearing on.
+
+    Most events of other users are sifted out before they are aggregated.
+    """
+    parties = news.selectExpr("explode(array(user_id, receiver_id)) AS user_id", "event_date")
+    keys = stored(parties.dropna().distinct())
+    bitmap = sieve(keys)
+    feed = sifted(events.feed, bitmap, FACT_KEY)
+    messages = sifted(events.messages, bitmap, FACT_KEY, ["receiver_id", "event_date"])
+    return user_daily(Events(feed, messages)).join(keys, list(FACT_KEY), "left_semi")
+
+
 def contact_tallies(rows: DataFrame) -> DataFrame:
     """Condense combined events to one row per user, day and receiver. The feed's has none."""
     first = F.min(sighting(F.col("source") == MESSAGE)).alias("sighting")

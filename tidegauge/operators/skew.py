@@ -1,4 +1,4 @@
-"""Spreading work evenly over tasks."""
+"""Spreading work evenly over tasks, and keeping rows out of a shuffle that need not be in it."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tidegauge.scratch import Snapshot
 BROADCAST_SETTING = "spark.tidegauge.broadcastBytes"
 _BROADCAST_BYTES = 16 << 20
 _SALTS = 1024
+_SIEVE_WORDS = 1 << 20
 
 
 def task_count(frame: DataFrame) -> int:
@@ -49,6 +50,32 @@ def salted_join(
     return rows.join(lookup, [key, "_piece"], how).drop("_piece")
 
 
+def sieve(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` hashed into a bitmap, which has a fixed bound and so is broadcast."""
+    word, bit = _place_in_sieve(keys.columns)
+    return F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+
+def sifted(rows: DataFrame, bitmap: DataFrame, *keys: Sequence[str]) -> DataFrame:
+    """The rows that have one of their ``keys`` in a ``sieve``, and a few others. No shuffle."""
+    marked = rows.withColumn("_passes", F.lit(False))
+    for key in keys:
+        word, bit = _place_in_sieve(key)
+        marked = (
+            marked.withColumn("_word", word)
+            .join(bitmap, "_word", "left")
+            .withColumn("_passes", F.col("_passes") | (bit.bitwiseAND(F.col("_bits")) != 0))
+            .drop("_word", "_bits")
+        )
+    return marked.where("_passes").drop("_passes")
+
+
+def _place_in_sieve(key: Sequence[str]) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*key)
+    bit = F.call_function("shiftleft", F.expr("1L"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    return F.pmod(hashed, F.lit(_SIEVE_WORDS)), bit
+
+
 class Lookup(Snapshot):
     """A stored table with few rows per key, whose size is measured while it is written.
 

@@ -2,7 +2,8 @@
 
 With no limit on lateness, streaming state could never be dropped. So each job keeps a table of the
 keys that each day has seen. A micro-batch looks its own keys up there, which makes even distinct
-counts plain sums, and adds its deltas. Nothing that earlier batches counted is computed again.
+counts plain sums, and adds its deltas. Nothing that earlier batches counted is computed again, and
+the stored keys are sifted where they lie, so about as many are shuffled as the batch has.
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from tidegauge.operators.facts import (
     sum_deltas,
 )
 from tidegauge.operators.kpis import REPORT_CR_PLACES, as_kpis
-from tidegauge.operators.skew import Lookup
+from tidegauge.operators.skew import sieve, sifted
 from tidegauge.operators.traffic import total_traffic, user_tallies
 from tidegauge.schemas import DAILY_KPIS, FACT_KEY
-from tidegauge.scratch import scratch_scope, stored
+from tidegauge.scratch import Snapshot, scratch_scope, stored
 from tidegauge.sources.events import Events
 from tidegauge.sources.tables import Table
 from tidegauge.streaming.deltas import DeltaTable, Step
@@ -83,9 +84,9 @@ def _writer(
     seen = DeltaTable(rows.sparkSession, seen_path, rows.select(*key).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tallies = Lookup(tally(batch), days=F.collect_set("event_date"))
+        tallies = Snapshot(tally(batch), days=F.collect_set("event_date"))
         if days := tallies.stats["days"]:
-            known = seen.read(days, before=batch_id).join(tallies.side, key, "left_semi")
+            known = sifted(seen.read(days, batch_id), sieve(tallies.rows.select(*key)), key)
             looked_up = tallies.rows.join(known.withColumn("is_new", F.lit(False)), key, "left")
             with scratch_scope():
                 marked = stored(looked_up.fillna(True, "is_new"))

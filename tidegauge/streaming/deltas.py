@@ -22,9 +22,9 @@ class DeltaTable:
     """Parquet folders by ``event_date`` and ``slot``, with a note of the slots that are in use.
 
     A batch writes its rows to a free slot, merged with the day's newest slots as far as those hold
-    no more batches than it has gathered. A day of ``n`` batches thus lies in at most ``log2(n) + 1``
-    slots, and a row is rewritten at most that often. A batch that is replayed after a failure
-    starts from the same note as before, and so counts once.
+    no more batches than it has gathered. A day of ``n`` batches thus lies in at most
+    ``log2(n) + 1`` slots, and a row is rewritten at most that often. A batch that is replayed after
+    a failure starts from the same note as before, and so counts once.
 
     ``merge`` condenses the rows of several batches. ``present`` turns them into what readers get.
     """
