@@ -26,10 +26,11 @@ WITH events AS ({ALL_EVENTS_SQL}), active AS (
     FROM user_daily_log
 ), judged AS (
     SELECT *, user_id IS NOT NULL AND user_id NOT IN (FROM active) AS deleted,
-           NOT deleted AND receiver_id IS NOT NULL AND receiver_id NOT IN (FROM active) AS cleared
+           receiver_id IS NOT NULL AND receiver_id NOT IN (FROM active) AS to_idle
     FROM stored
 )
-SELECT source, day, count(*) FILTER (deleted) AS n_deleted, count(*) FILTER (cleared) AS n_cleared,
+SELECT source, day, count(*) FILTER (deleted) AS n_deleted,
+       count(*) FILTER (to_idle AND NOT deleted) AS n_cleared,
        count(*) - n_deleted - n_cleared AS n_unchanged,
        count(DISTINCT user_id) FILTER (deleted) AS users_erased
 FROM judged GROUP BY source, day

@@ -60,7 +60,7 @@ def _refresh(spark: SparkSession, name: str, path: str) -> None:
 
 
 def read_table(spark: SparkSession, database: str, table: str, schema: StructType) -> DataFrame:
-    """A catalog table, after checking that it exists and has the declared columns in some layout."""
+    """A catalog table, checked to exist and to have the declared columns in some layout."""
     name = quoted(database, table)
     if not spark.catalog.tableExists(name):
         raise SchemaError(f"table {name} does not exist")
