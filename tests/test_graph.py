@@ -224,9 +224,11 @@ def test_a_ring_keeps_its_core_when_a_long_tail_falls_away(spark):
 def test_a_long_strip_leaves_one_table_that_holds_each_user_once(spark, algorithm):
     links = list(product(range(-3000, -2995), range(-2995, 0)))
     links += [(user, user + step) for user in range(-2, 44) for step in (1, 2)]
+    # Groups that no search reaches, whose core number is the level that the strip keeps open.
+    links += [pair for at in range(1000, 2000, 4) for pair in combinations(range(at, at + 4), 2)]
     arcs = both_ways(links)
     graph = Graph(mutual_links(messages_of(spark, arcs)))
-    n_users = graph.nodes.count()
+    n_users = graph.nodes.count() - (1000 if algorithm == "distances" else 0)
     with snapshots_of_this_thread() as (sizes, left):
         if algorithm == "distances":
             result = distance_to_nearest(graph, frame(spark, [(-3000,)], "user_id bigint"))

@@ -25,6 +25,22 @@ def connected_components(graph: Graph, users: DataFrame) -> DataFrame:
     return graph.attach_by_label(members, components).drop("label")
 
 
+def connected_to(graph: Graph, arcs: DataFrame, users: DataFrame) -> DataFrame:
+    """Each ``user_id`` of ``users``, and all whom some of a graph's ``arcs`` connect to one."""
+    both_ways = arcs.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "1L AS weight")
+    part, users = graph.derive(both_ways.where("src <> dst").distinct()), users.select("user_id")
+
+    def reached() -> DataFrame:
+        everyone = part.nodes.select("user_id").union(users).distinct()
+        members = stored(part.final_labels(everyone, _contractions(part)))
+        touched = members.join(users, "user_id").selectExpr("label", "true AS is_touched")
+        return part.attach_by_label(members, touched.distinct()).where("is_touched")
+
+    result = distilled(reached).select("user_id")
+    part.discard()
+    return result
+
+
 def _contractions(graph: Graph) -> list[DataFrame]:
     """For each level, the ``label`` of the node that each ``user_id`` is merged into."""
     levels: list[DataFrame] = []

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from itertools import islice
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.graph.chains import chain_ends
+from tidegauge.graph.components import connected_to
 from tidegauge.graph.links import Graph, own, repeated
 from tidegauge.scratch import Snapshot, scratch_scope
 
@@ -18,6 +19,9 @@ _STEPS_PER_SNAPSHOT = 8
 _FIRST_LEVELS = 8
 _MOST_LEVELS = 64
 
+# From this round on, and at each doubling of it, it pays to look for users that nothing can reach.
+_LONG_RUN = 4
+
 
 def core_numbers(graph: Graph) -> DataFrame:
     """Each user's ``degree`` and exact ``core_number``.
@@ -29,7 +33,8 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Levels are taken from the lowest up. One is settled once a step takes nobody below it, and users
     whose bound is a settled level are done. They are appended to the result once, and later steps
-    run only on the arcs into the others.
+    run only on the arcs into the others. A long tail keeps its level open for many steps, so in a
+    long run users are also done once no path of unfinished users leads from them to one who fell.
     """
     bounds = graph.nodes.selectExpr("user_id", "degree AS bound")
     loops = graph.nodes.selectExpr("user_id AS src", "user_id AS dst")
@@ -45,7 +50,7 @@ def core_numbers(graph: Graph) -> DataFrame:
         in_use[role] = snapshot
         return snapshot.rows
 
-    while levels:
+    for number in count(1):
         step = repeated(_peeling(graph, arcs, levels, settled), _STEPS_PER_SNAPSHOT)
         falls = {f"fell_{k}": F.expr(f"count_if(bound < {k} AND previous >= {k})") for k in levels}
         peeled = Snapshot(step(bounds), highest=F.zeroifnull(F.max("bound")), **falls)
@@ -54,12 +59,17 @@ def core_numbers(graph: Graph) -> DataFrame:
         newly_settled = {k for k in levels if peeled.stats[f"fell_{k}"] == 0}
         settled, width = settled | newly_settled, min(2 * width, _MOST_LEVELS)
         remaining = (k for k in range(2, peeled.stats["highest"] + 1) if k not in settled)
-        levels = list(islice(remaining, width))
-        if levels and newly_settled:
-            done = bounds.where(F.col("bound").isin(*settled))
+        tried, levels = set(levels), list(islice(remaining, width))
+        if not levels:
+            break
+        is_stalled = number >= _LONG_RUN and number.bit_count() == 1
+        is_stalled &= tried.issuperset(levels) and next(remaining, None) is None
+        if newly_settled or is_stalled:
+            unfinished = _unfinished(graph, arcs, peeled.rows, settled, is_stalled)
+            done = bounds.join(unfinished.rows, "user_id", "left_anti")
             cores.append(done)
             arcs = supersede("arcs", Snapshot(_retire(graph, arcs, done)))
-            bounds = bounds.where(~F.col("bound").isin(*settled))
+            bounds = supersede("bounds", unfinished)
         if levels == [2]:
             bounds = supersede("bounds", _cut_dead_ends(graph, arcs, bounds))
 
@@ -70,6 +80,18 @@ def core_numbers(graph: Graph) -> DataFrame:
     return graph.nodes.select("user_id", "degree").join(numbers, "user_id")
 
 
+def _unfinished(
+    graph: Graph, arcs: DataFrame, peeled: DataFrame, settled: Collection[int], is_stalled: bool
+) -> Snapshot:
+    """The bounds that may still fall. If ``is_stalled``, the last step tried all open levels."""
+    users = peeled.where(~F.col("bound").isin(*settled))
+    with scratch_scope():
+        if is_stalled:
+            fallen = peeled.where("bound < previous")
+            users = users.join(connected_to(graph, arcs.where("final IS NULL"), fallen), "user_id")
+        return Snapshot(users.drop("previous"))
+
+
 def _retire(graph: Graph, arcs: DataFrame, done: DataFrame) -> DataFrame:
     """Drop the arcs into users who are ``done``, and note their ``final`` bound on those out."""
     needed = graph.attach(arcs, done, "dst", "left").where("bound IS NULL").drop("bound")

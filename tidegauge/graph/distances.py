@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.graph.chains import chain_ends
+from tidegauge.graph.components import connected_to
 from tidegauge.graph.links import Graph, repeated
 from tidegauge.scratch import Snapshot, scratch_scope, stored
 
 _STEPS_PER_ROUND = 2
 
 # The arcs into finished users are dropped once this share of the users has been reached since they
-# last were, or after this many rounds.
+# last were, and each time this many rounds have passed.
 _SHARE_BEFORE_PRUNING = 0.25
 _ROUNDS_BEFORE_PRUNING = 8
 
@@ -28,7 +30,8 @@ def distance_to_nearest(graph: Graph, targets: DataFrame) -> DataFrame:
     ``nearest_user_id`` is the smallest target at that distance. Both are null if none is reachable.
     The search starts from all targets at once, spreads only from users whose answer just improved,
     and crosses a chain of any length in one step. A round shuffles and writes only the frontier.
-    Users behind it are appended to the result once and leave the graph.
+    Users behind it are appended to the result once and leave the graph. If the search runs long,
+    so do all whom the frontier cannot reach.
     """
     with scratch_scope():
         wanted = targets.select("user_id").distinct()
@@ -50,7 +53,7 @@ def _search(jumps: Graph, starts: DataFrame, n_users: int) -> DataFrame:
     frontier = starts.withColumn("improved", F.lit(True))
     rounds: list[Snapshot] = []
     finished: list[DataFrame] = []
-    while True:
+    for number in count(1):
         latest = Snapshot(
             repeated(_spreading(jumps, finished), _STEPS_PER_ROUND)(frontier),
             count=F.count("*"),
@@ -65,11 +68,13 @@ def _search(jumps: Graph, starts: DataFrame, n_users: int) -> DataFrame:
 
         n_reached = sum(each.stats["count"] for each in rounds[-len(finished) :])
         is_worthwhile = n_reached >= _SHARE_BEFORE_PRUNING * n_users
-        if horizon is None or is_worthwhile or len(finished) == _ROUNDS_BEFORE_PRUNING:
+        if horizon is None or is_worthwhile or number % _ROUNDS_BEFORE_PRUNING == 0:
             answers.append(_union(finished))
             if horizon is None:
                 break
             spent, jumps = [jumps, *rounds[:-1]], _without(jumps, _union(finished))
+            if number == _ROUNDS_BEFORE_PRUNING:
+                spent, jumps = [jumps, *spent], _within_reach(jumps, frontier)
             rounds, finished = [latest], []
             for table in spent:
                 table.discard()
@@ -101,5 +106,11 @@ def _without(jumps: Graph, users: DataFrame) -> Graph:
     return jumps.derive(marked.where("is_done IS NULL").drop("is_done"))
 
 
+def _within_reach(jumps: Graph, frontier: DataFrame) -> Graph:
+    with scratch_scope():
+        reachable = connected_to(jumps, jumps.arcs, frontier)
+        return jumps.derive(jumps.attach(jumps.arcs, reachable, "dst"))
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b), frames)
