@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import let, located, matches, running, total, whole_text
 from tidegauge.llm.joins import row_key
-from tidegauge.operators.skew import Lookup
+from tidegauge.operators.skew import Lookup, sieve, sifted
 from tidegauge.scratch import Snapshot
 
 
@@ -236,10 +236,9 @@ def _pattern_graph(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap) -
         lambda tokens: F.flatten(F.transform(tokens, lambda _, at: _patterns_at(tokens, at))),
     )
     uses = docs.select(F.explode_outer(everywhere).alias("pattern"))
-    if induced.is_small:
-        uses = uses.join(induced.side, "pattern", "left_semi")
     viable = Lookup(
-        uses.groupBy("pattern")
+        sifted(uses, sieve(induced.rows.select("pattern")), ["pattern"])
+        .groupBy("pattern")
         .count()
         .join(induced.side, "pattern")
         .where(F.col("filled") >= bootstrap.min_confidence * F.col("count"))
