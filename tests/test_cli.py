@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 
 from tests import sample
-from tests.building import events_of, rows_of, write_tables
+from tests.building import action, events_of, rows_of, write_tables
 from tidegauge import cli
 from tidegauge.functions.clock import to_instant
+from tidegauge.jobs.landing import EventStore
 from tidegauge.schemas import USER_DAILY, SchemaError
 from tidegauge.sources import catalog
 from tidegauge.sources.tables import fact_table
@@ -72,6 +73,18 @@ def test_upkeep_commands(spark, tmp_path, run):
         run(f"compact --table @/raw/feed_actions.parquet {NOW}")
 
 
+def test_landed_tables_can_be_erased_from_but_keep_their_deliveries(spark, tmp_path, run):
+    write_tables(tmp_path / "late", feed_actions=[action("22 12:00", 8)])
+    run(f"land {RAW} --store @/store --delivery 001")
+    run(f"land {RAW.replace('raw', 'late')} --store @/store --delivery 002")
+    landed = "--feed @/store/feed_actions --messages @/store/message_actions"
+    run(f"erase-idle {landed} --log @/log --idle-since 2024-01-30")
+    feed = EventStore(spark, str(tmp_path / "store")).events().feed
+    assert rows_of(feed, "user_id", "delivery") == [(1, "001")] * 5
+    with pytest.raises(SchemaError, match="event_date alone"):
+        run(f"compact --table @/store/feed_actions {NOW}")
+
+
 def test_exports_and_log_commands(spark, tmp_path, run, tiny):
     run(f"ingest-exports --exports {tiny}/event_exports.parquet --store @/exports")
     run(f"migrate-log --log {tiny}/user_daily_log.parquet --facts @/facts --quarantine @/bad")

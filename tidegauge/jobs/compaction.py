@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import yesterday
+from tidegauge.schemas import SchemaError
 from tidegauge.scratch import Snapshot
 from tidegauge.sources.rewriting import recover, rewrite_days
 from tidegauge.sources.tables import Table
@@ -37,6 +38,8 @@ def compact_finished_days(
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
+    if list(table.partition_by) != ["event_date"]:
+        raise SchemaError(f"{table.path} is not stored by event_date alone")
     recover(table)
     due = (
         file_counts(table)

@@ -7,11 +7,11 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegauge.schemas import DATE, USER_DAILY, SchemaError, conform, extend
+from tidegauge.schemas import DATE, STRING, USER_DAILY, SchemaError, conform, extend
 from tidegauge.sources.files import exists, matching
 
 PartitionValue = date | int | str | None
@@ -80,31 +80,21 @@ class Table:
 
         The old files stay until all new ones are written, so ``rows`` may come from this table.
         """
-        observation = Observation()
-        # Inside a struct, a null value is collected like any other.
-        written = F.sort_array(F.collect_set(F.struct(self.partition_by[0]))).alias("written")
-        observed = self._arranged(rows).observe(observation, written)
-        writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        return [value for (value,) in observation.get["written"]]
+        return list(dict.fromkeys(values[0] for values in self._overwrite(rows)))
 
     def replace_partitions(self, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         """Make the named partitions hold their share of ``rows``, even where that is nothing."""
+        first, *others = self.partition_by
+        below = "".join(f"/{column}=*" for column in others)
         table = self if len(values) > 1 else replace(self, rebalance=False)
-        written = table.overwrite_partitions(rows.where(self._is_in(values)))
-        # A dynamic overwrite passes over the partitions for which it has no rows.
-        for value in self.existing(set(values) - set(written)):
-            self.write_partition(self._no_rows(), value)
+        patterns = [_folder_name(first, value) + below for value in values]
+        table._replace(rows.where(self._is_in(values)), patterns)
 
     def replace_subpartitions(self, rows: DataFrame, value: PartitionValue) -> None:
         """Make ``rows`` all that is stored under one value of the second partition column."""
         outer, inner = self.partition_by
-        written = self.overwrite_partitions(rows.withColumn(inner, F.lit(value)))
-        name = _folder_name(inner, value)
-        fresh = {f"{_folder_name(outer, each)}/{name}" for each in written}
-        nothing = self._no_rows().drop(outer, inner)
-        for stale in set(matching(self.spark, self.path, f"{outer}=*/{name}")) - fresh:
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{stale}")
+        pattern = f"{outer}=*/{_folder_name(inner, value)}"
+        self._replace(rows.withColumn(inner, F.lit(value)), [pattern])
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], values: Collection[PartitionValue]
@@ -116,6 +106,24 @@ class Table:
         kept = self.read_partitions(values).join(rows.select(*key), list(key), "left_anti")
         self.replace_partitions(kept.unionByName(conform(rows, self.schema)), values)
 
+    def _replace(self, rows: DataFrame, patterns: Sequence[str]) -> None:
+        """Write ``rows``, and empty the other partitions that the glob patterns find."""
+        written = self._overwrite(rows)
+        fresh = {"/".join(map(_folder_name, self.partition_by, values)) for values in written}
+        found = {path for pattern in patterns for path in matching(self.spark, self.path, pattern)}
+        for stale in found - fresh:
+            nothing = self._no_rows().drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{stale}")
+
+    def _overwrite(self, rows: DataFrame) -> list[Row]:
+        """Replace the innermost partitions that get rows, and return all their values in order."""
+        observation = Observation()
+        written = F.sort_array(F.collect_set(F.struct(*self.partition_by))).alias("written")
+        observed = self._arranged(rows).observe(observation, written)
+        writer = self._writer(observed).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+        return observation.get["written"]
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
@@ -147,13 +155,14 @@ def _folder_name(column: str, value: PartitionValue) -> str:
 
 
 def event_table(spark: SparkSession, path: str) -> Table:
-    """An existing table stored by ``event_date`` alone, with every column that its files hold."""
+    """An existing table stored by ``event_date`` first, with every column that its files hold."""
     stored = spark.read.option("mergeSchema", True).parquet(path)
-    in_days = (re.search("/event_date=[^/]+/[^/]+$", file) for file in stored.inputFiles())
-    if not all(in_days) and not stored.isEmpty():
-        raise SchemaError(f"{path} is not stored by event_date alone")
-    schema = extend(stored.drop("event_date").schema, event_date=DATE)
-    return Table(spark, path, schema, ["event_date"])
+    in_days = [file.partition("/event_date=")[2] for file in stored.inputFiles()]
+    if not any(in_days) and not stored.isEmpty():
+        raise SchemaError(f"{path} is not stored by event_date")
+    inner = re.findall(r"/(\w+)=", max(in_days))
+    partitions = {"event_date": DATE} | dict.fromkeys(inner, STRING)
+    return Table(spark, path, extend(stored.drop(*partitions).schema, **partitions), [*partitions])
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:
