@@ -36,6 +36,7 @@ TILE_SIZE = 2048
 
 _SEED = 42
 _BYTES = 8
+_HASHES_AT_ONCE = 1 << 14
 _USUAL_SHARD_SIZE = 256
 _POSTINGS_PER_GROUP = 50_000
 _COUNTERS_AT_ONCE = 1 << 20
@@ -102,7 +103,10 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     columns = (islice(words, i, None) for i in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*columns))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 
