@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import QUARTER_HOUR
@@ -54,9 +55,9 @@ def incidents_by_day(incidents: DataFrame) -> DataFrame:
 def judge_by_table(series: DataFrame, rules: DataFrame) -> DataFrame:
     """The detector with its rules as data: one judged series for each ``rule_id``.
 
-    A window frame cannot differ from row to row, so each distinct depth and each distinct width
-    gets a branch of its own, over only the rows that need it. A deep rule therefore costs the
-    others nothing, and rules of the same metric and depth share their quartiles.
+    A window frame cannot differ from row to row. So rules whose depths, or widths, lie within a
+    factor of two share a branch, over only their own rows. A deep rule therefore costs shallow ones
+    nothing, and rules of the same metric and depth share their quartiles.
     """
     rules = (
         rules.where(finite("fence_factor") > 0)
@@ -68,27 +69,38 @@ def judge_by_table(series: DataFrame, rules: DataFrame) -> DataFrame:
 
     def quartiles() -> DataFrame:
         wanted = stored(series.join(rules.select(*shared).distinct(), "metric"))
-        return _for_each(wanted, "history_rows", depths, _with_rolling_quartiles)
+        return _by_magnitude(wanted, "history_rows", depths, _with_rolling_quartiles)
 
     fenced = with_fences(distilled(quartiles).join(rules, shared), F.col("fence_factor"))
-    banded = _for_each(fenced, "rows_before", reaches, _smoothed)
+    banded = _by_magnitude(fenced, "rows_before", reaches, _smoothed)
     return with_verdicts(banded.select("rule_id", *series.columns, "low", "up"))
 
 
-def _for_each(
+def _by_magnitude(
     rows: DataFrame, column: str, values: Collection[int], step: Callable[..., DataFrame]
 ) -> DataFrame:
-    branches = (step(rows.where(F.col(column) == value), value) for value in sorted(values) or [1])
+    """``step`` on the rows between each two powers of two, given their greatest value."""
+    classes = [list(alike) for _, alike in groupby(sorted(values) or [1], int.bit_length)]
+    branches = (step(rows.where(F.col(column).between(x[0], x[-1])), x[-1]) for x in classes)
     return reduce(lambda a, b: a.union(b), branches)
 
 
-def _with_rolling_quartiles(series: DataFrame, depth: int) -> DataFrame:
-    earlier = Window.partitionBy("metric").orderBy("ts").rowsBetween(-depth, -1)
-    rows = series.withColumn("earlier", F.collect_list(finite("value")).over(earlier))
-    history = F.when(F.size("earlier") == depth, F.col("earlier"))
-    return with_quartiles(rows, history).drop("earlier")
+def _with_rolling_quartiles(series: DataFrame, deepest: int) -> DataFrame:
+    earlier = Window.partitionBy("metric", "history_rows").orderBy("ts").rowsBetween(-deepest, -1)
+    # Inside a struct, a missing value keeps its place in the list.
+    values = F.collect_list(F.struct(finite("value").alias("value"))).over(earlier)["value"]
+    depth = F.col("history_rows")
+    history = F.when(F.size("earlier") >= depth, F.slice("earlier", -depth, depth))
+    return with_quartiles(series.withColumn("earlier", values), history).drop("earlier")
 
 
-def _smoothed(fenced: DataFrame, rows_before: int) -> DataFrame:
-    recent = Window.partitionBy("rule_id").orderBy("ts").rowsBetween(-rows_before, 0)
-    return fenced.withColumns({fence: F.avg(fence).over(recent) for fence in ("low", "up")})
+def _smoothed(fenced: DataFrame, most_rows_before: int) -> DataFrame:
+    recent = Window.partitionBy("rule_id").orderBy("ts").rowsBetween(-most_rows_before, 0)
+    width = F.expr("int(least(rows_before + 1, size(fences)))")
+
+    def mean(fence: str) -> Column:
+        known = F.array_compact(F.slice("fences", -width, width)[fence])
+        return F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known))
+
+    listed = fenced.withColumn("fences", F.collect_list(F.struct("low", "up")).over(recent))
+    return listed.withColumns({fence: mean(fence) for fence in ("low", "up")})
