@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidegauge.schemas import INT, extend
+from tidegauge.sources.files import make_folder
 from tidegauge.sources.notes import Note
 from tidegauge.sources.tables import Table
 
@@ -27,6 +28,7 @@ class DeltaTable:
     a failure starts from the same note as before, and so counts once.
 
     ``merge`` condenses the rows of several batches. ``present`` turns them into what readers get.
+    The table is created if absent. Free slots keep their old rows, so read it only with ``read``.
     """
 
     def __init__(
@@ -37,6 +39,7 @@ class DeltaTable:
         merge: Step = lambda rows: rows,
         present: Step | None = None,
     ) -> None:
+        make_folder(spark, path)
         self.path, self.schema = path, schema
         self._slots = Table(spark, path, extend(schema, slot=INT), ["event_date", "slot"])
         self._in_use = Note(spark, path, "slots")
