@@ -50,10 +50,7 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 
 def test_a_full_cache_forgets_pieces_but_encodes_them_right():
-    class SmallCache(PieceCache):
-        _MAX_PIECES = 10
-
-    cache = SmallCache(lambda pieces: (piece.upper() for piece in pieces))
+    cache = PieceCache(lambda pieces: (piece.upper() for piece in pieces), capacity=10)
     pieces = [b"w%d" % n for n in range(30)] + [b"long" * 50]
     for _ in range(3):
         assert cache.encode(pieces) == [piece.upper() for piece in pieces]

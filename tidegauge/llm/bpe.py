@@ -17,6 +17,7 @@ from tidegauge.llm.tasks import PieceCache, flat_map, per_worker
 # The split pattern of the GPT-2 vocabulary. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CACHED_PIECES = 1_300_000
 _NO_RANK = 1 << 31
 
 
@@ -74,7 +75,8 @@ class BytePairCodec:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(pattern)
         self._pieces = PieceCache(
-            lambda pieces: (array("i", merge_pairs(x.encode(), ranks)).tobytes() for x in pieces)
+            lambda pieces: (array("i", merge_pairs(x.encode(), ranks)).tobytes() for x in pieces),
+            _CACHED_PIECES,
         )
 
     def encode(self, text: str) -> np.ndarray:

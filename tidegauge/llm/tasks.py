@@ -63,13 +63,12 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class PieceCache[Piece: (str, bytes)]:
-    """Encodes a text piece by piece, remembering a bounded number of short pieces."""
+    """Encodes pieces of text, remembering up to ``capacity`` short ones at 150 bytes each."""
 
-    _MAX_PIECES = 1_300_000
     _MAX_LENGTH = 48
 
-    def __init__(self, encode_all: Callable[[list[Piece]], Iterable[bytes]]) -> None:
-        self._encode_all = encode_all
+    def __init__(self, encode_all: Callable[[list[Piece]], Iterable[bytes]], capacity: int) -> None:
+        self._encode_all, self._capacity = encode_all, capacity
         self._known: dict[Piece, bytes] = {}
 
     def encode(self, pieces: list[Piece]) -> list[bytes]:
@@ -82,8 +81,8 @@ class PieceCache[Piece: (str, bytes)]:
             for at in missing:
                 codes[at] = fresh[pieces[at]]
             known.update((x, code) for x, code in fresh.items() if len(x) <= self._MAX_LENGTH)
-        if len(known) > self._MAX_PIECES:
+        if len(known) > self._capacity:
             # Frequent pieces turn up early, so the newest are the ones to forget.
-            while len(known) > 0.8 * self._MAX_PIECES:
+            while len(known) > 0.8 * self._capacity:
                 known.popitem()
         return codes

@@ -21,6 +21,7 @@ from tidegauge.llm.tasks import PieceCache, per_worker
 # Results hold ids as bytes of this type, which a training loader takes with ``numpy.frombuffer``.
 ID_TYPE = np.dtype("<u4")
 
+_CACHED_WORDS = 650_000
 _TEXTS_AT_ONCE = 1024
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  word,\tthen\n\nanother's 12 34 ! ? \r\n"
@@ -41,6 +42,7 @@ def encode_documents(
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 doc_ids, texts = batch.slice(start, _TEXTS_AT_ONCE).columns
                 yield pa.record_batch({"doc_id": doc_ids, "ids": encoder().encode(texts)})
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text())
     return rows.mapInArrow(encode, "doc_id long, ids binary")
@@ -60,7 +62,7 @@ class DocumentEncoder:
         self._id_type = id_type
         self._end = np.array([end_id], id_type).tobytes()
         self._is_marked = self._find_marks()
-        self._words = PieceCache(self._encode_words)
+        self._words = PieceCache(self._encode_words, _CACHED_WORDS)
         probe = pa.array([_SPACING_PROBE])
         self._drops_spaces = self._encode_whole(probe).equals(self._encode_by_word(probe))
 
