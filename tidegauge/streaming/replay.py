@@ -41,7 +41,7 @@ def replay(
     for count in range(1, len(cuts) + 2):
         arrived = "delivery={" + ",".join(map(str, range(count))) + "}"
         streams = [read_stream(spark, f"{inbox}/{arrived}", raw[inbox].schema) for inbox in raw]
-        results = drain(map(_sized, job(*streams, f"{folder}/output")))
+        results = drain(map(_for_one_run, job(*streams, f"{folder}/output")))
     return results
 
 
@@ -57,13 +57,17 @@ def replay_events(
     )
 
 
-def _sized(sink: Sink) -> Sink:
-    """One state store per core, not Spark's default of 200, unless the session chooses a number."""
-    spark, key = sink.rows.sparkSession, "spark.sql.shuffle.partitions"
-    if spark.conf.get(key, None) is not None:
-        return sink
-    cores = spark.sparkContext.defaultParallelism
-    return replace(sink, settings={key: str(cores), **sink.settings})
+def _for_one_run(sink: Sink) -> Sink:
+    """Settings for checkpoints that are thrown away after the replay.
+
+    They get no checksum files, and one state store per core in place of Spark's default of 200,
+    unless the session chooses a number.
+    """
+    spark, partitions = sink.rows.sparkSession, "spark.sql.shuffle.partitions"
+    settings = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
+    if spark.conf.get(partitions, None) is None:
+        settings[partitions] = str(spark.sparkContext.defaultParallelism)
+    return replace(sink, settings={**settings, **sink.settings})
 
 
 def _cuts(tables: Sequence[DataFrame], deliveries: int) -> list[datetime]:
