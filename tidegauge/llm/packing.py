@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import let, whole_text
-from tidegauge.llm.tokens import ID_TYPE, encode_documents
+from tidegauge.llm.tokens import CACHED_WORDS, ID_TYPE, encode_documents
 
 SEQUENCE_TOKENS = 2048
 GROUP_BYTES = 2 << 20
@@ -32,6 +32,7 @@ def pack_documents(
     sequence_tokens: int = SEQUENCE_TOKENS,
     group_bytes: int = GROUP_BYTES,
     seed: int = 0,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """One row per piece of a document, whose tokens are its text's followed by ``end_id``.
 
@@ -55,7 +56,7 @@ def pack_documents(
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
     return (
-        encode_documents(docs, tokenizer_path, end_id)
+        encode_documents(docs, tokenizer_path, end_id, cached_words=cached_words)
         .select("doc_id", F.inline(let(F.col("ids"), lambda ids: _cut(ids, sequence_tokens))))
         .withColumn("batch", F.pmod(draw, F.lit(math.ceil(size / group_bytes))))
         .groupBy("batch")

@@ -205,9 +205,10 @@ def packed_pieces(
     return packing_layout(load_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, **settings: int) -> DataFrame:
     """The packed pieces of ``docs``, each with its ``ids`` and their checksum."""
-    return pack_documents(docs, vocabulary_file(WORD_TOKENIZER, tokenizer_dir), END_ID).select(
+    tokenizer = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
+    return pack_documents(docs, tokenizer, END_ID, **settings).select(
         "doc_id",
         "start",
         "length",

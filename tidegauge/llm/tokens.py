@@ -21,21 +21,28 @@ from tidegauge.llm.tasks import PieceCache, per_worker
 # Results hold ids as bytes of this type, which a training loader takes with ``numpy.frombuffer``.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 650_000
+CACHED_WORDS = 1_300_000
+
 _TEXTS_AT_ONCE = 1024
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " One  word,\tthen\n\nanother's 12 34 ! ? \r\n"
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, id_type: np.dtype = ID_TYPE
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    id_type: np.dtype = ID_TYPE,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Each row's ``doc_id`` and the bytes of its ``ids``, the last of which is ``end_id``.
 
-    The tokenizer's file is read where the job is submitted, and nowhere else.
+    The tokenizer's file is read where the job is submitted, and nowhere else. Fewer
+    ``cached_words`` save a worker's memory at the cost of time, and change no id.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, DocumentEncoder, definition, end_id, id_type)
+    spark = docs.sparkSession
+    encoder = per_worker(spark, DocumentEncoder, definition, end_id, id_type, cached_words)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,14 +62,16 @@ class DocumentEncoder:
     about each distinct word only once. Any other tokenizer gets whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int, id_type: np.dtype) -> None:
+    def __init__(
+        self, definition: str, end_id: int, id_type: np.dtype, cached_words: int = CACHED_WORDS
+    ) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
         self._end = np.array([end_id], id_type).tobytes()
         self._is_marked = self._find_marks()
-        self._words = PieceCache(self._encode_words, _CACHED_WORDS)
+        self._words = PieceCache(self._encode_words, cached_words)
         probe = pa.array([_SPACING_PROBE])
         self._drops_spaces = self._encode_whole(probe).equals(self._encode_by_word(probe))
 
