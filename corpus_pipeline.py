@@ -18,6 +18,17 @@ from tidegauge.llm.quality import keep_quality
 from tidegauge.llm.simhash import drop_near_duplicates
 from tidegauge.scratch import Snapshot
 
+# The earlier stages grow the executors' heaps to their limit, which leaves Python little room.
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_TEXTS_PER_BATCH = 512
+_CACHED_WORDS = 160_000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python fewer texts at a time, unless the session has chosen a number."""
+    if spark.conf.get(_BATCH_ROWS, None) is None:
+        spark.conf.set(_BATCH_ROWS, _TEXTS_PER_BATCH)
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what does not read as prose. Null and empty texts go, as they are too short."""
@@ -31,6 +42,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep one row: that with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -44,7 +56,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay all rows out in sequences of 2,048 tokens, and return each piece with its token ids."""
-    return packing_layout(docs)
+    _use_small_batches(spark)
+    return packing_layout(docs, cached_words=_CACHED_WORDS)
 
 
 STAGES = [
