@@ -18,6 +18,7 @@ from tests.building import frame
 Doc = tuple[int | None, str | None]
 
 either_join = pytest.mark.parametrize("joins", ["broadcast", "shuffle"])
+any_id = pytest.mark.parametrize("doc_id", [7, None])
 
 # Names that the operators use for columns of their own.
 CLASHING = ("row", "doc", "kept", "key", "fingerprint", "spans", "ids", "start", "batch", "_salt")
@@ -62,6 +63,14 @@ def documents(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     return rows.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
 
+def with_repeats(spark: SparkSession, docs: Iterable[Doc], repeated: Doc, times: int) -> DataFrame:
+    """The documents, and one more row that stands many ``times`` in many partitions."""
+    doc_id, text = repeated
+    columns = F.lit(doc_id).cast("long"), F.lit(text).cast("string")
+    repeats = spark.range(times, numPartitions=12).select(*columns)
+    return frame(spark, docs, "doc_id long, text string").union(repeats)
+
+
 def stored_documents(data_dir: str) -> list[Doc]:
     table = pq.read_table(f"{data_dir}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_table, connect
@@ -61,6 +62,21 @@ def test_only_overfull_buckets_split_and_a_hot_key_gets_pages(spark):
     assert slots == [(0, 2, 2), (1, 2, 1), (2, 1, 5), (3, 1, 5)]
 
 
+@corpus.any_id
+def test_one_of_a_row_repeated_over_many_pages_stays(spark, doc_id):
+    docs = corpus.with_repeats(spark, [(1, prose(1))], (doc_id, prose(0)), 600)
+    found = exact_duplicates(docs, bucket_bytes=2_000)
+    expected = {(1, 1, 1, True): 1, (doc_id, doc_id, 600, True): 1}
+    assert tally(found, *COLUMNS[:4]) == expected | {(doc_id, doc_id, 600, False): 599}
+
+
+def test_no_page_gathers_all_repeats_of_a_row(spark):
+    rows = spark.range(600, numPartitions=12)
+    index = exact._build_index(rows.selectExpr("1 AS member", "'a' AS content", "5L AS key"), 200)
+    largest, total = index.agg(F.max(F.size("members")), F.sum(F.size("members"))).first()
+    assert total == 600 and largest <= 150
+
+
 def test_the_report_matches_its_sql(spark, small):
     report = plans.exact_duplicate_groups(spark, small)
     corpus.assert_runs_no_python(report)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.building import frame, rows_of
+from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, stored_documents, tally
 from tests.llm.test_token_files import library_ids
 from tidegauge.llm import plans
@@ -66,6 +67,17 @@ def test_the_layout_depends_on_the_seed_and_not_on_partitions(spark):
     assert first != layout(docs, seed=1)
 
 
+@corpus.any_id
+@corpus.either_join
+def test_the_repeats_of_a_row_spread_over_the_groups(sessions, joins, doc_id):
+    others, repeated = [(n, prose(n, 20)) for n in range(100)], (doc_id, prose(100, 20))
+    docs = corpus.with_repeats(sessions[joins], others, repeated, 2_500)
+    layout = plans.packing_layout(docs, group_bytes=20_000)
+    assert_packs(layout, [*others, *[repeated] * 2_500])
+    groups = Counter(piece.sequence_id >> 32 for piece in layout.collect())
+    assert max(groups.values()) < 260
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     def ids(*numbers):
         return np.array(numbers, "<u4").tobytes()

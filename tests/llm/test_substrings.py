@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import rows_of
 from tests.comparing import assert_same_table, connect
-from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, words_of
+from tests.llm.corpus import ODD_DOCS, Doc, documents, prose, tally, with_repeats, words_of
 from tidegauge.llm import plans
 from tidegauge.llm.automaton import SuffixAutomaton
 from tidegauge.llm.expressions import text_bytes
@@ -61,6 +61,12 @@ def test_removal_matches_a_table_of_all_windows(sessions, joins, window, broadca
     assert Counter(rows) == plain_removal(docs, window)
 
 
+def test_every_repeat_of_a_row_loses_the_same_passage(spark):
+    docs = with_repeats(spark, [(1, prose(0))], (7, f"{prose(0)} postscript"), 600)
+    result = remove_repeated_passages(docs, broadcast_segments=0)
+    assert tally(result, "doc_id", "text") == {(1, prose(0)): 1, (7, "postscript"): 600}
+
+
 def test_routes_over_several_hops_lead_every_repeat_to_an_earlier_use(spark):
     docs, held = patchworks(60), defaultdict(set)
     for doc_id, text in docs:

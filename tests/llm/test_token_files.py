@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.building import data_files, rows_of
+from tests.llm import corpus
 from tests.llm.corpus import ODD_DOCS, documents, prose, stored_documents, tally
 from tidegauge.llm import plans
 from tidegauge.llm.tasks import vocabulary_file
@@ -76,6 +77,15 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path_factory, name, e
     assert vocabulary == [(rank, *entry) for rank, entry in enumerate(by_rank)]
 
 
+@corpus.any_id
+def test_the_repeats_of_a_row_spread_over_the_shards(spark, tmp_path_factory, doc_id):
+    folder = str(tmp_path_factory.mktemp("tokens"))
+    docs = corpus.with_repeats(spark, [], (doc_id, "a b"), 2_400)
+    write_tokens(docs, folder, vocabulary_file(plans.WORD_TOKENIZER), 1, shard_tokens=900)
+    assert rows_of(read_tokens(spark, folder), "start") == [(3 * n,) for n in range(2_400)]
+    assert max(pq.read_metadata(path).num_rows for path in data_files(f"{folder}/shards")) < 600
+
+
 def test_the_report_matches_the_tokenizer(spark, tiny):
     doc_ids, texts = zip(*sorted(stored_documents(tiny)))
     ids = library_ids(plans.WORD_TOKENIZER, texts)

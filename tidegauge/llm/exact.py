@@ -6,7 +6,8 @@ owner task, which chains the different texts under a key by comparing their byte
 chains to the index files. A hash therefore never decides that two texts are equal.
 
 No split can separate copies of one text. Their bucket gets overflow pages instead, each with an
-owner of its own, and only one copy per page meets the others.
+owner of its own, and only one copy per page meets the others. Rows that are equal even in their id
+are dealt to pages by the partition they come from.
 """
 
 from __future__ import annotations
@@ -57,13 +58,17 @@ def exact_duplicates(
     records = docs.select(precedence.alias("member"), content).withColumn("key", key)
     chains = _merge_pages(_build_index(records, bucket_bytes))
     members = chains.select(
-        "best", "group_size", "text_sha256", F.posexplode("members").alias("place", "member")
+        "best",
+        "head",
+        "group_size",
+        "text_sha256",
+        F.posexplode("members").alias("place", "member"),
     )
     return members.select(
         "member.row.doc_id",
-        F.col("best.row.doc_id").alias("keep_id"),
+        F.col("best.member.row.doc_id").alias("keep_id"),
         "group_size",
-        F.expr("place = 0 AND member = best").alias("kept"),
+        F.expr("place = 0 AND head = best").alias("kept"),
         "text_sha256",
         "member.row",
     )
@@ -91,7 +96,7 @@ def _build_index(records: DataFrame, bucket_bytes: int) -> DataFrame:
     index = stored(
         records.withColumn("slot", _slot(depth))
         .join(F.broadcast(buckets), "slot", "left")
-        .withColumn("page", F.pmod(F.xxhash64("member"), F.col("pages")))
+        .withColumn("page", F.pmod(F.xxhash64("member", F.spark_partition_id()), F.col("pages")))
         .repartition(owners, "bucket", "page")
         .groupBy("bucket", "page", "pages", "key", "content")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
@@ -149,19 +154,24 @@ def _slot(depth: int) -> Column:
 
 
 def _merge_pages(index: DataFrame) -> DataFrame:
-    """Add to each entry the ``best`` member and the ``group_size`` of its text over all pages."""
+    """Add to each entry its ``head``, and the ``best`` head and ``group_size`` of its text.
+
+    A head is an entry's first member and its page. Totals return to the entries by it, so the
+    texts take no part in that join.
+    """
+    head = F.struct(F.col("members")[0].alias("member"), "page")
     entries = index.withColumns(
-        {"best": F.col("members")[0], "group_size": F.size("members").cast("long")}
+        {"head": head, "best": head, "group_size": F.size("members").cast("long")}
     )
     overflow = entries.where("content IS NOT NULL")
     totals = (
         overflow.groupBy("key", "content")
         .agg(
-            F.min("best").alias("best"),
+            F.min("head").alias("best"),
             F.sum("group_size").alias("group_size"),
-            F.collect_list("page").alias("page"),
+            F.collect_list("head").alias("heads"),
         )
-        .withColumn("page", F.explode("page"))
+        .select("key", "best", "group_size", F.explode("heads").alias("head"))
     )
-    merged = overflow.drop("best", "group_size").join(totals, ["key", "page", "content"])
-    return entries.where("content IS NULL").unionByName(merged)
+    merged = overflow.drop("content", "best", "group_size").join(totals, ["key", "head"])
+    return entries.where("content IS NULL").drop("content").unionByName(merged)

@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import let, whole_text
+from tidegauge.llm.joins import row_key
 from tidegauge.llm.tokens import CACHED_WORDS, ID_TYPE, encode_documents
+from tidegauge.operators.skew import Lookup, spread
+from tidegauge.scratch import Snapshot
 
 SEQUENCE_TOKENS = 2048
 GROUP_BYTES = 2 << 20
 
+_COPIES_PER_BLOCK = 1024
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _LONGEST_FIRST = [("length", "descending"), *((x, "ascending") for x in ("doc_id", "start", "ids"))]
 
@@ -42,11 +46,11 @@ def pack_documents(
 
     Null and empty texts become the end id alone. Every row is packed, also with a null or repeated
     id. Pieces of equal length are placed in order of id and start. The pieces of a very long text
-    spread over many groups. An empty table gives no rows.
+    spread over many groups, and so do the repeats of one row. An empty table gives no rows.
     """
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be at least 1")
-    size = docs.agg(F.sum(F.octet_length(whole_text()) + ID_TYPE.itemsize)).first()[0] or 1
+    rows, size = _number_copies(docs, group_bytes)
 
     def pack(group: pa.Table) -> pa.Table:
         pieces = group.drop_columns("batch").sort_by(_LONGEST_FIRST)
@@ -54,16 +58,49 @@ def pack_documents(
         placed = pieces.append_column("sequence_id", [(group["batch"][0].as_py() << 32) + bins])
         return placed.append_column("offset", [offsets])
 
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
+    pieces = let(F.col("ids"), lambda ids: _cut(ids, sequence_tokens))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "copy")
     return (
-        encode_documents(docs, tokenizer_path, end_id, cached_words=cached_words)
-        .select("doc_id", F.inline(let(F.col("ids"), lambda ids: _cut(ids, sequence_tokens))))
+        encode_documents(rows, tokenizer_path, end_id, cached_words=cached_words, carry=["copy"])
+        .select("doc_id", "copy", F.inline(pieces))
         .withColumn("batch", F.pmod(draw, F.lit(math.ceil(size / group_bytes))))
+        .drop("copy")
         .groupBy("batch")
         .applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
     )
 
 
+def _number_copies(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Every row's ``doc_id``, ``text`` and ``copy``, and the bytes that all of them weigh.
+
+    No hash can part equal rows. Where they outweigh a group, they are counted and made again from
+    one of them, numbered from 0. The ``copy`` of every other row is null.
+    """
+    rows = docs.select(row_key(), "doc_id", "text")
+    weight = F.sum(F.octet_length(whole_text()) + ID_TYPE.itemsize).alias("weight")
+    tallies = Snapshot(
+        rows.groupBy("row").agg(weight, F.count("*").alias("copies")), size=F.sum("weight")
+    )
+    crowded = Lookup(tallies.rows.where(f"copies > 1 AND weight > {group_bytes}").drop("weight"))
+    size = tallies.stats["size"] or 1
+    tallies.discard()
+    unnumbered = rows.withColumn("copy", F.lit(None).cast("long"))
+    if not crowded.count:
+        crowded.discard()
+        return unnumbered, size
+
+    blocks = (
+        rows.join(crowded.side, "row")
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_BLOCK}L)) AS first")
+    )
+    numbers = f"sequence(first, least(first + {_COPIES_PER_BLOCK}, copies) - 1)"
+    numbered = spread(blocks, "row", "first").selectExpr(
+        *rows.columns, f"explode({numbers}) AS copy"
+    )
+    return unnumbered.join(crowded.side, "row", "left_anti").unionByName(numbered), size
+
+
 def _cut(ids: Column, sequence_tokens: int) -> Column:
     width = ID_TYPE.itemsize
     doc_tokens = (F.octet_length(ids) / width).cast("long")

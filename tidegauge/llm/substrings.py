@@ -158,7 +158,7 @@ def _unfold(sources: list[tuple[int, int, list[int]]]) -> dict[int, SuffixAutoma
 
 
 def _match_shuffled(segments: DataFrame, min_words: int) -> DataFrame:
-    """Bring each remaining shard and its readers together in one task."""
+    """Bring each remaining shard and its readers together in one task, repeated rows once."""
     schema = arrow_schema(_SPANS)
 
     def match(shard: pa.Table) -> pa.Table:
@@ -170,7 +170,7 @@ def _match_shuffled(segments: DataFrame, min_words: int) -> DataFrame:
         spans = [span for reader in readers for span in _spans(automaton, *reader, min_words)]
         return pa.table(as_batch(spans, schema))
 
-    return segments.groupBy("shard").applyInArrow(match, _SPANS)
+    return segments.distinct().groupBy("shard").applyInArrow(match, _SPANS)
 
 
 def _symbols(text: bytes) -> list[int]:

@@ -151,9 +151,10 @@ def _code_shards(
                 offset += len(ranks)
             yield as_batch(coded, schema)
 
+    # A row's place in the stored table lets a range end amid rows that are otherwise equal.
     return (
-        encoded.withColumn("tie", F.xxhash64("ids"))
-        .repartitionByRange(n_shards, "doc_id", "tie")
+        encoded.withColumns({"tie": F.xxhash64("ids"), "place": F.monotonically_increasing_id()})
+        .repartitionByRange(n_shards, "doc_id", "tie", "place")
         .sortWithinPartitions("doc_id", "tie")
         .select("doc_id", F.spark_partition_id(), "ids")
         .mapInArrow(code, _SHARDS)

@@ -34,11 +34,13 @@ def encode_documents(
     end_id: int,
     id_type: np.dtype = ID_TYPE,
     cached_words: int = CACHED_WORDS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's ``doc_id`` and the bytes of its ``ids``, the last of which is ``end_id``.
 
     The tokenizer's file is read where the job is submitted, and nowhere else. Fewer
-    ``cached_words`` save a worker's memory at the cost of time, and change no id.
+    ``cached_words`` save a worker's memory at the cost of time, and change no id. The columns named
+    in ``carry`` come along unchanged.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     spark = docs.sparkSession
@@ -47,12 +49,12 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
-                doc_ids, texts = batch.slice(start, _TEXTS_AT_ONCE).columns
-                yield pa.record_batch({"doc_id": doc_ids, "ids": encoder().encode(texts)})
+                some = batch.slice(start, _TEXTS_AT_ONCE)
+                yield some.drop_columns("text").append_column("ids", encoder().encode(some["text"]))
             pa.default_memory_pool().release_unused()
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
-    return rows.mapInArrow(encode, "doc_id long, ids binary")
+    rows = docs.select(F.col("doc_id").cast("long"), *carry, whole_text().alias("text"))
+    return rows.mapInArrow(encode, f"{rows.drop('text').schema.toDDL()}, ids binary")
 
 
 class DocumentEncoder:
