@@ -11,7 +11,14 @@ from pyspark.errors import PythonException
 from tests.building import frame, rows_of
 from tests.llm.corpus import ODD_DOCS, documents, stored_documents, tally
 from tidegauge.llm import plans
-from tidegauge.llm.bpe import SPLIT_PATTERN, decode_ids, encode_texts, merge_pairs, read_ranks
+from tidegauge.llm.bpe import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    decode_ids,
+    encode_texts,
+    merge_pairs,
+    read_ranks,
+)
 from tidegauge.llm.tasks import PieceCache, vocabulary_file
 
 pytestmark = pytest.mark.usefixtures("concurrently")
@@ -43,6 +50,22 @@ def test_the_report_matches_tiktoken(spark, tiny):
     assert tally(plans.byte_pair_round_trip(spark, tiny), "*") == expected
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_classed_as_by_tiktoken(kind):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    expected = set(bytes(library.encode_ordinary(text)).decode())
+    assert not expected.symmetric_difference(BytePairCodec(ranks, kind).split(text))
+
+
+def test_a_newly_assigned_letter_is_split_like_a_symbol():
+    path = vocabulary_file(plans.BYTE_RANKS)
+    codec, encode = BytePairCodec(read_ranks(path)), library_encoder(path)
+    for text in ("\u0558's", "a \U000323b0's 😀", "1\U00011de0'll"):
+        assert codec.encode(text).tolist() == encode(text)
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_left():
     ranks = {b"a": 0, b"b": 1, b"ab": 2, b"aa": 3}
     assert merge_pairs(b"aaa", ranks) == [3, 0]

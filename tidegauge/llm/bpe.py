@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -17,6 +18,28 @@ from tidegauge.llm.tasks import PieceCache, flat_map, per_worker
 # The split pattern of the GPT-2 vocabulary. No token spans two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers assigned after Unicode 16, in the basic plane and beyond it. The ``regex``
+# package knows them, while ``tiktoken`` splits them as unassigned.
+_NEWER_BASIC = (
+    r"\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2"
+    r"\uA7F1\uAB6C\uAB6D"
+)
+_NEWER_BEYOND = (
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE"
+    r"\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F"
+    r"\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3"
+    r"\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20"
+    r"\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4\U0001E6E5"
+    r"\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE\U0001E6FF\U0002B73A-\U0002B73F"
+    r"\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+_NEWER = re.compile(f"[{_NEWER_BASIC}{_NEWER_BEYOND}]")
+# Ranges beyond the basic plane are tried one by one, so a single one is far quicker to rule out.
+_PERHAPS_NEWER = re.compile(rf"[{_NEWER_BASIC}\U00010000-\U0010FFFF]")
+_NEVER_ASSIGNED = "\uFFFF"
+
 _CACHED_PIECES = 1_300_000
 _NO_RANK = 1 << 31
 
@@ -29,7 +52,7 @@ def encode_texts(
     There are no special tokens. Every row is encoded alone, so null and repeated ids pass through,
     and nothing is shuffled. Null and empty texts have no ids. Of pairs with equal rank the leftmost
     merges first. A piece of ``n`` bytes takes ``n log n`` steps however long it is. An empty table
-    gives no rows. What counts as a letter follows the Unicode version of the ``regex`` package.
+    gives no rows. Letters and numbers are those of Unicode 16.
     """
     codec = _codec(docs.sparkSession, ranks_path, pattern)
 
@@ -81,7 +104,14 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return np.frombuffer(b"".join(self._pieces.encode(self._pattern.findall(text))), np.intc)
+        return np.frombuffer(b"".join(self._pieces.encode(self.split(text))), np.intc)
+
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text that are encoded apart."""
+        if text.isascii() or not _PERHAPS_NEWER.search(text):
+            return self._pattern.findall(text)
+        found = self._pattern.finditer(_NEWER.sub(_NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in found]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that ids stand for."""
