@@ -17,6 +17,7 @@ from tidegauge.llm.plans import load_documents, packing_layout
 from tidegauge.llm.quality import keep_quality
 from tidegauge.llm.simhash import drop_near_duplicates
 from tidegauge.scratch import Snapshot
+from tidegauge.session import setting
 
 # The earlier stages grow the executors' heaps to their limit, which leaves Python little room.
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -24,10 +25,14 @@ _TEXTS_PER_BATCH = 512
 _CACHED_WORDS = 160_000
 
 
+def _batch_rows(spark: SparkSession) -> str:
+    """How many texts Python gets at a time: few, unless the session has chosen a number."""
+    return spark.conf.get(_BATCH_ROWS, str(_TEXTS_PER_BATCH))
+
+
 def _use_small_batches(spark: SparkSession) -> None:
-    """From now on hand Python fewer texts at a time, unless the session has chosen a number."""
-    if spark.conf.get(_BATCH_ROWS, None) is None:
-        spark.conf.set(_BATCH_ROWS, _TEXTS_PER_BATCH)
+    """A stage's result is computed after it returns, so the setting has to stay on the session."""
+    spark.conf.set(_BATCH_ROWS, _batch_rows(spark))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +75,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a data folder."""
+    """Apply all stages to a data folder's ``documents``, and leave the session's settings alone."""
     docs, previous = load_documents(spark, sf_dir), None
     for _, stage in STAGES:
-        written = Snapshot(stage(spark, docs, sf_dir))
+        with setting(spark, _BATCH_ROWS, _batch_rows(spark)):
+            written = Snapshot(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         docs, previous = written.rows, written
