@@ -51,6 +51,13 @@ def test_each_stage_takes_odd_rows(spark, name, n_rows):
     assert_passes_columns_through(result)
 
 
+def test_a_run_leaves_the_sessions_settings_as_they_were(spark, tiny):
+    session = spark.newSession()
+    before = session.conf.getAll
+    corpus_pipeline.run(session, tiny)
+    assert session.conf.getAll == before
+
+
 def test_an_empty_table(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
