@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import let, whole_text
 from tidegauge.llm.joins import row_key
-from tidegauge.llm.tokens import CACHED_WORDS, ID_TYPE, encode_documents
+from tidegauge.llm.tokens import CACHED_WORDS, ID_TYPE, encode_documents, id_limit
 from tidegauge.operators.skew import Lookup, spread
 from tidegauge.scratch import Snapshot
 
@@ -51,17 +51,21 @@ def pack_documents(
     if sequence_tokens < 1:
         raise ValueError("sequence_tokens must be at least 1")
     rows, size = _number_copies(docs, group_bytes)
+    # Ids go through the shuffle in the narrowest type that holds them.
+    id_type = np.min_scalar_type(id_limit(tokenizer_path, end_id) - 1)
 
     def pack(group: pa.Table) -> pa.Table:
         pieces = group.drop_columns("batch").sort_by(_LONGEST_FIRST)
         bins, offsets = np.array(first_fit(pieces["length"].to_pylist(), sequence_tokens)).T
         placed = pieces.append_column("sequence_id", [(group["batch"][0].as_py() << 32) + bins])
-        return placed.append_column("offset", [offsets])
+        ids = [np.frombuffer(x, id_type).astype(ID_TYPE).data for x in pieces["ids"].to_pylist()]
+        widened = placed.drop_columns("ids").append_column("ids", pa.array(map(bytes, ids)))
+        return widened.append_column("offset", [offsets])
 
-    pieces = let(F.col("ids"), lambda ids: _cut(ids, sequence_tokens))
+    pieces = let(F.col("ids"), lambda ids: _cut(ids, id_type.itemsize, sequence_tokens))
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "copy")
     return (
-        encode_documents(rows, tokenizer_path, end_id, cached_words=cached_words, carry=["copy"])
+        encode_documents(rows, tokenizer_path, end_id, id_type, cached_words, carry=["copy"])
         .select("doc_id", "copy", F.inline(pieces))
         .withColumn("batch", F.pmod(draw, F.lit(math.ceil(size / group_bytes))))
         .drop("copy")
@@ -101,8 +105,7 @@ def _number_copies(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
     return unnumbered.join(crowded.side, "row", "left_anti").unionByName(numbered), size
 
 
-def _cut(ids: Column, sequence_tokens: int) -> Column:
-    width = ID_TYPE.itemsize
+def _cut(ids: Column, width: int, sequence_tokens: int) -> Column:
     doc_tokens = (F.octet_length(ids) / width).cast("long")
     return F.transform(
         F.sequence(F.lit(0), doc_tokens - 1, F.lit(sequence_tokens)),
