@@ -10,11 +10,12 @@ from tests import sample
 from tests.building import action, data_files, events_of, frame, message, rows_of
 from tests.sample import AS_OF, YESTERDAY
 from tests.test_jobs import Interruption, log_row
+from tests.watching import shuffles_of_this_thread, without_broadcasts
 from tidegauge.jobs import compaction
 from tidegauge.jobs.compaction import CompactionError, compact_finished_days
 from tidegauge.jobs.erasure import erase_idle_users
 from tidegauge.jobs.fact_log import FactLog
-from tidegauge.operators.skew import BROADCAST_SETTING
+from tidegauge.operators.skew import BROADCAST_SETTING, TASK_ROWS_SETTING
 from tidegauge.schemas import USER_DAILY_LOG
 from tidegauge.scratch import Snapshot
 from tidegauge.session import setting
@@ -127,3 +128,26 @@ def test_a_stopped_erasure_is_finished_without_losing_other_rows(tables, monkeyp
         erase_idle_users(date(2024, 1, 16), *tables)
     erase_idle_users(date(2024, 1, 16), *tables)
     assert_erased(*tables)
+
+
+def test_erasure_without_a_broadcast_does_not_shuffle_the_rows_of_active_users(spark, tmp_path):
+    spark = without_broadcasts(spark)
+    spark.conf.set(BROADCAST_SETTING, "-1")
+    spark.conf.set(TASK_ROWS_SETTING, "300")
+    times = [f"10 10:{n // 60:02}:{n % 60:02}" for n in range(500)]
+    kept = [action("16 00:00", 1), *(action(x, user) for x in times for user in (1, None))]
+    messages = [message(times[0], a, b) for a, b in [(1, 0), (0, 1), (1, None), (None, 0), (1, 1)]]
+    events = events_of(spark, [*kept, action(times[0], 0)], messages)
+    feed, sent = by_day(events.feed, tmp_path / "f"), by_day(events.messages, tmp_path / "m")
+    log = FactLog(spark, str(tmp_path / "log")).table
+    with shuffles_of_this_thread() as shuffles:
+        report = erase_idle_users(date(2024, 1, 16), feed, sent, log)
+    assert rows_of(report) == [
+        ("feed", "2024-01-10", 1, 0, 1000, 1),
+        ("feed", "2024-01-16", 0, 0, 1, 0),
+        ("message", "2024-01-10", 1, 2, 2, 1),
+    ]
+    assert rows_of(feed.read()) == rows_of(events_of(spark, kept).feed)
+    parties = rows_of(sent.read(), "user_id", "receiver_id")
+    assert parties == [(None, None), (1, None), (1, None), (1, 1)]
+    assert 0 < max(shuffles) < 50

@@ -7,6 +7,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
 from tidegauge.scratch import Snapshot
 
 _patching = threading.Lock()
@@ -31,3 +34,37 @@ def snapshots_of_this_thread() -> Iterator[tuple[list[int], list[Snapshot]]]:
 
     with _patching, patch.multiple(Snapshot, __init__=noting_creation, discard=noting_removal):
         yield sizes, left
+
+
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables as it would large ones, and keeps to that plan."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
+@contextmanager
+def shuffles_of_this_thread() -> Iterator[list[int]]:
+    """The row count of each shuffle that leads to a snapshot, ``without_broadcasts``."""
+    sizes, thread, create = [], threading.get_ident(), None
+
+    def noting_shuffles(snapshot, frame, **measures):
+        if threading.get_ident() == thread:
+            frame.collect()
+            sizes.extend(_shuffled_rows(frame._jdf.queryExecution().executedPlan()))
+        create(snapshot, frame, **measures)
+
+    with _patching:
+        create = Snapshot.__init__
+        with patch.object(Snapshot, "__init__", noting_shuffles):
+            yield sizes
+
+
+def _shuffled_rows(plan: JavaObject) -> Iterator[int]:
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    children = plan.children()
+    for number in range(children.size()):
+        yield from _shuffled_rows(children.apply(number))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -10,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import count_if
 from tidegauge.functions.parsing import parse_integer
-from tidegauge.operators.skew import Lookup
+from tidegauge.operators.skew import (
+    Lookup,
+    rows_per_task,
+    salted_join,
+    sieve,
+    sized_tasks,
+    split_by_sieve,
+)
 from tidegauge.schemas import FEED, MESSAGE
 from tidegauge.scratch import Snapshot, stored
 from tidegauge.sources.events import Events
@@ -18,6 +28,7 @@ from tidegauge.sources.rewriting import recover, rewrite_days
 from tidegauge.sources.tables import Table
 
 LOG = "log"
+_FATES = ("deleted", "cleared", "unchanged")
 
 
 class ErasureError(RuntimeError):
@@ -40,47 +51,98 @@ def erase_idle_users(cutoff: date, feed: Table, messages: Table, log: Table) ->
         recover(table)
     # Erasing takes no row from an active user, so every run finds the same ones.
     recent = Events(feed.read(), messages.read()).since(cutoff).identified().combined()
-    active = Lookup(recent.selectExpr("user_id AS _id", "true AS _is_active").distinct())
-    try:
-        reports = [_erase(source, table, active) for source, table in tables.items()]
-    finally:
-        active.discard()
+    with sized_tasks(feed.spark, max(table.read().count() for table in tables.values())):
+        active = Snapshot(recent.selectExpr("user_id AS _id").distinct())
+        try:
+            reports = [_erase(source, table, active.rows) for source, table in tables.items()]
+        finally:
+            active.discard()
     return reduce(lambda a, b: a.union(b), reports)
 
 
-def _erase(source: str, table: Table, active: Lookup) -> DataFrame:
-    report = stored(
-        _with_fate(source, table.read(), active)
-        .groupBy(F.col(table.partition_by[0]).alias("partition"), "event_date")
-        .agg(
-            *(count_if(f"_fate = '{x}'", f"n_{x}") for x in ("deleted", "cleared", "unchanged")),
-            F.expr("count(DISTINCT if(_fate = 'deleted', _user, NULL)) AS users_erased"),
+class _IdleIds:
+    """The idle ids that one table holds, stored for judging its rows."""
+
+    def __init__(self, source: str, table: Table, active: DataFrame) -> None:
+        ids, limit = Snapshot(_ids(source, table.read(), active)), rows_per_task(table.spark)
+        try:
+            hot = ids.rows.where(F.col("n_rows") > limit).select(F.zeroifnull("_id"), "n_rows")
+            self._hot = {user: math.ceil(n_rows / limit) for user, n_rows in hot.collect()}
+            self._idle = Lookup(ids.rows.where("_is_idle").select("_id", "_is_idle"))
+        finally:
+            ids.discard()
+        self._parties, self._day = _parties(source), table.partition_by[0]
+
+    def with_fate(self, rows: DataFrame) -> DataFrame:
+        """Add the numeric ``_user``, and ``_fate``: deleted, cleared or unchanged.
+
+        When the ids are too many to broadcast, only the rows that pass a sieve of them are
+        shuffled. Either way, rows that come grouped by day stay so.
+        """
+        rows = rows.withColumns({**self._parties, "_fate": F.lit("unchanged")})
+        if self._idle.is_small:
+            return self._judged(rows, {})
+        bitmap = sieve(self._idle.rows.select("_id"))
+        suspects, others = split_by_sieve(rows, bitmap, *([party] for party in self._parties))
+        return self._judged(suspects, self._hot).hint("rebalance", self._day).unionByName(others)
+
+    def _judged(self, rows: DataFrame, hot: Mapping[int, int]) -> DataFrame:
+        for party, fate in zip(self._parties, _FATES, strict=False):
+            # Nulls are joined as 0, so that they too can be a hot key. Their match is ignored.
+            keyed = rows.withColumn("_id", F.zeroifnull(party))
+            looked_up = salted_join(keyed, self._idle.side, "_id", hot, rows.columns, "left")
+            is_idle = f"_fate = 'unchanged' AND {party} IS NOT NULL AND _is_idle"
+            marked = looked_up.withColumn("_fate", F.expr(f"if({is_idle}, '{fate}', _fate)"))
+            rows = marked.drop("_id", "_is_idle")
+        return rows
+
+    def discard(self) -> None:
+        """Remove the stored ids."""
+        self._idle.discard()
+
+
+def _erase(source: str, table: Table, active: DataFrame) -> DataFrame:
+    idle = _IdleIds(source, table, active)
+    try:
+        report = stored(
+            idle.with_fate(table.read())
+            .groupBy(F.col(table.partition_by[0]).alias("partition"), "event_date")
+            .agg(
+                *(count_if(f"_fate = '{x}'", f"n_{x}") for x in _FATES),
+                F.expr("count(DISTINCT if(_fate = 'deleted', _user, NULL)) AS users_erased"),
+            )
         )
-    )
-    changed = report.where("n_deleted + n_cleared > 0").select("partition").distinct()
-    if days := [row.partition for row in changed.collect()]:
-        kept = _with_fate(source, table.read_partitions(days), active).where("_fate <> 'deleted'")
-        if source == MESSAGE:
-            receiver = F.expr("if(_fate = 'cleared', NULL, receiver_id)")
-            kept = kept.withColumn("receiver_id", receiver)
-        rewrite_days(table, days, Snapshot(kept.select(*table.schema.names)))
-        if not _with_fate(source, table.read(), active).where("_fate <> 'unchanged'").isEmpty():
-            raise ErasureError(f"{table.path} still holds idle ids; run the erasure again")
+        changed = report.where("n_deleted + n_cleared > 0").select("partition").distinct()
+        if days := [row.partition for row in changed.collect()]:
+            kept = idle.with_fate(table.read_partitions(days)).where("_fate <> 'deleted'")
+            if source == MESSAGE:
+                receiver = F.expr("if(_fate = 'cleared', NULL, receiver_id)")
+                kept = kept.withColumn("receiver_id", receiver)
+            staged = Snapshot(kept.select(*table.schema.names))
+            rewrite_days(replace(table, rebalance=False), days, staged)
+            if not _ids(source, table.read(), active).where("_is_idle").isEmpty():
+                raise ErasureError(f"{table.path} still holds idle ids; run the erasure again")
+    finally:
+        idle.discard()
     day = F.col("event_date").cast("string").alias("day")
     return report.select(F.lit(source).alias("source"), day, *report.columns[2:])
 
 
-def _with_fate(source: str, rows: DataFrame, active: Lookup) -> DataFrame:
-    """Add the numeric ``_user``, and ``_fate``: deleted, cleared or unchanged."""
-
-    def mark(rows: DataFrame, user: Column, fate: str) -> DataFrame:
-        is_idle = "_fate = 'unchanged' AND _id IS NOT NULL AND _is_active IS NULL"
-        looked_up = active.attach(rows.withColumn("_id", user), "_id", "left")
-        marked = looked_up.withColumn("_fate", F.expr(f"if({is_idle}, '{fate}', _fate)"))
-        return marked.drop("_id", "_is_active")
-
+def _parties(source: str) -> dict[str, Column]:
+    """The numeric ids on a row: its ``_user``, and then a message's ``_receiver``."""
     user = F.col("user_id")
     if source == LOG:
         user = parse_integer(F.regexp_replace(F.trim(user), r"\.0\z", ""), signed=False)
-    rows = mark(rows.withColumns({"_user": user, "_fate": F.lit("unchanged")}), user, "deleted")
-    return mark(rows, F.col("receiver_id"), "cleared") if source == MESSAGE else rows
+    parties = {"_user": user} | ({"_receiver": F.col("receiver_id")} if source == MESSAGE else {})
+    return {name: party.cast("bigint") for name, party in parties.items()}
+
+
+def _ids(source: str, rows: DataFrame, active: DataFrame) -> DataFrame:
+    """Each ``_id`` that the rows name, with how often (``n_rows``) and whether it ``_is_idle``."""
+    return (
+        rows.select(F.explode(F.array(*_parties(source).values())).alias("_id"))
+        .groupBy("_id")
+        .agg(F.count("*").alias("n_rows"))
+        .join(active.withColumn("_is_active", F.lit(True)), "_id", "left")
+        .selectExpr("_id", "n_rows", "_id IS NOT NULL AND _is_active IS NULL AS _is_idle")
+    )

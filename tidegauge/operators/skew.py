@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.scratch import Snapshot
+from tidegauge.session import setting
 
 BROADCAST_SETTING = "spark.tidegauge.broadcastBytes"
+TASK_ROWS_SETTING = "spark.tidegauge.rowsPerTask"
 _BROADCAST_BYTES = 16 << 20
+_TASK_ROWS = 1_000_000
 _SALTS = 1024
 _SIEVE_WORDS = 1 << 20
 
@@ -20,6 +25,30 @@ def task_count(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should get when it has to sort them or hold them all."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+@contextmanager
+def sized_tasks(spark: SparkSession, n_rows: int) -> Iterator[int]:
+    """Give a block's scans and shuffles at least the tasks that ``n_rows`` need, and say how many.
+
+    A larger input then makes more tasks and not larger ones. A scan cannot split a row group.
+    """
+    tasks = math.ceil(n_rows / rows_per_task(spark))
+    scans, shuffles = "spark.sql.files.minPartitionNum", "spark.sql.shuffle.partitions"
+    present = {
+        scans: spark.conf.get(scans, None) or spark.sparkContext.defaultParallelism,
+        shuffles: spark.conf.get(shuffles),
+    }
+    with ExitStack() as stack:
+        for key, count in present.items():
+            if tasks > int(count):
+                stack.enter_context(setting(spark, key, str(tasks)))
+        yield tasks
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
@@ -58,6 +87,13 @@ def sieve(keys: DataFrame) -> DataFrame:
 
 def sifted(rows: DataFrame, bitmap: DataFrame, *keys: Sequence[str]) -> DataFrame:
     """The rows that have one of their ``keys`` in a ``sieve``, and a few others. No shuffle."""
+    return split_by_sieve(rows, bitmap, *keys)[0]
+
+
+def split_by_sieve(
+    rows: DataFrame, bitmap: DataFrame, *keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``sifted`` rows and the rest, which are sure to have none of their keys in the sieve."""
     marked = rows.withColumn("_passes", F.lit(False))
     for key in keys:
         word, bit = _place_in_sieve(key)
@@ -67,7 +103,8 @@ def sifted(rows: DataFrame, bitmap: DataFrame, *keys: Sequence[str]) -> DataFram
             .withColumn("_passes", F.col("_passes") | (bit.bitwiseAND(F.col("_bits")) != 0))
             .drop("_word", "_bits")
         )
-    return marked.where("_passes").drop("_passes")
+    passing, rest = marked.where("_passes"), marked.where("_passes IS NOT TRUE")
+    return passing.drop("_passes"), rest.drop("_passes")
 
 
 def _place_in_sieve(key: Sequence[str]) -> tuple[Column, Column]:

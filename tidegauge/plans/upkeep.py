@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.jobs.erasure import erase_idle_users
 from tidegauge.jobs.fact_log import FactLog
+from tidegauge.operators.skew import sized_tasks
 from tidegauge.plans.quality import ALL_EVENTS_SQL
 from tidegauge.scratch import new_folder
 from tidegauge.sources.folder import load_feed, load_messages, load_table
@@ -43,7 +44,8 @@ def idle_user_erasure(spark: SparkSession, data_dir: str, cutoff: date = IDLE_SI
 
     def copy(rows: DataFrame, name: str) -> Table:
         table = Table(spark, f"{folder}/{name}", rows.schema, ["event_date"])
-        table.append(rows)
+        with sized_tasks(spark, rows.count()):
+            table.append(rows)
         return table
 
     feed = copy(load_feed(spark, data_dir), "feed_actions")
