@@ -10,6 +10,7 @@ from tests import sample
 from tests.awkward import FEED_HEADER, GOOD_LINE
 from tests.building import action, at, data_files, events_of, frame, message, rows_of, write_tables
 from tests.sample import AS_OF, YESTERDAY
+from tests.watching import shuffles_of_this_thread, without_broadcasts
 from tidegauge.jobs.anomaly_monitor import run_anomaly_monitor
 from tidegauge.jobs.daily_etl import merge_new_arrivals, run_backfill, run_daily_etl
 from tidegauge.jobs.exports import ExportStore, recover_feed_events
@@ -236,6 +237,18 @@ def test_recovery_adds_each_missing_event_once(spark, tmp_path, monkeypatch, bro
     assert rows_of(feed.read()) == stored + recovered
 
 
+def test_recovery_of_many_events_does_not_shuffle_unrelated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidegauge.jobs.exports._MAX_BROADCAST_HASHES", 0)
+    spark = without_broadcasts(spark)
+    feed = Table(spark, str(tmp_path), FEED_ACTIONS)
+    feed.append(frame(spark, [action("29 00:00", user) for user in range(2, 1000)], FEED_ACTIONS))
+    body = "\n".join([FEED_HEADER, GOOD_LINE, GOOD_LINE.replace("\t1\tview", "\t2\tview"), ""])
+    with shuffles_of_this_thread() as shuffles:
+        recovered = recover_feed_events(exports_of(spark, body), feed)
+    assert rows_of(recovered) == [action("29 00:00", 1, late=24 * 60)]
+    assert 0 < max(shuffles) < 10
+
+
 def raw_paths(folder, feed=(), messages=()) -> tuple[str, str]:
     data_dir = write_tables(folder, feed_actions=feed, message_actions=messages)
     return table_path(data_dir, "feed_actions"), table_path(data_dir, "message_actions")

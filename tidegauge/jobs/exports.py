@@ -12,6 +12,7 @@ from tidegauge.operators.exports import (
     missing_events,
     with_layout,
 )
+from tidegauge.operators.skew import sieve, sifted, sized_tasks
 from tidegauge.schemas import (
     BIGINT,
     FEED,
@@ -82,14 +83,22 @@ def recover_feed_events(exports: DataFrame, feed: Table) -> DataFrame:
 
     Stored rows are never rewritten, and a second run finds nothing to add.
     """
-    candidates = Snapshot(exported_feed_events(exports), count=F.count("*"))
-    rows = feed.read()
-    if candidates.stats["count"] <= _MAX_BROADCAST_HASHES:
-        # A stored row whose hash no candidate has cannot match, and need not be shuffled.
-        event_hash = F.xxhash64(*FEED_EVENT).alias("hash")
-        hashes = F.broadcast(candidates.rows.select(event_hash))
-        rows = rows.select("*", event_hash).join(hashes, "hash", "left_semi")
-    missing = stored(missing_events(candidates.rows, rows))
+    line_feeds = F.zeroifnull(F.sum(F.regexp_count("body", F.lit("\n"))))
+    with sized_tasks(feed.spark, exports.where(F.col("source") == FEED).agg(line_feeds).first()[0]):
+        candidates = Snapshot(exported_feed_events(exports), count=F.count("*"))
+    rows, n_candidates = feed.read(), candidates.stats["count"]
+    with sized_tasks(feed.spark, n_candidates + rows.count()):
+        rows = _possible_matches(rows, candidates.rows, n_candidates)
+        missing = stored(missing_events(candidates.rows, rows))
     candidates.discard()
     feed.append(with_event_date(missing))
     return missing
+
+
+def _possible_matches(rows: DataFrame, candidates: DataFrame, n_candidates: int) -> DataFrame:
+    """Drop stored rows whose hash no candidate has. They cannot match, and need not be shuffled."""
+    if n_candidates > _MAX_BROADCAST_HASHES:
+        return sifted(rows, sieve(candidates.select(*FEED_EVENT)), FEED_EVENT)
+    event_hash = F.xxhash64(*FEED_EVENT).alias("hash")
+    hashes = F.broadcast(candidates.select(event_hash))
+    return rows.select("*", event_hash).join(hashes, "hash", "left_semi")
