@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.building import events_of, frame, message, rows_of
 from tests.comparing import connect
-from tests.watching import snapshots_of_this_thread
+from tests.watching import shuffles_of_this_thread, snapshots_of_this_thread, without_broadcasts
 from tidegauge.graph.chains import chain_ends
 from tidegauge.graph.communities import communities
 from tidegauge.graph.components import connected_components
@@ -266,6 +266,15 @@ def test_influence_in_an_odd_graph(odd_messages):
     assert scores == pytest.approx(expected_influence(odd_arcs()), rel=0.01)
 
 
+def test_users_who_only_receive_take_no_part_in_the_steps_of_influence(spark):
+    arcs = [(1, 2), (2, 3), (3, 1), (4, 1), (5, 10), *((1, user) for user in range(10, 610))]
+    graph = Graph(message_arcs(messages_of(without_broadcasts(spark), arcs)))
+    with shuffles_of_this_thread() as shuffles:
+        scores = dict(rows_of(influence(graph)))
+    assert scores == pytest.approx(expected_influence(arcs), rel=0.01)
+    assert len(arcs) < sum(shuffles) < 8 * len(arcs)
+
+
 def test_communities_do_not_depend_on_row_order(friends, odd_messages):
     result = rows_of(communities(friends))
     assert checked_modularity(odd_arcs(), result) > 0.7

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.graph.links import Graph, own, repeated
-from tidegauge.scratch import iterate
+from tidegauge.scratch import distilled, iterate
 
 _STEPS_PER_SNAPSHOT = 12
 
@@ -17,33 +17,60 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 0.01) -> D
     Users who write to nobody hand their score to everyone alike. That only scales all scores by one
     factor, so it is left out of the steps and made up for at the end.
 
-    Scores rise towards the solution. If step ``k`` raises none by more than the share ``r`` of its
-    value, none is short by more than the share ``k * r``, which is when the iteration stops.
+    Nor does any other score depend on theirs, so the steps run among the senders alone. One last
+    step over all arcs then scores everyone, and leaves none short by a larger share than a sender.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    base = 1 - damping
-    inflow = F.zeroifnull(F.sum(F.col("score") * F.try_divide("weight", "volume")))
-    receiver = F.col("dst").alias("user_id")
-    updates = [
-        (base + damping * inflow).alias("score"),
-        own("score").alias("previous"),
-        own("volume").alias("volume"),
-    ]
+
+    def unscaled() -> DataFrame:
+        senders = graph.nodes.where("degree > 0").select("user_id", "volume")
+        share = F.try_divide("weight", "volume")
+        arcs = graph.attach(graph.arcs_into(senders), senders, "src")
+        among_senders = graph.derive(arcs.select("src", "dst", share.alias("weight")))
+        settled = _settled(among_senders, damping, tolerance)
+        among_senders.discard()
+        sent = graph.send(senders.join(settled, "user_id", "left")).withColumn("weight", share)
+        everyone = graph.nodes.selectExpr("user_id AS dst")
+        return _received(sent.unionByName(everyone, allowMissingColumns=True), damping)
+
+    scores = distilled(unscaled)
+    mean = F.lit(scores.agg(F.avg("score")).first()[0]).cast("double")
+    return scores.select("user_id", (F.col("score") / mean).alias("score"))
+
+
+def _settled(graph: Graph, damping: float, tolerance: float) -> DataFrame:
+    """The unscaled scores in a graph whose weights are shares of their sender's messages.
+
+    Scores rise towards the solution. If step ``k`` raises none by more than the share ``r`` of its
+    value, none is short by more than the share ``k * r``, which is when the iteration stops. Only a
+    step that is judged so needs the previous scores. The others shuffle just an id and a sum.
+    """
 
     def step(scores: DataFrame) -> DataFrame:
-        return graph.send(scores, to_self=True).groupBy(receiver).agg(*updates)
-
-    start = graph.nodes.select("user_id", "volume", F.lit(base).alias("score"))
-    snapshots = iterate(
-        start,
-        repeated(step, _STEPS_PER_SNAPSHOT),
-        rise=F.zeroifnull(F.max(F.col("score") / F.col("previous") - 1)),
-        mean=F.avg("score"),
-    )
-    for number, scores in enumerate(snapshots, start=1):
+        return _received(graph.attach(graph.arcs, scores, "src", "left"), damping)
+
+    def steps(scores: DataFrame) -> DataFrame:
+        scores = repeated(step, _STEPS_PER_SNAPSHOT - 1)(scores.select("user_id", "score"))
+        sent = graph.send(scores, to_self=True, how="left")
+        return _received(sent, damping, own("score").alias("previous"))
+
+    start = graph.nodes.select("user_id", F.lit(1 - damping).alias("score"))
+    rise = F.zeroifnull(F.max(F.col("score") / F.col("previous") - 1))
+    for number, scores in enumerate(iterate(start, steps, rise=rise), start=1):
         shortfall = number * _STEPS_PER_SNAPSHOT * scores.stats["rise"]
         if shortfall <= tolerance / (1 + tolerance):
             break
-    mean = F.lit(scores.stats["mean"]).cast("double")
-    return scores.rows.select("user_id", (F.col("score") / mean).alias("score"))
+    # The bound already holds before the judged step, which the caller repeats over all arcs.
+    return scores.rows.selectExpr("user_id", "previous AS score")
+
+
+def _received(sent: DataFrame, damping: float, *more: Column) -> DataFrame:
+    """Each receiver's next ``score``. A sender without a score has that of one who gets nothing."""
+    base = F.lit(1 - damping)
+    inflow = F.zeroifnull(F.sum(F.col("score") * F.col("weight")))
+    return (
+        sent.withColumn("score", F.coalesce("score", base))
+        .groupBy(F.col("dst").alias("user_id"))
+        .agg((base + damping * inflow).alias("score"), *more)
+    )

@@ -73,7 +73,7 @@ class Graph:
     def nodes(self) -> DataFrame:
         """Each ``user_id`` with the count (``degree``) and weight (``volume``) of their arcs."""
         ends = self.arcs.selectExpr(
-            "stack(2, src, 1, weight, dst, 0, 0L) AS (user_id, degree, volume)"
+            "stack(2, src, 1, weight, dst, 0, 0 * weight) AS (user_id, degree, volume)"
         )
         self._snapshots.append(Snapshot(ends.groupBy("user_id").agg(*sums("degree", "volume"))))
         return self._snapshots[-1].rows
@@ -89,7 +89,12 @@ class Graph:
         hot = rows.groupBy(key).count().where(F.col("count") > self._rows_per_piece)
         return {value: math.ceil(count / self._rows_per_piece) for value, count in hot.collect()}
 
-    def send(self, values: DataFrame, *, to_self: bool = False) -> DataFrame:
+    def arcs_into(self, users: DataFrame) -> DataFrame:
+        """The arcs that end at one of the distinct ``users``, splitting the busiest receivers'."""
+        receivers, hot = users.selectExpr("user_id AS dst"), self._hot_keys(self.arcs, "dst")
+        return salted_join(self.arcs, receivers, "dst", hot, ["src", "dst"])
+
+    def send(self, values: DataFrame, *, to_self: bool = False, how: str = "inner") -> DataFrame:
         """Each arc with the ``values`` of the ``user_id`` that it starts from.
 
         ``to_self`` adds an arc of weight 0 from each node to itself. A step can then find a node's
@@ -100,7 +105,7 @@ class Graph:
         if to_self:
             loops = self.nodes.selectExpr("user_id AS src", "user_id AS dst", "0L AS weight")
             arcs = arcs.unionByName(loops)
-        return self.attach(arcs, values, "src")
+        return self.attach(arcs, values, "src", how)
 
     def attach(self, arcs: DataFrame, values: DataFrame, end: str, how: str = "inner") -> DataFrame:
         """Join arcs to the ``values`` of the ``user_id`` at one end, splitting the hubs' arcs."""
