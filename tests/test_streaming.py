@@ -14,6 +14,7 @@ from tests.building import action, at, data_files, events_of, frame, message, ro
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tidegauge.functions.clock import HOUR, QUARTER_HOUR
 from tidegauge.operators.facts import user_daily
+from tidegauge.operators.skew import TASK_ROWS_SETTING
 from tidegauge.plans import live
 from tidegauge.schemas import BIGINT, DATE, FEED_ACTIONS, FEED_EVENT, MESSAGE_ACTIONS, declare
 from tidegauge.scratch import new_folder
@@ -25,7 +26,7 @@ from tidegauge.streaming.deltas import DeltaTable
 from tidegauge.streaming.feed import dedup_job, sessions_job
 from tidegauge.streaming.metrics import active_users_job, bucket_metrics_job
 from tidegauge.streaming.replay import replay, replay_events
-from tidegauge.streaming.runner import drain, start
+from tidegauge.streaming.runner import checkpoint_of, drain, start
 from tidegauge.streaming.sources import read_event_streams, wall_clock
 from tidegauge.streaming.unanswered import unanswered_job
 from tidegauge.streaming.watchdog import watchdog_job
@@ -204,6 +205,18 @@ def test_dedup_keeps_the_latest_possible_event_and_then_forgets_it(spark):
     assert rows_of(drain([quarantine])["quarantine"].read(), "user_id") == [(4,), (5,)]
 
 
+def test_a_larger_replay_gets_more_state_stores_and_not_larger_ones(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set(TASK_ROWS_SETTING, "100")
+    feed = [action(f"29 10:0{user % 2}", user) for user in range(300)]
+    events = replay(dedup_job, events_of(spark, feed * 2).feed)["events"]
+    assert rows_of(events.read(), *FEED_ACTIONS.names) == sorted(feed)
+    state = spark.read.format("statestore").load(checkpoint_of(events.path))
+    sizes = [size for _, size in rows_of(state.groupBy("partition_id").count())]
+    assert sum(sizes) == len(feed) and max(sizes) <= 100
+
+
 def test_dedup_writes_a_replayed_batch_once(spark):
     inbox = Inbox(spark)
     feed = inbox.deliver([action("29 10:00", 1)] * 3).feed

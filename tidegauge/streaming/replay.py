@@ -3,6 +3,9 @@
 The stored rows are copied unchanged into deliveries, by their time of arrival. For each delivery in
 turn the job is started, catches up and stops, so a replay also goes through restarts from the
 checkpoint.
+
+A delivery is one micro-batch, in which no watermark moves, so all of it can be in state at once.
+The number of tasks and state stores therefore follows the number of rows.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.clock import moment
+from tidegauge.operators.skew import rows_per_task, sized_tasks
 from tidegauge.scratch import new_folder
 from tidegauge.sources.events import Events
 from tidegauge.sources.tables import Table
@@ -35,13 +39,15 @@ def replay(
     cuts = _cuts(tables, deliveries)
     passed_cuts = ((F.col("arrived_at") >= moment(cut)).cast("int") for cut in cuts)
     delivery = sum(passed_cuts, start=F.lit(0))
-    for inbox, rows in raw.items():
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
-
-    for count in range(1, len(cuts) + 2):
-        arrived = "delivery={" + ",".join(map(str, range(count))) + "}"
-        streams = [read_stream(spark, f"{inbox}/{arrived}", raw[inbox].schema) for inbox in raw]
-        results = drain(map(_for_one_run, job(*streams, f"{folder}/output")))
+    with sized_tasks(spark, max(table.count() for table in tables)) as tasks:
+        for inbox, rows in raw.items():
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.parquet(inbox)
+
+        for count in range(1, len(cuts) + 2):
+            arrived = "delivery={" + ",".join(map(str, range(count))) + "}"
+            streams = [read_stream(spark, f"{inbox}/{arrived}", raw[inbox].schema) for inbox in raw]
+            results = drain(_for_one_run(sink, tasks) for sink in job(*streams, f"{folder}/output"))
     return results
 
 
@@ -57,16 +63,20 @@ def replay_events(
     )
 
 
-def _for_one_run(sink: Sink) -> Sink:
+def _for_one_run(sink: Sink, tasks: int) -> Sink:
     """Settings for checkpoints that are thrown away after the replay.
 
     They get no checksum files, and one state store per core in place of Spark's default of 200,
-    unless the session chooses a number.
+    unless the session chooses a number or the input needs more ``tasks``. A store leaves memory
+    with its task, so that an executor never holds its whole share of a delivery.
     """
     spark, partitions = sink.rows.sparkSession, "spark.sql.shuffle.partitions"
-    settings = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
-    if spark.conf.get(partitions, None) is None:
-        settings[partitions] = str(spark.sparkContext.defaultParallelism)
+    stores = int(spark.conf.get(partitions, None) or spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+        partitions: str(max(stores, tasks)),
+    }
     return replace(sink, settings={**settings, **sink.settings})
 
 
