@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.building import action, at, data_files, events_of, frame, message, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -26,7 +27,7 @@ from tidegauge.streaming.deltas import DeltaTable
 from tidegauge.streaming.feed import dedup_job, sessions_job
 from tidegauge.streaming.metrics import active_users_job, bucket_metrics_job
 from tidegauge.streaming.replay import replay, replay_events
-from tidegauge.streaming.runner import checkpoint_of, drain, start
+from tidegauge.streaming.runner import Sink, checkpoint_of, drain, start
 from tidegauge.streaming.sources import read_event_streams, wall_clock
 from tidegauge.streaming.unanswered import unanswered_job
 from tidegauge.streaming.watchdog import watchdog_job
@@ -189,6 +190,22 @@ def test_the_latest_possible_event_still_joins_its_session(spark):
     assert open_sessions == 1
 
 
+def test_sessions_are_whole_although_a_large_file_is_replayed_by_many_tasks(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    spark.conf.set(TASK_ROWS_SETTING, "100")
+    times = [at("29 00:00") + timedelta(minutes=number) for number in range(400)]
+    feed = events_of(spark, [*(action(x, 1) for x in times), action("29 12:00", 2)]).feed
+
+    def job(stream, output):
+        yield from sessions_job(stream, output)
+        yield Sink.appending(stream.select(F.spark_partition_id().alias("task")), f"{output}/tasks")
+
+    tables = replay(job, feed.coalesce(1), deliveries=1)
+    assert rows_of(tables["sessions"].read()) == [(1, times[0], times[-1], 400, 400, 0)]
+    assert max(size for _, size in rows_of(tables["tasks"].read().groupBy("task").count())) <= 200
+
+
 def test_dedup_keeps_the_latest_possible_event_and_then_forgets_it(spark):
     inbox = Inbox(spark)
     day = 24 * 60

@@ -42,7 +42,7 @@ def replay(
     with sized_tasks(spark, max(table.count() for table in tables)) as tasks:
         for inbox, rows in raw.items():
             writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-            writer.parquet(inbox)
+            writer.option("maxRecordsPerFile", rows_per_task(spark)).parquet(inbox)
 
         for count in range(1, len(cuts) + 2):
             arrived = "delivery={" + ",".join(map(str, range(count))) + "}"
